@@ -17,6 +17,7 @@ TRAITS = ["intensity", "idle_share", "low_share"]
 
 # The search ends when fewer than this share of people would change segment.
 SETTLED_SHARE = 0.005
+MOST_PASSES = 200
 
 # Sums of doubles differ in their last digits from run to run; only these places are used.
 PLACES = 9
@@ -42,18 +43,19 @@ def usage_segments(history: DataFrame, count: int = 4) -> DataFrame:
 
     ranked = numbered(people.withColumn("level", F.round("intensity", PLACES)), ["level", "emp_id"])
     equal_group = F.floor((F.col("row_no") - 1) * count / F.col("group_size"))
-    centers, settled = _means(ranked, equal_group), None
-    while True:
+    centers, segment = _means(ranked, equal_group), F.lit(-1)
+    for _ in range(MOST_PASSES):
         nearest = _nearest(centers, scales)
-        moved = F.lit(True) if settled is None else nearest["segment"] != settled
-        means = _means(people, nearest["segment"], moved)
-        if len(means) < count and (outlier := _farthest(people, nearest)):
-            centers, settled = [*means, outlier], None
-        elif sum(mean.moved for mean in means) < SETTLED_SHARE * sum(mean.size for mean in means):
-            by_intensity = F.lit([center.segment for center in centers])
-            return people.withColumn("segment", F.array_position(by_intensity, settled) - 1)
-        else:
-            centers, settled = means, nearest["segment"]
+        means = _means(people, nearest["segment"], moved=nearest["segment"] != segment)
+        if sum(mean.moved for mean in means) < SETTLED_SHARE * sum(mean.size for mean in means):
+            break
+        segment, by_intensity = nearest["segment"], [mean.segment for mean in means]
+        centers = means
+        if len(means) < count and (outlier := _farthest(people, _nearest(means, scales))):
+            centers, segment = [*means, outlier], F.lit(-1)
+    else:
+        segment = nearest["segment"]
+    return people.withColumn("segment", F.array_position(F.lit(by_intensity), segment) - 1)
 
 
 def _means(people: DataFrame, segment: Column, moved: Column | bool = False) -> list[Row]:

@@ -9,12 +9,13 @@ from seatlens.functions.dates import first_of_month
 from seatlens.functions.nulls import present
 from seatlens.operators.logins import successful
 from seatlens.operators.skew import numbered
+from seatlens.sources.scratch import materialize
 
 # Sketches have 2**14 slots, for a relative standard error of about 0.8%.
 SKETCH_BITS = 14
 
-# How many tasks merge the scanning tasks' frequency sketches before the final merge.
-MERGE_GROUPS = 512
+# The scanning tasks' frequency sketches are merged in this many groups, never all in one task.
+TASK_GROUPS = 512
 
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:
@@ -65,26 +66,25 @@ def login_quantiles(history: DataFrame, percents: tuple[int, ...] = (10, 25, 50,
 def heavy_seats(events: DataFrame, least_share: float = 0.001) -> DataFrame:
     """The seats behind at least `least_share` of all deliveries, from one pass and no row shuffle.
 
-    Every such seat is reported, and none with less than half that share. A frequent-items
-    sketch of n counters is off by under 3.5 / n of all rows, here a fifth of `least_share`.
+    Every such seat is reported, and none with less than half that share. Groups of tasks each
+    fill a frequent-items sketch, and the leaders of all groups are added up. The sketches and
+    the cut after the leaders can each put an estimate off by a tenth of `least_share`.
     """
-    counters, most_reported = math.ceil(17.5 / least_share), math.ceil(2 / least_share)
-    partial = (
+    leaders, counters = math.ceil(10 / least_share), math.ceil(35 / least_share)
+    groups = materialize(
         events.where(present("sub_id"))
-        .withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
-        .groupBy("merge_group")
+        .withColumn("task_group", F.pmod(F.spark_partition_id(), F.lit(TASK_GROUPS)))
+        .groupBy("task_group")
         .agg(
-            F.expr(f"approx_top_k_accumulate(sub_id, {counters})").alias("sketch"),
-            F.count("*").alias("total_rows"),
+            F.expr(f"approx_top_k(sub_id, {leaders}, {counters})").alias("leaders"),
+            F.count("*").alias("deliveries"),
         )
     )
-    merged = partial.agg(
-        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
-        F.sum("total_rows").alias("total_rows"),
-    )
     return (
-        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")), "total_rows")
-        .toDF("sub_id", "estimated_rows", "total_rows")
+        groups.select(F.inline("leaders").alias("sub_id", "seen"))
+        .groupBy("sub_id")
+        .agg(F.sum("seen").alias("estimated_rows"))
+        .withColumn("total_rows", groups.agg(F.sum("deliveries")).scalar())
         .where(F.col("estimated_rows") >= 0.75 * least_share * F.col("total_rows"))
     )
 

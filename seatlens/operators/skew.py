@@ -102,12 +102,10 @@ def as_of_join(
     one row per slot hands the mark in force on to the slots that follow.
     """
     fields = [name for name in marks.columns if name != key]
+    packed = marks.select(key, F.col(mark_time).alias("_time"), F.struct(*fields).alias("_mark"))
     timeline = (
         rows.withColumn("_time", F.col(time))
-        .unionByName(
-            marks.select(key, F.col(mark_time).alias("_time"), F.struct(*fields).alias("_mark")),
-            allowMissingColumns=True,
-        )
+        .unionByName(packed.where(F.isnotnull(key)), allowMissingColumns=True)
         .withColumn("_slot", time_slot(F.col("_time"), SLOT))
     )
     is_row = F.col("_mark").isNull()
