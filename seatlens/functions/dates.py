@@ -5,12 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MONTHS_PER_YEAR = 12
 MONTH_ZERO = date(1970, 1, 1)
 
 
 def month_number(day: Column) -> Column:
     """A date's calendar month as an integer, so that adjacent months differ by 1."""
-    return (F.year(day) - MONTH_ZERO.year) * 12 + F.month(day) - 1
+    return (F.year(day) - MONTH_ZERO.year) * MONTHS_PER_YEAR + F.month(day) - 1
 
 
 def month_start(number: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONTHS_PER_YEAR = 12
+from seatlens.functions.dates import MONTHS_PER_YEAR
 
 
 def annualized(monthly: Column) -> Column:

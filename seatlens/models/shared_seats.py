@@ -1,27 +1,31 @@
 """Finding seats whose logins do not look like those of one person.
 
-Normal behaviour is learned from the log itself, with every seat weighing the same, so that a
-busy service account cannot make its own pattern the norm. A seat's logins are then tested
-against three alternatives. Each test gives a natural log of a likelihood ratio as its evidence:
+Normal behaviour is learned from the log itself, in ways that keep a busy service account from
+making its own pattern the norm. A seat's logins are then tested against three alternatives.
+Each test gives the natural log of a likelihood ratio as its evidence:
 
 - `around_the_clock`: spread evenly over the week, rather than following the learned hours.
-- `on_a_timer`: bunched on one minute of the hour, more than is usual for that minute.
+- `on_a_timer`: locked to a five-minute cycle, as hourly and quarter-hourly schedules are.
 - `used_by_others`: made by someone other than the holder, more often than is usual.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatlens.functions.nulls import or_zero, present, total
 from seatlens.operators.logins import successful
-from seatlens.operators.quality import stack
-from seatlens.operators.skew import flagged, per_key
+from seatlens.operators.skew import flagged
 from seatlens.rules import AUDIT
 from seatlens.sources.scratch import materialize
 
-HOURS_PER_WEEK, MINUTES_PER_HOUR = 168, 60
+TESTS = ["around_the_clock", "on_a_timer", "used_by_others"]
+
+# The share of a week taken by each hour of the five weekdays, then by each of the weekend.
+EVEN_SHARES = [5 / 168] * 24 + [2 / 168] * 24
+
+TIMER_SECONDS = 300
 
 # A seat is flagged when an alternative is a million times as likely as normal behaviour.
 LEAST_EVIDENCE = math.log(1e6)
@@ -29,85 +33,83 @@ LEAST_EVIDENCE = math.log(1e6)
 # No usual share is taken to be below this, so that a single odd login proves nothing.
 LEAST_USUAL_SHARE = 1e-3
 
-# On a busy seat even a slight excess is strong evidence, so it must also be this large a share.
-LEAST_ODD_SHARE = 0.2
+# On a busy seat even a slight excess of other people's logins would be strong evidence.
+LEAST_OTHERS_SHARE = 0.2
 
-TESTS = ["around_the_clock", "on_a_timer", "used_by_others"]
+
+def usual_hours(events: DataFrame) -> list[float]:
+    """The share of activity in each weekday and weekend hour, a seat counting once an hour."""
+    seat_day = F.xxhash64("sub_id", F.to_date("login_time"))
+    counts = successful(events, "sub_id").groupBy(_hour()).agg(F.approx_count_distinct(seat_day))
+    busy = dict(counts.collect())
+    return [busy.get(hour, 0) / max(sum(busy.values()), 1) for hour in range(len(EVEN_SHARES))]
 
 
 def score_seats(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Every seat with a login: the evidence of each test, and the `reasons` if it is `flagged`."""
-    counts = materialize(_login_counts(events))
-    holders = subscriptions.where(present("sub_id", "emp_id"))
-    paid_cost = F.max(F.when(AUDIT.is_active(F.col("license_status")), F.col("monthly_cost")))
-    seats = per_key(holders, ["sub_id"], F.min("emp_id").alias("emp_id"), paid_cost.alias("monthly_cost"))
-
-    users = flagged(counts.where(present("emp_id")), holders.select("sub_id", "emp_id"), "holds")
-    measured = stack([_hour_evidence(counts), _minute_evidence(counts), users]).groupBy("sub_id").agg(
-        total("n", where=present("hour")).alias("logins"),
-        F.count("emp_id").alias("users"),
-        total("n", where=F.col("holds")).alias("holder_logins"),
-        total("n", where=~F.col("holds")).alias("other_logins"),
-        total("around_the_clock").alias("around_the_clock"),
-        F.max("on_a_timer").alias("on_a_timer"),
-    )
-    profiles = materialize(measured.join(seats, "sub_id", "left"))
-
+    seats = materialize(_seat_profiles(events, subscriptions))
+    logins, others = F.col("logins"), F.col("other_logins")
     # Without a known holder nobody counts as another person.
-    named = F.when(present("emp_id"), F.col("holder_logins") + F.col("other_logins"))
-    usual = profiles.agg(F.avg(F.try_divide("other_logins", named))).scalar()
+    named = F.when(present("emp_id"), F.col("holder_logins") + others)
+    usual_others, usual_cos, usual_sin = seats.agg(
+        F.avg(F.try_divide(others, named)), F.avg(F.col("cos") / logins), F.avg(F.col("sin") / logins)
+    ).first()
+
+    # Rayleigh's test, taken about the usual phase in case the log itself cuts times short.
+    bunching = F.hypot(F.col("cos") - logins * usual_cos, F.col("sin") - logins * usual_sin)
     failed = [F.when(F.col(test) >= LEAST_EVIDENCE, test) for test in TESTS]
-    return (
-        profiles.withColumn("usual", usual)
-        .withColumn("used_by_others", _excess_evidence(F.col("other_logins"), named, F.col("usual")))
-        .select(
-            "sub_id", "emp_id", "monthly_cost", "logins", "holder_logins", "users", *TESTS,
-            F.coalesce(*failed).isNotNull().alias("flagged"),
-            F.concat_ws("|", *failed).alias("reasons"),
-        )
+    return seats.withColumns({
+        "on_a_timer": bunching**2 / logins,
+        "used_by_others": _excess_evidence(others, named, usual_others or 0.0),
+    }).select(
+        "sub_id", "emp_id", "monthly_cost", "logins", "holder_logins", "users",
+        *(F.round(test, 3).alias(test) for test in TESTS),
+        F.coalesce(*failed).isNotNull().alias("flagged"),
+        F.concat_ws("|", *failed).alias("reasons"),
     )
 
 
-def _login_counts(events: DataFrame) -> DataFrame:
-    """Each seat's `n` logins per hour of a weekday or weekend, per minute, and per person."""
-    time = F.col("login_time")
-    logins = successful(events, "sub_id").select(
-        "event_id",
-        "sub_id",
-        "emp_id",
-        (F.weekday(time) >= 5).alias("weekend"),
-        F.hour(time).alias("hour"),
-        F.minute(time).alias("minute"),
+def _hour() -> Column:
+    """A login's position in `EVEN_SHARES`."""
+    return F.hour("login_time") + F.when(F.weekday("login_time") >= 5, 24).otherwise(0)
+
+
+def _seat_profiles(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Each used seat's holder and cost, and the sums over its logins that the tests need."""
+    hour_evidence = [
+        math.log(even / max(usual, LEAST_USUAL_SHARE))
+        for even, usual in zip(EVEN_SHARES, usual_hours(events))
+    ]
+    phase = (F.minute("login_time") * 60 + F.second("login_time")) * (math.tau / TIMER_SECONDS)
+    terms = {
+        "logins": F.lit(1),
+        "around_the_clock": F.get(F.lit(hour_evidence), _hour()),
+        "cos": F.cos(phase),
+        "sin": F.sin(phase),
+    }
+    users = (
+        successful(events, "sub_id")
+        .select("event_id", "sub_id", "emp_id", "login_time")
+        .distinct()
+        .groupBy("sub_id", "emp_id")
+        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
     )
-    views = [["sub_id", "weekend", "hour"], ["sub_id", "minute"], ["sub_id", "emp_id"]]
-    return logins.distinct().groupingSets(views, *logins.columns[1:]).agg(F.count("*").alias("n"))
-
-
-def _with_usual_share(counts: DataFrame, *cell: str) -> DataFrame:
-    """One view's counts, with the seat's `seat_logins` and the share that is `usual` for the cell."""
-    cells = counts.where(present(*cell)).select(
-        "sub_id", *cell, "n", F.sum("n").over(Window.partitionBy("sub_id")).alias("seat_logins")
+    seats = flagged(users, subscriptions.select("sub_id", "emp_id"), "holds").groupBy("sub_id").agg(
+        *(F.sum(name).alias(name) for name in terms),
+        F.count("emp_id").alias("users"),
+        total("logins", where=F.col("holds")).alias("holder_logins"),
+        total("logins", where=present("emp_id") & ~F.col("holds")).alias("other_logins"),
     )
-    norm = materialize(cells.groupBy(*cell).agg(F.sum(F.col("n") / F.col("seat_logins")).alias("mass")))
-    usual = norm.select(*cell, (F.col("mass") / norm.agg(F.sum("mass")).scalar()).alias("usual"))
-    return cells.join(usual, list(cell))
-
-
-def _hour_evidence(counts: DataFrame) -> DataFrame:
-    even_share = F.when(F.col("weekend"), 2).otherwise(5) / HOURS_PER_WEEK
-    evidence = F.col("n") * F.log(even_share / F.greatest("usual", F.lit(LEAST_USUAL_SHARE)))
-    return _with_usual_share(counts, "weekend", "hour").withColumn("around_the_clock", evidence)
-
-
-def _minute_evidence(counts: DataFrame) -> DataFrame:
-    excess = _excess_evidence(F.col("n"), F.col("seat_logins"), F.col("usual"))
-    # Any of the minutes could have stood out, which makes the one that did less telling.
-    evidence = F.greatest(excess - math.log(MINUTES_PER_HOUR), F.lit(0.0))
-    return _with_usual_share(counts, "minute").withColumn("on_a_timer", evidence)
+    paid_cost = F.when(AUDIT.is_active(F.col("license_status")), F.col("monthly_cost"))
+    holders = subscriptions.groupBy("sub_id").agg(
+        F.min("emp_id").alias("emp_id"), F.max(paid_cost).alias("monthly_cost")
+    )
+    return seats.join(holders, "sub_id", "left")
 
 
-def _excess_evidence(hits: Column, trials: Column, usual: Column) -> Column:
-    """The log likelihood ratio of the observed share of hits to the usual one; 0 if not in excess."""
-    seen, usual = F.try_divide(hits, trials), F.greatest(usual, F.lit(LEAST_USUAL_SHARE))
-    ratio = hits * F.log(seen / usual) + or_zero((trials - hits) * F.log((1 - seen) / (1 - usual)))
-    return F.when((seen > usual) & (seen >= LEAST_ODD_SHARE), ratio).otherwise(0.0)
+def _excess_evidence(hits: Column, trials: Column, usual: float) -> Column:
+    """The log likelihood ratio of the observed share of hits to the usual one; 0 if no excess."""
+    seen, usual = F.try_divide(hits, trials), max(usual, LEAST_USUAL_SHARE)
+    misses = or_zero((trials - hits) * (F.log(1 - seen) - F.log(F.lit(1 - usual))))
+    in_excess = (seen > usual) & (seen >= LEAST_OTHERS_SHARE)
+    return F.when(in_excess, hits * F.log(seen / usual) + misses).otherwise(0.0)

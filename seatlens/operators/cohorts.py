@@ -8,7 +8,7 @@ these operators: that would move the starts.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatlens.functions.dates import month_number, months_elapsed
+from seatlens.functions.dates import MONTHS_PER_YEAR, month_number, months_elapsed
 from seatlens.functions.money import percentage
 from seatlens.functions.nulls import present
 from seatlens.operators.seats import staff
@@ -35,40 +35,64 @@ def cohort_starts(history: DataFrame) -> DataFrame:
     return per_key(history, MEMBER_KEY, F.min("billing_month").alias("cohort_month"))
 
 
-def with_offset(rows: DataFrame) -> DataFrame:
-    """Add `months_active`, the calendar months from `cohort_month` to `billing_month`."""
-    offset = months_elapsed(F.col("cohort_month"), F.col("billing_month"))
-    return rows.withColumn("months_active", offset)
-
-
 def cohort_activity(history: DataFrame) -> DataFrame:
     """Tag each member's history rows with `cohort_month` and `months_active`.
 
     This is a join rather than a window, because Spark can split a join among tasks when one
     service account owns much of the history.
     """
-    return with_offset(history.join(cohort_starts(history), MEMBER_KEY))
+    offset = months_elapsed(F.col("cohort_month"), F.col("billing_month"))
+    return history.join(cohort_starts(history), MEMBER_KEY).withColumn("months_active", offset)
 
 
 def within_horizon(activity: DataFrame) -> DataFrame:
-    """The tagged rows that fall in a member's first year."""
+    """The rows whose `months_active` falls in a member's first year."""
     return activity.where(F.col("months_active").between(0, HORIZON_MONTHS - 1))
 
 
-def count_users(activity: DataFrame, *keys: str) -> DataFrame:
-    """Per group of tagged rows in the first year, those with a login and all of them.
+def member_years(history: DataFrame, *by: str) -> DataFrame:
+    """The history as one row per member and calendar `year`, with its `first_billed` date.
+
+    `months` holds, for January to December, the rows with a login and all rows. Folding the
+    months into columns lets every task shrink its rows before the shuffle, and leaves even the
+    busiest member only a row per year.
+    """
+    month = F.col("month")
+    counts = [
+        F.struct(
+            F.count_if((month == number) & (F.col("login_count") > 0)).alias("active"),
+            F.count_if(month == number).alias("present"),
+        )
+        for number in range(1, MONTHS_PER_YEAR + 1)
+    ]
+    return (
+        dated_rows(history)
+        .withColumns({"year": F.year("billing_month"), "month": F.month("billing_month")})
+        .groupBy(*MEMBER_KEY, *by, "year")
+        .agg(F.min("billing_month").alias("first_billed"), F.array(counts).alias("months"))
+    )
+
+
+def count_users(years: DataFrame, *keys: str) -> DataFrame:
+    """Total `member_years` that have a `cohort_month` by keys that may include `months_active`.
 
-    Both are counts of rows: a repeated row counts twice and a missing month not at all.
+    Both results count history rows: a repeated row counts twice and a missing month not at all.
     """
-    return within_horizon(activity).groupBy(*keys).agg(
-        F.count_if(F.col("login_count") > 0).alias("active_users"),
-        F.count("*").alias("total_users"),
+    january = F.make_date("year", F.lit(1), F.lit(1))
+    months = (
+        years.withColumn("to_january", months_elapsed(F.col("cohort_month"), january))
+        .select("*", F.posexplode("months").alias("place", "rows"))
+        .withColumn("months_active", F.col("to_january") + F.col("place"))
+        .where(F.col("rows.present") > 0)
+    )
+    return within_horizon(months).groupBy(*keys).agg(
+        F.sum("rows.active").alias("active_users"), F.sum("rows.present").alias("total_users")
     )
 
 
 def retention_counts(history: DataFrame) -> DataFrame:
     """`active_users` and `total_users` per cohort, tool and month since the start."""
-    return count_users(cohort_activity(dated_rows(history)), *CELL_KEY)
+    return count_users(_with_cohort(member_years(history)), *CELL_KEY)
 
 
 def retention(history: DataFrame) -> DataFrame:
@@ -121,9 +145,8 @@ def flag_segment(rows: DataFrame, segment: DataFrame) -> DataFrame:
 
 def segment_retention(history: DataFrame, segment: DataFrame) -> DataFrame:
     """Each tool's retention, for the seats of a segment and for all its other seats."""
-    activity = flag_segment(cohort_activity(dated_rows(history)), segment)
-    counts = count_users(activity, "tool_name", "in_segment", "months_active")
-    return counts.select("*", _retained())
+    years = _with_cohort(member_years(flag_segment(history, segment), "in_segment"))
+    return count_users(years, "tool_name", "in_segment", "months_active").select("*", _retained())
 
 
 def department_retention(history: DataFrame, employees: DataFrame) -> DataFrame:
@@ -165,6 +188,11 @@ def usage_decay(history: DataFrame) -> DataFrame:
     return fits.where("spans_months").drop("spans_months")
 
 
+def _with_cohort(years: DataFrame) -> DataFrame:
+    start = F.min("first_billed").over(Window.partitionBy(MEMBER_KEY))
+    return years.withColumn("cohort_month", start)
+
+
 def _retained(places: int | None = None) -> Column:
     value = percentage(F.col("active_users"), F.col("total_users"), places)
     return value.alias("retention_percentage")

@@ -73,13 +73,15 @@ def billing_after_termination(
         .where(DASHBOARD.is_terminated(F.col("status")))
         .select("emp_id", "department", month_number(F.col("changed_at")).alias("left_in"))
     )
-    lag = month_number(F.col("billing_month")) - F.col("left_in")
+    # A set of distinct months is bounded by the calendar, however many rows a seat has.
+    calendars = history.where(present("sub_id")).groupBy("emp_id", "sub_id").agg(
+        F.collect_set(month_number(F.col("billing_month"))).alias("billed")
+    )
+    late = F.filter("billed", lambda month: month > F.col("left_in"))
     billed = (
-        history.where(present("sub_id"))
-        .join(leavers, "emp_id")
-        .where(lag > 0)
-        .groupBy("emp_id", "sub_id")
-        .agg(F.count_distinct(lag).alias("months"), F.max(lag).alias("lag"))
+        calendars.join(leavers, "emp_id")
+        .withColumns({"months": F.size(late), "lag": F.array_max("billed") - F.col("left_in")})
+        .where(F.col("lag") > 0)
         .join(seat_costs(subscriptions), "sub_id", "left")
         .groupBy("emp_id")
         .agg(

@@ -1,7 +1,6 @@
 """Checks on the input tables: counts, orphans, repeated keys and odd spellings."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from seatlens.functions.nulls import present, total
 from seatlens.functions.text import fold, listing
+from seatlens.operators.totals import stack
 from seatlens.rules import AUDIT, DASHBOARD, WasteRules
 from seatlens.sources.scratch import materialize
 
@@ -42,11 +42,6 @@ LOGICAL_KEYS = {
 EXAMPLES = 5
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several DataFrames, matched by column name, with nulls for absent columns."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
-
-
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's `row_count`."""
     return stack(

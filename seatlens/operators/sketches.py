@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatlens.functions.dates import first_of_month
@@ -11,10 +11,10 @@ from seatlens.operators.logins import successful
 from seatlens.operators.skew import numbered
 from seatlens.sources.scratch import materialize
 
-# Sketches have 2**14 slots, for a relative standard error of about 0.8%.
-SKETCH_BITS = 14
+# Sketches of people have 2**13 slots, for a relative standard error of about 1.1%.
+SKETCH_BITS = 13
 
-# The scanning tasks' frequency sketches are merged in this many groups, never all in one task.
+# The scanning tasks' sketches are first merged in this many groups, never all in one task.
 TASK_GROUPS = 512
 
 
@@ -73,7 +73,7 @@ def heavy_seats(events: DataFrame, least_share: float = 0.001) -> DataFrame:
     leaders, counters = math.ceil(10 / least_share), math.ceil(35 / least_share)
     groups = materialize(
         events.where(present("sub_id"))
-        .withColumn("task_group", F.pmod(F.spark_partition_id(), F.lit(TASK_GROUPS)))
+        .withColumn("task_group", _task_group())
         .groupBy("task_group")
         .agg(
             F.expr(f"approx_top_k(sub_id, {leaders}, {counters})").alias("leaders"),
@@ -97,9 +97,12 @@ def tool_overlap(history: DataFrame, prices: DataFrame) -> DataFrame:
     """
     sketches = (
         history.where(present("emp_id") & (F.col("login_count") > 0))
-        .join(prices.select("tool_name", "tool_category"), "tool_name")
-        .groupBy("tool_name", "tool_category")
+        .withColumn("task_group", _task_group())
+        .groupBy("tool_name", "task_group")
         .agg(F.theta_sketch_agg(F.xxhash64("emp_id"), SKETCH_BITS).alias("users"))
+        .groupBy("tool_name")
+        .agg(F.theta_union_agg("users", SKETCH_BITS).alias("users"))
+        .join(prices.select("tool_name", "tool_category"), "tool_name")
     )
     tools = numbered(sketches, order=["tool_name"])
     earlier = F.explode(F.sequence(F.lit(1), F.col("row_no") - 1)).alias("row_no")
@@ -115,3 +118,7 @@ def tool_overlap(history: DataFrame, prices: DataFrame) -> DataFrame:
         F.least(shared, either).alias("shared_users"),
         either.alias("either_users"),
     )
+
+
+def _task_group() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(TASK_GROUPS))

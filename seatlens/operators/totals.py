@@ -1,11 +1,17 @@
-"""Keeping a table of sums current without computing it again."""
+"""Putting tables together: stacking rows, and keeping sums current without recomputing them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several DataFrames, matched by column name, with nulls for absent columns."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
 def adjust(totals: DataFrame, keys: Sequence[str], plus: DataFrame, minus: DataFrame) -> DataFrame:
     """Add one set of contributions to a table of sums and withdraw another.
 

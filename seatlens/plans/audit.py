@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from seatlens.functions.money import dollars, percent_text
 from seatlens.functions.nulls import total
 from seatlens.operators import waste
-from seatlens.operators.quality import stack
+from seatlens.operators.totals import stack
 from seatlens.operators.waste import AuditInputs
 from seatlens.plans.ingest import load_inputs
 from seatlens.plans.tables import stored_inputs

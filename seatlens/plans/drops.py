@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from seatlens.functions.nulls import or_zero, present, total
 from seatlens.operators import waste
-from seatlens.operators.quality import EXAMPLES, orphan_keys, stack
+from seatlens.operators.quality import EXAMPLES, orphan_keys
+from seatlens.operators.totals import stack
 from seatlens.schemas import COLUMN_TYPES, REQUIRED_COLUMNS, ddl
 from seatlens.sources import csv_drops
 from seatlens.sources.csv_drops import FILE_KEY

@@ -6,9 +6,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatlens.operators.quality import orphan_summary, row_counts, stack
+from seatlens.operators.quality import orphan_summary, row_counts
+from seatlens.operators.totals import stack
 from seatlens.plans.tables import INPUT_TABLES, SUBSCRIPTIONS, USAGE_LOGS
-from seatlens.plans.views import define_views
+from seatlens.plans.views import define_store_views
 from seatlens.sources.csv_tables import CsvInput, write_csv
 from seatlens.sources.scratch import materialize
 from seatlens.sources.store import Store
@@ -58,7 +59,7 @@ def load_inputs(
         ))
 
     stored = store_inputs(store, {name: source.rows() for name, source in inputs.items()})
-    define_views(store)
+    define_store_views(store)
 
     orphans = orphan_summary(stored[USAGE_LOGS.name], stored[SUBSCRIPTIONS.name], "sub_id").first()
     if orphans.orphan_keys:

@@ -47,44 +47,44 @@ def arrival_batches(changes: DataFrame, count: int) -> Iterator[DataFrame]:
         yield changes.where(begun & ~over)
 
 
-def newer_changes(store: Store, versions: Table, feed: Feed, changes: DataFrame) -> DataFrame:
-    """Each key's latest change, if it is later than the key's row in `versions`."""
-    version = F.struct(*feed.order)
-    known = store.matching(versions, changes.select(feed.key)).select(feed.key, version.alias("known"))
-    candidates = feed.winners(changes).join(known, feed.key, "left")
-    return materialize(candidates.where(F.isnull("known") | (version > F.col("known"))).drop("known"))
+def record_winners(store: Store, log: Table, feed: Feed, changes: DataFrame) -> DataFrame:
+    """Append to `log` each key's latest change, unless the log already has one as late.
 
+    Returns those changes, each with the logged row that it supersedes as `previous`. Deletions
+    are logged too, so an older change that arrives late neither overwrites nor revives a key.
+    """
+    columns = store.schema(log).names
+    logged = feed.winners(store.matching(log, changes.select(feed.key)))
+    previous = logged.select(feed.key, F.struct(columns).alias("previous"))
+    is_later = F.struct(*feed.order) > F.struct(*(f"previous.{name}" for name in feed.order))
+    candidates = feed.winners(changes).join(previous, feed.key, "left")
+    winners = materialize(candidates.where(F.isnull("previous") | is_later))
+    store.append(log, winners.select(columns))
+    return winners
 
-def apply_feed(store: Store, table: Table, feed: Feed, changes: DataFrame) -> DataFrame:
-    """Merge one batch of a feed into a stored table, and return the changes that took effect.
 
-    A side table remembers the latest change of every key, deleted keys included, so that an
-    older change arriving late neither overwrites nor revives anything.
-    """
+def apply_feed(store: Store, table: Table, feed: Feed, changes: DataFrame) -> None:
+    """Merge one batch of a feed into a stored table."""
     time, change_id = feed.order
     versions = Table(
         f"{table.name}_versions",
         f"{feed.key} string, {time} timestamp_ntz, {change_id} bigint",
         hashed(feed.key),
     )
-    with store.atomically():
-        winners = newer_changes(store, versions, feed, changes)
-        keys = winners.select(feed.key)
-        store.merge(table, feed.rows(winners), replacing=keys)
-        store.merge(versions, winners.select(feed.key, *feed.order), replacing=keys)
-    return winners
+    with scratch_scope(store.spark), store.atomically():
+        winners = record_winners(store, versions, feed, changes)
+        store.merge(table, feed.rows(winners), replacing=winners.select(feed.key))
 
 
 def merge_seat_changes(store: Store, changes: DataFrame) -> None:
     """Apply a batch of the billing system's inserts, updates and deletes to the subscriptions."""
-    with scratch_scope(store.spark):
-        apply_feed(store, SUBSCRIPTIONS, SEAT_FEED, changes)
+    apply_feed(store, SUBSCRIPTIONS, SEAT_FEED, changes)
 
 
 def upsert_usage(store: Store, exports: DataFrame) -> None:
     """Apply a batch of vendors' exports to the usage snapshot, quarantining the invalid ones."""
     valid, invalid = split_exports(exports)
-    with scratch_scope(store.spark), store.atomically():
+    with store.atomically():
         store.insert_new(EXPORT_QUARANTINE, invalid, key=USAGE_FEED.order)
         apply_feed(store, USAGE_LOGS, USAGE_FEED, valid)
 

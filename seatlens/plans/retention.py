@@ -1,6 +1,6 @@
 """A stored retention table that is updated load by load."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatlens.operators import cohorts
@@ -31,28 +31,27 @@ def add_load(store: Store, load_no: int, history: DataFrame) -> None:
         if str(load_no) in store.parts(HISTORY_LOADS):
             return
         earlier = store.read(HISTORY_LOADS)
-        numbered = history.withColumn("load_no", F.lit(load_no).cast("bigint"))
-        load = cohorts.dated_rows(store.append(HISTORY_LOADS, numbered))
+        store.append(HISTORY_LOADS, history.withColumn("load_no", F.lit(load_no).cast("bigint")))
 
         start, old_start = F.col("cohort_month"), F.col("old_start")
-        known = store.read(COHORT_STARTS, store.parts_touched(COHORT_STARTS, load))
-        starts = materialize(
-            cohorts.cohort_starts(load)
+        known = store.read(COHORT_STARTS, store.parts_touched(COHORT_STARTS, history))
+        first_in_load = F.min("first_billed").over(Window.partitionBy(MEMBER_KEY))
+        years = materialize(
+            cohorts.member_years(history)
             .join(known.withColumnRenamed("cohort_month", "old_start"), MEMBER_KEY, "left")
-            .withColumn("cohort_month", F.least(start, old_start))
+            .withColumn("cohort_month", F.least(first_in_load, old_start))
         )
-        moved = starts.where(start < old_start)
-        moved_rows = (earlier.limit(0) if moved.isEmpty() else earlier).join(moved, MEMBER_KEY)
+        sets_start = (F.col("first_billed") == start) & ~start.eqNullSafe(old_start)
+        starts = years.where(sets_start).select(*MEMBER_KEY, start, old_start)
+        moved = starts.where(old_start.isNotNull())
 
+        moved_years = years.limit(0)
+        if not moved.isEmpty():
+            moved_years = materialize(cohorts.member_years(earlier).join(moved, MEMBER_KEY))
         store.replace(RETENTION, adjust(
             store.read(RETENTION),
             CELL_KEY,
-            plus=_cells(load.join(starts, MEMBER_KEY)).unionByName(_cells(moved_rows)),
-            minus=_cells(moved_rows.withColumn("cohort_month", old_start)),
+            plus=cohorts.count_users(years.unionByName(moved_years), *CELL_KEY),
+            minus=cohorts.count_users(moved_years.withColumn("cohort_month", old_start), *CELL_KEY),
         ))
-        changed = starts.where(~start.eqNullSafe(old_start)).drop("old_start")
-        store.merge(COHORT_STARTS, changed, replacing=moved.select(MEMBER_KEY))
-
-
-def _cells(rows: DataFrame) -> DataFrame:
-    return cohorts.count_users(cohorts.with_offset(rows), *CELL_KEY)
+        store.merge(COHORT_STARTS, starts.drop("old_start"), replacing=moved.select(MEMBER_KEY))

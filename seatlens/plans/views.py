@@ -1,12 +1,21 @@
-"""The three named views that dashboards read."""
+"""The three named views that dashboards read.
+
+They are defined as SQL text rather than from DataFrames. Spark then looks the tables up anew
+each time a view is read, so a view shows the current rows after any reload.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatlens.operators.cohorts import retention
-from seatlens.operators.quality import stack
-from seatlens.operators.waste import dashboard_detail, dashboard_summary
-from seatlens.plans.tables import INPUT_TABLES, USAGE_HISTORY, stored_inputs
+from seatlens.functions.dates import MONTHS_PER_YEAR
+from seatlens.operators.cohorts import HORIZON_MONTHS
+from seatlens.operators.totals import stack
+from seatlens.plans.tables import INPUT_TABLES
+from seatlens.rules import DASHBOARD
+from seatlens.schemas import REQUIRED_COLUMNS, require_columns
+from seatlens.session import apply_defaults
 from seatlens.sources.store import Store
 
 # The names under which dashboards look for the views.
@@ -22,27 +31,40 @@ CONTROL_COLUMNS = {
 }
 
 
-def define_views(store: Store) -> None:
-    """Create or replace the views in the store's session, or none if a table is missing.
+def define_views(spark: SparkSession, tables: Mapping[str, str], database: str | None = None) -> None:
+    """Create or replace all three views, or none if an input is missing or lacks a column.
 
-    The views hold no rows. They follow every write made through `store`, and the writes of
-    other jobs from the next `store.refresh()`.
+    `tables` gives the SQL name of each of the four inputs. With `database` the views are saved
+    in the catalog, where other sessions see them; otherwise they last for this session.
     """
-    store.refresh()
-    store.require(*INPUT_TABLES)
+    apply_defaults(spark)
+    for name in REQUIRED_COLUMNS:
+        require_columns(name, spark.sql(f"TABLE {tables[name]}").columns)
+    kind, prefix = ("VIEW", f"{database}.") if database else ("TEMPORARY VIEW", "")
+    definitions = {
+        DETAIL_VIEW: _detail_sql(tables),
+        SUMMARY_VIEW: _summary_sql(prefix + DETAIL_VIEW),
+        RETENTION_VIEW: _retention_sql(tables["historical_usage_logs"]),
+    }
+    for view, query in definitions.items():
+        spark.sql(f"CREATE OR REPLACE {kind} {prefix}{view} AS {query}")
+
 
-    def summary() -> DataFrame:
-        as_tally = {"licenses": F.lit(1), "cost": F.col("monthly_cost")}
-        return dashboard_summary(store.spark.table(DETAIL_VIEW).withColumns(as_tally))
+def define_store_views(store: Store) -> None:
+    """Define the views for this session over a store's input tables.
 
-    store.keep_view(DETAIL_VIEW, lambda: dashboard_detail(stored_inputs(store)))
-    store.keep_view(SUMMARY_VIEW, summary)
-    store.keep_view(RETENTION_VIEW, lambda: retention(store.read(USAGE_HISTORY)))
+    They follow every write made through `store`, and those of other applications from the next
+    `store.refresh()`.
+    """
+    store.refresh()
+    store.require(*INPUT_TABLES)
+    define_views(store.spark, {table.name: store.expose(table) for table in INPUT_TABLES})
 
 
-def measure_views(spark: SparkSession) -> DataFrame:
+def measure_views(spark: SparkSession, database: str | None = None) -> DataFrame:
     """Read each view by name and give its columns, row count and control total."""
-    views = {name: spark.table(name) for name in CONTROL_COLUMNS}
+    prefix = f"{database}." if database else ""
+    views = {name: spark.table(prefix + name) for name in CONTROL_COLUMNS}
     return stack(
         view.agg(
             F.lit(name).alias("view_name"),
@@ -52,3 +74,62 @@ def measure_views(spark: SparkSession) -> DataFrame:
         )
         for name, view in views.items()
     )
+
+
+def _detail_sql(tables: Mapping[str, str]) -> str:
+    return f"""
+        WITH paid AS (
+            SELECT sub_id, emp_id, tool_name, monthly_cost FROM {tables["subscriptions"]}
+            WHERE trim(license_status) ILIKE 'active'
+        ),
+        used AS (
+            SELECT sub_id, last_login_date, logins_last_30_days,
+                   CASE WHEN logins_last_30_days <= 0 THEN '{DASHBOARD.zombie_label}'
+                        WHEN logins_last_30_days <= {DASHBOARD.low_usage_threshold}
+                        THEN '{DASHBOARD.at_risk_label}' END AS usage_label
+            FROM {tables["usage_logs"]}
+        ),
+        holders AS (
+            SELECT emp_id, name AS employee_name, department, status AS employee_status,
+                   if(trim(status) ILIKE 'terminated', '{DASHBOARD.terminated_label}', NULL)
+                       AS holder_label
+            FROM {tables["employees"]}
+        )
+        SELECT emp_id, employee_name, department, employee_status, tool_name, monthly_cost,
+               last_login_date, logins_last_30_days,
+               coalesce(holder_label, usage_label) AS waste_category
+        FROM paid JOIN used USING (sub_id) JOIN holders USING (emp_id)
+        WHERE coalesce(holder_label, usage_label) IS NOT NULL
+    """
+
+
+def _summary_sql(detail: str) -> str:
+    return f"""
+        SELECT tool_name, waste_category, count(*) AS unused_license_count,
+               sum(monthly_cost) AS total_monthly_waste,
+               {MONTHS_PER_YEAR} * sum(monthly_cost) AS total_annualized_waste
+        FROM {detail} GROUP BY ALL
+        ORDER BY total_monthly_waste DESC NULLS LAST, tool_name, waste_category
+    """
+
+
+def _retention_sql(history: str) -> str:
+    """Rows are first counted per member and date, which bounds the window by the calendar."""
+    return f"""
+        WITH member_dates AS (
+            SELECT tool_name, billing_month, count_if(login_count > 0) AS active, count(*) AS filed,
+                   min(billing_month) OVER (PARTITION BY emp_id, tool_name) AS cohort_month
+            FROM {history}
+            WHERE emp_id IS NOT NULL AND tool_name IS NOT NULL AND billing_month IS NOT NULL
+            GROUP BY emp_id, tool_name, billing_month
+        ),
+        aged AS (
+            SELECT *, bigint(months_between(trunc(billing_month, 'MM'), trunc(cohort_month, 'MM')))
+                      AS months_active
+            FROM member_dates
+        )
+        SELECT cohort_month, tool_name, months_active, sum(active) AS active_users,
+               sum(filed) AS total_users,
+               round(sum(active) / sum(filed) * 100, 2) AS retention_percentage
+        FROM aged WHERE months_active < {HORIZON_MONTHS} GROUP BY ALL ORDER BY 1, 2, 3
+    """

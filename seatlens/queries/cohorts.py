@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatlens.operators import cohorts, segments
-from seatlens.operators.quality import stack
+from seatlens.operators.totals import stack
 from seatlens.plans.retention import RETENTION, add_load
 from seatlens.queries.common import AS_OF, result, usage_history
 from seatlens.sources.store import Store

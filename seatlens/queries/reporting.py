@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seatlens.plans import audit, views
-from seatlens.plans.ingest import store_inputs
 from seatlens.queries.cohorts import COHORT_RETENTION_SQL
 from seatlens.queries.common import audit_inputs, result
 from seatlens.queries.waste import (
@@ -16,8 +15,7 @@ from seatlens.queries.waste import (
 )
 from seatlens.schemas import REQUIRED_COLUMNS
 from seatlens.sources.scratch import scratch_path
-from seatlens.sources.store import Store
-from seatlens.sources.tables import read_named
+from seatlens.sources.tables import sql_names
 
 
 def audit_stored_tables(
@@ -57,12 +55,13 @@ FROM ({rows})"""
 )
 
 
-def refresh_views(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store the four inputs, define the dashboard's three views over them, and measure the views."""
-    store = Store.at(spark, store_dir)
-    store_inputs(store, read_named(spark, data_dir, *REQUIRED_COLUMNS))
-    views.define_views(store)
-    return result(views.measure_views(spark))
+def refresh_views(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Define the dashboard's three views over the stored tables, and measure each by name.
+
+    The views hold no rows, so they show the new data whenever a table is reloaded.
+    """
+    views.define_views(spark, sql_names(spark, data_dir, *REQUIRED_COLUMNS), database)
+    return result(views.measure_views(spark, database))
 
 
 REFRESH_VIEWS_SQL = f"""

@@ -1,25 +1,41 @@
 """Spark sessions and the settings that the library's plans rely on."""
 
+import logging
+
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # By default Spark leaves a skewed join alone if splitting it costs a later step a shuffle.
 # One service account can own a large share of a table, so that shuffle is always worth it.
-RUNTIME_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
+# Beyond 2,000 shuffle partitions Spark reports only average block sizes, which hides a hot key
+# from adaptive execution. This keeps the true size of outsized blocks. It is read at start-up.
+TRACK_SKEWED_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
+
+START_UP_SETTINGS = {"spark.ui.enabled": "false", TRACK_SKEWED_BLOCKS: "5"}
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set the library's runtime defaults, except where the session already has a choice."""
-    for key, value in RUNTIME_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    """Have a session always split skewed joins, unless it has been told otherwise."""
+    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
+        spark.conf.set(SPLIT_SKEWED_JOINS, "true")
+        if not is_local(spark) and spark.conf.get(TRACK_SKEWED_BLOCKS, None) is None:
+            log.warning("start Spark with %s=5, or it may miss hot keys", TRACK_SKEWED_BLOCKS)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("seatlens").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("seatlens")
     if master:
         builder = builder.master(master)
-    return apply_defaults(builder.config(map=settings or {}).getOrCreate())
+    return apply_defaults(builder.config(map=START_UP_SETTINGS | (settings or {})).getOrCreate())

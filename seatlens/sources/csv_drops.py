@@ -24,14 +24,8 @@ RECORD = rf"(?!{BYTE_ORDER_MARK}|\r?\n|\z){FIELD}(?:,{FIELD})*+"
 def check_headers(files: DataFrame) -> DataFrame:
     """Add each file's `header` and the required columns `missing` from it, both as arrays."""
     header = _fields(F.regexp_extract("csv_text", RECORD, 0))
-    required = F.coalesce(
-        *(
-            F.when(F.col("target_table") == table, F.lit(list(columns)))
-            for table, columns in REQUIRED_COLUMNS.items()
-        ),
-        F.array(),
-    )
-    return files.withColumn("header", header).withColumn("missing", F.array_except(required, "header"))
+    missing = F.array_except(_required(), "header")
+    return files.withColumn("header", header).withColumn("missing", missing)
 
 
 def missing_columns(files: DataFrame) -> DataFrame:
@@ -50,33 +44,30 @@ def parse_records(files: DataFrame) -> DataFrame:
     The columns of other tables are null. So are `reason` and `record` for a good record; a bad
     one has what is wrong with it and its raw text there.
     """
-    places = F.struct(*(F.array_position("header", name).alias(name) for name in COLUMN_TYPES))
+    readable = check_headers(input_files(files)).where(F.size("missing") == 0)
+    lines = F.posexplode(F.regexp_extract_all("csv_text", F.lit(RECORD), 0))
     records = (
-        check_headers(input_files(files))
-        .where(F.size("missing") == 0)
-        .select(*FILE_KEY, "csv_text", places.alias("places"), F.size("header").alias("width"))
-        .select(
-            *FILE_KEY, "places", "width",
-            F.posexplode(F.regexp_extract_all("csv_text", F.lit(RECORD), 0)).alias("record_no", "record"),
-        )
+        readable.withColumns({
+            "places": F.transform(_required(), lambda name: F.array_position("header", name) - 1),
+            "width": F.size("header"),
+        })
+        .select(*FILE_KEY, "places", "width", lines.alias("record_no", "record"))
         .where(F.col("record_no") > 0)
         .withColumn("fields", _fields(F.col("record")))
+        .withColumn("texts", F.transform("places", lambda at: empty_as_null(F.get("fields", at))))
+        .withColumns({name: strict(_text_of(name), kind) for name, kind in COLUMN_TYPES.items()})
     )
-    texts = records.withColumns({name: _text_of(name) for name in COLUMN_TYPES})
-    values = {name: strict(F.col(name), kind) for name, kind in COLUMN_TYPES.items() if kind != "string"}
     reason = F.coalesce(
         F.when(F.size("fields") != F.col("width"), "wrong number of fields"),
         *(
-            F.when(F.isnotnull(name) & value.isNull(), f"malformed {name}")
-            for name, value in values.items()
+            F.when(F.isnull(name) & _text_of(name).isNotNull(), f"malformed {name}")
+            for name, kind in COLUMN_TYPES.items()
+            if kind != "string"
         ),
     )
-    return texts.withColumns({"reason": reason, **values}).select(
-        *FILE_KEY,
-        "record_no",
-        *COLUMN_TYPES,
-        "reason",
-        F.when(F.isnotnull("reason"), F.col("record")).alias("record"),
+    raw_if_bad = F.when(F.isnotnull("reason"), F.col("record")).alias("record")
+    return records.withColumn("reason", reason).select(
+        *FILE_KEY, "record_no", *COLUMN_TYPES, "reason", raw_if_bad
     )
 
 
@@ -103,8 +94,19 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.like('"%"'), inside).otherwise(field)
 
 
+def _required() -> Column:
+    """The names of the columns that a file's table requires, in the table's order."""
+    lists = (
+        F.when(F.col("target_table") == table, F.lit(list(columns)))
+        for table, columns in REQUIRED_COLUMNS.items()
+    )
+    return F.coalesce(*lists, F.array())
+
+
 def _text_of(name: str) -> Column:
-    """A record's text for a column, if its table requires that column."""
-    tables = [table for table, columns in REQUIRED_COLUMNS.items() if name in columns]
-    text = F.get("fields", (F.col("places")[name] - 1).cast("int"))
-    return F.when(F.col("target_table").isin(tables), empty_as_null(text))
+    """A column's entry in a record's required `texts`; null if the table has no such column."""
+    return F.coalesce(*(
+        F.when(F.col("target_table") == table, F.get("texts", list(columns).index(name)))
+        for table, columns in REQUIRED_COLUMNS.items()
+        if name in columns
+    ))

@@ -22,6 +22,10 @@ class Location:
         """Whether a file or folder is here."""
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder is here."""
+        return self.exists() and self._system.getFileStatus(self._path).isDirectory()
+
     def names(self) -> list[str]:
         """The names inside this folder; none if the folder is missing."""
         entries = self._system.listStatus(self._path) if self.exists() else []

@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatlens.session import is_local
 from seatlens.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -18,10 +19,10 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints. Only a local session may do without one."""
-    context = spark.sparkContext
-    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return tempfile.gettempdir()
 

@@ -1,12 +1,13 @@
 """Parquet tables that change all at once or not at all.
 
 Spark's overwrite mode clears a table before it writes, so a failed job loses data and readers
-see half a table. Here every write goes to a new folder, and a small numbered manifest says
-which folders make up each table. Publishing the next manifest is the only visible step.
+see half a table. Here Spark writes every change to a new folder, and a small numbered manifest
+says which folders make up each table. Publishing the next manifest is the only visible step.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import threading
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
@@ -22,6 +23,9 @@ from seatlens.sources.scratch import scratch_path
 
 PART = "_part"
 
+# A part that has been appended to more often than this is rewritten as one folder.
+MOST_FOLDERS = 24
+
 
 @dataclass(frozen=True)
 class Table:
@@ -41,8 +45,17 @@ def hashed(*columns: str) -> str:
     return f"pmod(xxhash64({', '.join(columns)}), {{buckets}})"
 
 
+class _Draft(threading.local):
+    """The next manifest and the folders written for it, seen only by the writing thread."""
+
+    manifest: dict | None = None
+    folders: list[str]
+
+
 class Store:
-    """The tables under one folder, for one writer at a time and any number of readers.
+    """The tables under one folder, for any number of readers.
+
+    Jobs that share this object take turns at writing. Only one application may write at a time.
 
     `buckets` is the number of parts of hashed tables. It is fixed by the first write and
     defaults to the number of cores in the cluster.
@@ -51,11 +64,11 @@ class Store:
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = apply_defaults(spark)
         self.root = Location(spark, root)
-        self._buckets = buckets or spark.sparkContext.defaultParallelism
-        self._views: dict[str, Callable[[], DataFrame]] = {}
-        self._unpublished: list[str] | None = None
-        self._version = 0
-        self._tables: dict[str, dict] = {}
+        buckets = buckets or spark.sparkContext.defaultParallelism
+        self._manifest = {"version": 0, "buckets": buckets, "tables": {}}
+        self._draft = _Draft()
+        self._turn = threading.Lock()
+        self._views: dict[Table, str] = {}
         self.refresh()
 
     @classmethod
@@ -64,26 +77,29 @@ class Store:
         return cls(spark, root or scratch_path(spark, "store"))
 
     def refresh(self) -> None:
-        """Catch up with the latest published state, in the views made by `keep_view` too."""
+        """Catch up with the latest published state, in the views made by `expose` too."""
         folder = self.root / "_manifests"
         newest = folder.last_name("*.json")
-        if newest in (None, _manifest_name(self._version)):
-            return
-        manifest = json.loads((folder / newest).read_text())
-        self._version, self._buckets = manifest["version"], manifest["buckets"]
-        self._tables = manifest["tables"]
-        for name, query in self._views.items():
-            query().createOrReplaceTempView(name)
+        if newest not in (None, _file_name(self._manifest)):
+            self._manifest = json.loads((folder / newest).read_text())
+            for table in list(self._views):
+                self.expose(table)
 
     def has(self, table: Table) -> bool:
         """Whether the table has ever been written."""
-        return table.name in self._tables
+        return table.name in self._tables()
 
     def require(self, *tables: Table) -> None:
         """Raise FileNotFoundError, naming them, if some of the tables were never written."""
         if missing := [table.name for table in tables if not self.has(table)]:
             raise FileNotFoundError(f"not loaded into {self.root}: {', '.join(missing)}")
 
+    def schema(self, table: Table) -> StructType:
+        """The table's columns as last written."""
+        if self.has(table):
+            return StructType.fromJson(self._tables()[table.name]["schema"])
+        return StructType.fromDDL(table.columns)
+
     def parts(self, table: Table) -> list[str]:
         """The parts that hold rows, as text."""
         return sorted(self._folders(table))
@@ -94,6 +110,12 @@ class Store:
         touched = rows.select(self._part(table)).distinct().collect() if stored else []
         return [part for (part,) in touched if part in stored]
 
+    def parts_from(self, table: Table, rows: DataFrame) -> list[str]:
+        """The stored parts of a table split by date, from the first in which one of `rows` belongs."""
+        stored = self.parts(table)
+        first = rows.agg(F.min(self._part(table))).first()[0] if stored else None
+        return [part for part in stored if part >= first] if first else []
+
     def read(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
         """The table, or some of its parts, as of now. Later writes do not affect the result."""
         stored = self._folders(table)
@@ -101,14 +123,15 @@ class Store:
         return self._scan(table, [folder for part in sorted(wanted) for folder in stored[part]])
 
     def matching(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with a row of `keys`, whose columns must determine the part."""
+        """The stored rows that agree with a row of `keys`, whose columns must fix the part."""
         nearby = self.read(table, self.parts_touched(table, keys))
-        return nearby.join(distinct_keys(keys), keys.columns, "left_semi").select(nearby.columns)
+        return nearby.join(distinct_keys(keys), keys.columns, "left_semi").to(nearby.schema)
 
-    def keep_view(self, name: str, query: Callable[[], DataFrame]) -> None:
-        """Define a temporary view by a query of this store, and keep it pointed at current data."""
-        query().createOrReplaceTempView(name)
-        self._views[name] = query
+    def expose(self, table: Table) -> str:
+        """The name of a temporary view that follows the table through later writes."""
+        view = self._views.setdefault(table, f"{table.name}_{uuid4().hex}")
+        self.read(table).createOrReplaceTempView(view)
+        return view
 
     def seed(self, table: Table, rows: DataFrame) -> None:
         """Give a table its starting rows, unless an earlier run has done so."""
@@ -122,13 +145,13 @@ class Store:
             return self.replace_parts(table, rows, self.parts(table))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows without rewriting any. Returns the added rows as stored."""
+        """Add rows. Returns the added rows as stored."""
         return self.replace_parts(table, rows, [])
 
     def insert_new(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add once each row whose `key` is not stored yet, and return those rows.
 
-        Rows with one key must be exact copies, and the key must determine the part.
+        Rows with one key must be exact copies, and the key must fix the part.
         """
         with self.atomically():
             # Only the few repeats are taken from the stored side, so that it is never shuffled
@@ -152,46 +175,39 @@ class Store:
     def replace_parts(self, table: Table, rows: DataFrame, parts: Iterable[str]) -> DataFrame:
         """Empty the given parts and add `rows`, whose schema becomes the table's."""
         with self.atomically():
-            folder = f"{table.name}/{uuid4().hex}"
-            self._unpublished.append(folder)
-            # Rebalancing gives each part few files, yet spreads a huge part over many tasks.
-            laid_out = rows.withColumn(PART, self._part(table)).hint("rebalance", PART)
-            laid_out.write.partitionBy(PART).parquet(f"{self.root}/{folder}")
-
-            added = {
-                name.removeprefix(f"{PART}="): f"{folder}/{name}"
-                for name in (self.root / folder).names()
-                if name.startswith(f"{PART}=")
-            }
-            stored = self._folders(table)
+            added, stored = self._write(table, rows), self._folders(table)
             folders = {part: stored[part] for part in stored.keys() - set(parts)}
             for part, path in added.items():
                 folders[part] = [*folders.get(part, []), path]
-            entry = {"schema": rows.schema.toNullable().jsonValue(), "parts": folders}
-            self._tables = {**self._tables, table.name: entry}
+            schema = rows.schema.toNullable().jsonValue()
+            self._tables()[table.name] = {"schema": schema, "parts": folders}
+
+            if crowded := [part for part in added if len(folders[part]) > MOST_FOLDERS]:
+                self.replace_parts(table, self.read(table, crowded), crowded)
             return self._scan(table, list(added.values()))
 
     @contextmanager
     def atomically(self) -> Iterator[None]:
         """Publish all writes in the block together. If the block fails, none of them remains."""
-        if self._unpublished is not None:
+        draft = self._draft
+        if draft.manifest:
             yield
             return
-        self.refresh()
-        before = self._tables
-        written = self._unpublished = []
-        try:
-            yield
-        except BaseException:
-            for folder in written:
-                (self.root / folder).discard()
-            raise
-        else:
-            if written:
-                self._publish()
-        finally:
-            self._tables, self._unpublished = before, None
-        self.refresh()
+        with self._turn:
+            self.refresh()
+            last = self._manifest
+            manifest = {**last, "version": last["version"] + 1, "tables": dict(last["tables"])}
+            draft.manifest, draft.folders = manifest, []
+            try:
+                yield
+            except BaseException:
+                for folder in draft.folders:
+                    (self.root / folder).discard()
+                raise
+            finally:
+                draft.manifest = None
+            if draft.folders:
+                self._publish(manifest)
 
     def superseded(self) -> list[str]:
         """Folders that no table uses any more.
@@ -201,36 +217,48 @@ class Store:
         """
         self.refresh()
         unused = []
-        for name, entry in self._tables.items():
-            live = {path.split("/")[1] for paths in entry["parts"].values() for path in paths}
-            folder = self.root / name
-            unused += [f"{folder}/{write}" for write in folder.names() if write not in live]
-        return unused
-
-    def _publish(self) -> None:
-        version = self._version + 1
-        manifest = {"version": version, "buckets": self._buckets, "tables": self._tables}
-        draft = self.root / f"_manifests/{uuid4().hex}.draft"
-        draft.write_text(json.dumps(manifest))
-        draft.move_to(self.root / f"_manifests/{_manifest_name(version)}")
+        for name, entry in self._tables().items():
+            live = {folder for folders in entry["parts"].values() for folder in folders}
+            for write in (self.root / name).names():
+                folders = set(self._parts_in(f"{name}/{write}").values())
+                unused += folders - live if folders & live else [f"{name}/{write}"]
+        return [f"{self.root}/{folder}" for folder in sorted(unused)]
+
+    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+        folder = f"{table.name}/{uuid4().hex}"
+        self._draft.folders.append(folder)
+        # Rebalancing gives each part few files, yet spreads a huge part over many tasks.
+        laid_out = rows.withColumn(PART, self._part(table)).hint("rebalance", PART)
+        laid_out.write.partitionBy(PART).parquet(f"{self.root}/{folder}")
+        return self._parts_in(folder)
+
+    def _publish(self, manifest: dict) -> None:
+        unlisted = self.root / f"_manifests/{uuid4().hex}.draft"
+        unlisted.write_text(json.dumps(manifest))
+        unlisted.move_to(self.root / f"_manifests/{_file_name(manifest)}")
+        self.refresh()
+
+    def _parts_in(self, folder: str) -> dict[str, str]:
+        names = [name for name in (self.root / folder).names() if name.startswith(f"{PART}=")]
+        return {name.removeprefix(f"{PART}="): f"{folder}/{name}" for name in names}
+
+    def _tables(self) -> dict[str, dict]:
+        return (self._draft.manifest or self._manifest)["tables"]
 
     def _folders(self, table: Table) -> dict[str, list[str]]:
-        return self._tables[table.name]["parts"] if self.has(table) else {}
+        return self._tables()[table.name]["parts"] if self.has(table) else {}
 
     def _part(self, table: Table) -> Column:
-        part = F.expr(table.split_by.format(buckets=self._buckets)).cast("string")
-        return F.coalesce(part, F.lit("none"))
+        part = F.expr(table.split_by.format(buckets=self._manifest["buckets"]))
+        return F.coalesce(part.cast("string"), F.lit("none"))
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if self.has(table):
-            schema = StructType.fromJson(self._tables[table.name]["schema"])
-        else:
-            schema = StructType.fromDDL(table.columns)
+        schema = self.schema(table)
         if not folders:
             blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(1).select(blanks).limit(0)
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}" for name in folders))
 
 
-def _manifest_name(version: int) -> str:
-    return f"{version:012d}.json"
+def _file_name(manifest: dict) -> str:
+    return f"{manifest['version']:012d}.json"

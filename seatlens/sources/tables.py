@@ -10,12 +10,24 @@ from seatlens.sources.files import Location
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
+def locate(spark: SparkSession, data_dir: str, *names: str) -> list[Location]:
+    """Where the named tables lie. Raises FileNotFoundError, naming them, if some are missing."""
+    places = [Location(spark, f"{data_dir}/{name}.parquet") for name in names]
+    if missing := [name for name, place in zip(names, places) if not place.exists()]:
+        raise FileNotFoundError(f"not stored in {data_dir}: {', '.join(missing)}")
+    return places
+
+
+def sql_names(spark: SparkSession, data_dir: str, *names: str) -> dict[str, str]:
+    """For each table, the name by which Spark SQL reads its files as they are at that moment."""
+    paths = (str(place).replace("`", "``") for place in locate(spark, data_dir, *names))
+    return {name: f"parquet.`{path}`" for name, path in zip(names, paths)}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table. Fails if it is missing, or is an audit input without a required column."""
-    path = f"{data_dir}/{name}.parquet"
-    if not Location(spark, path).exists():
-        raise FileNotFoundError(f"table {name} is not stored in {data_dir}")
-    table = apply_defaults(spark).read.parquet(path)
+    (place,) = locate(spark, data_dir, name)
+    table = apply_defaults(spark).read.parquet(str(place))
     require_columns(name, table.columns)
     return table
 
@@ -35,6 +47,8 @@ def stream_table(
 ) -> DataFrame:
     """A table as a stream that delivers its files, and later ones, oldest first."""
     batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    (place,) = locate(spark, data_dir, name)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{data_dir}/{{{name}}}.parquet")
+    path = str(place) if place.is_folder() else f"{data_dir}/{{{name}}}.parquet"
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)

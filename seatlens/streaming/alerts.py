@@ -7,22 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seatlens.functions.nulls import present
-from seatlens.operators.logins import before, bursts, merge_sessions, successful
-from seatlens.operators.quality import stack
+from seatlens.operators.logins import before, successful
 from seatlens.operators.seats import active_seats
 from seatlens.operators.skew import as_of_join, distinct_keys, flagged
+from seatlens.operators.totals import stack
 from seatlens.rules import DASHBOARD
 from seatlens.sources.scratch import materialize
-from seatlens.sources.store import Store, Table, hashed
-from seatlens.streaming.runner import (
-    BY_LOGIN_DAY,
-    EVENT_KEY,
-    advance,
-    clock,
-    ledger,
-    parts_since,
-    start,
-)
+from seatlens.sources.store import Store, Table
+from seatlens.streaming.runner import BY_LOGIN_DAY, EVENT_KEY, advance, clock, start
+from seatlens.streaming.usage import extend_sessions
 
 LEAVER_ALERTS = Table(
     "leaver_alerts",
@@ -33,11 +26,14 @@ LEAVER_ALERTS = Table(
 SPELLS_OF_USE = Table(
     "spells_of_use",
     "sub_id string, session_start timestamp_ntz, session_end timestamp_ntz",
-    hashed("sub_id"),
+    "trunc(session_end, 'month')",
 )
 INACTIVITY_ALERTS = Table(
-    "inactivity_alerts", "sub_id string, last_login timestamp_ntz, alert_at timestamp_ntz"
+    "inactivity_alerts",
+    "sub_id string, last_login timestamp_ntz, alert_at timestamp_ntz",
+    "trunc(last_login, 'month')",
 )
+SEAT_LOGINS = Table("seat_logins", "sub_id string, login_time timestamp_ntz", BY_LOGIN_DAY)
 ACTIVATIONS = Table(
     "seat_activations",
     "change_id bigint, sub_id string, tool_name string, granted_at timestamp_ntz, "
@@ -88,18 +84,20 @@ def watch_inactivity(
     event_time = clock(INACTIVITY_ALERTS.name)
 
     def update(batch: DataFrame) -> None:
-        added = materialize(bursts(batch, silence))
-        seats = added.select("sub_id")
-        spells = merge_sessions(stack([added, store.matching(SPELLS_OF_USE, seats)]), silence)
-        store.merge(SPELLS_OF_USE, spells.drop("logins"), replacing=seats)
+        added = extend_sessions(store, SPELLS_OF_USE, batch, silence)
+        # A spell is settled if it ended long before both the new logins and the former event time.
+        cutoff = F.col("login_time") - F.lit(silence)
+        times = store.read(event_time).union(added.select("session_start"))
+        unsettled = times.withColumns({"session_end": cutoff, "last_login": cutoff})
 
         now = advance(store, event_time, added.select("session_end"))
-        ends = store.read(SPELLS_OF_USE).select(
+        ends = store.read(SPELLS_OF_USE, store.parts_from(SPELLS_OF_USE, unsettled)).select(
             "sub_id",
             F.col("session_end").alias("last_login"),
             (F.col("session_end") + F.lit(silence)).alias("alert_at"),
         )
-        store.replace(INACTIVITY_ALERTS, ends.where(F.col("alert_at") < now))
+        months = store.parts_from(INACTIVITY_ALERTS, unsettled)
+        store.replace_parts(INACTIVITY_ALERTS, ends.where(F.col("alert_at") < now), months)
 
     logins = successful(events, "sub_id").select("sub_id", "login_time")
     return start(store, INACTIVITY_ALERTS.name, logins, update, every)
@@ -114,13 +112,14 @@ def watch_activation(
 ) -> StreamingQuery:
     """Keep in `ACTIVATIONS` whether each granted seat had a login within `grace` of its grant.
 
-    Logins are stored too, because one may arrive before its grant does.
+    Login times are stored too, because one may arrive before its grant does. Only the earliest
+    counts, so copies among them do no harm and are not looked for.
     """
-    seen, event_time = ledger(ACTIVATIONS.name, "sub_id"), clock(ACTIVATIONS.name)
+    event_time = clock(ACTIVATIONS.name)
     grants = changes.where(F.col("change_type") == "insert").select(
         "change_id", "sub_id", "tool_name", F.col("changed_at").alias("granted_at")
     )
-    logins = successful(events).select(*EVENT_KEY, "sub_id")
+    logins = successful(events).select("sub_id", "login_time")
     deadline = F.col("granted_at") + F.lit(grace)
 
     def open_days(new_logins: DataFrame) -> list[str]:
@@ -128,14 +127,16 @@ def watch_activation(
         if not store.parts(event_time):
             return store.parts(ACTIVATIONS)
         times = stack([new_logins, store.read(event_time)])
-        return parts_since(store, ACTIVATIONS, times, F.col("login_time") - F.lit(grace))
+        earliest_grant = (F.col("login_time") - F.lit(grace)).alias("granted_at")
+        return store.parts_from(ACTIVATIONS, times.select(earliest_grant))
 
     def update(batch: DataFrame) -> None:
         arrived = materialize(batch.where(present("change_id")).select(grants.columns).distinct())
         repeats = store.matching(ACTIVATIONS, arrived.select("change_id", "granted_at"))
-        old_logins = store.read(seen, parts_since(store, seen, arrived, F.col("granted_at")))
-        new_logins = store.insert_new(
-            seen, batch.where(present("event_id")).select(logins.columns), EVENT_KEY
+        grant_times = arrived.select(F.col("granted_at").alias("login_time"))
+        old_logins = store.read(SEAT_LOGINS, store.parts_from(SEAT_LOGINS, grant_times))
+        new_logins = store.append(
+            SEAT_LOGINS, batch.where(present("login_time")).select(logins.columns)
         )
         days = open_days(new_logins)
         now = advance(store, event_time, new_logins.select("login_time"))

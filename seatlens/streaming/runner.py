@@ -51,10 +51,3 @@ def advance(store: Store, table: Table, times: DataFrame) -> Column:
     """Move a `clock` on to the latest of a column of times, and return the time it shows."""
     latest = store.read(table).union(times).agg(F.max("login_time").alias("login_time"))
     return store.replace(table, latest.dropna()).scalar()
-
-
-def parts_since(store: Store, table: Table, rows: DataFrame, time: Column) -> list[str]:
-    """The parts of a table split by day, from the day of the earliest `time` in `rows` on."""
-    parts = store.parts(table)
-    first_day = rows.agg(F.to_date(F.min(time)).cast("string")).first()[0] if parts else None
-    return [part for part in parts if part >= first_day] if first_day else []

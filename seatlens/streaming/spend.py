@@ -7,21 +7,30 @@ from pyspark.sql.streaming import StreamingQuery
 from seatlens.functions.nulls import present, total
 from seatlens.operators.feeds import SEAT_FEED, USAGE_FEED, exported_count
 from seatlens.operators.seats import active_seats
-from seatlens.operators.totals import adjust
+from seatlens.operators.totals import adjust, stack
 from seatlens.operators.waste import is_wasted, weigh_seats
-from seatlens.plans.merges import apply_feed, newer_changes
-from seatlens.plans.tables import SUBSCRIPTIONS
+from seatlens.plans.merges import record_winners
 from seatlens.rules import DASHBOARD, TERMINATED
 from seatlens.sources.store import Store, Table, hashed
 from seatlens.streaming.runner import start
 
+OPENING_SEATS = Table(
+    "opening_seats",
+    "sub_id string, tool_name string, monthly_cost decimal(18,2), license_status string",
+    hashed("sub_id"),
+)
+APPLIED_CHANGES = Table(
+    "applied_changes",
+    f"{OPENING_SEATS.columns}, change_type string, changed_at timestamp_ntz, change_id bigint",
+    hashed("sub_id"),
+)
 ACTIVE_SPEND = Table(
     "active_spend",
     "tool_name string, active_seats bigint, monthly_spend decimal(38,2), seat_change bigint, "
     "spend_change decimal(38,2)",
 )
-CURRENT_EXPORTS = Table(
-    "current_exports",
+APPLIED_EXPORTS = Table(
+    "applied_exports",
     "sub_id string, exported_at timestamp_ntz, export_id bigint, logins bigint",
     hashed("sub_id"),
 )
@@ -41,25 +50,28 @@ TIER_KEY = ["tool_name", "waste_category"]
 def track_spend(
     store: Store, changes: DataFrame, subscriptions: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the stored subscriptions current, and each tool's paid seats in `ACTIVE_SPEND`.
+    """Keep each tool's paid seats and spend, and their change since the start, in `ACTIVE_SPEND`.
 
-    `subscriptions` is the starting point, used only by the first run and only if the store
-    has none. A batch withdraws the old rows of the seats it changes and adds their new rows.
+    `subscriptions` is the starting point, read only by the first run. A batch withdraws the
+    former rows of the seats it changes and adds their new ones; it rewrites no seat data.
     """
     with store.atomically():
-        store.seed(SUBSCRIPTIONS, subscriptions)
+        store.seed(OPENING_SEATS, active_seats(subscriptions).to(store.schema(OPENING_SEATS)))
         unchanged = {"seat_change": F.lit(0), "spend_change": F.lit(0)}
-        opening = _spend(store.read(SUBSCRIPTIONS)).withColumns(unchanged)
-        store.seed(ACTIVE_SPEND, opening.to(store.read(ACTIVE_SPEND).schema))
+        opening = _spend(store.read(OPENING_SEATS)).withColumns(unchanged)
+        store.seed(ACTIVE_SPEND, opening.to(store.schema(ACTIVE_SPEND)))
 
     def update(batch: DataFrame) -> None:
-        old_rows = store.read(SUBSCRIPTIONS, store.parts_touched(SUBSCRIPTIONS, batch))
-        winners = apply_feed(store, SUBSCRIPTIONS, SEAT_FEED, batch)
+        winners = record_winners(store, APPLIED_CHANGES, SEAT_FEED, batch)
+        former = stack([
+            store.matching(OPENING_SEATS, winners.where(F.isnull("previous")).select("sub_id")),
+            winners.select("previous.*").where(SEAT_FEED.live),
+        ])
         store.replace(ACTIVE_SPEND, adjust(
             store.read(ACTIVE_SPEND),
             ["tool_name"],
-            plus=_spend(SEAT_FEED.rows(winners)),
-            minus=_spend(old_rows.join(winners, "sub_id", "left_semi")),
+            plus=_spend(winners.where(SEAT_FEED.live)),
+            minus=_spend(former),
         ))
 
     return start(store, ACTIVE_SPEND.name, changes, update, every)
@@ -79,20 +91,18 @@ def track_waste(
     """
     with store.atomically():
         weights = weigh_seats(employees, subscriptions, rules=DASHBOARD)
-        weights = store.replace(SEAT_WEIGHTS, weights.to(store.read(SEAT_WEIGHTS).schema))
-        store.replace(WASTE_TIERS, _waste(weights, store.read(CURRENT_EXPORTS)))
+        weights = store.replace(SEAT_WEIGHTS, weights.to(store.schema(SEAT_WEIGHTS)))
+        store.replace(WASTE_TIERS, _waste(weights, USAGE_FEED.winners(store.read(APPLIED_EXPORTS))))
 
     def update(batch: DataFrame) -> None:
-        winners = newer_changes(store, CURRENT_EXPORTS, USAGE_FEED, batch)
-        seats = winners.select("sub_id")
-        nearby = store.matching(SEAT_WEIGHTS, seats)
+        winners = record_winners(store, APPLIED_EXPORTS, USAGE_FEED, batch)
+        nearby = store.read(SEAT_WEIGHTS, store.parts_touched(SEAT_WEIGHTS, winners))
         store.replace(WASTE_TIERS, adjust(
             store.read(WASTE_TIERS),
             TIER_KEY,
             plus=_waste(nearby, winners),
-            minus=_waste(nearby, store.matching(CURRENT_EXPORTS, seats)),
+            minus=_waste(nearby, winners.select("previous.*")),
         ))
-        store.merge(CURRENT_EXPORTS, winners, replacing=seats)
 
     counts = exports.select("sub_id", *USAGE_FEED.order, exported_count().alias("logins"))
     return start(store, WASTE_TIERS.name, counts.where(present("sub_id", "logins")), update, every)

@@ -2,20 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seatlens.functions.dates import first_of_month
 from seatlens.operators.logins import OUTCOMES, bursts, merge_sessions, rolling_usage, successful
-from seatlens.operators.quality import stack
 from seatlens.operators.skew import per_key
-from seatlens.operators.totals import adjust
+from seatlens.operators.totals import adjust, stack
 from seatlens.plans.tables import USAGE_HISTORY
 from seatlens.schemas import SEAT_KEY
 from seatlens.sources.scratch import materialize
 from seatlens.sources.store import Store, Table
-from seatlens.streaming.runner import BY_LOGIN_DAY, EVENT_KEY, ledger, parts_since, start
+from seatlens.streaming.runner import BY_LOGIN_DAY, EVENT_KEY, ledger, start
 
 EVENT_COLUMNS = (
     "event_id bigint, sub_id string, emp_id string, tool_name string, login_time timestamp_ntz, "
@@ -102,10 +101,10 @@ def track_rolling_usage(
             .groupBy(*seat, F.to_date("login_time").alias("day"))
             .agg(F.count("*").alias("logins"))
         )
-        reaches = per_key(added, seat, F.min(reach_back).alias("since"), F.max(reach_ahead).alias("until"))
+        recent = store.parts_from(SEAT_DAYS, added.select(reach_back.alias("day")))
         known = materialize(
-            store.read(SEAT_DAYS, parts_since(store, SEAT_DAYS, added, reach_back))
-            .join(reaches, seat)
+            store.read(SEAT_DAYS, recent)
+            .join(_reaches(added, seat, reach_back, reach_ahead), seat)
             .where(F.col("day").between(F.col("since"), F.col("until")))
             .select(added.columns)
         )
@@ -129,20 +128,31 @@ def track_sessions(
 ) -> StreamingQuery:
     """Keep each seat's sessions in `SESSIONS`. A late login can extend one or join two."""
     seen = ledger(SESSIONS.name, "sub_id")
-    reach_back, reach_ahead = F.col("session_start") - F.lit(gap), F.col("session_end") + F.lit(gap)
 
     def update(batch: DataFrame) -> None:
-        added = materialize(bursts(store.insert_new(seen, batch, EVENT_KEY), gap))
-        reaches = per_key(
-            added, ["sub_id"], F.min(reach_back).alias("since"), F.max(reach_ahead).alias("until")
-        )
-        touched = materialize(
-            store.read(SESSIONS, parts_since(store, SESSIONS, added, reach_back))
-            .join(reaches, "sub_id")
-            .where((F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until")))
-            .select(added.columns)
-        )
-        store.merge(SESSIONS, merge_sessions(touched.unionByName(added), gap), replacing=touched)
+        extend_sessions(store, SESSIONS, store.insert_new(seen, batch, EVENT_KEY), gap)
 
     logins = successful(events, "sub_id").select(*EVENT_KEY, "sub_id")
     return start(store, SESSIONS.name, logins, update, every)
+
+
+def extend_sessions(store: Store, table: Table, logins: DataFrame, gap: timedelta) -> DataFrame:
+    """Work logins into stored sessions that are split by their end. Returns the logins' bursts."""
+    begin, end = F.col("session_start"), F.col("session_end")
+    reach_back, reach_ahead = begin - F.lit(gap), end + F.lit(gap)
+    added = materialize(bursts(logins, gap))
+    recent = store.parts_from(table, added.select(reach_back.alias("session_end")))
+    touched = materialize(
+        store.read(table, recent)
+        .join(_reaches(added, ["sub_id"], reach_back, reach_ahead), "sub_id")
+        .where((end >= F.col("since")) & (begin <= F.col("until")))
+        .drop("since", "until")
+    )
+    merged = merge_sessions(stack([touched, added]), gap).select(touched.columns)
+    store.merge(table, merged, replacing=touched.select("sub_id", end))
+    return added
+
+
+def _reaches(rows: DataFrame, keys: list[str], back: Column, ahead: Column) -> DataFrame:
+    """Per key, the span from `since` to `until` in which its new rows can change anything."""
+    return per_key(rows, keys, F.min(back).alias("since"), F.max(ahead).alias("until"))

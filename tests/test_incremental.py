@@ -73,9 +73,9 @@ def test_deliveries_in_time_order_and_then_a_few_late_events(spark, tmp_path, jo
 def test_a_crash_in_a_batch_loses_and_repeats_nothing(spark, odd_dir, tmp_path, monkeypatch, published):
     publish = Store._publish
 
-    def crash(store):
+    def crash(store, manifest):
         if published:
-            publish(store)
+            publish(store, manifest)
         raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):

@@ -107,7 +107,7 @@ def test_views_follow_reloads(spark, example_dir, store):
 
     tables = read_named(spark, example_dir, *REQUIRED_COLUMNS)
     store_inputs(store, tables)
-    views.define_views(store)
+    views.define_store_views(store)
     assert wasted_seats() == 10
 
     store.replace(SUBSCRIPTIONS, tables["subscriptions"].where("tool_name = 'chat'"))
@@ -122,5 +122,5 @@ def test_no_view_is_defined_while_a_table_is_missing(spark, example_dir, tmp_pat
     store = Store(spark.newSession(), str(tmp_path))
     store.replace(EMPLOYEES, read_named(store.spark, example_dir, "employees")["employees"])
     with pytest.raises(FileNotFoundError, match="subscriptions, usage_logs, historical_usage_logs"):
-        views.define_views(store)
+        views.define_store_views(store)
     assert not store.spark.catalog.listTables()
