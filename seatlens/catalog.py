@@ -12,8 +12,8 @@ from seatlens import queries
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query of `seatlens.queries`, topic by topic."""
-    topics = (found.name for found in pkgutil.iter_modules(queries.__path__))
-    modules = (import_module(f"{queries.__name__}.{topic}") for topic in topics if topic != "common")
+    topics = {found.name for found in pkgutil.iter_modules(queries.__path__)} - {"common"}
+    modules = (import_module(f"{queries.__name__}.{topic}") for topic in sorted(topics))
     return {
         name: member
         for module in modules

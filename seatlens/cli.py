@@ -36,11 +36,10 @@ def _parser() -> argparse.ArgumentParser:
     mode = job.add_mutually_exclusive_group(required=True)
     mode.add_argument("--csv", help="folder with the four inputs, each as NAME.csv")
     mode.add_argument("--analysis-only", action="store_true", help="audit what is already stored")
-    job.add_argument("--single-line", action="store_true", help="no value holds a line break")
     job.add_argument("--lenient-counts", action="store_true", help="accept counts such as 12.0")
     job.set_defaults(command=_audit)
 
-    query = commands.add_parser("query", help="run a ready-made query on a folder of Parquet tables")
+    query = commands.add_parser("query", help="run a ready-made query on Parquet tables")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see 'seatlens list'")
     query.add_argument("data_dir", help="folder with one NAME.parquet per table")
     query.add_argument("options", nargs="*", metavar="OPTION=VALUE", help="the query's own options")
@@ -53,14 +52,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _audit(arguments: argparse.Namespace) -> None:
     rules = WasteRules.from_settings(os.environ)
-    summary = audit.run(
-        Store(build_session(), arguments.store),
-        arguments.reports,
-        arguments.csv,
-        rules,
-        multiline=not arguments.single_line,
-        lenient_counts=arguments.lenient_counts,
-    )
+    store = Store(build_session(), arguments.store)
+    summary = audit.run(store, arguments.reports, arguments.csv, rules, arguments.lenient_counts)
     summary.show(truncate=False)
 
 
@@ -71,7 +64,8 @@ def _query(arguments: argparse.Namespace) -> None:
         pairs = (option.split("=", 1) for option in arguments.options)
         options = {name: parsers[name](text) for name, text in pairs}
     except (KeyError, ValueError) as error:
-        arguments.fail(f"bad option ({error}); {arguments.name} takes: {', '.join(parsers) or 'none'}")
+        known = ", ".join(parsers) or "none"
+        arguments.fail(f"bad option ({error}); {arguments.name} takes: {known}")
     rows = query(build_session(), arguments.data_dir, **options)
     if arguments.output:
         rows.write.parquet(arguments.output)

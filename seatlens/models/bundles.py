@@ -29,7 +29,8 @@ def frequent_bundles(
     needed = max(least_users, math.ceil(Fraction(str(least_share)) * people))
 
     # Rare tools are in no bundle. Dropping them first bounds even a service account's basket.
-    common = per_key(uses, ["tool_name"], F.count("*").alias("users")).where(F.col("users") >= needed)
+    tools = per_key(uses, ["tool_name"], F.count("*").alias("users"))
+    common = tools.where(F.col("users") >= needed)
     baskets = materialize(
         uses.join(common, "tool_name", "left_semi")
         .groupBy("emp_id")

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatlens.functions.dates import month_start
-from seatlens.functions.money import share
+from seatlens.functions.money import annualized, share
 from seatlens.functions.nulls import or_zero
 from seatlens.operators.seat_history import seat_calendars
+from seatlens.operators.seats import held_seats
 from seatlens.sources.scratch import materialize
 
 DRIFT_MONTHS = 12
@@ -69,11 +70,35 @@ def forecast(history: DataFrame, horizon: int = 3) -> DataFrame:
     )
 
 
+def renewal_plan(forecasts: DataFrame, subscriptions: DataFrame, headroom: float) -> DataFrame:
+    """Per paid tool, the seats that cover its peak `forecast` plus `headroom`, and the saving.
+
+    Dropped seats are valued at the tool's average cost. A tool without history keeps its seats.
+    """
+    paid = held_seats(subscriptions).groupBy("tool_name").agg(
+        F.count("*").alias("paid_seats"), F.avg("monthly_cost").alias("seat_cost")
+    )
+    peaks = forecasts.groupBy("tool_name").agg(F.max("forecast_seats").alias("peak_forecast"))
+    needed = F.ceil(F.round(F.col("peak_forecast") * (1 + headroom), 6))
+    kept = F.least("paid_seats", needed)
+    return paid.join(peaks, "tool_name", "left").select(
+        "tool_name",
+        "paid_seats",
+        "peak_forecast",
+        kept.alias("seats_to_renew"),
+        annualized((F.col("paid_seats") - kept) * F.col("seat_cost")).alias("annual_saving"),
+    )
+
+
 def _trials(demand: DataFrame, horizon: int) -> DataFrame:
     """Per tool, month and step `ahead`: the drifts known in that month and the `actual` outcome."""
     in_order = Window.partitionBy("tool_name").orderBy("month")
     recent, company = in_order.rowsBetween(1 - DRIFT_MONTHS, 0), Window.partitionBy("month")
     outcomes = F.array(*(F.lead("seats", step).over(in_order) for step in range(1, horizon + 1)))
+
+    def usual(change: str) -> Column:
+        return F.percentile(change, 0.5).over(recent)
+
     return (
         demand.withColumn("change", F.col("seats") - F.lag("seats").over(in_order))
         .withColumns({
@@ -81,11 +106,11 @@ def _trials(demand: DataFrame, horizon: int) -> DataFrame:
             "tool_share": share(F.col("seats"), F.sum("seats").over(company)),
         })
         .withColumns({
-            "own_drift": or_zero(F.percentile("change", 0.5).over(recent)),
-            "common_drift": or_zero(F.percentile("company_change", 0.5).over(recent) * F.col("tool_share")),
+            "own_drift": or_zero(usual("change")),
+            "common_drift": or_zero(usual("company_change") * F.col("tool_share")),
             "outcomes": outcomes,
         })
-        .select(*demand.columns, "own_drift", "common_drift", F.posexplode("outcomes").alias("ahead", "actual"))
+        .select("*", F.posexplode("outcomes").alias("ahead", "actual"))
         .withColumn("ahead", F.col("ahead") + 1)
     )
 

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from seatlens.functions.nulls import present
 from seatlens.operators.seat_history import BILLED_SEAT, counted_rows, seat_months
+from seatlens.operators.seats import seat_costs
 from seatlens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
 def examples(history: DataFrame) -> DataFrame:
-    """One row per seat and month of use that has a following month on record.
+    """One row per seat and month of use.
 
-    `signals` describe the seat up to that month only, and `went_idle` is the outcome.
+    `signals` describe the seat up to that month only. `went_idle` is the outcome, null if the
+    following month is not on record.
     """
     logins = F.col("logins")
     so_far = Window.partitionBy(BILLED_SEAT).orderBy("month")
@@ -36,7 +38,7 @@ def examples(history: DataFrame) -> DataFrame:
     )
     next_logins = F.max(logins).over(so_far.rangeBetween(1, 1))
     months = seat_months(history).withColumns({"signals": signals, "went_idle": next_logins == 0})
-    return months.where((logins > 0) & present("went_idle"))
+    return months.where(logins > 0)
 
 
 def learn(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -58,7 +60,7 @@ def learn(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
 def backtest(history: DataFrame) -> DataFrame:
     """Score the seats' risk for the latest month with a model that has not seen that month."""
     latest_month = counted_rows(history).agg(F.max("month")).first()[0]
-    known = materialize(examples(history))
+    known = materialize(examples(history).where(present("went_idle")))
     held_back = F.col("month") + 1 == F.lit(latest_month)
     scored = learn(known.where(~held_back))(known.where(held_back)).select(
         *BILLED_SEAT, F.col("logins").alias("previous_logins"), "went_idle", "risk"
@@ -67,6 +69,16 @@ def backtest(history: DataFrame) -> DataFrame:
     return scored
 
 
+def outlook(history: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The risk of each seat used in the latest month, and the monthly cost it puts at stake."""
+    months = materialize(examples(history))
+    current = months.where(F.col("month") == counted_rows(history).agg(F.max("month")).scalar())
+    scored = learn(months.where(present("went_idle")))(current)
+    at_stake = (F.col("risk") * F.col("monthly_cost")).alias("cost_at_risk")
+    priced = scored.join(seat_costs(subscriptions), "sub_id", "left")
+    return priced.select(*BILLED_SEAT, "logins", "risk", at_stake)
+
+
 def quality(scored: DataFrame) -> dict[str, float | None]:
     """The seats scored, those that went idle, the mean squared error and the area under ROC."""
     outcomes = scored.select(F.col("went_idle").cast("double").alias("label"), "risk")

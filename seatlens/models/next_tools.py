@@ -35,12 +35,15 @@ def adoptions(history: DataFrame, prices: DataFrame) -> DataFrame:
 
 def recommend(people: DataFrame, prices: DataFrame, count: int = 5) -> DataFrame:
     """For each row with a list of `tools`, the likeliest other listed tools and their `score`."""
-    listed = [tool for (tool,) in prices.select("tool_name").orderBy("tool_name").take(MOST_TOOLS + 1)]
+    names = prices.select("tool_name").orderBy("tool_name")
+    listed = [tool for (tool,) in names.take(MOST_TOOLS + 1)]
     if len(listed) > MOST_TOOLS:
         raise ValueError(f"recommendations take a price list of at most {MOST_TOOLS} tools")
     catalog = F.lit(listed).cast("array<string>")
+    # Negated, so that one ascending sort puts high chances first and settles ties by name.
+    costs = F.transform("chances", lambda chance: -chance)
     candidates = F.filter(
-        F.zip_with("chances", catalog, lambda p, tool: F.struct((-p).alias("cost"), tool.alias("tool"))),
+        F.arrays_zip(costs.alias("cost"), catalog.alias("tool")),
         lambda candidate: ~F.array_contains("tools", candidate["tool"]),
     )
     best = F.posexplode(F.slice(F.sort_array(candidates), 1, count)).alias("place", "pick")

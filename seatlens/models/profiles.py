@@ -43,19 +43,25 @@ def usage_segments(history: DataFrame, count: int = 4) -> DataFrame:
 
     ranked = numbered(people.withColumn("level", F.round("intensity", PLACES)), ["level", "emp_id"])
     equal_group = F.floor((F.col("row_no") - 1) * count / F.col("group_size"))
-    centers, segment = _means(ranked, equal_group), F.lit(-1)
+    return people.withColumn("segment", _settle(people, _means(ranked, equal_group), scales, count))
+
+
+def _settle(people: DataFrame, centers: list[Row], scales: dict[str, float], count: int) -> Column:
+    """Move centers to their people's means until hardly anyone would change segment.
+
+    Returns each person's segment. Each pass is one aggregation with a row per segment.
+    """
+    segment = numbering = F.lit(-1)
     for _ in range(MOST_PASSES):
-        nearest = _nearest(centers, scales)
-        means = _means(people, nearest["segment"], moved=nearest["segment"] != segment)
+        nearest = _nearest(centers, scales)["segment"]
+        means = _means(people, nearest, moved=nearest != segment)
         if sum(mean.moved for mean in means) < SETTLED_SHARE * sum(mean.size for mean in means):
             break
-        segment, by_intensity = nearest["segment"], [mean.segment for mean in means]
-        centers = means
+        numbering = F.array_position(F.lit([mean.segment for mean in means]), nearest) - 1
+        centers, segment = means, numbering
         if len(means) < count and (outlier := _farthest(people, _nearest(means, scales))):
             centers, segment = [*means, outlier], F.lit(-1)
-    else:
-        segment = nearest["segment"]
-    return people.withColumn("segment", F.array_position(F.lit(by_intensity), segment) - 1)
+    return numbering
 
 
 def _means(people: DataFrame, segment: Column, moved: Column | bool = False) -> list[Row]:

@@ -52,7 +52,9 @@ def score_seats(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
     # Without a known holder nobody counts as another person.
     named = F.when(present("emp_id"), F.col("holder_logins") + others)
     usual_others, usual_cos, usual_sin = seats.agg(
-        F.avg(F.try_divide(others, named)), F.avg(F.col("cos") / logins), F.avg(F.col("sin") / logins)
+        F.avg(F.try_divide(others, named)),
+        F.avg(F.col("cos") / logins),
+        F.avg(F.col("sin") / logins),
     ).first()
 
     # Rayleigh's test, taken about the usual phase in case the log itself cuts times short.

@@ -5,12 +5,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatlens.functions.money import share
 from seatlens.functions.nulls import present
 from seatlens.functions.text import format_id
 from seatlens.operators.pricing import with_list_cost
 from seatlens.operators.seats import active_seats, held_seats, staff
 from seatlens.operators.skew import numbered
+from seatlens.operators.totals import stack
+from seatlens.rules import AUDIT
 from seatlens.schemas import SEAT_KEY
+from seatlens.sources.scratch import materialize
 
 # New seat ids look like S0001.
 SEAT_ID_PREFIX, SEAT_ID_DIGITS = "S", 4
@@ -103,6 +107,36 @@ def reassign(subscriptions: DataFrame, employees: DataFrame, policy: Policy) ->
     )
 
 
+def review_policy(
+    usage_logs: DataFrame, employees: DataFrame, policy: Policy, least_share: float = 0.25
+) -> DataFrame:
+    """Where policy and real use part ways, among each department's current employees.
+
+    The advice is to 'drop' a granted tool that less than `least_share` of them use beyond the
+    low-usage threshold, and to 'add' another tool that at least that share uses.
+    """
+    members = materialize(with_policy(employees, policy).where(~F.col("terminated")))
+    in_use = F.col("logins_last_30_days") > AUDIT.low_usage_threshold
+    uses = usage_logs.where(in_use & present("tool_name")).select("emp_id", "tool_name").distinct()
+    mentions = stack([
+        uses.join(members, "emp_id").select("department", "tool_name", "emp_id"),
+        members.select("department", F.explode("granted").alias("tool_name")),
+    ])
+    tools = mentions.groupBy("department", "tool_name").agg(
+        F.count("emp_id").alias("users"), F.bool_or(F.isnull("emp_id")).alias("is_granted")
+    )
+    sizes = members.groupBy(F.col("department").alias("of")).agg(F.count("*").alias("employees"))
+    use_share = share(F.col("users"), F.col("employees"))
+    return (
+        tools.join(sizes, F.col("department").eqNullSafe(F.col("of")))
+        .where(F.col("is_granted") != (use_share >= least_share))
+        .select(
+            "department", "tool_name", "employees", "users", use_share.alias("use_share"),
+            F.when(F.col("is_granted"), "drop").otherwise("add").alias("advice"),
+        )
+    )
+
+
 def _claims(subscriptions: DataFrame, employees: DataFrame, policy: Policy) -> DataFrame:
     """Each current employee's distinct granted tools, with whether the employee `has_seat`."""
     claims = (

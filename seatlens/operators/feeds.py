@@ -44,6 +44,10 @@ class Feed:
         """The table rows that winning changes leave, each with the id of its change."""
         return winners.where(self.live).select(self.key, *self.values, self.order[1])
 
+    def through(self, changes: DataFrame, day: date) -> DataFrame:
+        """The changes that had taken effect by the end of a day."""
+        return changes.where(F.to_date(self.order[0]) <= day)
+
     def apply(self, table: DataFrame, changes: DataFrame) -> DataFrame:
         """A table after the changes. Rows of other keys stay as they are, repeats included."""
         untouched = table.join(distinct_keys(changes.select(self.key)), self.key, "left_anti")

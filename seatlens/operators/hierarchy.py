@@ -78,8 +78,8 @@ def _push_up(people: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, boo
     reach, receivers = 1, None
     while True:
         sending = state.where(present("target"))
-        handed_up = sending.select(
-            F.col("target").alias("emp_id"), (F.col("org_depth") + reach).alias("org_depth"), *measures
+        handed_up = sending.withColumns(
+            {"emp_id": F.col("target"), "org_depth": F.col("org_depth") + reach}
         )
         onward = sending.select(F.col("emp_id").alias("target"), F.col("target").alias("next"))
         pointers = sending.join(onward, "target").select("emp_id", "next")

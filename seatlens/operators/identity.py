@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def identity_clusters(employees: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Each id with its person, linked through chains of shared emails, and tools paid twice."""
     ids = employees.where(present("emp_id"))
-    addresses = ids.select("emp_id", fold(F.col("email")).alias("email")).where(F.col("email") != "")
+    addresses = ids.withColumn("email", fold(F.col("email"))).where(F.col("email") != "")
     # Each id is linked to the least id of its address only, never to all of them.
     shared = per_key(
         addresses, ["email"], F.min("emp_id").alias("low"), F.max("emp_id").alias("greatest")

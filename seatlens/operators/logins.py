@@ -48,7 +48,9 @@ def month_of_history(events: DataFrame, subscriptions: DataFrame, month: date) -
     )
 
 
-def usage_snapshot(events: DataFrame, subscriptions: DataFrame, as_of: date, days: int) -> DataFrame:
+def usage_snapshot(
+    events: DataFrame, subscriptions: DataFrame, as_of: date, days: int
+) -> DataFrame:
     """Each held seat's last login, its logins in the `days` up to the as-of date, and its tier."""
     if days < 1:
         raise ValueError(f"days must be at least 1, not {days}")
@@ -116,15 +118,13 @@ def peak_demand(
     A login keeps its seat in use for `hold`. The running count of seats is taken in two
     levels, inside short time slots and then across them, so that no task sweeps a whole tool.
     """
-    edges = _busy_spells(events, hold).select(
-        "tool_name",
-        F.inline(F.array(
-            F.struct(F.col("start").alias("at"), F.lit(1).alias("step"), F.col("is_first")),
-            F.struct(F.col("end").alias("at"), F.lit(-1).alias("step"), F.lit(False).alias("is_first")),
-        )),
-    )
-    instants = edges.groupBy("tool_name", "at").agg(
-        F.sum("step").alias("step"), F.count_if("is_first").alias("new_seats")
+    rising = F.col("step") > 0
+    instants = (
+        _busy_spells(events, hold)
+        .withColumn("step", F.explode(F.lit([1, -1])))
+        .withColumn("at", F.when(rising, F.col("start")).otherwise(F.col("end")))
+        .groupBy("tool_name", "at")
+        .agg(F.sum("step").alias("step"), F.count_if(rising & F.col("is_first")).alias("new_seats"))
     )
     in_slot = Window.partitionBy("tool_name", "slot").orderBy("at")
     slots = (
@@ -134,7 +134,8 @@ def peak_demand(
         .agg(F.sum("step").alias("step"), *_summit())
     )
     carried_in = F.sum("step").over(Window.partitionBy("tool_name").orderBy("slot")) - F.col("step")
-    peaks = slots.withColumn("level", carried_in + F.col("level")).groupBy("tool_name").agg(*_summit())
+    levels = slots.withColumn("level", carried_in + F.col("level"))
+    peaks = levels.groupBy("tool_name").agg(*_summit())
     paid = active_seats(subscriptions).groupBy("tool_name").agg(
         F.count_distinct("sub_id").alias("paid_seats")
     )
@@ -189,7 +190,7 @@ def rolling_usage(seat_days: DataFrame, days: int) -> DataFrame:
     """
     steps = (
         seat_days.withColumn("sign", F.explode(F.lit([1, -1])))
-        .withColumn("day", F.when(F.col("sign") > 0, F.col("day")).otherwise(F.date_add("day", days)))
+        .withColumn("day", F.date_add("day", F.when(F.col("sign") > 0, 0).otherwise(days)))
         .groupBy("tool_name", "sub_id", "day")
         .agg(F.sum(F.col("sign") * F.col("logins")).alias("step"))
     )

@@ -16,7 +16,8 @@ from seatlens.schemas import CHANGE_ORDER
 def effective_changes(changes: DataFrame) -> DataFrame:
     """One change per employee and time. A correction, with a greater id, overrides the others."""
     state = F.max_by(F.struct("department", "status"), "change_id").alias("state")
-    return changes.groupBy("emp_id", "changed_at").agg(state).select("emp_id", "changed_at", "state.*")
+    key = ["emp_id", "changed_at"]
+    return changes.groupBy(key).agg(state).select(*key, "state.*")
 
 
 def status_periods(changes: DataFrame) -> DataFrame:

@@ -43,7 +43,9 @@ def match_tool_names(subscriptions: DataFrame, prices: DataFrame, most_edits: in
     )
     name, listed_name = fold(F.col("tool_name")), fold(F.col("matched_tool"))
     lengths = F.sequence(F.length(name) - most_edits, F.length(name) + most_edits)
-    listed = prices.select(F.col("tool_name").alias("matched_tool"), F.explode(lengths).alias("fits"))
+    listed = prices.select(
+        F.col("tool_name").alias("matched_tool"), F.explode(lengths).alias("fits")
+    )
     distance = F.levenshtein(name, listed_name)
     return (
         unlisted.join(listed, (F.length(name) == F.col("fits")) & (distance <= most_edits), "left")
@@ -76,7 +78,7 @@ def consolidation_options(subscriptions: DataFrame, prices: DataFrame) -> DataFr
         .groupingSets([["tool_category"], ["tool_name"]], "tool_category", "tool_name")
         .agg(F.count_distinct("emp_id").alias("users"), F.sum("monthly_cost").alias("current_cost"))
     )
-    categories = levels.select("tool_category", F.col("users").alias("category_users"), "current_cost")
+    categories = levels.drop("tool_name").withColumnRenamed("users", "category_users")
     new_cost = F.col("category_users") * F.col("monthly_cost")
     return (
         prices.join(categories, "tool_category")

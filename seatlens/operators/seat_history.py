@@ -144,7 +144,7 @@ def survival(history: DataFrame) -> DataFrame:
 
     A seat that has not been idle yet is censored at its last billed month.
     """
-    seats = seat_calendars(history).where(F.size("used") > 0).withColumn("start", F.array_min("used"))
+    seats = seat_calendars(history).withColumn("start", F.array_min("used")).where(present("start"))
     lapse = F.array_min(F.filter(F.array_except("billed", "used"), lambda m: m > F.col("start")))
     duration = F.coalesce("lapse", F.array_max("billed")) - F.col("start")
     endings = (
@@ -153,7 +153,8 @@ def survival(history: DataFrame) -> DataFrame:
         .agg(F.count("lapse").alias("lapsed"), F.count_if(F.isnull("lapse")).alias("censored"))
     )
     tool = Window.partitionBy("tool_name")
-    at_risk = F.sum(F.col("lapsed") + F.col("censored")).over(tool.orderBy(F.desc("duration_months")))
+    longest_first = tool.orderBy(F.desc("duration_months"))
+    at_risk = F.sum(F.col("lapsed") + F.col("censored")).over(longest_first)
     staying = 1 - share(F.col("lapsed"), F.col("seats_at_risk"))
     return endings.withColumn("seats_at_risk", at_risk).select(
         "tool_name", "duration_months", "seats_at_risk", "lapsed", "censored",

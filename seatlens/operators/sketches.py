@@ -11,7 +11,8 @@ from seatlens.operators.logins import successful
 from seatlens.operators.skew import numbered
 from seatlens.sources.scratch import materialize
 
-# Sketches of people have 2**13 slots, for a relative standard error of about 1.1%.
+# Theta sketches of people are exact up to 2**13 of them, and beyond that have a relative standard
+# error of about 1.1%. Unlike HyperLogLog's, their estimate never depends on the order of rows.
 SKETCH_BITS = 13
 
 # The scanning tasks' sketches are first merged in this many groups, never all in one task.
@@ -19,7 +20,7 @@ TASK_GROUPS = 512
 
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:
-    """Per tool and `day`, the exact `logins` and a HyperLogLog sketch of the `users`."""
+    """Per tool and `day`, the exact `logins` and a mergeable sketch of the `users`."""
     logins = successful(events, "emp_id", "tool_name").select(
         "event_id",
         "tool_name",
@@ -28,7 +29,7 @@ def daily_user_sketches(events: DataFrame) -> DataFrame:
         F.xxhash64("emp_id").alias("user"),
     )
     return logins.distinct().groupBy("tool_name", "day").agg(
-        F.count("*").alias("logins"), F.hll_sketch_agg("user", SKETCH_BITS).alias("users")
+        F.count("*").alias("logins"), F.theta_sketch_agg("user", SKETCH_BITS).alias("users")
     )
 
 
@@ -43,12 +44,14 @@ def active_users(daily: DataFrame) -> DataFrame:
         .groupBy("tool_name", "grain", "period_start")
         .agg(
             F.sum("logins").alias("logins"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("active_users"),
+            F.theta_sketch_estimate(F.theta_union_agg("users", SKETCH_BITS)).alias("active_users"),
         )
     )
 
 
-def login_quantiles(history: DataFrame, percents: tuple[int, ...] = (10, 25, 50, 90, 99)) -> DataFrame:
+def login_quantiles(
+    history: DataFrame, percents: tuple[int, ...] = (10, 25, 50, 90, 99)
+) -> DataFrame:
     """Per tool, percentiles of the monthly login counts, within 0.1% of the true rank."""
     quantiles = F.percentile_approx("login_count", [p / 100 for p in percents], accuracy=1000)
     return (
@@ -106,8 +109,9 @@ def tool_overlap(history: DataFrame, prices: DataFrame) -> DataFrame:
     )
     tools = numbered(sketches, order=["tool_name"])
     earlier = F.explode(F.sequence(F.lit(1), F.col("row_no") - 1)).alias("row_no")
-    seconds = tools.where(F.col("row_no") > 1).select(F.struct(sketches.columns).alias("b"), earlier)
-    pairs = tools.select(F.struct(sketches.columns).alias("a"), "row_no").join(seconds, "row_no")
+    tool = F.struct(sketches.columns)
+    seconds = tools.where(F.col("row_no") > 1).select(tool.alias("b"), earlier)
+    pairs = tools.select(tool.alias("a"), "row_no").join(seconds, "row_no")
     either = F.theta_sketch_estimate(F.theta_union("a.users", "b.users", SKETCH_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection("a.users", "b.users"))
     same_category = F.col("a.tool_category") == F.col("b.tool_category")

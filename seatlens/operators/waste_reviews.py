@@ -123,7 +123,8 @@ def overstatement(inputs: AuditInputs) -> DataFrame:
         F.max(F.struct(*USAGE_COLUMNS, low_usage.alias("low"))).alias("freshest"),
     )
     wasted_rows = F.when(F.col("terminated"), F.col("usage_rows")).otherwise(F.col("low_rows"))
-    candidates = weigh_seats(inputs.employees, inputs.subscriptions, usage).groupBy("sub_id", "tool_name").agg(
+    seats = weigh_seats(inputs.employees, inputs.subscriptions, usage)
+    candidates = seats.groupBy("sub_id", "tool_name").agg(
         F.sum(F.col("weight") * wasted_rows).alias("licenses"),
         F.sum(F.col("weighted_cost") * wasted_rows).alias("cost"),
         F.max(F.struct("freshest", "terminated", "top_cost")).alias("best"),

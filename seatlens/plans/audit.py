@@ -66,8 +66,8 @@ def audit(inputs: AuditInputs, output_dir: str, rules: WasteRules = AUDIT) -> Da
     counted = publish_reports(inputs, output_dir, rules)
     totals = waste.totals(counted)
     log.info(
-        "%(wasted_licenses)d of %(licenses_audited)d licenses are wasted: %(monthly_text)s a month, "
-        "%(annual_text)s a year, %(pct_text)s of audited spend",
+        "%(wasted_licenses)d of %(licenses_audited)d licenses are wasted: "
+        "%(monthly_text)s a month, %(annual_text)s a year, %(pct_text)s of audited spend",
         with_texts(totals).first().asDict(),
     )
     for category in waste.category_summary(counted).collect():
@@ -102,7 +102,7 @@ def run(
     output_dir: str,
     csv_dir: str | None = None,
     rules: WasteRules = AUDIT,
-    **csv_options: bool,
+    lenient_counts: bool = False,
 ) -> DataFrame:
     """Load `csv_dir` and audit it; without `csv_dir`, audit the tables that are already stored.
 
@@ -111,7 +111,7 @@ def run(
     """
     if csv_dir is not None:
         with _step("load"):
-            load_inputs(store, csv_dir, **csv_options)
+            load_inputs(store, csv_dir, lenient_counts)
     with _step("audit"):
         return closing_summary(audit(stored_inputs(store), output_dir, rules))
 

@@ -44,7 +44,7 @@ def scan_files(store: Store, files: DataFrame) -> DataFrame:
         F.count_if(F.isnull("record_no")), F.count("record_no")
     ).first()
     if any(counts):
-        log.warning("%d files lack required columns, %d records are bad: see %s", *counts, store.root)
+        log.warning("quarantined %d files that lack required columns and %d bad records", *counts)
     return csv_drops.good_records(records).select("file_id", "target_table", *COLUMN_TYPES)
 
 
@@ -66,9 +66,7 @@ def ingest_drops(store: Store, files: DataFrame) -> DataFrame:
             return store.merge(table, rows, replacing=outdated)
 
         stored = {
-            name: write(
-                table, csv_drops.good_records(records, name).select("drop_id", *REQUIRED_COLUMNS[name])
-            )
+            name: write(table, csv_drops.good_records(records, name).to(store.schema(table)))
             for name, table in DROP_TABLES.items()
         }
         faults = stack([csv_drops.bad_records(records), _rejections(headers, pending)])

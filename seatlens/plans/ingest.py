@@ -39,16 +39,14 @@ def reconcile(source_counts: DataFrame, stored: Mapping[str, DataFrame]) -> Data
     )
 
 
-def load_inputs(
-    store: Store, csv_dir: str, multiline: bool = True, lenient_counts: bool = False
-) -> DataFrame:
+def load_inputs(store: Store, csv_dir: str, lenient_counts: bool = False) -> DataFrame:
     """Load the inputs from `csv_dir`, define the views, and return one row of checks per table.
 
     A missing file, a missing column or a malformed value fails the load and changes no stored
     table. Orphan usage rows and differing row counts are loaded all the same, with a warning.
     """
     inputs = {
-        name: CsvInput(store.spark, f"{csv_dir}/{name}.csv", name, multiline, lenient_counts)
+        name: CsvInput(store.spark, f"{csv_dir}/{name}.csv", name, lenient_counts)
         for name in (table.name for table in INPUT_TABLES)
     }
     inspections = materialize(stack(source.inspect() for source in inputs.values()))

@@ -31,7 +31,9 @@ CONTROL_COLUMNS = {
 }
 
 
-def define_views(spark: SparkSession, tables: Mapping[str, str], database: str | None = None) -> None:
+def define_views(
+    spark: SparkSession, tables: Mapping[str, str], database: str | None = None
+) -> None:
     """Create or replace all three views, or none if an input is missing or lacks a column.
 
     `tables` gives the SQL name of each of the four inputs. With `database` the views are saved

@@ -124,7 +124,8 @@ observed AS (
     FROM dated GROUP BY emp_id, tool_name
 ),
 used AS (
-    SELECT DISTINCT emp_id, tool_name, months_active, true AS hit FROM activity WHERE login_count > 0
+    SELECT DISTINCT emp_id, tool_name, months_active, true AS hit
+    FROM activity WHERE login_count > 0
 ),
 homes AS (SELECT emp_id, min(department) AS department FROM employees GROUP BY emp_id)
 SELECT department, tool_name, months_active, count(*) AS members, count(hit) AS retained,
@@ -143,7 +144,8 @@ USAGE_DECAY_FIT_SQL = f"""
 WITH {ACTIVITY_CTE},
 fits AS (
     SELECT tool_name, count(*) AS points, regr_slope(y, x) AS slope,
-           regr_intercept(y, x) AS intercept, if(min(y) < max(y), corr(y, x) ** 2, NULL) AS r_squared
+           regr_intercept(y, x) AS intercept,
+           if(min(y) < max(y), corr(y, x) ** 2, NULL) AS r_squared
     FROM (
         SELECT tool_name, months_active AS x, ln(1 + greatest(login_count, 0)::DOUBLE) AS y
         FROM activity WHERE login_count IS NOT NULL

@@ -18,7 +18,7 @@ DEFAULT_TOOL = "Vorrel Chat"
 STAFF_CTE = f"""
 staff AS (
     SELECT emp_id, department, terminated, tools IS NOT NULL AS has_policy,
-           coalesce(list_filter(tools, lambda tool: tool IS NOT NULL), ['{DEFAULT_TOOL}']) AS granted
+           coalesce([tool FOR tool IN tools IF tool IS NOT NULL], ['{DEFAULT_TOOL}']) AS granted
     FROM (
         SELECT emp_id, min(department) AS department,
                bool_or(status = 'Terminated') IS TRUE AS terminated
@@ -36,7 +36,8 @@ def expand_entitlements(
 ) -> DataFrame:
     """Each employee with each tool that policy grants them, and its position in their list."""
     policy = _policy(spark, data_dir, default_tool)
-    return result(entitlements.expand_entitlements(read_table(spark, data_dir, "employees"), policy))
+    employees = read_table(spark, data_dir, "employees")
+    return result(entitlements.expand_entitlements(employees, policy))
 
 
 EXPAND_ENTITLEMENTS_SQL = f"""
@@ -91,7 +92,8 @@ def entitlement_budget(
     spark: SparkSession, data_dir: str, default_tool: str = DEFAULT_TOOL
 ) -> DataFrame:
     """Each department's policy tools at list price, and the entitled people who lack a seat."""
-    seats, employees, prices = read_tables(spark, data_dir, "subscriptions", "employees", "tool_prices")
+    seats, employees = read_tables(spark, data_dir, "subscriptions", "employees")
+    prices = read_table(spark, data_dir, "tool_prices")
     policy = _policy(spark, data_dir, default_tool)
     return result(entitlements.budget(seats, employees, policy, prices))
 
@@ -102,7 +104,8 @@ claims AS (
     SELECT DISTINCT emp_id, department, unnest(granted) AS tool_name FROM staff WHERE NOT terminated
 ),
 paid AS (
-    SELECT DISTINCT emp_id, tool_name, true AS hit FROM subscriptions WHERE license_status = 'Active'
+    SELECT DISTINCT emp_id, tool_name, true AS hit
+    FROM subscriptions WHERE license_status = 'Active'
 )
 SELECT department, tool_name, count(*) AS entitled, count(hit) AS holders,
        entitled - holders AS lacking, (entitled * monthly_cost)::DOUBLE AS monthly_budget,
@@ -138,3 +141,32 @@ SELECT sub_id, emp_id, tool_name, cost::DOUBLE AS monthly_cost, new_emp_id,
        if(new_emp_id IS NULL, 'cancel', 'reassign') AS decision
 FROM freed LEFT JOIN waiting USING (tool_name, k)
 """
+
+
+def policy_review(
+    spark: SparkSession, data_dir: str, default_tool: str = DEFAULT_TOOL, least_share: float = 0.25
+) -> DataFrame:
+    """Granted tools that a department hardly uses, and tools it uses that policy leaves out."""
+    usage, employees = read_tables(spark, data_dir, "usage_logs", "employees")
+    policy = _policy(spark, data_dir, default_tool)
+    return entitlements.review_policy(usage, employees, policy, least_share)
+
+
+POLICY_REVIEW_SQL = f"""
+WITH {STAFF_CTE},
+members AS (
+    SELECT *, count(*) OVER (PARTITION BY department) AS employees, (
+        SELECT list(tool_name) FROM usage_logs
+        WHERE emp_id = staff.emp_id AND logins_last_30_days > 4) AS used
+    FROM staff WHERE NOT terminated
+),
+tools AS (
+    SELECT department, tool_name, employees, count(*) FILTER (tool_name IN used) AS users,
+           bool_or(tool_name IN granted) AS is_granted
+    FROM (SELECT *, unnest(list_distinct(list_concat(granted, used))) AS tool_name FROM members)
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (is_granted), users / employees AS use_share,
+       if(is_granted, 'drop', 'add') AS advice
+FROM tools WHERE is_granted = (use_share < 0.25)
+"""

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatlens.operators import feeds
+from seatlens.operators import feeds, waste
 from seatlens.operators.waste import AuditInputs
 from seatlens.operators.waste_reviews import compare_audits
 from seatlens.plans import merges
@@ -41,6 +41,13 @@ merged_usage AS (
     FROM valid_exports UNION ALL BY NAME FROM usage_logs ANTI JOIN valid_exports USING (sub_id)
 )"""
 
+MERGED_PEOPLE_CTE = """
+merged_people AS (
+    SELECT emp_id, status FROM employee_changes
+    QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY changed_at DESC, change_id DESC) = 1
+    UNION ALL SELECT emp_id, status FROM employees ANTI JOIN employee_changes USING (emp_id)
+)"""
+
 
 def parse_usage_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors' text counts and dates as typed values, with flags for those that were not clean."""
@@ -50,8 +57,9 @@ def parse_usage_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 PARSE_USAGE_EXPORTS_SQL = rf"""
 SELECT export_id, sub_id,
        CASE WHEN digits = '' THEN 0
-            WHEN digits LIKE '-%' THEN coalesce(TRY_CAST(digits AS BIGINT), -9223372036854775807 - 1)
-            WHEN digits <> '' THEN coalesce(TRY_CAST(digits AS BIGINT), 9223372036854775807)
+            WHEN digits <> '' THEN coalesce(
+                TRY_CAST(digits AS BIGINT),
+                if(digits LIKE '-%', -9223372036854775807 - 1, 9223372036854775807))
        END AS logins,
        regexp_full_match(logins_last_30_days, '-?[0-9]{{1,18}}') IS TRUE AS logins_clean,
        {iso_date_sql("last_login_date")} AS last_login,
@@ -122,19 +130,43 @@ FROM starts
 """
 
 
-def audit_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit again with all three feeds applied, and show which waste went, stayed or is new."""
-    before = audit_inputs(spark, data_dir)
+def _updated_inputs(spark: SparkSession, data_dir: str, day: date = date.max) -> AuditInputs:
+    """The audit inputs with all three feeds applied, up to the end of a day."""
     personnel, billing, exports = read_tables(
         spark, data_dir, "employee_changes", "subscription_changes", "usage_exports"
     )
     valid_exports, _ = feeds.split_exports(exports)
-    after = AuditInputs(
-        feeds.PERSONNEL_FEED.apply(before.employees, personnel),
-        feeds.SEAT_FEED.apply(before.subscriptions, billing),
-        feeds.USAGE_FEED.apply(before.usage_logs, valid_exports),
+    updates = zip(
+        (feeds.PERSONNEL_FEED, feeds.SEAT_FEED, feeds.USAGE_FEED),
+        audit_inputs(spark, data_dir),
+        (personnel, billing, valid_exports),
     )
-    return result(compare_audits(before, after))
+    return AuditInputs(*(feed.apply(rows, feed.through(new, day)) for feed, rows, new in updates))
+
+
+def audit_as_of(spark: SparkSession, data_dir: str, day: date = date(2025, 7, 15)) -> DataFrame:
+    """The waste per tool as it stood at the end of any day after the inputs were extracted."""
+    return result(waste.rollup(waste.tally(_updated_inputs(spark, data_dir, day)), "tool_name"))
+
+
+AUDIT_AS_OF_SQL = f"""
+WITH subscription_changes AS (FROM main.subscription_changes WHERE changed_at < DATE '2025-07-16'),
+employee_changes AS (FROM main.employee_changes WHERE changed_at < DATE '2025-07-16'),
+usage_exports AS (FROM main.usage_exports WHERE exported_at < DATE '2025-07-16'),
+{MERGED_SEATS_CTE}, {MERGED_USAGE_CTE}, {MERGED_PEOPLE_CTE}
+SELECT tool_name, count(*) AS wasted_licenses,
+       coalesce(sum(monthly_cost), 0)::DOUBLE AS monthly_waste,
+       coalesce(sum(12 * monthly_cost), 0)::DOUBLE AS annual_waste
+FROM merged_seats JOIN merged_usage USING (sub_id, emp_id, tool_name)
+JOIN merged_people USING (emp_id)
+WHERE license_status = 'Active' AND (status = 'Terminated' OR logins_last_30_days <= 4)
+GROUP BY tool_name
+"""
+
+
+def audit_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit again with all three feeds applied, and show which waste went, stayed or is new."""
+    return result(compare_audits(audit_inputs(spark, data_dir), _updated_inputs(spark, data_dir)))
 
 
 def _seat_tiers_sql(employees: str, subscriptions: str, usage_logs: str) -> str:
@@ -149,12 +181,7 @@ def _seat_tiers_sql(employees: str, subscriptions: str, usage_logs: str) -> str:
 
 
 AUDIT_RUN_DIFF_SQL = f"""
-WITH {MERGED_SEATS_CTE}, {MERGED_USAGE_CTE},
-merged_people AS (
-    SELECT emp_id, status FROM employee_changes
-    QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY changed_at DESC, change_id DESC) = 1
-    UNION ALL SELECT emp_id, status FROM employees ANTI JOIN employee_changes USING (emp_id)
-),
+WITH {MERGED_SEATS_CTE}, {MERGED_USAGE_CTE}, {MERGED_PEOPLE_CTE},
 was AS ({_seat_tiers_sql("employees", "subscriptions", "usage_logs")}),
 now AS ({_seat_tiers_sql("merged_people", "merged_seats", "merged_usage")})
 SELECT coalesce(was.tier, 'absent') AS tier_before, coalesce(now.tier, 'absent') AS tier_after,
@@ -181,7 +208,8 @@ in_force AS (
     QUALIFY 1 = rank() OVER (
         PARTITION BY sub_id, d ORDER BY changed_at DESC NULLS LAST, change_id DESC)
 )
-SELECT tool_name, count(*) AS seat_days, coalesce(sum(monthly_cost), 0)::DOUBLE / 31 AS prorated_cost
+SELECT tool_name, count(*) AS seat_days,
+       coalesce(sum(monthly_cost), 0)::DOUBLE / 31 AS prorated_cost
 FROM in_force WHERE license_status = 'Active' AND change_type IS DISTINCT FROM 'delete'
 GROUP BY tool_name
 """

@@ -26,7 +26,7 @@ def usage_snapshot_from_logins(
     days: int = 45,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Store a usage snapshot for any number of days, built from raw logins, with each seat's tier."""
+    """Store a usage snapshot of any number of days, built from raw logins, and tier each seat."""
     events, seats = _events_and_seats(spark, data_dir)
     return usage.rebuild_snapshot(Store.at(spark, store_dir), events, seats, as_of, days)
 
@@ -76,7 +76,7 @@ FROM history GROUP BY ALL
 
 
 def snapshot_login_reconcile(spark: SparkSession, data_dir: str, month: date = AS_OF) -> DataFrame:
-    """Per tool, how vendors' counts compare with the log, and the zombies that were in fact used."""
+    """Per tool, how vendors' counts compare with the log, and the zombies that were really used."""
     snapshot, events = read_tables(spark, data_dir, "usage_logs", "login_events")
     return logins.reconcile_snapshot(snapshot, events, month)
 

@@ -12,6 +12,12 @@ def zombie_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return idle_risk.backtest(usage_history(spark, data_dir))
 
 
+def zombie_risk_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk that each seat now in use goes idle in the coming month, and the cost at stake."""
+    seats = read_table(spark, data_dir, "subscriptions")
+    return idle_risk.outlook(usage_history(spark, data_dir), seats)
+
+
 def seat_demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
     """Each tool's used seats in the latest months, beside a forecast made before those months."""
     return demand.backtest(usage_history(spark, data_dir), horizon)
@@ -22,6 +28,15 @@ def seat_demand_outlook(spark: SparkSession, data_dir: str, horizon: int = 3) ->
     return demand.forecast(usage_history(spark, data_dir), horizon)
 
 
+def renewal_plan(
+    spark: SparkSession, data_dir: str, horizon: int = 3, headroom: float = 0.1
+) -> DataFrame:
+    """How many of each tool's paid seats to renew for its forecast demand, and what that saves."""
+    seats = read_table(spark, data_dir, "subscriptions")
+    forecasts = seat_demand_outlook(spark, data_dir, horizon)
+    return result(demand.renewal_plan(forecasts, seats, headroom))
+
+
 def usage_segments(spark: SparkSession, data_dir: str, count: int = 4) -> DataFrame:
     """People grouped by how intensely and steadily they use their seats, to target reviews."""
     return result(profiles.usage_segments(usage_history(spark, data_dir), count))

@@ -72,12 +72,14 @@ def manager_waste_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 MANAGER_WASTE_ROLLUP_SQL = f"""
 WITH RECURSIVE {AUDITED_CTE},
 lines AS (
-    SELECT emp_id, min(manager_id) AS manager_id FROM employees WHERE emp_id IS NOT NULL GROUP BY ALL
+    SELECT emp_id, min(manager_id) AS manager_id
+    FROM employees WHERE emp_id IS NOT NULL GROUP BY emp_id
 ),
 chains AS (
     SELECT emp_id AS member, emp_id, [emp_id] AS visited FROM lines
     UNION ALL
-    SELECT member, manager_id, list_append(visited, manager_id) FROM chains JOIN lines USING (emp_id)
+    SELECT member, manager_id, list_append(visited, manager_id)
+    FROM chains JOIN lines USING (emp_id)
     WHERE manager_id IN (SELECT emp_id FROM lines) AND NOT list_contains(visited, manager_id)
 ),
 own AS (

@@ -34,7 +34,7 @@ FROM subscriptions seat LEFT JOIN tool_prices listed USING (tool_name)
 
 
 def tool_name_matching(spark: SparkSession, data_dir: str, most_edits: int = 2) -> DataFrame:
-    """Unlisted tool names with their spend, each matched to the price list if it is a misspelling."""
+    """Unlisted tool names with their spend, each matched to the price list if it is misspelt."""
     return result(pricing.match_tool_names(*_seats_and_prices(spark, data_dir), most_edits))
 
 

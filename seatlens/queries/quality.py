@@ -21,7 +21,8 @@ TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seat ids that have usage rows but no subscription."""
-    orphans = quality.orphan_keys(*read_tables(spark, data_dir, "usage_logs", "subscriptions"), "sub_id")
+    usage, subscriptions = read_tables(spark, data_dir, "usage_logs", "subscriptions")
+    orphans = quality.orphan_keys(usage, subscriptions, "sub_id")
     return orphans.withColumnRenamed("child_rows", "usage_rows")
 
 

@@ -22,7 +22,8 @@ def audit_stored_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Audit tables that are already loaded, publish the reports and give the totals."""
-    totals = audit.audit(audit_inputs(spark, data_dir), output_dir or scratch_path(spark, "reports"))
+    output_dir = output_dir or scratch_path(spark, "reports")
+    totals = audit.audit(audit_inputs(spark, data_dir), output_dir)
     return result(audit.with_texts(totals))
 
 

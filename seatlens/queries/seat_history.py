@@ -83,9 +83,8 @@ def idle_streaks(spark: SparkSession, data_dir: str, least_months: int = 3) -> D
 IDLE_STREAKS_SQL = f"""
 WITH {SEAT_MONTHS_CTE}, {SEAT_COSTS_CTE},
 runs AS (
-    SELECT *,
-           m - to_months((row_number() OVER (PARTITION BY sub_id, tool_name ORDER BY m))::INT) AS run
-    FROM seat_months WHERE n = 0
+    SELECT *, m - to_months((row_number() OVER in_order)::INT) AS run
+    FROM seat_months WHERE n = 0 WINDOW in_order AS (PARTITION BY sub_id, tool_name ORDER BY m)
 )
 SELECT sub_id, tool_name, min(m) AS first_month, max(m) AS last_month, count(*) AS idle_months,
        sum(cost)::DOUBLE AS idle_cost, bool_or(is_latest) AS ongoing
@@ -119,7 +118,7 @@ FROM months now LEFT JOIN months was
 
 
 def seat_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per tool, the chance that a seat stays in use for so many months before its first idle one."""
+    """Per tool, the chance that a seat stays in use for so many months without an idle one."""
     return result(seat_history.survival(usage_history(spark, data_dir)))
 
 

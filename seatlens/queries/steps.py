@@ -15,7 +15,8 @@ from seatlens.queries.common import (
     result,
     usage_history,
 )
-from seatlens.rules import DASHBOARD
+from seatlens.queries.waste import ACTION_RULES
+from seatlens.rules import DASHBOARD, WasteRules
 from seatlens.schemas import SEAT_KEY
 from seatlens.sources.tables import read_table
 
@@ -65,6 +66,21 @@ WITH {AUDITED_CTE} SELECT * EXCLUDE (tier, wasted, cost) {AS_DOUBLE} FROM audite
 """
 
 
+def classify_seats_configured(
+    spark: SparkSession, data_dir: str, rules: WasteRules = ACTION_RULES
+) -> DataFrame:
+    """Every audited row with its category under one's own threshold and labels."""
+    return result(waste.classify(waste.audited_rows(audit_inputs(spark, data_dir), rules), rules))
+
+
+CLASSIFY_SEATS_CONFIGURED_SQL = f"""
+SELECT *, CASE WHEN emp_status = 'Terminated' OR logins_last_30_days = 0 THEN 'Reclaim'
+               WHEN logins_last_30_days <= 9 THEN 'Review'
+               ELSE 'Active & Used' END AS waste_category
+FROM ({SEAT_JOIN_SQL})
+"""
+
+
 def classify_seats_bi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row that the dashboard sees with its category, the healthy ones included."""
     return waste.classify(seat_join_bi(spark, data_dir), DASHBOARD)
@@ -96,7 +112,7 @@ SELECT *, (sub_id IN (SELECT sub_id FROM starters)) IS TRUE AS in_segment FROM h
 def retention_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rows that count toward retention: those of each member's first year."""
     activity = cohorts.within_horizon(cohorts.cohort_activity(usage_history(spark, data_dir)))
-    return activity.select(*SEAT_KEY, "billing_month", "login_count", "cohort_month", "months_active")
+    return activity.select(*SEAT_KEY, *activity.drop(*SEAT_KEY).columns)
 
 
 RETENTION_HORIZON_SQL = f"WITH {ACTIVITY_CTE} FROM activity"

@@ -110,14 +110,16 @@ def stream_terminated_logins(
     """An alert for every new sign-on attempt by someone who is listed as terminated."""
     store = Store.at(spark, store_dir)
     employees, seats = read_tables(spark, data_dir, "employees", "subscriptions")
-    alerts.watch_leavers(store, _events(spark, data_dir), employees, seats, as_of).awaitTermination()
+    events = _events(spark, data_dir)
+    alerts.watch_leavers(store, events, employees, seats, as_of).awaitTermination()
     return store.read(alerts.LEAVER_ALERTS)
 
 
 STREAM_TERMINATED_LOGINS_SQL = f"""
 SELECT DISTINCT event_id, emp_id, sub_id, tool_name, login_time, outcome,
-       (sub_id IN (SELECT sub_id FROM subscriptions WHERE {folded_sql("license_status")} = 'active'))
-           IS TRUE AS seat_still_paid
+       (sub_id IN (
+           SELECT sub_id FROM subscriptions WHERE {folded_sql("license_status")} = 'active'
+       )) IS TRUE AS seat_still_paid
 FROM login_events
 WHERE login_time >= DATE '2025-07-01'
   AND emp_id IN (SELECT emp_id FROM employees WHERE {folded_sql("status")} = 'terminated')
@@ -145,7 +147,7 @@ QUALIFY alert_at < coalesce(lead(login_time) OVER (PARTITION BY sub_id ORDER BY
 def stream_seat_activation(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Each newly granted seat with its first login, to catch those unused for their first 14 days."""
+    """Each newly granted seat with its first login, to catch those left unused for 14 days."""
     store = Store.at(spark, store_dir)
     changes = stream_table(spark, data_dir, "subscription_changes")
     alerts.watch_activation(store, changes, _events(spark, data_dir)).awaitTermination()
@@ -161,9 +163,10 @@ grants AS (
           AND login_time BETWEEN changed_at AND changed_at + INTERVAL 14 DAY) AS first_login
     FROM subscription_changes change WHERE change_type = 'insert'
 )
-SELECT *, CASE WHEN first_login IS NOT NULL THEN 'activated'
-               WHEN granted_at + INTERVAL 14 DAY < (SELECT max(login_time) FROM logins) THEN 'unused'
-               ELSE 'pending' END AS activation
+SELECT *,
+       CASE WHEN first_login IS NOT NULL THEN 'activated'
+            WHEN granted_at + INTERVAL 14 DAY < (SELECT max(login_time) FROM logins) THEN 'unused'
+            ELSE 'pending' END AS activation
 FROM grants
 """
 
@@ -174,7 +177,8 @@ def stream_active_spend(
     """Each tool's paid seats and monthly spend, kept current from the billing stream."""
     store = Store.at(spark, store_dir)
     changes = stream_table(spark, data_dir, "subscription_changes")
-    spend.track_spend(store, changes, read_table(spark, data_dir, "subscriptions")).awaitTermination()
+    seats = read_table(spark, data_dir, "subscriptions")
+    spend.track_spend(store, changes, seats).awaitTermination()
     return result(store.read(spend.ACTIVE_SPEND))
 
 
@@ -185,7 +189,8 @@ both_ends AS (
 )
 SELECT tool_name, count(*) FILTER (side = 1) AS active_seats,
        coalesce(sum(monthly_cost) FILTER (side = 1), 0)::DOUBLE AS monthly_spend,
-       sum(side)::BIGINT AS seat_change, coalesce(sum(side * monthly_cost), 0)::DOUBLE AS spend_change
+       sum(side)::BIGINT AS seat_change,
+       coalesce(sum(side * monthly_cost), 0)::DOUBLE AS spend_change
 FROM both_ends WHERE license_status = 'Active' GROUP BY tool_name
 """
 
@@ -209,7 +214,8 @@ WITH counts AS (
 )
 SELECT tool_name,
        CASE WHEN {folded_sql("status")} = 'terminated' THEN 'Terminated Employee'
-            WHEN n = 0 THEN 'Zombie License' WHEN n <= 4 THEN 'At-Risk License' END AS waste_category,
+            WHEN n = 0 THEN 'Zombie License'
+            WHEN n <= 4 THEN 'At-Risk License' END AS waste_category,
        count(*) AS unused_license_count, sum(monthly_cost)::DOUBLE AS total_monthly_waste
 FROM subscriptions JOIN counts USING (sub_id) JOIN employees USING (emp_id)
 WHERE {folded_sql("license_status")} = 'active' AND waste_category IS NOT NULL GROUP BY ALL

@@ -16,22 +16,26 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A smaller input is not worth a search for line breaks: one task can read it.
+SPLIT_BYTES = 64 * 2**20
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of headed CSV files. Fails if something is there already."""
     rows.write.options(**DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file or folder as text columns named by its header. Empty fields are null.
 
     A record with the wrong number of fields, or a file of the folder with another header,
-    fails the job. Files whose values may hold line breaks cannot be split among tasks, so
-    deliver a large table as many files or turn `multiline` off.
+    fails the job. Spark can split a file among tasks only if no value holds a line break, so a
+    large input is first searched for one. If it has any, deliver it as many files.
     """
-    if not Location(spark, path).exists():
+    place = Location(spark, path)
+    if not place.exists():
         raise FileNotFoundError(f"no CSV input at {path}")
-    options = {**DIALECT, "multiLine": multiline}
+    options = {**DIALECT, "multiLine": place.size() < SPLIT_BYTES or _spans_lines(spark, path)}
     header = spark.read.options(**options).csv(path, header=False).first() or ()
     schema = StructType([StructField(name or "", StringType()) for name in header])
     return spark.read.options(**options).csv(path, schema, enforceSchema=False, mode="FAILFAST")
@@ -44,16 +48,9 @@ class CsvInput:
     instead of being malformed.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        table: str,
-        multiline: bool = True,
-        lenient_counts: bool = False,
-    ):
+    def __init__(self, spark: SparkSession, path: str, table: str, lenient_counts: bool = False):
         self._table = table
-        self._text = read_csv(spark, path, multiline)
+        self._text = read_csv(spark, path)
         require_columns(table, self._text.columns)
         kinds = REQUIRED_COLUMNS[table] | OPTIONAL_COLUMNS.get(table, {})
         self._parsed: dict[str, Column] = {
@@ -80,3 +77,9 @@ class CsvInput:
             F.count("fault").alias("malformed_rows"),
             F.min("fault").alias("example"),
         )
+
+
+def _spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether some line leaves a quote open."""
+    quoted = spark.read.text(path).where(F.col("value").contains('"'))
+    return not quoted.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()

@@ -26,6 +26,10 @@ class Location:
         """Whether a folder is here."""
         return self.exists() and self._system.getFileStatus(self._path).isDirectory()
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names inside this folder; none if the folder is missing."""
         entries = self._system.listStatus(self._path) if self.exists() else []
@@ -40,7 +44,8 @@ class Location:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)
         try:
-            return bytes(self._spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+            content = self._spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+            return bytes(content).decode()
         finally:
             stream.close()
 

@@ -111,7 +111,7 @@ class Store:
         return [part for (part,) in touched if part in stored]
 
     def parts_from(self, table: Table, rows: DataFrame) -> list[str]:
-        """The stored parts of a table split by date, from the first in which one of `rows` belongs."""
+        """The stored parts of a table split by date, from the earliest of `rows` on."""
         stored = self.parts(table)
         first = rows.agg(F.min(self._part(table))).first()[0] if stored else None
         return [part for part in stored if part >= first] if first else []

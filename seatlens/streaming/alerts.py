@@ -62,7 +62,8 @@ def watch_leavers(
     def update(batch: DataFrame) -> None:
         attempts = materialize(batch.join(leavers, "emp_id", "left_semi").select(columns))
         # The few attempted seats filter the many paid ones, which then need no shuffle.
-        still_paid = paid_seats.join(distinct_keys(attempts.select("sub_id")), "sub_id", "left_semi")
+        attempted = distinct_keys(attempts.select("sub_id"))
+        still_paid = paid_seats.join(attempted, "sub_id", "left_semi")
         store.insert_new(LEAVER_ALERTS, flagged(attempts, still_paid, "seat_still_paid"), EVENT_KEY)
 
     recent = events.where(~before(as_of + timedelta(days=1))).select(columns)
@@ -141,7 +142,8 @@ def watch_activation(
         days = open_days(new_logins)
         now = advance(store, event_time, new_logins.select("login_time"))
 
-        judged = stack([store.read(ACTIVATIONS, days), arrived.join(repeats, "change_id", "left_anti")])
+        new_grants = arrived.join(repeats, "change_id", "left_anti")
+        judged = stack([store.read(ACTIVATIONS, days), new_grants])
         candidates = (
             old_logins.unionByName(new_logins)
             .join(distinct_keys(judged.select("sub_id")), "sub_id", "left_semi")
@@ -150,7 +152,9 @@ def watch_activation(
         )
         in_time = F.when(F.col("login_time") <= deadline, F.col("login_time"))
         verdict = (
-            F.when(present("first_login"), "activated").when(deadline < now, "unused").otherwise("pending")
+            F.when(present("first_login"), "activated")
+            .when(deadline < now, "unused")
+            .otherwise("pending")
         )
         updated = (
             as_of_join(judged, candidates, "sub_id", "granted_at", "login_time", forward=True)

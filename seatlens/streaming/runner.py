@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seatlens.schemas import ddl
 from seatlens.sources.scratch import scratch_scope
 from seatlens.sources.store import Store, Table
 
@@ -38,8 +39,9 @@ def start(
 
 def ledger(job: str, *text_columns: str) -> Table:
     """A job's record of the events that it has seen, with some of their columns."""
-    columns = ["event_id bigint", "login_time timestamp_ntz", *(f"{c} string" for c in text_columns)]
-    return Table(f"{job}_events", ", ".join(columns), BY_LOGIN_DAY)
+    columns = {"event_id": "bigint", "login_time": "timestamp_ntz"}
+    columns |= dict.fromkeys(text_columns, "string")
+    return Table(f"{job}_events", ddl(columns), BY_LOGIN_DAY)
 
 
 def clock(job: str) -> Table:

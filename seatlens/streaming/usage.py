@@ -64,7 +64,9 @@ def landing_report(store: Store, late_after: timedelta = timedelta(hours=24)) ->
     )
 
 
-def track_monthly_usage(store: Store, events: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_monthly_usage(
+    store: Store, events: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep each seat's logins per month in `MONTHLY_USAGE`. A late login still counts."""
     seen = ledger(MONTHLY_USAGE.name, *SEAT_KEY)
     key = [*SEAT_KEY, "billing_month"]

@@ -93,9 +93,10 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         )
 
     def arrival(time: datetime) -> datetime:
-        return time + pick([timedelta(0), timedelta(-1), timedelta(1), timedelta(1, 1), timedelta(40)])
+        return time + timedelta(*pick([(0, 0), (-1, 0), (1, 0), (1, 1), (40, 0)]))
 
     people = [f"E{n}" for n in range(24)] + ["", "e1", "E1 ", "É", "～", "😀"]
+    names = ["Ada", ' "Bo", Jr. ', "Cy\nDee", "Eli\r\nFay", "back\\slash\\", "NA", ""]
     listed = ["chat", "Chat", "Druvel CRM", "wiki", 'code, "pro"', "Ísland", "mail"]
     tools = [*listed, *listed, " chat", "cht", "ísland", "wi😀i", "unheard of", ""]
     departments = ["Sales", "sales", "R&D, East", "Empty", "Unlisted", ""]
@@ -137,7 +138,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         "employees": [
             (
                 maybe(emp_id, 0.96),
-                maybe(pick(["Ada", ' "Bo", Jr. ', "Cy\nDee", "Eli\r\nFay", "back\\slash\\", "NA", ""])),
+                maybe(pick(names)),
                 maybe(pick(["", " ", f"p{rng.randrange(25)}@example.org", " P1@example.org"])),
                 maybe(pick(departments)),
                 maybe(pick(statuses)),
@@ -189,7 +190,8 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     }
     return {name: with_copies(rows) for name, rows in tables.items()} | {
         "tool_prices": [
-            (tool, pick(costs), pick(["talk", "talk", "work", None])) for tool in [*listed, "unused"]
+            (tool, pick(costs), pick(["talk", "talk", "work", None]))
+            for tool in [*listed, "unused"]
         ],
         "department_tools": [
             ("Sales", ["Druvel CRM", None, "chat", "Druvel CRM"]),

@@ -40,8 +40,8 @@ def test_a_full_run_and_a_restart_from_stored_tables_agree(spark, csv_dir, store
     summary = [(7, 122, 1464, "$122", "$1,464")]
     assert audit.run(store, reports, csv_dir).collect() == summary
     published = records(spark, reports, audit.TOOL_REPORT)
-    for logged in ("step load finished", "7 of 10 licenses", "55.0%", "top tool crm", "threshold=4"):
-        assert logged in caplog.text
+    for text in ("step load finished", "7 of 10 licenses", "55.0%", "top tool crm", "threshold=4"):
+        assert text in caplog.text
 
     assert audit.run(Store(spark, str(store.root)), reports).collect() == summary
     assert records(spark, reports, audit.TOOL_REPORT) == published

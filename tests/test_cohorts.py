@@ -50,7 +50,7 @@ def test_cliffs_are_exact_and_never_bridge_a_gap(spark, tmp_path):
         *cohort("gap", 10, 10, None, 0),
     ]
     found = cohorts.retention_cliffs(spark, write_tables(tmp_path, historical_usage_logs=history))
-    assert [(row.tool_name, row.months_active) for row in found.collect()] == [("exactly twenty", 1)]
+    assert found["tool_name", "months_active"].collect() == [("exactly twenty", 1)]
 
 
 def test_decay_of_constant_use_explains_no_variance(spark, tmp_path):
@@ -95,6 +95,6 @@ def test_sample_depends_on_the_seed_alone(spark, request):
 
 
 def test_sample_favours_no_member(spark):
-    seats = spark.range(10_000).selectExpr("string(id DIV 5) AS tool_name", "string(id % 5) AS sub_id")
+    seats = spark.sql("SELECT string(id DIV 5) tool_name, string(id % 5) sub_id FROM range(10000)")
     draws = Counter(row.sub_id for row in sample_per_tool(seats).collect())
     assert len(draws) == 5 and all(abs(count - 800) < 90 for count in draws.values())

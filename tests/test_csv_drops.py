@@ -12,7 +12,7 @@ import pytest
 
 from seatlens.plans.drops import DROP_QUARANTINE, DROP_TABLES, SCAN_QUARANTINE
 from seatlens.queries import drops
-from seatlens.schemas import COLUMN_TYPES, MONEY, REQUIRED_COLUMNS
+from seatlens.schemas import COLUMN_TYPES, MONEY, REQUIRED_COLUMNS, SEAT_KEY
 from seatlens.sources.store import Store
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import add_file, write_tables
@@ -34,14 +34,15 @@ TEXTS = {
 def odd_files(seed):
     rng = random.Random(seed)
 
+    def field_text(name):
+        return rng.choice(TEXTS.get(name) or TEXTS[COLUMN_TYPES.get(name, "string")])
+
     def file_text(table):
         header = [*REQUIRED_COLUMNS.get(table, ["x"]), *rng.choices(["note", "emp_id", ""], k=2)]
         header = rng.sample(header, len(header) - (rng.random() < 0.05))
         end, quoted_share = rng.choice(["\n", "\r\n"]), rng.choice([0, 0.3, 1])
-        rows = [header] + [
-            [rng.choice(TEXTS.get(name) or TEXTS[COLUMN_TYPES.get(name, "string")]) for name in names]
-            for names in rng.choices([header, header[1:], [*header, "x"]], [10, 1, 1], k=rng.randrange(9))
-        ]
+        shapes = rng.choices([header, header[1:], [*header, "x"]], [10, 1, 1], k=rng.randrange(9))
+        rows = [header, *([field_text(name) for name in names] for names in shapes)]
         lines = [
             ",".join(
                 '"' + field.replace('"', '""') + '"'
@@ -51,7 +52,8 @@ def odd_files(seed):
             ) + end * rng.choice([1, 1, 1, 2])
             for row in rows
         ]
-        text = rng.choice(["", "", "\N{BYTE ORDER MARK}"]) + rng.choice(["", "", end]) + "".join(lines)
+        lead = rng.choice(["", "", "\N{BYTE ORDER MARK}"]) + rng.choice(["", "", end])
+        text = lead + "".join(lines)
         return rng.choices([text, text.removesuffix(end), ""], [20, 20, 1])[0]
 
     targets = [
@@ -68,7 +70,7 @@ def typed(text, kind):
         return text or None
     if kind == "date" and re.fullmatch(r"\d{4}-\d\d-\d\d", text, re.ASCII):
         return date.fromisoformat(text)
-    if kind == "bigint" and re.fullmatch(r"-?\d+", text, re.ASCII) and -(2**63) <= int(text) < 2**63:
+    if kind == "bigint" and re.fullmatch("-?[0-9]+", text) and -(2**63) <= int(text) < 2**63:
         return int(text)
     if kind == MONEY and re.fullmatch(r"-?0*\d{1,16}(\.\d\d?)?", text, re.ASCII):
         return Decimal(text)
@@ -88,9 +90,10 @@ class ParsedFile:
         self.good = []
         for row in filter(lambda fields: len(fields) == len(header), rows):
             try:
-                self.good.append({c: typed(row[header.index(c)], kind) for c, kind in columns.items()})
+                values = [typed(row[header.index(name)], kind) for name, kind in columns.items()]
             except ValueError:
                 continue
+            self.good.append(dict(zip(columns, values)))
         self.bad = len(rows) - len(self.good)
 
 
@@ -140,7 +143,8 @@ def test_ingest(spark, delivery):
     data_dir, _, parsed = delivery
 
     def counts(drop):
-        used, held = ({row["sub_id"] for row in drop.rows[t]} for t in ("usage_logs", "subscriptions"))
+        used = {row["sub_id"] for row in drop.rows["usage_logs"]}
+        held = {row["sub_id"] for row in drop.rows["subscriptions"]}
         found = sum(map(len, drop.rows.values())), drop.bad, len(used - held - {None})
         return found if drop.accepted else (None, None, None)
 
@@ -160,9 +164,13 @@ def test_audit(spark, delivery):
             for person in rows["employees"]
             for used in rows["usage_logs"]
             if seat["license_status"] == "Active" and seat["emp_id"] == person["emp_id"]
-            if all(seat[key] and seat[key] == used[key] for key in ("sub_id", "emp_id", "tool_name"))
+            if all(seat[key] and seat[key] == used[key] for key in SEAT_KEY)
+        ]
+        wasted = [
+            cost
+            for cost, status, logins in audited
+            if status == "Terminated" or (logins is not None and logins <= 4)
         ]
-        wasted = [cost for cost, status, n in audited if status == "Terminated" or n is not None and n <= 4]
         spend, waste = sum(cost for cost, _, _ in audited), sum(wasted)
         return len(audited), len(wasted), waste, 12 * waste, 100 * waste / spend if spend else None
 
@@ -173,7 +181,8 @@ def test_audit(spark, delivery):
 def test_reruns_store_each_drop_once_and_pick_up_late_files(spark, tmp_path):
     headers = {name: ",".join(columns) for name, columns in REQUIRED_COLUMNS.items()}
     texts = headers | {"employees": headers["employees"] + "\nE1,,,,\nshort record"}
-    files = [(10 * n + place, n, *file) for n in (1, 2, 3) for place, file in enumerate(texts.items())]
+    deliveries = [(drop_id, *file) for drop_id in (1, 2, 3) for file in texts.items()]
+    files = [(file_id, *file) for file_id, file in enumerate(deliveries)]
     data_dir, store_dir = write_tables(tmp_path, csv_files=files[:-1]), str(tmp_path / "store")
 
     def ingest():
@@ -181,18 +190,22 @@ def test_reruns_store_each_drop_once_and_pick_up_late_files(spark, tmp_path):
         store = Store(spark, store_dir)
         stored = store.read(DROP_TABLES["employees"]).groupBy("drop_id").count()
         assert_same_rows(stored, log.dropna().collect())
-        return dict(log.collect()), sorted(store.read(DROP_QUARANTINE)["drop_id", "reason"].collect())
+        faults = store.read(DROP_QUARANTINE).select("drop_id", "reason")
+        return dict(log.collect()), sorted(faults.collect())
 
     short = "wrong number of fields"
     for _repeat in range(2):
         assert ingest() == ({1: 1, 2: 1, 3: None}, [(1, short), (2, short), (3, "no file")])
-    add_file(tmp_path, "csv_files", [files[-1], (99, 1, "employees", headers["employees"] + "\nE2,,,,")])
+    one_more_employee = (99, 1, "employees", headers["employees"] + "\nE2,,,,")
+    add_file(tmp_path, "csv_files", [files[-1], one_more_employee])
     assert ingest() == ({1: 2, 2: 1, 3: 1}, [(1, short), (2, short), (3, short)])
 
 
 def test_long_fields_and_stray_quotes_lose_no_neighbouring_record(spark, tmp_path):
     name = 'a,"\n' * 200_000
     quoted = name.replace('"', '""')
-    text = f'emp_id,name,email,department,status\nE1,"{quoted}",,,\nE2,5" disk,,,\nE3,"open,,,\nE4,x,,,'
+    names = {"E1": name, "E2": '5" disk', "E3": '"open', "E4": "x"}
+    lines = [f"{emp_id},{field},,," for emp_id, field in (names | {"E1": f'"{quoted}"'}).items()]
+    text = "\n".join(["emp_id,name,email,department,status", *lines])
     rows = drops.csv_scan(spark, write_tables(tmp_path, csv_files=[(1, 1, "employees", text)]))
-    assert dict(rows["emp_id", "name"].collect()) == {"E1": name, "E2": '5" disk', "E3": '"open', "E4": "x"}
+    assert dict(rows["emp_id", "name"].collect()) == names

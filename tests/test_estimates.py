@@ -5,7 +5,9 @@ from itertools import combinations
 
 import pytest
 
+from seatlens.operators import sketches
 from seatlens.queries import estimates
+from seatlens.sources.tables import read_table
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import add_file
 
@@ -46,11 +48,19 @@ def test_active_users(spark, data_dir):
         GROUP BY GROUPING SETS ((tool_name, d), (tool_name, m), (tool_name))
     """)}
     rows = estimates.approx_active_users(spark, data_dir).collect()
-    assert_same_rows([row[:4] for row in rows], [(*key, logins) for key, (logins, _) in exact.items()])
+    assert_same_rows([row[:4] for row in rows], [(*key, n) for key, (n, _) in exact.items()])
     for row in rows:
         assert row.active_users == pytest.approx(exact[row[:3]][1], rel=0.05, abs=2)
 
 
+def test_active_users_ignore_repeats_and_partitioning(spark, crowded_dir, settings):
+    events = read_table(spark, crowded_dir, "login_events")
+    first = sketches.active_users(sketches.daily_user_sketches(events)).collect()
+    settings({"spark.sql.shuffle.partitions": "1"})
+    repeated = sketches.daily_user_sketches(events.where("event_id < 9000").union(events))
+    assert_same_rows(sketches.active_users(repeated), first)
+
+
 def test_days_summarized_twice_count_once(spark, odd_dir, tmp_path):
     first = estimates.approx_active_users(spark, odd_dir, str(tmp_path)).collect()
     assert_same_rows(estimates.approx_active_users(spark, odd_dir, str(tmp_path)), first)

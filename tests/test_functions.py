@@ -28,7 +28,8 @@ def test_lenient_int(value_of, raw, expected):
     ("date", "2024-02-29", date(2024, 2, 29)), ("date", "0001-01-01", date(1, 1, 1)),
     ("date", "2025-02-29", None), ("date", "0000-01-01", None), ("date", "2025-1-01", None),
     ("date", "2025-01-01\n", None), ("date", "2025-01-01T00:00", None),
-    ("bigint", "-007", -7), ("bigint", "+7", None), ("bigint", " 7", None), ("bigint", "9" * 19, None),
+    ("bigint", "-007", -7), ("bigint", "+7", None), ("bigint", " 7", None),
+    ("bigint", "9" * 19, None),
     (MONEY, "-1.5", Decimal("-1.5")), (MONEY, "1.505", None), (MONEY, "1.", None),
     (MONEY, "9" * 16, Decimal("9" * 16)), (MONEY, "9" * 17, None), (MONEY, "9" * 50, None),
 ])
@@ -79,8 +80,9 @@ def test_month_runs(value_of):
 
 
 def test_time_slots_ignore_daylight_saving(value_of):
-    slots = [
-        value_of(dates.time_slot(F.lit(f"2025-03-09 {time}").cast("timestamp_ntz"), timedelta(hours=1)))
+    moments = [
+        F.lit(f"2025-03-09 {time}").cast("timestamp_ntz")
         for time in ("01:59:59.999999", "02:00:00", "02:59:59", "03:00:00")
     ]
+    slots = [value_of(dates.time_slot(moment, timedelta(hours=1))) for moment in moments]
     assert [slot - slots[0] for slot in slots] == [0, 1, 1, 2]

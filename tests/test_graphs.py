@@ -56,7 +56,8 @@ def test_a_long_shuffled_chain_becomes_one_star(spark):
 def test_identities_chain_through_addresses(spark, tmp_path):
     rng = random.Random(2)
     # The addresses are made up; a third of the rows share the first one.
-    addresses = [f"p{0 if rng.random() < 0.33 else rng.randrange(120)}@example.org" for _ in range(150)]
+    numbers = [0 if rng.random() < 0.33 else rng.randrange(120) for _ in range(150)]
+    addresses = [f"p{number}@example.org" for number in numbers]
     data_dir = write_tables(
         tmp_path,
         employees=[(f"E{rng.randrange(120)}", None, address) for address in addresses],

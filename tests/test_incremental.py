@@ -36,8 +36,8 @@ JOBS = [
 ]
 
 
-def login(event_id, sub_id, login_time):
-    return event_id, sub_id, "E1", "chat", login_time, "success", login_time
+def login(event_id, sub_id, login_time, outcome="success"):
+    return event_id, sub_id, "E1", "chat", login_time, outcome, login_time
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -70,7 +70,7 @@ def test_deliveries_in_time_order_and_then_a_few_late_events(spark, tmp_path, jo
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
-def test_a_crash_in_a_batch_loses_and_repeats_nothing(spark, odd_dir, tmp_path, monkeypatch, published):
+def test_a_crash_loses_and_repeats_nothing(spark, odd_dir, tmp_path, monkeypatch, published):
     publish = Store._publish
 
     def crash(store, manifest):
@@ -87,9 +87,10 @@ def test_a_crash_in_a_batch_loses_and_repeats_nothing(spark, odd_dir, tmp_path,
 
 
 def test_a_backlog_is_cut_into_batches(spark, tmp_path, store):
-    for event_id, login_time in enumerate(["2025-07-01T23:40", "2025-07-02T00:40", "2025-07-02T00:10"]):
-        add_file(tmp_path, "login_events", [login(event_id, "S1", login_time)])
-    job = usage.track_sessions(store, stream_table(spark, str(tmp_path), "login_events", batch_bytes=1))
+    for event_id, time in enumerate(["2025-07-01T23:40", "2025-07-02T00:40", "2025-07-02T00:10"]):
+        add_file(tmp_path, "login_events", [login(event_id, "S1", time)])
+    events = stream_table(spark, str(tmp_path), "login_events", batch_bytes=1)
+    job = usage.track_sessions(store, events)
     job.awaitTermination()
     assert job.lastProgress["batchId"] == 2
     (session,) = store.read(usage.SESSIONS).collect()
@@ -137,7 +138,7 @@ def test_quarantines_hold_each_invalid_row_once_with_its_reason(spark, tmp_path)
         (2, "S1", "E1", "chat", None, "n/a", "2025-07-01"),
         (3, "S1", "E1", "chat", "never", "3", "2025-07-01"),
     ]
-    events = [login(1, None, "2025-07-01"), (2, "S1", "E1", "chat", "2025-07-01", "OK", "2025-07-01")]
+    events = [login(1, None, "2025-07-01"), login(2, "S1", "2025-07-01", outcome="OK")]
     data_dir = write_tables(tmp_path, usage_exports=exports * 2, login_events=events * 2)
     store_dir = str(tmp_path / "store")
     for _repeat in range(2):

@@ -1,4 +1,4 @@
-"""Loading CSV inputs into stored tables, and the views over those tables."""
+"""Loading CSV inputs into stored tables."""
 
 from datetime import date
 from decimal import Decimal
@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatlens.plans import views
-from seatlens.plans.ingest import export_inputs, load_inputs, store_inputs
+from seatlens.plans.ingest import export_inputs, load_inputs
 from seatlens.plans.tables import EMPLOYEES, INPUT_TABLES, SUBSCRIPTIONS, USAGE_LOGS
 from seatlens.schemas import REQUIRED_COLUMNS
-from seatlens.sources.store import Store
+from seatlens.sources import csv_tables
 from seatlens.sources.tables import read_named
 from tests.compare import assert_same_rows
 
@@ -87,10 +87,23 @@ def test_a_faulty_input_changes_no_table(store, tmp_path, history, complaint):
 
 def test_counts_can_be_read_leniently(store, tmp_path):
     csv_dir = csv_inputs(tmp_path / "in", usage_logs=FILES["usage_logs"].replace("3,", "3.0,"))
-    load_inputs(store, csv_dir, multiline=False, lenient_counts=True)
+    load_inputs(store, csv_dir, lenient_counts=True)
     assert store.read(USAGE_LOGS).agg(F.sum("logins_last_30_days")).first()[0] == 6
 
 
+@pytest.mark.parametrize(("note", "is_split"), [('a, ""b""', True), ("a\nb", False)])
+def test_a_large_file_is_split_unless_a_value_spans_lines(
+    spark, tmp_path, settings, monkeypatch, note, is_split
+):
+    monkeypatch.setattr(csv_tables, "SPLIT_BYTES", 1000)
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    path = tmp_path / "large.csv"
+    path.write_text("\N{BYTE ORDER MARK}id,note\n" + " 1 ,\n" * 999 + f'2,"{note}"\n', "utf-8")
+    rows = csv_tables.read_csv(spark, str(path))
+    assert (rows.rdd.getNumPartitions() > 1) == is_split
+    assert_same_rows(rows["id", "note"], [(" 1 ", None)] * 999 + [("2", note.replace('""', '"'))])
+
+
 def test_files_of_one_input_must_agree_on_the_column_order(store, tmp_path):
     csv_dir = csv_inputs(tmp_path / "in", subscriptions=None)
     parts = tmp_path / "in" / "subscriptions.csv"
@@ -99,28 +112,3 @@ def test_files_of_one_input_must_agree_on_the_column_order(store, tmp_path):
     (parts / "b.csv").write_text(FILES["subscriptions"].replace("sub_id,emp_id", "emp_id,sub_id"))
     with pytest.raises(Exception, match="header does not conform"):
         load_inputs(store, csv_dir)
-
-
-def test_views_follow_reloads(spark, example_dir, store):
-    def wasted_seats():
-        return spark.sql(f"SELECT sum(unused_license_count) FROM {views.SUMMARY_VIEW}").first()[0]
-
-    tables = read_named(spark, example_dir, *REQUIRED_COLUMNS)
-    store_inputs(store, tables)
-    views.define_store_views(store)
-    assert wasted_seats() == 10
-
-    store.replace(SUBSCRIPTIONS, tables["subscriptions"].where("tool_name = 'chat'"))
-    assert wasted_seats() == 4
-
-    Store(spark, str(store.root)).replace(EMPLOYEES, tables["employees"].where("emp_id = 'E2'"))
-    store.refresh()
-    assert wasted_seats() == 1
-
-
-def test_no_view_is_defined_while_a_table_is_missing(spark, example_dir, tmp_path):
-    store = Store(spark.newSession(), str(tmp_path))
-    store.replace(EMPLOYEES, read_named(store.spark, example_dir, "employees")["employees"])
-    with pytest.raises(FileNotFoundError, match="subscriptions, usage_logs, historical_usage_logs"):
-        views.define_store_views(store)
-    assert not store.spark.catalog.listTables()

@@ -13,6 +13,7 @@ from seatlens.models import demand, idle_risk, profiles
 from seatlens.queries import models
 from seatlens.queries.common import usage_history
 from seatlens.queries.seat_history import SEAT_MONTHS_CTE
+from seatlens.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.tables import write_tables
 
@@ -66,11 +67,23 @@ def test_idle_risk_without_earlier_months_is_even(spark, tmp_path):
     assert rows.collect() == [("S1", "chat", 3, True, 0.5)]
 
 
+def test_outlook_of_last_month_equals_the_backtest_of_this_one(spark, sample_dir):
+    history = usage_history(spark, sample_dir)
+    seats = read_table(spark, sample_dir, "subscriptions")
+    outlook = idle_risk.outlook(history.where(F.col("billing_month") < date(2025, 6, 1)), seats)
+    foreseen = {row[:2]: row.risk for row in outlook.collect()}
+    tested = {row[:2]: row.risk for row in idle_risk.backtest(history).collect()}
+    assert {seat: foreseen[seat] for seat in tested} == pytest.approx(tested, abs=1e-6)
+
+
 def test_forecast_covers_each_tool_and_held_back_month(spark, data_dir):
     rows = models.seat_demand_forecast(spark, data_dir).collect()
     assert_same_rows([row[:4] for row in rows], run_sql(data_dir, f"""
         WITH {SEAT_MONTHS_CTE},
-        aged AS (SELECT *, max(m) OVER () AS latest, date_diff('month', m, latest) AS age FROM seat_months)
+        aged AS (
+            SELECT *, max(m) OVER () AS latest, date_diff('month', m, latest) AS age
+            FROM seat_months
+        )
         SELECT tool_name, (latest - to_months(back))::DATE,
                count(*) FILTER (n > 0 AND age = back), count(*) FILTER (n > 0 AND age = 3)
         FROM (SELECT *, unnest([0, 1, 2]) AS back FROM aged) GROUP BY ALL HAVING max(age) >= 3
@@ -106,6 +119,21 @@ def test_outlook_continues_growth_and_stops_at_zero(spark, tmp_path):
     }, abs=1.5)
 
 
+def test_renewal_keeps_headroom_and_never_adds_seats(spark, tmp_path):
+    paid, used = {"roomy": 80, "tight": 52, "new": 3}, {"roomy": 50, "tight": 50}
+    data_dir = write_tables(
+        tmp_path,
+        subscriptions=[(f"S{n}", "E1", t, 2, "Active") for t in paid for n in range(paid[t])],
+        historical_usage_logs=[
+            (f"S{n}", "E1", tool, "2025-06-01", 9) for tool in used for n in range(used[tool])
+        ],
+    )
+    assert_same_rows(
+        models.renewal_plan(spark, data_dir),
+        [("roomy", 80, 50, 55, 600), ("tight", 52, 50, 52, 0), ("new", 3, None, 3, 0)],
+    )
+
+
 def test_usage_traits(spark, data_dir):
     assert_same_rows(models.usage_segments(spark, data_dir).drop("segment"), run_sql(data_dir, """
         SELECT emp_id, avg(ln(1 + greatest(login_count, 0))), avg((login_count <= 0)::INT),
@@ -126,7 +154,8 @@ def test_segments_are_settled_ordered_and_tighter_than_equal_groups(spark, large
     def scatter(groups):
         return ((points - points.groupby(groups).transform("mean")) ** 2).sum().sum()
 
-    assert scatter(rows.segment) < scatter(pd.qcut(rows.intensity.rank(method="first"), 4, labels=False))
+    equal_groups = pd.qcut(rows.intensity.rank(method="first"), 4, labels=False)
+    assert scatter(rows.segment) < scatter(equal_groups)
 
 
 def test_segments_do_not_depend_on_partitioning(spark, sample_dir, request):
@@ -199,12 +228,13 @@ def test_shared_and_scripted_seats_stand_out_from_office_workers(spark, tmp_path
         return day + timedelta(hours=rng.gauss(13, 2.5))
 
     # Made-up behaviour: 300 ordinary seats, one very busy one, and three that should be caught.
-    logins = [(f"S{n}", f"S{n}", office_time()) for n in range(300) for _ in range(rng.randrange(1, 60))]
+    ordinary = [f"S{n}" for n in range(300)]
+    logins = [(seat, seat, office_time()) for seat in ordinary for _ in range(rng.randrange(1, 60))]
     logins += [("busy", "guest" if n % 50 == 0 else "busy", office_time()) for n in range(5000)]
     logins += [("robot", "robot", monday + timedelta(days=rng.uniform(0, 56))) for _ in range(5000)]
     logins += [("timer", "timer", office_time().replace(minute=15)) for _ in range(30)]
     logins += [("shared", rng.choice(["shared", "a", "b"]), office_time()) for _ in range(30)]
-    events = [(n, seat, user, "chat", at, "success", at) for n, (seat, user, at) in enumerate(logins)]
+    events = [(n, *who, "chat", at, "success", at) for n, (*who, at) in enumerate(logins)]
     seats = Counter(seat for seat, _, _ in logins)
     data_dir = write_tables(
         tmp_path,

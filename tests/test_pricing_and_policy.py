@@ -43,7 +43,7 @@ def test_name_matching_equals_trying_every_listed_name(spark, request, folder):
 
 
 def test_provisioned_seats_can_be_loaded_as_subscriptions(spark, odd_dir, tmp_path):
-    seats = entitlements.provision_seats(spark, odd_dir, default_tool="chat", output_dir=str(tmp_path))
+    seats = entitlements.provision_seats(spark, odd_dir, "chat", str(tmp_path))
     path = f"{latest_edition(spark, str(tmp_path))}/subscriptions.csv"
     loaded = result(CsvInput(spark, path, "subscriptions").rows())
     assert_same_rows(loaded, seats.replace("", None).collect())

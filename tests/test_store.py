@@ -1,5 +1,6 @@
 """Stored tables and scratch space: what readers see, and what is left after a failure."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatlens.sources.scratch import materialize, scratch_scope, shared_folder
-from seatlens.sources.store import Store, Table, hashed
+from seatlens.sources.store import MOST_FOLDERS, Store, Table, hashed
 
 NUMBERS = Table("numbers", "id bigint", "id DIV 10")
 SPREAD = Table("spread", "id bigint", hashed("id"))
@@ -58,6 +59,22 @@ def test_a_failed_block_leaves_no_trace(spark, store):
     assert set(local(str(store.root)).rglob("*.*")) == files
 
 
+def test_other_threads_see_no_half_written_block_and_take_turns(spark, store):
+    with ThreadPoolExecutor(3) as pool:
+        with store.atomically():
+            store.replace(NUMBERS, spark.range(1))
+            assert not pool.submit(store.has, NUMBERS).result()
+        list(pool.map(lambda n: store.append(NUMBERS, spark.range(n, n + 1)), [1, 2, 3]))
+    assert ids(reopened(store).read(NUMBERS)) == [0, 1, 2, 3]
+
+
+def test_many_appends_do_not_pile_up_files(spark, store):
+    for _ in range(MOST_FOLDERS + 2):
+        assert ids(store.append(NUMBERS, spark.range(1))) == [0]
+    assert ids(store.read(NUMBERS)) == [0] * (MOST_FOLDERS + 2)
+    assert len(store.read(NUMBERS).inputFiles()) == 2
+
+
 def test_the_slower_of_two_writers_fails(spark, store):
     with pytest.raises(FileExistsError), store.atomically():
         store.replace(NUMBERS, spark.range(1))
@@ -76,7 +93,8 @@ def test_merge_rewrites_only_the_parts_that_lose_rows(spark, store):
 
 def test_insert_new_skips_copies_and_stored_keys(spark, store):
     store.insert_new(SPREAD, spark.range(5), ["id"])
-    added = reopened(store, buckets=7).insert_new(SPREAD, spark.range(7).union(spark.range(7)), ["id"])
+    twice = spark.range(7).union(spark.range(7))
+    added = reopened(store, buckets=7).insert_new(SPREAD, twice, ["id"])
     assert ids(added) == [5, 6]
     assert ids(reopened(store).read(SPREAD)) == list(range(7))
 
@@ -85,7 +103,7 @@ def test_superseded_lists_only_unused_folders(spark, store):
     old = store.replace(NUMBERS, spark.range(3))
     store.replace(NUMBERS, spark.range(4))
     store.append(NUMBERS, spark.range(1))
-    assert [local(path) for path in store.superseded()] == [local(old.inputFiles()[0]).parent.parent]
+    assert list(map(local, store.superseded())) == [local(old.inputFiles()[0]).parent.parent]
 
 
 def test_scratch_lies_in_the_shared_folder_and_a_scope_clears_only_its_own(spark):

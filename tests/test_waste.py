@@ -101,7 +101,8 @@ def test_equal_labels_merge_and_the_healthy_label_hides_a_tier(spark, example_di
 @pytest.mark.parametrize("threshold", [0, 4, 9, 30])
 def test_sweep_agrees_with_an_audit_at_that_threshold(spark, odd_dir, threshold):
     swept = reviews.threshold_sweep(spark, odd_dir).where(F.col("threshold") == threshold).first()
-    report = waste.waste_report_configured(spark, odd_dir, WasteRules(low_usage_threshold=threshold))
+    rules = WasteRules(low_usage_threshold=threshold)
+    report = waste.waste_report_configured(spark, odd_dir, rules)
     assert swept.wasted_licenses == report.count()
 
 
