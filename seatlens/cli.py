@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     mode = job.add_mutually_exclusive_group(required=True)
     mode.add_argument("--csv", help="folder with the four inputs, each as NAME.csv")
     mode.add_argument("--analysis-only", action="store_true", help="audit what is already stored")
-    job.add_argument("--lenient-counts", action="store_true", help="accept counts such as 12.0")
+    job.add_argument("--lenient-counts", action="store_true", help="read 3.7 as 3 and n/a as 0")
     job.set_defaults(command=_audit)
 
     query = commands.add_parser("query", help="run a ready-made query on Parquet tables")

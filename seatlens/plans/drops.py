@@ -54,7 +54,7 @@ def ingest_drops(store: Store, files: DataFrame) -> DataFrame:
     `files` must hold all files of a drop. A drop that is logged with the same files is
     skipped; one whose files have changed is judged again and replaces what it stored before.
     """
-    with scratch_scope(store.spark), store.atomically():
+    with scratch_scope(), store.atomically():
         headers = _headers(files)
         pending = materialize(
             _verdicts(headers).join(store.read(DROP_LOG), ["drop_id", "fingerprint"], "left_anti")

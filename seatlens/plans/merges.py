@@ -71,7 +71,7 @@ def apply_feed(store: Store, table: Table, feed: Feed, changes: DataFrame) -> No
         f"{feed.key} string, {time} timestamp_ntz, {change_id} bigint",
         hashed(feed.key),
     )
-    with scratch_scope(store.spark), store.atomically():
+    with scratch_scope(), store.atomically():
         winners = record_winners(store, versions, feed, changes)
         store.merge(table, feed.rows(winners), replacing=winners.select(feed.key))
 

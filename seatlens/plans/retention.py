@@ -10,7 +10,9 @@ from seatlens.plans.tables import USAGE_HISTORY
 from seatlens.sources.scratch import materialize, scratch_scope
 from seatlens.sources.store import Store, Table, hashed
 
-HISTORY_LOADS = Table("history_loads", f"{USAGE_HISTORY.columns}, load_no bigint", "load_no")
+HISTORY_LOADS = Table(
+    "history_loads", f"{USAGE_HISTORY.columns}, load_no bigint", "load_no", rebalance=False
+)
 COHORT_STARTS = Table(
     "cohort_starts", "emp_id string, tool_name string, cohort_month date", hashed(*MEMBER_KEY)
 )
@@ -27,7 +29,7 @@ def add_load(store: Store, load_no: int, history: DataFrame) -> None:
     Earlier loads are read only if this one backfills a month before some member's start. Those
     members' rows are then withdrawn from their old cohort and added to the new one.
     """
-    with scratch_scope(store.spark), store.atomically():
+    with scratch_scope(), store.atomically():
         if str(load_no) in store.parts(HISTORY_LOADS):
             return
         earlier = store.read(HISTORY_LOADS)

@@ -42,7 +42,7 @@ def summarize_days(store: Store, events: DataFrame) -> DataFrame:
 
     `events` must hold all events of each day that it covers, as those days are replaced.
     """
-    with scratch_scope(store.spark):
+    with scratch_scope():
         daily = materialize(daily_user_sketches(events))
         store.merge(DAILY_USERS, daily, replacing=daily.select("day"))
     return store.read(DAILY_USERS)

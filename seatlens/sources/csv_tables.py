@@ -37,14 +37,17 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(f"no CSV input at {path}")
     options = {**DIALECT, "multiLine": place.size() < SPLIT_BYTES or _spans_lines(spark, path)}
     header = spark.read.options(**options).csv(path, header=False).first() or ()
-    schema = StructType([StructField(name or "", StringType()) for name in header])
+    names = [name or "" for name in header]
+    if len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"the header of {path} names a column twice: {names}")
+    schema = StructType([StructField(name, StringType()) for name in names])
     return spark.read.options(**options).csv(path, schema, enforceSchema=False, mode="FAILFAST")
 
 
 class CsvInput:
     """One audit input in CSV, whose header is checked when it is opened.
 
-    With `lenient_counts`, login counts such as '12.0' or 'n/a' are read by `lenient_int`
+    With `lenient_counts`, login counts such as '3.7' or 'n/a' are read by `lenient_int`
     instead of being malformed.
     """
 
@@ -53,10 +56,8 @@ class CsvInput:
         self._text = read_csv(spark, path)
         require_columns(table, self._text.columns)
         kinds = REQUIRED_COLUMNS[table] | OPTIONAL_COLUMNS.get(table, {})
-        self._parsed: dict[str, Column] = {
-            name: lenient_int(F.col(name))
-            if lenient_counts and kind == "bigint"
-            else strict(F.col(name), kind)
+        self._parsed = {
+            name: _parse(F.col(name), kind, lenient_counts)
             for name, kind in kinds.items()
             if name in self._text.columns
         }
@@ -79,6 +80,15 @@ class CsvInput:
         )
 
 
+def _parse(text: Column, kind: str, lenient_counts: bool) -> Column:
+    if kind != "bigint":
+        return strict(text, kind)
+    if lenient_counts:
+        return lenient_int(text)
+    # Many tools export a whole number as 12.0 once its column has a gap.
+    return strict(F.regexp_replace(text, r"\.0\z", ""), kind)
+
+
 def _spans_lines(spark: SparkSession, path: str) -> bool:
     """Whether some line leaves a quote open."""
     quoted = spark.read.text(path).where(F.col("value").contains('"'))

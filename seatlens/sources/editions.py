@@ -6,12 +6,11 @@ written under a hidden name and renamed when complete. Earlier editions stay as
 
 import re
 from collections.abc import Mapping
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seatlens.sources.csv_tables import read_csv, write_csv
-from seatlens.sources.files import Location
+from seatlens.sources.files import Fresh, Location
 
 EDITION_NAME = re.compile(r"edition-(\d+)")
 
@@ -22,7 +21,7 @@ COMPLETE_MARKER = "_PUBLISHED"
 def publish(spark: SparkSession, output_dir: str, reports: Mapping[str, DataFrame]) -> str:
     """Publish all reports as the next edition and return its path. A failure leaves no trace."""
     output = Location(spark, output_dir)
-    draft = output / f"_draft-{uuid4().hex}"
+    draft = Fresh(output, "_draft")
     try:
         for name, rows in reports.items():
             write_csv(rows, f"{draft}/{name}")

@@ -1,5 +1,7 @@
 """File operations that work on every file system Spark can reach."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -64,13 +66,19 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
-    def make_temporary(self) -> None:
-        """Create a new folder here that lasts until the application ends."""
-        if self.exists():
-            raise FileExistsError(str(self))
-        self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
+
+class Fresh(Location):
+    """A path under a new random name. Only such a path, made by this run, is ever removed."""
+
+    def __init__(self, parent: Location, label: str):
+        self.name = f"{label}-{uuid4().hex}"
+        super().__init__(parent._spark, f"{parent}/{self.name}")
 
     def discard(self) -> None:
-        """Remove a uniquely named file or folder that the caller has just made."""
+        """Remove whatever has been written here."""
         self._system.delete(self._path, True)
+
+    def discard_at_exit(self) -> None:
+        """Make this a folder that lasts until the application ends."""
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)

@@ -4,17 +4,16 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seatlens.session import is_local
-from seatlens.sources.files import Location
+from seatlens.sources.files import Fresh, Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_application_folders: dict[tuple[str, str], Fresh] = {}
+_made_in_scope: ContextVar[list[Fresh] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. It is cleared when the application ends."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+    return str(Fresh(_application_folder(spark), label))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,33 +38,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     the loss of executors, and the files' true size tells Spark whether a broadcast is safe.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    folder = Fresh(_application_folder(spark), "rows")
     if (made := _made_in_scope.get()) is not None:
-        made.append(path)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        made.append(folder)
+    rows.write.parquet(str(folder))
+    return spark.read.schema(rows.schema).parquet(str(folder))
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Clear what `materialize` writes inside the block when it ends, as a long job must."""
-    made: list[str] = []
+    made: list[Fresh] = []
     token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
-        for path in made:
-            Location(spark, path).discard()
-
-
-def _own_folder(spark: SparkSession, parent: str) -> Location:
-    folder = Location(spark, f"{parent}/{_folder_name(spark.sparkContext.applicationId)}")
-    if not folder.exists():
-        folder.make_temporary()
-    return folder
-
-
-@cache
-def _folder_name(application_id: str) -> str:
-    return f"seatlens-{application_id}-{uuid4().hex}"
+        for folder in made:
+            folder.discard()
+
+
+def _application_folder(spark: SparkSession) -> Fresh:
+    """This application's own folder inside the shared one."""
+    parent = shared_folder(spark)
+    key = spark.sparkContext.applicationId, parent
+    if key not in _application_folders:
+        folder = Fresh(Location(spark, parent), "seatlens")
+        folder.discard_at_exit()
+        _application_folders[key] = folder
+    return _application_folders[key]

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from seatlens.operators.skew import distinct_keys
 from seatlens.session import apply_defaults
-from seatlens.sources.files import Location
+from seatlens.sources.files import Fresh, Location
 from seatlens.sources.scratch import scratch_path
 
 PART = "_part"
@@ -33,11 +33,13 @@ class Table:
 
     `columns` is its schema until the first write. `split_by` is a SQL expression giving each
     row a date or number, its part. An update reads and rewrites only the parts it touches.
+    Turning `rebalance` off saves a shuffle where each write fills a single large part.
     """
 
     name: str
     columns: str
     split_by: str = "0"
+    rebalance: bool = True
 
 
 def hashed(*columns: str) -> str:
@@ -49,7 +51,7 @@ class _Draft(threading.local):
     """The next manifest and the folders written for it, seen only by the writing thread."""
 
     manifest: dict | None = None
-    folders: list[str]
+    folders: list[Fresh]
 
 
 class Store:
@@ -202,7 +204,7 @@ class Store:
                 yield
             except BaseException:
                 for folder in draft.folders:
-                    (self.root / folder).discard()
+                    folder.discard()
                 raise
             finally:
                 draft.manifest = None
@@ -225,15 +227,16 @@ class Store:
         return [f"{self.root}/{folder}" for folder in sorted(unused)]
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        folder = f"{table.name}/{uuid4().hex}"
+        folder = Fresh(self.root / table.name, "write")
         self._draft.folders.append(folder)
+        rows = rows.withColumn(PART, self._part(table))
         # Rebalancing gives each part few files, yet spreads a huge part over many tasks.
-        laid_out = rows.withColumn(PART, self._part(table)).hint("rebalance", PART)
-        laid_out.write.partitionBy(PART).parquet(f"{self.root}/{folder}")
-        return self._parts_in(folder)
+        laid_out = rows.hint("rebalance", PART) if table.rebalance else rows
+        laid_out.write.partitionBy(PART).parquet(str(folder))
+        return self._parts_in(f"{table.name}/{folder.name}")
 
     def _publish(self, manifest: dict) -> None:
-        unlisted = self.root / f"_manifests/{uuid4().hex}.draft"
+        unlisted = Fresh(self.root / "_manifests", "draft")
         unlisted.write_text(json.dumps(manifest))
         unlisted.move_to(self.root / f"_manifests/{_file_name(manifest)}")
         self.refresh()

@@ -29,7 +29,7 @@ def start(
     """
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope(store.spark), store.atomically():
+        with scratch_scope(), store.atomically():
             update(batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -9,12 +9,14 @@ from pyspark.sql import SparkSession
 
 from seatlens import Store, build_session
 from tests import worked_example
+from tests.sessions import PLANS_OF_LARGE_TABLES
 from tests.tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session("local[*]", {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -44,11 +46,7 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
 
 @pytest.fixture
 def many_partitions(settings: Callable[[dict[str, str]], None]) -> None:
-    """Make small inputs take the plans of large ones: no broadcasts and no merged partitions."""
-    settings({
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    })
+    settings(PLANS_OF_LARGE_TABLES)
 
 
 @pytest.fixture

@@ -14,6 +14,7 @@ from seatlens.sources.store import Store
 from seatlens.sources.tables import stream_table
 from seatlens.streaming import usage
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.sessions import run_side_by_side
 from tests.tables import add_file, odd_tables, write_tables
 
 FEEDS = ["login_events", "subscription_changes", "employee_changes", "usage_exports"]
@@ -40,8 +41,7 @@ def login(event_id, sub_id, login_time, outcome="success"):
     return event_id, sub_id, "E1", "chat", login_time, outcome, login_time
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_shuffled_deliveries_and_a_full_redelivery(spark, tmp_path, job):
+def shuffled_and_then_all_again(spark, tmp_path, job):
     tables, folder = odd_tables(seed=2), tmp_path / "data"
     write_tables(folder, **{name: rows for name, rows in tables.items() if name not in FEEDS})
     for delivered in (slice(0, None, 2), slice(1, None, 4), slice(None)):
@@ -51,13 +51,7 @@ def test_shuffled_deliveries_and_a_full_redelivery(spark, tmp_path, job):
         assert_matches_sql(rows, str(folder), sql_of(job))
 
 
-@pytest.mark.parametrize("job", [
-    streams.stream_rolling_usage,
-    streams.stream_login_sessions,
-    streams.stream_inactivity_alerts,
-    streams.stream_seat_activation,
-])
-def test_deliveries_in_time_order_and_then_a_few_late_events(spark, tmp_path, job):
+def in_time_order_and_then_a_few_late(spark, tmp_path, job):
     tables, folder = odd_tables(seed=3), tmp_path / "data"
     events = sorted(set(tables["login_events"]), key=lambda event: (event[4], event[0]))
     late = random.Random(3).sample(events[300:700], 25)
@@ -69,6 +63,28 @@ def test_deliveries_in_time_order_and_then_a_few_late_events(spark, tmp_path, jo
         assert_matches_sql(rows, str(folder), sql_of(job))
 
 
+CASES = [
+    *((shuffled_and_then_all_again, job) for job in JOBS),
+    (in_time_order_and_then_a_few_late, streams.stream_rolling_usage),
+    (in_time_order_and_then_a_few_late, streams.stream_login_sessions),
+    (in_time_order_and_then_a_few_late, streams.stream_inactivity_alerts),
+    (in_time_order_and_then_a_few_late, streams.stream_seat_activation),
+]
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, tmp_path_factory):
+    def check(deliver, job):
+        deliver(spark, tmp_path_factory.mktemp(job.__name__), job)
+
+    return run_side_by_side(request, check)
+
+
+@pytest.mark.parametrize(("deliver", "job"), CASES)
+def test_the_table_is_right_after_every_delivery(outcomes, deliver, job):
+    outcomes[deliver, job].result()
+
+
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
 def test_a_crash_loses_and_repeats_nothing(spark, odd_dir, tmp_path, monkeypatch, published):
     publish = Store._publish

@@ -14,16 +14,16 @@ from seatlens.sources import csv_tables
 from seatlens.sources.tables import read_named
 from tests.compare import assert_same_rows
 
-# Made-up inputs with a byte-order mark, CRLF line ends, and reordered and extra columns.
+# Made-up inputs with a byte-order mark, CRLF line ends, and reordered, extra and unnamed columns.
 FILES = {
     "employees": (
         "\N{BYTE ORDER MARK}status,emp_id,name,email,department,desk no.\r\n"
         'Active,E1,"Ada, ""A""",,NA,007\r\n'
     ),
-    "subscriptions": "sub_id,emp_id,tool_name,monthly_cost,license_status\nS1,E1,crm,4.5,Active\n",
+    "subscriptions": ",sub_id,emp_id,tool_name,monthly_cost,license_status\n0,S1,E1,crm,4.5,Active",
     "usage_logs": (
         "logins_last_30_days,sub_id,emp_id,tool_name,last_login_date\n"
-        "0,S1,E1,crm,2025-01-02\n3,S9,E1,crm,\n3,S9,E1,crm,\n,,,,\n"
+        "0,S1,E1,crm,2025-01-02\n3,S9,E1,crm,\n3.0,S9,E1,crm,\n,,,,\n"
     ),
     "historical_usage_logs": "sub_id,emp_id,tool_name,billing_month,login_count\n",
 }
@@ -69,6 +69,7 @@ def test_columns_are_read_by_name_and_orphans_only_warn(store, tmp_path, caplog)
     (None, "no CSV input at .*historical_usage_logs.csv"),
     ("", "historical_usage_logs lacks required columns: sub_id, emp_id"),
     (FILES["historical_usage_logs"].replace("login_count", "LOGIN_COUNT"), "columns: login_count"),
+    ("SUB_ID," + FILES["historical_usage_logs"], "names a column twice"),
     (FILES["historical_usage_logs"] + "S1,E1,crm,2025-02-30,1\n", "billing_month = 2025-02-30"),
     (FILES["historical_usage_logs"] + "S1,E1,crm,2025-02-01,1,surplus\n", "MALFORMED"),
 ])
@@ -86,7 +87,7 @@ def test_a_faulty_input_changes_no_table(store, tmp_path, history, complaint):
 
 
 def test_counts_can_be_read_leniently(store, tmp_path):
-    csv_dir = csv_inputs(tmp_path / "in", usage_logs=FILES["usage_logs"].replace("3,", "3.0,"))
+    csv_dir = csv_inputs(tmp_path / "in", usage_logs=FILES["usage_logs"].replace("3,", "3.7,"))
     load_inputs(store, csv_dir, lenient_counts=True)
     assert store.read(USAGE_LOGS).agg(F.sum("logins_last_30_days")).first()[0] == 6
 

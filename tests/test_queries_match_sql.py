@@ -4,33 +4,38 @@ import pytest
 
 from seatlens.catalog import all_queries, sql_of
 from tests.compare import assert_matches_sql
+from tests.sessions import PLANS_OF_LARGE_TABLES, run_side_by_side
 
 WITH_SQL = [query for query in all_queries().values() if sql_of(query)]
 WITHOUT_SQL = [query for query in all_queries().values() if not sql_of(query)]
 
-# Plan nodes that pair every row with every other, or that send rows through Python.
-UNWANTED_NODES = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"]
+# Plan nodes that pair every row with every other, force a broadcast or send rows through Python.
+UNWANTED_NODES = ["CartesianProduct", "Broadcast", "EvalPython", "InPandas"]
 
 
-@pytest.mark.parametrize("query", WITH_SQL)
-def test_on_the_sample_company(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, sql_of(query))
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample_dir, odd_dir, empty_dir):
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
 
+    def check(tables, query):
+        session, as_if_large = spark.newSession(), tables == "odd"
+        for key, value in PLANS_OF_LARGE_TABLES.items() if as_if_large else ():
+            session.conf.set(key, value)
+        rows = query(session, folders[tables])
+        assert_matches_sql(rows, folders[tables], sql_of(query))
+        if as_if_large:
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            assert not [node for node in UNWANTED_NODES if node in plan]
 
-@pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("query", WITH_SQL)
-def test_on_odd_rows_without_broadcasts(spark, odd_dir, query):
-    rows = query(spark, odd_dir)
-    assert_matches_sql(rows, odd_dir, sql_of(query))
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in [*UNWANTED_NODES, "BroadcastExchange"] if node in plan]
+    return run_side_by_side(request, check)
 
 
 @pytest.mark.parametrize("query", WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, sql_of(query))
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_query_matches_its_sql(outcomes, tables, query):
+    outcomes[tables, query].result()
 
 
 @pytest.mark.parametrize("query", WITHOUT_SQL)
 def test_other_queries_find_nothing_in_empty_tables(spark, empty_dir, query):
-    assert query(spark, empty_dir).isEmpty()
+    assert query(spark, empty_dir).collect() == []

@@ -108,7 +108,7 @@ def test_superseded_lists_only_unused_folders(spark, store):
 
 def test_scratch_lies_in_the_shared_folder_and_a_scope_clears_only_its_own(spark):
     lasting = local(materialize(spark.range(3)).inputFiles()[0])
-    with scratch_scope(spark):
+    with scratch_scope():
         passing = local(materialize(spark.range(3)).inputFiles()[0])
     assert lasting.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert lasting.exists() and not passing.exists()
