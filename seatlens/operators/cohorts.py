@@ -12,7 +12,7 @@ from seatlens.functions.dates import MONTHS_PER_YEAR, month_number, months_elaps
 from seatlens.functions.money import percentage
 from seatlens.functions.nulls import present
 from seatlens.operators.seats import staff
-from seatlens.operators.skew import flagged, per_key
+from seatlens.operators.skew import flagged, with_key_totals
 
 MEMBER_KEY = ["emp_id", "tool_name"]
 COHORT_KEY = ["cohort_month", "tool_name"]
@@ -32,17 +32,14 @@ def dated_rows(history: DataFrame) -> DataFrame:
 
 def cohort_starts(history: DataFrame) -> DataFrame:
     """Each member's earliest billing date. The day is kept, so a mid-month start stands apart."""
-    return per_key(history, MEMBER_KEY, F.min("billing_month").alias("cohort_month"))
+    return history.groupBy(MEMBER_KEY).agg(_start())
 
 
 def cohort_activity(history: DataFrame) -> DataFrame:
-    """Tag each member's history rows with `cohort_month` and `months_active`.
-
-    This is a join rather than a window, because Spark can split a join among tasks when one
-    service account owns much of the history.
-    """
+    """Tag each member's history rows with `cohort_month` and `months_active`."""
+    tagged = with_key_totals(history.where(present(*MEMBER_KEY)), MEMBER_KEY, _start())
     offset = months_elapsed(F.col("cohort_month"), F.col("billing_month"))
-    return history.join(cohort_starts(history), MEMBER_KEY).withColumn("months_active", offset)
+    return tagged.withColumn("months_active", offset)
 
 
 def within_horizon(activity: DataFrame) -> DataFrame:
@@ -188,6 +185,10 @@ def usage_decay(history: DataFrame) -> DataFrame:
     return fits.where("spans_months").drop("spans_months")
 
 
+def _start() -> Column:
+    return F.min("billing_month").alias("cohort_month")
+
+
 def _with_cohort(years: DataFrame) -> DataFrame:
     start = F.min("first_billed").over(Window.partitionBy(MEMBER_KEY))
     return years.withColumn("cohort_month", start)

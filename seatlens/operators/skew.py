@@ -13,6 +13,10 @@ from seatlens.sources.scratch import materialize
 # slot of a key or a row or two for each of its slots, never all rows of the key.
 SLOT = timedelta(minutes=10)
 
+# A key with more rows than this is salted. Beyond the hottest thousand, none has more than a
+# thousandth of the rows, and splitting those is left to adaptive execution.
+HOT_ROWS, MOST_SALTED_KEYS = 50_000, 1000
+
 
 def per_key(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
     """One row of aggregates per key, to be joined onto rows among which some key may be hot.
@@ -25,6 +29,23 @@ def per_key(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFram
     return grouped.select("_key.*", *grouped.columns[1:])
 
 
+def with_key_totals(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """Add to each row aggregates over all rows of its key. Rows with a null key drop out.
+
+    A window would send a key to one task. Here the rows of a hot key are salted by the task
+    that read them, and its totals are repeated for every salt.
+    """
+    totals = materialize(rows.groupBy(*keys).agg(*measures, F.count("*").alias("_rows")))
+    hottest = totals.where(F.col("_rows") > HOT_ROWS).orderBy(F.desc("_rows"))
+    key_hash = F.xxhash64(*keys)
+    is_hot = key_hash.isin([value for (value,) in hottest.select(key_hash).take(MOST_SALTED_KEYS)])
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(is_hot, partitions).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    repeated = totals.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"]).drop("_salt", "_rows")
+
+
 def distinct_keys(keys: DataFrame) -> DataFrame:
     """The distinct rows of `keys`, shaped like `per_key` for use in a semi or anti join."""
     return keys.select(F.struct("*").alias("_key")).distinct().select("_key.*")
@@ -51,22 +72,29 @@ def numbered(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> D
     each range counts its own rows, and only those counts are added up in order. `order` must
     tell a group's rows apart, and `by` must have no nulls.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*by, *order)
-        .sortWithinPartitions(*by, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    ranged = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    return numbered_as_read(ranged, F.spark_partition_id(), by)
+
+
+def numbered_as_read(rows: DataFrame, stretch: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Like `numbered`, without its sort, for rows that already lie in order.
+
+    `stretch` tells apart, in ascending order, the stretches of a group that tasks read in one go.
+    """
+    placed = materialize(
+        rows.withColumns({"_stretch": stretch, "_place": F.monotonically_increasing_id()})
     )
-    spans = ranged.groupBy("_range", *by).agg(
+    spans = placed.groupBy("_stretch", *by).agg(
         F.max("_place").alias("_last"), F.count("*").alias("_rows")
     )
     group = Window.partitionBy(*by)
     shifts = spans.select(
-        "_range",
+        "_stretch",
         *by,
-        (F.sum("_rows").over(group.orderBy("_range")) - F.col("_last")).alias("_shift"),
+        (F.sum("_rows").over(group.orderBy("_stretch")) - F.col("_last")).alias("_shift"),
         F.sum("_rows").over(group).alias("group_size"),
     )
-    return ranged.join(materialize(shifts), ["_range", *by]).select(
+    return placed.join(materialize(shifts), ["_stretch", *by]).select(
         *rows.columns, (F.col("_place") + F.col("_shift")).alias("row_no"), "group_size"
     )
 

@@ -8,22 +8,17 @@ it belongs to), `target_table` and `csv_text`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatlens.functions import csv_text
 from seatlens.functions.parsing import strict
 from seatlens.functions.text import empty_as_null
 from seatlens.schemas import COLUMN_TYPES, REQUIRED_COLUMNS
 
 FILE_KEY = ["file_id", "drop_id", "target_table"]
 
-# RFC 4180. Every repetition is possessive, so matching is linear in the length of the text.
-QUOTED = r'"(?:[^"]++|"")*+"'
-FIELD = rf"(?:{QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-BYTE_ORDER_MARK = r"\A\x{FEFF}"
-RECORD = rf"(?!{BYTE_ORDER_MARK}|\r?\n|\z){FIELD}(?:,{FIELD})*+"
-
 
 def check_headers(files: DataFrame) -> DataFrame:
     """Add each file's `header` and the required columns `missing` from it, both as arrays."""
-    header = _fields(F.regexp_extract("csv_text", RECORD, 0))
+    header = csv_text.header(F.col("csv_text"))
     missing = F.array_except(_required(), "header")
     return files.withColumn("header", header).withColumn("missing", missing)
 
@@ -45,7 +40,7 @@ def parse_records(files: DataFrame) -> DataFrame:
     one has what is wrong with it and its raw text there.
     """
     readable = check_headers(input_files(files)).where(F.size("missing") == 0)
-    lines = F.posexplode(F.regexp_extract_all("csv_text", F.lit(RECORD), 0))
+    lines = F.posexplode(csv_text.records(F.col("csv_text")))
     records = (
         readable.withColumns({
             "places": F.transform(_required(), lambda name: F.array_position("header", name) - 1),
@@ -53,7 +48,7 @@ def parse_records(files: DataFrame) -> DataFrame:
         })
         .select(*FILE_KEY, "places", "width", lines.alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("fields", csv_text.fields(F.col("record")))
         .withColumn("texts", F.transform("places", lambda at: empty_as_null(F.get("fields", at))))
         .withColumns({name: strict(_text_of(name), kind) for name, kind in COLUMN_TYPES.items()})
     )
@@ -82,18 +77,6 @@ def bad_records(records: DataFrame) -> DataFrame:
     return records.where(F.isnotnull("reason")).select(*FILE_KEY, "record_no", "reason", "record")
 
 
-def _fields(record: Column) -> Column:
-    """The values of one record, unquoted."""
-    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    # Most records hold no quote, and splitting those is much faster.
-    return F.when(record.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(record, ","))
-
-
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inside).otherwise(field)
-
-
 def _required() -> Column:
     """The names of the columns that a file's table requires, in the table's order."""
     lists = (

@@ -4,9 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from seatlens.functions import csv_text
 from seatlens.functions.parsing import lenient_int, strict
+from seatlens.functions.text import empty_as_null
+from seatlens.operators.skew import numbered, numbered_as_read
 from seatlens.schemas import OPTIONAL_COLUMNS, REQUIRED_COLUMNS, require_columns
 from seatlens.sources.files import Location
+from seatlens.sources.scratch import materialize
 
 # RFC 4180: a quote is escaped by doubling it, and spaces around a value belong to the value.
 DIALECT = {
@@ -16,8 +20,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A smaller input is not worth a search for line breaks: one task can read it.
-SPLIT_BYTES = 64 * 2**20
+# A file beyond the first size is split among tasks. If its values hold line breaks, splitting
+# takes many times the work, and is done only beyond the second.
+SPLIT_BYTES, REJOIN_BYTES = 256 * 2**20, 2 * 2**30
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -29,19 +34,26 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file or folder as text columns named by its header. Empty fields are null.
 
     A record with the wrong number of fields, or a file of the folder with another header,
-    fails the job. Spark can split a file among tasks only if no value holds a line break, so a
-    large input is first searched for one. If it has any, deliver it as many files.
+    fails the job. Values may hold line breaks, however large the file.
     """
     place = Location(spark, path)
     if not place.exists():
         raise FileNotFoundError(f"no CSV input at {path}")
-    options = {**DIALECT, "multiLine": place.size() < SPLIT_BYTES or _spans_lines(spark, path)}
-    header = spark.read.options(**options).csv(path, header=False).first() or ()
-    names = [name or "" for name in header]
+    header = spark.read.options(**DIALECT).csv(path, header=False, multiLine=True).first()
+    names = [name or "" for name in header or ()]
     if len({name.lower() for name in names}) < len(names):
         raise ValueError(f"the header of {path} names a column twice: {names}")
+
+    largest = _largest_file(spark, path) if place.size() > SPLIT_BYTES else 0
+    multiline = True
+    if largest > SPLIT_BYTES:
+        lines = spark.read.text(path, lineSep="\n")
+        multiline = not lines.where(_toggles_quoting()).isEmpty()
+        if multiline and largest > REJOIN_BYTES:
+            return _as_columns(_records(lines), names)
     schema = StructType([StructField(name, StringType()) for name in names])
-    return spark.read.options(**options).csv(path, schema, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**DIALECT, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, schema, multiLine=multiline)
 
 
 class CsvInput:
@@ -89,7 +101,50 @@ def _parse(text: Column, kind: str, lenient_counts: bool) -> Column:
     return strict(F.regexp_replace(text, r"\.0\z", ""), kind)
 
 
-def _spans_lines(spark: SparkSession, path: str) -> bool:
-    """Whether some line leaves a quote open."""
-    quoted = spark.read.text(path).where(F.col("value").contains('"'))
-    return not quoted.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def _largest_file(spark: SparkSession, path: str) -> int:
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
+
+
+def _toggles_quoting() -> Column:
+    """Whether a line holds an odd number of quotes."""
+    return F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Put records that span lines together again; each has the `row_no` of its first line.
+
+    Spark's own reader would give such a file to one task. Here the lines of a file that toggle
+    quoting are paired off in order: the first opens a record, the second closes it, and so on.
+    """
+    placed = lines.select("value", "_metadata.file_path", "_metadata.file_block_start")
+    lines = numbered_as_read(placed, F.col("file_block_start"), by=["file_path"])
+    line_key = ["file_path", "row_no"]
+    toggling = lines.where(_toggles_quoting()).select("file_path", F.col("row_no").alias("line"))
+    spanned = materialize(
+        numbered(toggling, order=["line"], by=["file_path"])
+        .groupBy("file_path", F.ceil(F.col("row_no") / 2))
+        .agg(F.min("line").alias("first"), F.max("line").alias("last"))
+        .select("file_path", "first", F.explode(F.sequence("first", "last")).alias("row_no"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("row_no", "value")))
+    rejoined = lines.join(spanned, line_key).groupBy("file_path", "first").agg(
+        F.array_join(in_order["value"], "\n")
+    )
+    # After an anti join Spark would move later checks of records down onto the spanned lines.
+    whole = lines.join(spanned, line_key, "left").select(
+        *line_key, F.when(F.isnull("first"), F.col("value")).otherwise("").alias("value")
+    )
+    return whole.union(rejoined).withColumn("value", F.rtrim("value", F.lit("\r")))
+
+
+def _as_columns(records: DataFrame, names: list[str]) -> DataFrame:
+    """Split records into named columns, failing on another header or number of fields."""
+    fields, is_header = F.col("fields"), F.col("row_no") == 1
+    fits = F.when(is_header, fields == F.lit(names)).otherwise(F.size(fields) == len(names))
+    complaint = F.format_string("line %d of %s does not fit the header", "row_no", "file_path")
+    is_data = F.when(F.col("value") == "", False).when(fits, ~is_header)
+    return (
+        records.withColumn("fields", csv_text.fields(F.col("value")))
+        .where(is_data.otherwise(F.raise_error(complaint)))
+        .select(*(empty_as_null(F.get(fields, at)).alias(name) for at, name in enumerate(names)))
+    )

@@ -1,5 +1,7 @@
 """Loading CSV inputs into stored tables."""
 
+import csv
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -92,17 +94,39 @@ def test_counts_can_be_read_leniently(store, tmp_path):
     assert store.read(USAGE_LOGS).agg(F.sum("logins_last_30_days")).first()[0] == 6
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('a, ""b""', True), ("a\nb", False)])
-def test_a_large_file_is_split_unless_a_value_spans_lines(
-    spark, tmp_path, settings, monkeypatch, note, is_split
-):
+@pytest.fixture
+def large_files(settings, monkeypatch, many_partitions):
+    """Makes a file of a few thousand bytes count as large."""
     monkeypatch.setattr(csv_tables, "SPLIT_BYTES", 1000)
+    monkeypatch.setattr(csv_tables, "REJOIN_BYTES", 1000)
     settings({"spark.sql.files.maxPartitionBytes": "1000"})
-    path = tmp_path / "large.csv"
-    path.write_text("\N{BYTE ORDER MARK}id,note\n" + " 1 ,\n" * 999 + f'2,"{note}"\n', "utf-8")
-    rows = csv_tables.read_csv(spark, str(path))
-    assert (rows.rdd.getNumPartitions() > 1) == is_split
-    assert_same_rows(rows["id", "note"], [(" 1 ", None)] * 999 + [("2", note.replace('""', '"'))])
+
+
+@pytest.mark.usefixtures("large_files")
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("letters", ['ab é,"\\', 'ab é,"\\\n\r'], ids=["plain", "line breaks"])
+def test_large_files_are_read_exactly_by_many_tasks(spark, tmp_path, letters, line_end):
+    rng = random.Random(1)
+    lengths = [*range(8), 2500]
+    rows = [
+        ["".join(rng.choices(letters, k=k)) for k in rng.choices(lengths, [99] * 8 + [1], k=2)]
+        for _ in range(1200)
+    ]
+    for name, part in (("a.csv", rows[:900]), ("b.csv", rows[900:])):
+        with (tmp_path / name).open("w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file, lineterminator=line_end).writerows([["id", "note"], *part, []])
+    loaded = csv_tables.read_csv(spark, str(tmp_path))
+    assert loaded.rdd.getNumPartitions() > 2
+    assert_same_rows(loaded["id", "note"], [[text or None for text in row] for row in rows])
+
+
+@pytest.mark.usefixtures("large_files")
+@pytest.mark.parametrize("faulty", ["note,id\n", "id,note\n1,2,3\n"])
+def test_large_files_with_line_breaks_must_fit_the_header_too(spark, tmp_path, faulty):
+    (tmp_path / "a.csv").write_text("id,note\n" + '1,"a\nb"\n' * 200)
+    (tmp_path / "b.csv").write_text(faulty)
+    with pytest.raises(Exception, match="does not fit the header"):
+        csv_tables.read_csv(spark, str(tmp_path)).count()
 
 
 def test_files_of_one_input_must_agree_on_the_column_order(store, tmp_path):

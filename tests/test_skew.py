@@ -8,7 +8,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from seatlens.operators import skew
-from seatlens.operators.cohorts import cohort_activity
 from tests.compare import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -57,18 +56,31 @@ def test_as_of_join_equals_a_search(spark, forward):
     assert_same_rows(found, [(key, at, search(key, at)) for key, at in rows])
 
 
-def test_a_hot_member_is_split_among_tasks(spark, settings):
+@pytest.fixture
+def lopsided(spark):
+    """300,000 rows from 16 tasks, a third of them under one key."""
+    rows = spark.range(0, 300_000, numPartitions=16)
+    return rows.selectExpr("string(if(id % 3 = 0, 0, id DIV 12)) AS key", "xxhash64(id) AS value")
+
+
+def largest_task_share(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_key_totals_equal_a_window_but_spread_the_hot_key(lopsided, settings):
+    settings({"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "false"})
+    found = skew.with_key_totals(lopsided, ["key"], F.min("value").alias("least"))
+    expected = lopsided.withColumn("least", F.min("value").over(Window.partitionBy("key")))
+    assert found.count() == 300_000 and found.exceptAll(expected).isEmpty()
+    assert largest_task_share(found) < 0.1
+
+
+def test_spark_can_split_a_join_against_per_key(lopsided, settings):
     settings({
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
         "spark.sql.shuffle.partitions": "64",
     })
-    history = spark.range(0, 90_000, numPartitions=8).selectExpr(
-        "string(xxhash64(id)) AS sub_id",
-        "string(if(id % 3 = 0, 0, id DIV 12)) AS emp_id",
-        "string(if(id % 3 = 0, 0, id % 2)) AS tool_name",
-        "add_months(DATE '2024-01-01', int(id % 12)) AS billing_month",
-    )
-    activity = cohort_activity(history)
-    assert len(activity.collect()) == 90_000
-    assert "skew=true" in activity._jdf.queryExecution().executedPlan().toString()
+    joined = lopsided.join(skew.per_key(lopsided, ["key"], F.min("value").alias("least")), "key")
+    assert largest_task_share(joined.where("least <= value")) < 0.1
