@@ -16,7 +16,7 @@ from seatlens.queries.common import (
     usage_history,
 )
 from seatlens.queries.waste import ACTION_RULES
-from seatlens.rules import DASHBOARD, WasteRules
+from seatlens.rules import DASHBOARD, HEALTHY_LABEL, WasteRules
 from seatlens.schemas import SEAT_KEY
 from seatlens.sources.tables import read_table
 
@@ -82,15 +82,15 @@ FROM ({SEAT_JOIN_SQL})
 
 
 def classify_seats_bi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row that the dashboard sees with its category, the healthy ones included."""
-    return waste.classify(seat_join_bi(spark, data_dir), DASHBOARD)
+    """Every row that the dashboard sees with its category, which is null for a healthy seat."""
+    rows = waste.classify(seat_join_bi(spark, data_dir), DASHBOARD)
+    return rows.replace(HEALTHY_LABEL, None, subset="waste_category")
 
 
 CLASSIFY_SEATS_BI_SQL = f"""
 WITH {DASHBOARD_CTE}
 SELECT sub_id, emp_id, tool_name, monthly_cost::DOUBLE AS monthly_cost, license_status, name, email,
-       department, status AS emp_status, last_login_date, logins_last_30_days,
-       coalesce(waste_category, 'Active & Used') AS waste_category
+       department, status AS emp_status, last_login_date, logins_last_30_days, waste_category
 FROM dashboard
 """
 

@@ -48,7 +48,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     multiline = True
     if largest > SPLIT_BYTES:
         lines = spark.read.text(path, lineSep="\n")
-        multiline = not lines.where(_toggles_quoting()).isEmpty()
+        holds_return = F.rtrim("value", F.lit("\r")).contains("\r")
+        multiline = not lines.where(_toggles_quoting() | holds_return).isEmpty()
         if multiline and largest > REJOIN_BYTES:
             return _as_columns(_records(lines), names)
     schema = StructType([StructField(name, StringType()) for name in names])

@@ -104,8 +104,9 @@ def large_files(settings, monkeypatch, many_partitions):
 
 @pytest.mark.usefixtures("large_files")
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("letters", ['ab é,"\\', 'ab é,"\\\n\r'], ids=["plain", "line breaks"])
-def test_large_files_are_read_exactly_by_many_tasks(spark, tmp_path, letters, line_end):
+@pytest.mark.parametrize("breaks", ["", "\r", "\r\n"])
+def test_large_files_are_read_exactly_by_many_tasks(spark, tmp_path, breaks, line_end):
+    letters = 'ab é,"\\' + breaks
     rng = random.Random(1)
     lengths = [*range(8), 2500]
     rows = [

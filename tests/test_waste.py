@@ -32,7 +32,7 @@ def test_dashboard_tiers(spark, example_dir):
         DASHBOARD.terminated_label: ["S04", "S05", "S06"],
         DASHBOARD.zombie_label: ["S01", "S08", "S09", "S10", "S14"],
         DASHBOARD.at_risk_label: ["S02", "S07"],
-        HEALTHY_LABEL: ["S03", "S13"],
+        None: ["S03", "S13"],
     }
 
 
