@@ -1,12 +1,11 @@
 """The chance that a seat in use will have no logins next month."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatlens.functions.nulls import present
@@ -16,6 +15,9 @@ from seatlens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# Fitted weights differ in their last digits from run to run; only these places are used.
+PLACES = 4
+
 
 def examples(history: DataFrame) -> DataFrame:
     """One row per seat and month of use.
@@ -41,20 +43,21 @@ def examples(history: DataFrame) -> DataFrame:
     return months.where(logins > 0)
 
 
-def learn(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Fit a logistic regression to `examples`; the result adds `risk` to rows with `signals`.
+def learn(training: DataFrame) -> Column:
+    """Fit a logistic regression to `examples`, and return `risk` as a formula of `signals`.
 
     Without both outcomes to learn from, every seat gets the smoothed overall rate.
     """
     cases, idle = training.agg(F.count("*"), F.count_if("went_idle")).first()
     if idle in (0, cases):
-        return lambda rows: rows.withColumn("risk", F.lit((idle + 1) / (cases + 2)))
+        return F.lit((idle + 1) / (cases + 2)).alias("risk")
 
     features = array_to_vector(F.col("signals")).alias("features")
     labelled = training.select(features, F.col("went_idle").cast("double").alias("label"))
     model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-5).fit(labelled)
-    risk = vector_to_array(F.col("probability"))[1].alias("risk")
-    return lambda rows: model.transform(rows.select("*", features)).select(*rows.columns, risk)
+    intercept, *weights = (round(float(w), PLACES) for w in (model.intercept, *model.coefficients))
+    log_odds = intercept + sum(F.col("signals")[at] * weight for at, weight in enumerate(weights))
+    return (1 / (1 + F.exp(-log_odds))).alias("risk")
 
 
 def backtest(history: DataFrame) -> DataFrame:
@@ -62,8 +65,9 @@ def backtest(history: DataFrame) -> DataFrame:
     latest_month = counted_rows(history).agg(F.max("month")).first()[0]
     known = materialize(examples(history).where(present("went_idle")))
     held_back = F.col("month") + 1 == F.lit(latest_month)
-    scored = learn(known.where(~held_back))(known.where(held_back)).select(
-        *BILLED_SEAT, F.col("logins").alias("previous_logins"), "went_idle", "risk"
+    risk = learn(known.where(~held_back))
+    scored = known.where(held_back).select(
+        *BILLED_SEAT, F.col("logins").alias("previous_logins"), "went_idle", risk
     )
     log.info("quality on the held-back month: %s", quality(scored))
     return scored
@@ -73,7 +77,7 @@ def outlook(history: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The risk of each seat used in the latest month, and the monthly cost it puts at stake."""
     months = materialize(examples(history))
     current = months.where(F.col("month") == counted_rows(history).agg(F.max("month")).scalar())
-    scored = learn(months.where(present("went_idle")))(current)
+    scored = current.select("*", learn(months.where(present("went_idle"))))
     at_stake = (F.col("risk") * F.col("monthly_cost")).alias("cost_at_risk")
     priced = scored.join(seat_costs(subscriptions), "sub_id", "left")
     return priced.select(*BILLED_SEAT, "logins", "risk", at_stake)

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from seatlens.operators.quality import orphan_summary, row_counts
 from seatlens.operators.totals import stack
-from seatlens.plans.tables import INPUT_TABLES, SUBSCRIPTIONS, USAGE_LOGS
+from seatlens.plans.tables import (
+    INPUT_TABLES,
+    SEAT_VERSIONS,
+    SUBSCRIPTIONS,
+    USAGE_LOGS,
+    USAGE_VERSIONS,
+)
 from seatlens.plans.views import define_store_views
 from seatlens.sources.csv_tables import CsvInput, write_csv
 from seatlens.sources.scratch import materialize
@@ -24,8 +30,13 @@ def export_inputs(tables: Mapping[str, DataFrame], csv_dir: str) -> None:
 
 
 def store_inputs(store: Store, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace the rows and schemas of all four stored inputs in one step, and return them."""
+    """Replace the rows and schemas of all four stored inputs in one step, and return them.
+
+    Changes that feeds had applied to the old tables are forgotten, so they can be applied anew.
+    """
     with store.atomically():
+        for versions in filter(store.has, (SEAT_VERSIONS, USAGE_VERSIONS)):
+            store.replace(versions, store.read(versions, parts=[]))
         return {table.name: store.replace(table, tables[table.name]) for table in INPUT_TABLES}
 
 

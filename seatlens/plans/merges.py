@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seatlens.operators.feeds import SEAT_FEED, USAGE_FEED, Feed, split_exports
 from seatlens.operators.personnel import status_periods
-from seatlens.plans.tables import SUBSCRIPTIONS, USAGE_LOGS
+from seatlens.plans.tables import SEAT_VERSIONS, SUBSCRIPTIONS, USAGE_LOGS, USAGE_VERSIONS
 from seatlens.sources.scratch import materialize, scratch_scope
 from seatlens.sources.store import Store, Table, hashed
 
@@ -63,14 +63,8 @@ def record_winners(store: Store, log: Table, feed: Feed, changes: DataFrame) ->
     return winners
 
 
-def apply_feed(store: Store, table: Table, feed: Feed, changes: DataFrame) -> None:
-    """Merge one batch of a feed into a stored table."""
-    time, change_id = feed.order
-    versions = Table(
-        f"{table.name}_versions",
-        f"{feed.key} string, {time} timestamp_ntz, {change_id} bigint",
-        hashed(feed.key),
-    )
+def apply_feed(store: Store, table: Table, versions: Table, feed: Feed, changes: DataFrame) -> None:
+    """Merge one batch of a feed into a stored table, logging what was applied in `versions`."""
     with scratch_scope(), store.atomically():
         winners = record_winners(store, versions, feed, changes)
         store.merge(table, feed.rows(winners), replacing=winners.select(feed.key))
@@ -78,7 +72,7 @@ def apply_feed(store: Store, table: Table, feed: Feed, changes: DataFrame) -> No
 
 def merge_seat_changes(store: Store, changes: DataFrame) -> None:
     """Apply a batch of the billing system's inserts, updates and deletes to the subscriptions."""
-    apply_feed(store, SUBSCRIPTIONS, SEAT_FEED, changes)
+    apply_feed(store, SUBSCRIPTIONS, SEAT_VERSIONS, SEAT_FEED, changes)
 
 
 def upsert_usage(store: Store, exports: DataFrame) -> None:
@@ -86,7 +80,7 @@ def upsert_usage(store: Store, exports: DataFrame) -> None:
     valid, invalid = split_exports(exports)
     with store.atomically():
         store.insert_new(EXPORT_QUARANTINE, invalid, key=USAGE_FEED.order)
-        apply_feed(store, USAGE_LOGS, USAGE_FEED, valid)
+        apply_feed(store, USAGE_LOGS, USAGE_VERSIONS, USAGE_FEED, valid)
 
 
 def merge_personnel_changes(store: Store, changes: DataFrame) -> None:

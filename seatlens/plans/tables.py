@@ -17,6 +17,14 @@ USAGE_HISTORY = _input("historical_usage_logs", "trunc(billing_month, 'month')")
 AUDITED_TABLES = (EMPLOYEES, SUBSCRIPTIONS, USAGE_LOGS)
 INPUT_TABLES = (*AUDITED_TABLES, USAGE_HISTORY)
 
+# The changes that feeds have applied to an input since it was last loaded in full.
+SEAT_VERSIONS = Table(
+    "seat_versions", "sub_id string, changed_at timestamp_ntz, change_id bigint", hashed("sub_id")
+)
+USAGE_VERSIONS = Table(
+    "usage_versions", "sub_id string, exported_at timestamp_ntz, export_id bigint", hashed("sub_id")
+)
+
 
 def stored_inputs(store: Store) -> AuditInputs:
     """The tables that an audit reads. Raises FileNotFoundError if one was never loaded."""

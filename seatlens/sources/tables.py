@@ -51,4 +51,5 @@ def stream_table(
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     path = str(place) if place.is_folder() else f"{data_dir}/{{{name}}}.parquet"
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    # By default it would also skip a new file whose modification time is over a week old.
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(path)

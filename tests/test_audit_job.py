@@ -7,14 +7,15 @@ from pathlib import Path
 import pytest
 
 from seatlens import cli
-from seatlens.plans import audit
-from seatlens.plans.ingest import export_inputs
+from seatlens.plans import audit, merges
+from seatlens.plans.ingest import export_inputs, load_inputs
 from seatlens.queries import reporting, waste
 from seatlens.schemas import REQUIRED_COLUMNS
 from seatlens.sources import editions
 from seatlens.sources.store import Store
-from seatlens.sources.tables import read_named
+from seatlens.sources.tables import read_named, read_table
 from tests import worked_example
+from tests.tables import write_tables
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +48,17 @@ def test_a_full_run_and_a_restart_from_stored_tables_agree(spark, csv_dir, store
     assert records(spark, reports, audit.TOOL_REPORT) == published
 
 
+def test_feeds_update_loaded_tables_and_apply_again_after_a_reload(spark, csv_dir, store, tmp_path):
+    cancelled = (1, "update", "S01", "E1", "crm", 45, "Cancelled", None, "2025-07-01", "2025-07-01")
+    revived = (1, "S02", "E1", "chat", "2025-07-02", "30", "2025-07-03")
+    feed_dir = write_tables(tmp_path, subscription_changes=[cancelled], usage_exports=[revived])
+    for _reload in range(2):
+        load_inputs(store, csv_dir)
+        merges.merge_seat_changes(store, read_table(spark, feed_dir, "subscription_changes"))
+        merges.upsert_usage(store, read_table(spark, feed_dir, "usage_exports"))
+        assert audit.run(store, str(tmp_path / "reports")).first()[:2] == (5, 122 - 45 - 8)
+
+
 def test_analysis_only_needs_loaded_tables(store, tmp_path, caplog):
     with pytest.raises(FileNotFoundError, match="not loaded"):
         audit.run(store, str(tmp_path / "reports"))

@@ -1,5 +1,6 @@
 """Streams and merges reach the same table for any batches, order of arrival and restarts."""
 
+import os
 import random
 from datetime import date, timedelta
 from pathlib import Path
@@ -128,6 +129,17 @@ def test_a_job_can_keep_running(spark, tmp_path, store):
     assert store.read(usage.MONTHLY_USAGE).collect() == [("S1", "E1", "chat", date(2025, 7, 1), 1)]
 
 
+def test_a_file_copied_in_with_an_old_date_is_still_read(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "live", login_events=[login(1, "S1", "2025-07-01")])
+    streams.stream_monthly_usage(spark, data_dir, str(tmp_path / "store"))
+    add_file(tmp_path / "archive", "login_events", [login(2, "S1", "2025-07-02")])
+    (file,) = (tmp_path / "archive" / "login_events.parquet").iterdir()
+    os.utime(file, (1e9, 1e9))
+    file.rename(Path(data_dir, "login_events.parquet", file.name))
+    counts = streams.stream_monthly_usage(spark, data_dir, str(tmp_path / "store"))
+    assert counts.first().login_count == 2
+
+
 def test_a_late_login_withdraws_an_inactivity_alert(spark, tmp_path):
     events = [login(1, "S1", "2025-05-01"), login(2, "S1", "2025-06-30")]
     data_dir, store_dir = write_tables(tmp_path, login_events=events), str(tmp_path / "store")

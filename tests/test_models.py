@@ -58,7 +58,7 @@ def test_idle_risk_ignores_the_latest_month(spark, sample_dir):
         {row[:2]: row.risk for row in idle_risk.backtest(rows).collect()}
         for rows in (history, silenced_from(history, date(2025, 6, 1)))
     )
-    assert seen == pytest.approx(blanked, abs=1e-6)
+    assert seen == blanked
 
 
 def test_idle_risk_without_earlier_months_is_even(spark, tmp_path):
