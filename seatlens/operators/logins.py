@@ -18,8 +18,8 @@ from seatlens.rules import AUDIT
 from seatlens.schemas import SEAT_KEY
 from seatlens.sources.scratch import materialize
 
-SUCCESS = "success"
-OUTCOMES = (SUCCESS, "denied", "error")
+SUCCESS, DENIED = "success", "denied"
+OUTCOMES = (SUCCESS, DENIED, "error")
 
 
 def successful(events: DataFrame, *required: str) -> DataFrame:
@@ -84,6 +84,21 @@ def reconcile_snapshot(usage_logs: DataFrame, events: DataFrame, month: date) ->
     )
 
 
+def denials(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Held seats with denied attempts, `locked_out` if no login has followed the last of them."""
+    denied, time = F.col("outcome") == DENIED, F.col("login_time")
+    seats = per_key(
+        events.where(F.col("outcome").isin(SUCCESS, DENIED)),
+        ["sub_id"],
+        F.count_distinct(F.when(denied, F.col("event_id"))).alias("denied_tries"),
+        F.max(F.when(denied, time)).alias("last_denied"),
+        F.max(F.when(~denied, time)).alias("last_login"),
+    )
+    locked_out = F.isnull("last_login") | (F.col("last_denied") > F.col("last_login"))
+    refused = seats.where(present("last_denied")).withColumn("locked_out", locked_out)
+    return held_seats(subscriptions).join(refused, "sub_id")
+
+
 def anomalies(events: DataFrame, limit: int = 3) -> DataFrame:
     """Days on which a tool's logins were far from its median for that weekday.
 

@@ -1,4 +1,4 @@
-"""Checks on the input tables: counts, orphans, repeated keys and odd spellings."""
+"""Checks on the input tables: counts, orphans, repeated keys, odd spellings and delays."""
 
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatlens.functions.money import share
 from seatlens.functions.nulls import present, total
 from seatlens.functions.text import fold, listing
 from seatlens.operators.totals import stack
@@ -38,6 +39,13 @@ LOGICAL_KEYS = {
     "historical_usage_logs": ["sub_id", "billing_month"],
 }
 
+# For each feed that records its arrival, the id of a row and the time at which it took effect.
+TIMED_FEEDS = {
+    "login_events": ("event_id", "login_time"),
+    "subscription_changes": ("change_id", "changed_at"),
+    "employee_changes": ("change_id", "changed_at"),
+}
+
 # How many orphan keys a summary quotes.
 EXAMPLES = 5
 
@@ -137,6 +145,22 @@ def status_spellings(employees: DataFrame, subscriptions: DataFrame) -> DataFram
     )
 
 
+def arrival_delays(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Per feed and calendar days from effect to arrival: rows, copies and the share so far."""
+
+    def delays(name: str, rows: DataFrame) -> DataFrame:
+        row_id, time = TIMED_FEEDS[name]
+        days = F.datediff(F.to_date("received_at"), F.to_date(time)).alias("days_late")
+        return rows.groupBy(F.lit(name).alias("feed"), days).agg(
+            F.count_distinct(row_id).alias("row_count"),
+            (F.count("*") - F.count_distinct(row_id)).alias("extra_copies"),
+        )
+
+    feed, arrived = Window.partitionBy("feed"), F.sum("row_count")
+    so_far = share(arrived.over(feed.orderBy("days_late")), arrived.over(feed))
+    return stack(delays(*item) for item in feeds.items()).withColumn("arrived_share", so_far)
+
+
 def _link_findings(tables: Mapping[str, DataFrame], link: Link) -> DataFrame:
     """A link's child rows per orphan key, with all sound keys and all nulls in one row each."""
     key = F.col(link.column)

@@ -156,7 +156,7 @@ usage_exports AS (FROM main.usage_exports WHERE exported_at < DATE '2025-07-16')
 {MERGED_SEATS_CTE}, {MERGED_USAGE_CTE}, {MERGED_PEOPLE_CTE}
 SELECT tool_name, count(*) AS wasted_licenses,
        coalesce(sum(monthly_cost), 0)::DOUBLE AS monthly_waste,
-       coalesce(sum(12 * monthly_cost), 0)::DOUBLE AS annual_waste
+       coalesce(12 * sum(monthly_cost), 0)::DOUBLE AS annual_waste
 FROM merged_seats JOIN merged_usage USING (sub_id, emp_id, tool_name)
 JOIN merged_people USING (emp_id)
 WHERE license_status = 'Active' AND (status = 'Terminated' OR logins_last_30_days <= 4)

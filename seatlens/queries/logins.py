@@ -10,7 +10,7 @@ from seatlens.functions.nulls import total
 from seatlens.operators import logins
 from seatlens.plans import usage
 from seatlens.plans.tables import USAGE_HISTORY
-from seatlens.queries.common import AS_OF, FEED_MONTH, HELD_CTE, LOGINS_CTE, usage_history
+from seatlens.queries.common import AS_OF, FEED_MONTH, HELD_CTE, LOGINS_CTE, result, usage_history
 from seatlens.sources.store import Store
 from seatlens.sources.tables import read_table, read_tables
 
@@ -97,6 +97,22 @@ FROM compared GROUP BY tool_name
 """
 
 
+def denied_seats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid seats that sign-on has refused. One that is still locked out is idle, but wanted."""
+    return result(logins.denials(*_events_and_seats(spark, data_dir)))
+
+
+DENIED_SEATS_SQL = f"""
+WITH {HELD_CTE}, {LOGINS_CTE},
+last_logins AS (SELECT sub_id, max(login_time) AS last_login FROM logins GROUP BY sub_id)
+SELECT sub_id, held.emp_id, held.tool_name, cost::DOUBLE AS monthly_cost,
+       count(DISTINCT event_id) AS denied_tries, max(login_time) AS last_denied, last_login,
+       (last_denied > last_login) IS NOT FALSE AS locked_out
+FROM held JOIN login_events USING (sub_id) LEFT JOIN last_logins USING (sub_id)
+WHERE outcome = 'denied' GROUP BY sub_id, held.emp_id, held.tool_name, cost, last_login
+"""
+
+
 def login_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a tool's logins were far from normal, as in an outage that fakes idleness."""
     return logins.anomalies(read_table(spark, data_dir, "login_events"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seatlens.operators import quality
-from seatlens.queries.common import folded_sql
+from seatlens.queries.common import folded_sql, result
 from seatlens.schemas import REQUIRED_COLUMNS
 from seatlens.sources.tables import read_named, read_tables
 
@@ -99,3 +99,26 @@ SELECT source_table, raw_value, {folded_sql("raw_value")} AS normalized, count(*
        (normalized = lower(wanted) AND raw_value <> wanted) IS TRUE AS missed_by_audit
 FROM statuses GROUP BY source_table, raw_value, wanted
 """
+
+
+def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each feed's rows take to arrive, and so how long to wait to close a month."""
+    return result(quality.arrival_delays(read_named(spark, data_dir, *quality.TIMED_FEEDS)))
+
+
+FEED_DELAYS_SQL = """
+WITH arrivals (feed, id, effect, arrival) AS (
+    SELECT 'login_events', event_id, login_time, received_at FROM login_events
+    UNION ALL SELECT 'employee_changes', change_id, changed_at, received_at FROM employee_changes
+    UNION ALL
+    SELECT 'subscription_changes', change_id, changed_at, received_at FROM subscription_changes
+),
+delays AS (
+    SELECT feed, arrival::DATE - effect::DATE AS days_late, count(DISTINCT id) AS row_count,
+           count(*) - count(DISTINCT id) AS extra_copies
+    FROM arrivals GROUP BY ALL
+)
+SELECT *, sum(row_count) OVER (PARTITION BY feed ORDER BY days_late)
+          / sum(row_count) OVER (PARTITION BY feed) AS arrived_share
+FROM delays
+"""

@@ -28,7 +28,7 @@ def waste_report(spark: SparkSession, data_dir: str) -> DataFrame:
 WASTE_REPORT_SQL = f"""
 WITH {AUDITED_CTE}
 SELECT * EXCLUDE (tier, wasted, cost) REPLACE (monthly_cost::DOUBLE AS monthly_cost),
-       (12 * monthly_cost)::DOUBLE AS annual_waste
+       (12 * monthly_cost::DECIMAL(38, 2))::DOUBLE AS annual_waste
 FROM audited WHERE wasted
 """
 
@@ -46,7 +46,7 @@ WITH {AUDITED_CTE}
 SELECT * EXCLUDE (tier, wasted, cost) REPLACE (
            monthly_cost::DOUBLE AS monthly_cost,
            if(tier IN ('terminated', 'zombie'), 'Reclaim', 'Review') AS waste_category),
-       (12 * monthly_cost)::DOUBLE AS annual_waste
+       (12 * monthly_cost::DECIMAL(38, 2))::DOUBLE AS annual_waste
 FROM audited WHERE wasted OR logins_last_30_days <= 9
 """
 
@@ -109,7 +109,7 @@ AUDIT_TOTALS_SQL = f"""
 WITH {AUDITED_CTE}
 SELECT count(*) AS licenses_audited, count(*) FILTER (wasted) AS wasted_licenses,
        coalesce(sum(cost) FILTER (wasted), 0)::DOUBLE AS monthly_waste,
-       coalesce(sum(12 * cost) FILTER (wasted), 0)::DOUBLE AS annual_waste,
+       coalesce(12 * sum(cost) FILTER (wasted), 0)::DOUBLE AS annual_waste,
        monthly_waste / nullif(sum(cost), 0) * 100 AS pct_waste
 FROM audited
 """
@@ -137,7 +137,7 @@ EXECUTIVE_SUMMARY_SQL = f"""
 WITH {DASHBOARD_CTE}
 SELECT tool_name, waste_category, count(*) AS unused_license_count,
        sum(monthly_cost)::DOUBLE AS total_monthly_waste,
-       sum(12 * monthly_cost)::DOUBLE AS total_annualized_waste
+       (12 * sum(monthly_cost))::DOUBLE AS total_annualized_waste
 FROM dashboard WHERE tier <> 'healthy'
 GROUP BY ALL ORDER BY total_monthly_waste DESC NULLS LAST, tool_name NULLS FIRST, waste_category
 """

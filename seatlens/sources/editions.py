@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from seatlens.sources.csv_tables import read_csv, write_csv
-from seatlens.sources.files import Fresh, Location
+from seatlens.sources.files import Fresh, Location, abandon
 
 EDITION_NAME = re.compile(r"edition-(\d+)")
 
@@ -28,7 +28,7 @@ def publish(spark: SparkSession, output_dir: str, reports: Mapping[str, DataFram
         edition = _edition(output, max(_numbers(output), default=0) + 1)
         draft.move_to(edition)
     except BaseException:
-        draft.discard()
+        abandon(draft)
         raise
     (edition / COMPLETE_MARKER).write_text("")
     return str(edition)

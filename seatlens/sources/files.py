@@ -1,9 +1,13 @@
 """File operations that work on every file system Spark can reach."""
 
+import time
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Spark reports a failed job at once, while its cancelled tasks may still create folders.
+CANCEL_SECONDS = 1
+
 
 class Location:
     """A path on the local disk, HDFS or an object store, accessed with Spark's credentials."""
@@ -82,3 +86,10 @@ class Fresh(Location):
         """Make this a folder that lasts until the application ends."""
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+
+def abandon(*folders: Fresh) -> None:
+    """Discard the output of a failed job, once its tasks have had time to stop."""
+    time.sleep(CANCEL_SECONDS)
+    for folder in folders:
+        folder.discard()

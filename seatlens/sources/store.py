@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from seatlens.operators.skew import distinct_keys
 from seatlens.session import apply_defaults
-from seatlens.sources.files import Fresh, Location
+from seatlens.sources.files import Fresh, Location, abandon
 from seatlens.sources.scratch import scratch_path
 
 PART = "_part"
@@ -203,8 +203,7 @@ class Store:
             try:
                 yield
             except BaseException:
-                for folder in draft.folders:
-                    folder.discard()
+                abandon(*draft.folders)
                 raise
             finally:
                 draft.manifest = None
