@@ -17,9 +17,14 @@ def share(part: Column, whole: Column) -> Column:
 
 
 def percentage(part: Column, whole: Column, places: int | None = None) -> Column:
-    """`part` as a percentage of `whole`, rounded half up if `places` is given."""
-    value = share(part, whole) * 100
-    return value if places is None else F.round(value, places)
+    """`part` as a percentage of `whole`; null if the whole is zero.
+
+    With `places`, the share is scaled and then rounded half up, as the dashboard shows it.
+    """
+    if places is not None:
+        return F.round(share(part, whole) * 100, places)
+    # Both are whole numbers of cents before the one division, so that 28.75 stays exactly that.
+    return share(part * 100 * 100, whole * 100)
 
 
 def dollars(amount: Column, truncate: bool = False) -> Column:

@@ -17,6 +17,9 @@ from seatlens.sources.store import Store, Table, hashed
 
 log = logging.getLogger(__name__)
 
+# From this size on, sharing a file among tasks is worth a shuffle of the records.
+HUGE_FILE_BYTES = 16 * 2**20
+
 FAULT_COLUMNS = (
     "file_id bigint, drop_id bigint, target_table string, record_no int, reason string, "
     "record string"
@@ -38,8 +41,9 @@ DROP_LOG = Table(
 
 def scan_files(store: Store, files: DataFrame) -> DataFrame:
     """The good records of all readable files. Unreadable files and bad records are quarantined."""
-    records = materialize(csv_drops.parse_records(files))
-    faults = stack([csv_drops.bad_records(records), _faulty_files(csv_drops.check_headers(files))])
+    headers = _headers(files)
+    records = _records(files, headers)
+    faults = stack([csv_drops.bad_records(records), _faulty_files(headers)])
     counts = store.replace(SCAN_QUARANTINE, faults).agg(
         F.count_if(F.isnull("record_no")), F.count("record_no")
     ).first()
@@ -60,7 +64,7 @@ def ingest_drops(store: Store, files: DataFrame) -> DataFrame:
             _verdicts(headers).join(store.read(DROP_LOG), ["drop_id", "fingerprint"], "left_anti")
         )
         outdated = store.matching(DROP_LOG, pending.select("drop_id")).select("drop_id")
-        records = _accepted_records(files, pending)
+        records = _records(_accepted(files, pending), headers)
 
         def write(table: Table, rows: DataFrame) -> DataFrame:
             return store.merge(table, rows, replacing=outdated)
@@ -89,7 +93,7 @@ def audit_drops(files: DataFrame) -> DataFrame:
         for fault in _rejections(headers, verdicts).orderBy("drop_id").take(EXAMPLES):
             log.warning("drop %d, %s: %s", fault.drop_id, fault.target_table, fault.reason)
 
-    records = _with_global_ids(_accepted_records(files, verdicts))
+    records = _with_global_ids(_records(_accepted(files, verdicts), headers))
     inputs = waste.AuditInputs(
         *(csv_drops.good_records(records, name) for name in waste.AuditInputs._fields)
     )
@@ -100,7 +104,8 @@ def audit_drops(files: DataFrame) -> DataFrame:
 
 def _headers(files: DataFrame) -> DataFrame:
     digest = F.xxhash64("file_id", "target_table", "csv_text").alias("digest")
-    return materialize(csv_drops.check_headers(files).select(*FILE_KEY, "missing", digest))
+    size = F.octet_length("csv_text").alias("bytes")
+    return materialize(csv_drops.check_headers(files).select(*FILE_KEY, "missing", digest, size))
 
 
 def _verdicts(headers: DataFrame) -> DataFrame:
@@ -118,9 +123,13 @@ def _verdicts(headers: DataFrame) -> DataFrame:
     )
 
 
-def _accepted_records(files: DataFrame, verdicts: DataFrame) -> DataFrame:
-    accepted_files = files.join(verdicts.where("accepted"), "drop_id", "left_semi")
-    return materialize(csv_drops.parse_records(accepted_files))
+def _accepted(files: DataFrame, verdicts: DataFrame) -> DataFrame:
+    return files.join(verdicts.where("accepted"), "drop_id", "left_semi")
+
+
+def _records(files: DataFrame, headers: DataFrame) -> DataFrame:
+    has_huge_file = not headers.where(F.col("bytes") > HUGE_FILE_BYTES).isEmpty()
+    return materialize(csv_drops.parse_records(files, spread=has_huge_file))
 
 
 def _faulty_files(headers: DataFrame) -> DataFrame:

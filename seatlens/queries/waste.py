@@ -110,7 +110,7 @@ WITH {AUDITED_CTE}
 SELECT count(*) AS licenses_audited, count(*) FILTER (wasted) AS wasted_licenses,
        coalesce(sum(cost) FILTER (wasted), 0)::DOUBLE AS monthly_waste,
        coalesce(12 * sum(cost) FILTER (wasted), 0)::DOUBLE AS annual_waste,
-       monthly_waste / nullif(sum(cost), 0) * 100 AS pct_waste
+       sum(if(wasted, cost, 0)) * 10000 / nullif(sum(cost) * 100, 0) AS pct_waste
 FROM audited
 """
 

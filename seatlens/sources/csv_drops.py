@@ -28,26 +28,16 @@ def missing_columns(files: DataFrame) -> DataFrame:
     return check_headers(files).select(*FILE_KEY, F.explode("missing").alias("missing_column"))
 
 
-def input_files(files: DataFrame) -> DataFrame:
-    """The files that are meant for one of the four audit inputs."""
-    return files.where(F.col("target_table").isin(*REQUIRED_COLUMNS))
-
-
-def parse_records(files: DataFrame) -> DataFrame:
+def parse_records(files: DataFrame, spread: bool = False) -> DataFrame:
     """Every record of the files that have their required columns, typed by column name.
 
     The columns of other tables are null. So are `reason` and `record` for a good record; a bad
-    one has what is wrong with it and its raw text there.
+    one has what is wrong with it and its raw text there. With `spread`, records are shuffled
+    before they are parsed, so that a huge file does not keep one task busy.
     """
-    readable = check_headers(input_files(files)).where(F.size("missing") == 0)
-    lines = F.posexplode(csv_text.records(F.col("csv_text")))
+    raw = _raw_records(files)
     records = (
-        readable.withColumns({
-            "places": F.transform(_required(), lambda name: F.array_position("header", name) - 1),
-            "width": F.size("header"),
-        })
-        .select(*FILE_KEY, "places", "width", lines.alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
+        (raw.repartition("file_id", "record_no") if spread else raw)
         .withColumn("fields", csv_text.fields(F.col("record")))
         .withColumn("texts", F.transform("places", lambda at: empty_as_null(F.get("fields", at))))
         .withColumns({name: strict(_text_of(name), kind) for name, kind in COLUMN_TYPES.items()})
@@ -77,6 +67,19 @@ def bad_records(records: DataFrame) -> DataFrame:
     return records.where(F.isnotnull("reason")).select(*FILE_KEY, "record_no", "reason", "record")
 
 
+def _raw_records(files: DataFrame) -> DataFrame:
+    """Each readable file's records, with its `width` and the `places` of its required columns."""
+    places = F.transform(_required(), lambda name: F.array_position("header", name) - 1)
+    records = F.posexplode(csv_text.records(F.col("csv_text"))).alias("record_no", "record")
+    return (
+        check_headers(files.where(F.col("target_table").isin(*REQUIRED_COLUMNS)))
+        .where(F.size("missing") == 0)
+        .withColumns({"places": places, "width": F.size("header")})
+        .select(*FILE_KEY, "places", "width", records)
+        .where(F.col("record_no") > 0)
+    )
+
+
 def _required() -> Column:
     """The names of the columns that a file's table requires, in the table's order."""
     lists = (

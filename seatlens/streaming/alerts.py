@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -121,7 +121,6 @@ def watch_activation(
         "change_id", "sub_id", "tool_name", F.col("changed_at").alias("granted_at")
     )
     logins = successful(events).select("sub_id", "login_time")
-    deadline = F.col("granted_at") + F.lit(grace)
 
     def open_days(new_logins: DataFrame) -> list[str]:
         """The grant days that are still pending, or that a new login could fall within."""
@@ -143,24 +142,23 @@ def watch_activation(
         now = advance(store, event_time, new_logins.select("login_time"))
 
         new_grants = arrived.join(repeats, "change_id", "left_anti")
-        judged = stack([store.read(ACTIVATIONS, days), new_grants])
-        candidates = (
-            old_logins.unionByName(new_logins)
-            .join(distinct_keys(judged.select("sub_id")), "sub_id", "left_semi")
-            .select("sub_id", "login_time")
-            .distinct()
-        )
-        in_time = F.when(F.col("login_time") <= deadline, F.col("login_time"))
-        verdict = (
-            F.when(present("first_login"), "activated")
-            .when(deadline < now, "unused")
-            .otherwise("pending")
-        )
-        updated = (
-            as_of_join(judged, candidates, "sub_id", "granted_at", "login_time", forward=True)
-            .withColumn("first_login", F.least("first_login", in_time))
-            .withColumn("activation", verdict)
-        )
-        store.replace_parts(ACTIVATIONS, updated.select(judged.columns), days)
+        unsettled = stack([store.read(ACTIVATIONS, days), new_grants])
+        judged = _judge_grants(unsettled, old_logins.unionByName(new_logins), grace, now)
+        store.replace_parts(ACTIVATIONS, judged, days)
 
     return start(store, ACTIVATIONS.name, stack([grants, logins]), update, every)
+
+
+def _judge_grants(grants: DataFrame, logins: DataFrame, grace: timedelta, now: Column) -> DataFrame:
+    """Bring each grant's `first_login` and `activation` up to date with some logins."""
+    granted_seats = distinct_keys(grants.select("sub_id"))
+    candidates = logins.join(granted_seats, "sub_id", "left_semi").distinct()
+    deadline = F.col("granted_at") + F.lit(grace)
+    in_time = F.when(F.col("login_time") <= deadline, F.col("login_time"))
+    verdict = F.when(present("first_login"), "activated").when(deadline < now, "unused")
+    return (
+        as_of_join(grants, candidates, "sub_id", "granted_at", "login_time", forward=True)
+        .withColumn("first_login", F.least("first_login", in_time))
+        .withColumn("activation", verdict.otherwise("pending"))
+        .select(grants.columns)
+    )

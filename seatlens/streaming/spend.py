@@ -34,6 +34,7 @@ APPLIED_EXPORTS = Table(
     "sub_id string, exported_at timestamp_ntz, export_id bigint, logins bigint",
     hashed("sub_id"),
 )
+# What each paid seat adds to a tier, whichever tier its usage puts it in; see `weigh_seats`.
 SEAT_WEIGHTS = Table(
     "seat_weights",
     "sub_id string, tool_name string, terminated boolean, weight bigint, priced_weight bigint, "

@@ -201,6 +201,13 @@ def test_reruns_store_each_drop_once_and_pick_up_late_files(spark, tmp_path):
     assert ingest() == ({1: 2, 2: 1, 3: 1}, [(1, short), (2, short), (3, short)])
 
 
+def test_sharing_huge_files_among_tasks_changes_no_record(spark, delivery, monkeypatch):
+    data_dir, _, _ = delivery
+    expected = drops.csv_scan(spark, data_dir).collect()
+    monkeypatch.setattr("seatlens.plans.drops.HUGE_FILE_BYTES", 100)
+    assert_same_rows(drops.csv_scan(spark, data_dir), expected)
+
+
 def test_long_fields_and_stray_quotes_lose_no_neighbouring_record(spark, tmp_path):
     name = 'a,"\n' * 200_000
     quoted = name.replace('"', '""')

@@ -58,6 +58,7 @@ def test_dollars(value_of, amount, nearest, cut):
 
 @pytest.mark.parametrize(("part", "whole", "expected"), [
     (122, 222, "55.0%"), (49, 400, "12.2%"), (51, 400, "12.8%"), (20, 1, "2000.0%"), (1, 0, None),
+    (23, 80, "28.8%"), (Decimal("0.23"), Decimal("0.80"), "28.8%"),
 ])
 def test_percent_text(value_of, part, whole, expected):
     assert value_of(money.percent_text(money.percentage(F.lit(part), F.lit(whole)))) == expected
