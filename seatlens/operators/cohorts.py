@@ -12,7 +12,7 @@ from seatlens.functions.dates import MONTHS_PER_YEAR, month_number, months_elaps
 from seatlens.functions.money import percentage
 from seatlens.functions.nulls import present
 from seatlens.operators.seats import staff
-from seatlens.operators.skew import flagged, with_key_totals
+from seatlens.operators.skew import salted_join, with_key_totals
 
 MEMBER_KEY = ["emp_id", "tool_name"]
 COHORT_KEY = ["cohort_month", "tool_name"]
@@ -137,12 +137,14 @@ def cliffs(history: DataFrame, least_drop: int = 20, least_users: int = 5) -> Da
 
 def flag_segment(rows: DataFrame, segment: DataFrame) -> DataFrame:
     """Add `in_segment`, true for rows whose `sub_id` occurs in `segment`."""
-    return flagged(rows, segment.select("sub_id"), "in_segment")
+    members = segment.select("sub_id").distinct().withColumn("in_segment", F.lit(True))
+    joined = salted_join(rows, members, ["sub_id"], "left")
+    return joined.select(*rows.columns, F.isnotnull("in_segment").alias("in_segment"))
 
 
 def segment_retention(history: DataFrame, segment: DataFrame) -> DataFrame:
     """Each tool's retention, for the seats of a segment and for all its other seats."""
-    years = _with_cohort(member_years(flag_segment(history, segment), "in_segment"))
+    years = _with_cohort(member_years(flag_segment(dated_rows(history), segment), "in_segment"))
     return count_users(years, "tool_name", "in_segment", "months_active").select("*", _retained())
 
 

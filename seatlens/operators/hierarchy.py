@@ -7,7 +7,7 @@ line of depth d takes about log2(d) passes, each over at most one row per employ
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatlens.functions.nulls import or_zero, present
@@ -62,7 +62,7 @@ def roll_up(people: DataFrame, measures: Sequence[str]) -> DataFrame:
     return settled.unionByName(_close_loops(materialize(branches), measures))
 
 
-def _combined(measures: Sequence[str]) -> list:
+def _combined(measures: Sequence[str]) -> list[Column]:
     return [F.max("org_depth").alias("org_depth"), *(F.sum(name).alias(name) for name in measures)]
 
 
@@ -94,6 +94,7 @@ def _push_up(people: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, boo
         )
         receiving = F.col("org_depth") >= reach
         previous, receivers = receivers, state.where(receiving).count()
+        # Receivers only ever become fewer, and stop doing so when none but loops are left.
         if receivers in (0, previous):
             return state.withColumn("receiving", receiving), receivers > 0
         reach *= 2

@@ -8,7 +8,7 @@ from seatlens.functions.nulls import present, total
 from seatlens.functions.text import fold
 from seatlens.operators.logins import successful
 from seatlens.operators.seats import seat_costs
-from seatlens.operators.skew import as_of_join, latest, per_key, with_adjacent
+from seatlens.operators.skew import as_of_join, latest, salted_join, with_adjacent
 from seatlens.rules import DASHBOARD
 from seatlens.schemas import CHANGE_ORDER
 
@@ -42,11 +42,10 @@ def status_periods(changes: DataFrame) -> DataFrame:
 def logins_after_termination(events: DataFrame, changes: DataFrame) -> DataFrame:
     """Per person, termination and tool, the logins made while the termination was in force."""
     terminated = DASHBOARD.is_terminated(F.col("status"))
-    first_exits = per_key(changes.where(terminated), ["emp_id"], F.min("changed_at").alias("exit"))
+    first_exits = changes.where(terminated).groupBy("emp_id").agg(F.min("changed_at").alias("exit"))
     # Nearly all logins fall away here, before the costlier match with the change in force.
     suspects = (
-        successful(events)
-        .join(first_exits, "emp_id")
+        salted_join(successful(events, "emp_id"), first_exits, ["emp_id"])
         .where(F.col("login_time") >= F.col("exit"))
         .groupBy("emp_id", "tool_name", "login_time")
         .agg(F.count_distinct("event_id").alias("logins"))

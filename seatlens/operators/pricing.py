@@ -32,8 +32,8 @@ def price_check(subscriptions: DataFrame, prices: DataFrame) -> DataFrame:
 def match_tool_names(subscriptions: DataFrame, prices: DataFrame, most_edits: int = 2) -> DataFrame:
     """Each unlisted tool name with its spend, and the nearest listed name within `most_edits`.
 
-    Case and outer spaces are ignored. An edit changes a name's length by at most one, so only
-    names of about the same length are compared, and no match is lost by that.
+    Case and outer spaces are ignored. Each distinct name is compared only with the listed names
+    of about its length. That loses no match, since an edit changes a length by at most one.
     """
     unlisted = (
         subscriptions.where(present("tool_name"))

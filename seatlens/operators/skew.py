@@ -16,6 +16,7 @@ SLOT = timedelta(minutes=10)
 # A key with more rows than this is salted. Beyond the hottest thousand, none has more than a
 # thousandth of the rows, and splitting those is left to adaptive execution.
 HOT_ROWS, MOST_SALTED_KEYS = 50_000, 1000
+SAMPLE_SHARE = 0.001
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
@@ -29,21 +30,40 @@ def per_key(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFram
     return grouped.select("_key.*", *grouped.columns[1:])
 
 
-def with_key_totals(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """Add to each row aggregates over all rows of its key. Rows with a null key drop out.
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Join a lookup with one row per key onto the raw rows of a large table.
 
-    A window would send a key to one task. Here the rows of a hot key are salted by the task
-    that read them, and its totals are repeated for every salt.
+    The rows of a hot key are salted by the task that read them, and its lookup row is repeated
+    for every salt. Which keys are hot is read from `sizes`, their `_rows`, or else estimated
+    from a sample. That choice affects only the speed: every row is joined either way.
     """
-    totals = materialize(rows.groupBy(*keys).agg(*measures, F.count("*").alias("_rows")))
-    hottest = totals.where(F.col("_rows") > HOT_ROWS).orderBy(F.desc("_rows"))
+    if sizes is None:
+        sampled = rows.select(*keys).sample(SAMPLE_SHARE, seed=0)
+        sizes = sampled.groupBy(*keys).agg((F.count("*") / SAMPLE_SHARE).alias("_rows"))
+    hottest = sizes.where(F.col("_rows") > HOT_ROWS).orderBy(F.desc("_rows"))
     key_hash = F.xxhash64(*keys)
     is_hot = key_hash.isin([value for (value,) in hottest.select(key_hash).take(MOST_SALTED_KEYS)])
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(is_hot, partitions).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-    repeated = totals.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"]).drop("_salt", "_rows")
+    # Written out, so that Spark judges a broadcast by the lookup's size with its repeats.
+    repeated = materialize(lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_key_totals(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """Add to each row aggregates over all rows of its key. Rows with a null key drop out.
+
+    Unlike a window, this never sends a whole key to one task.
+    """
+    totals = materialize(rows.groupBy(*keys).agg(*measures, F.count("*").alias("_rows")))
+    return salted_join(rows, totals.drop("_rows"), keys, sizes=totals)
 
 
 def distinct_keys(keys: DataFrame) -> DataFrame:
@@ -87,6 +107,7 @@ def numbered_as_read(rows: DataFrame, stretch: Column, by: Sequence[str] = ()) -
     spans = placed.groupBy("_stretch", *by).agg(
         F.max("_place").alias("_last"), F.count("*").alias("_rows")
     )
+    # This window sees one row per stretch, not the rows themselves.
     group = Window.partitionBy(*by)
     shifts = spans.select(
         "_stretch",

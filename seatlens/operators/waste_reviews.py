@@ -91,6 +91,7 @@ def cut_lists(counted: DataFrame, length: int = 10) -> DataFrame:
         .agg(
             F.sum("licenses").alias("wasted_licenses"),
             total("cost").alias("monthly_waste"),
+            # Bounded by the number of tool names, however many seats the person holds.
             listing(F.collect_set("tool_name")).alias("tools"),
         )
     )
@@ -129,6 +130,7 @@ def overstatement(inputs: AuditInputs) -> DataFrame:
         F.sum(F.col("weighted_cost") * wasted_rows).alias("cost"),
         F.max(F.struct("freshest", "terminated", "top_cost")).alias("best"),
     )
+    # A seat id is down to one row per tool name here, so the window stays small.
     among_tools = Window.partitionBy("sub_id").orderBy(F.desc("best"), "tool_name")
     speaks = F.row_number().over(among_tools) == 1
     wasted = F.col("best.terminated") | F.col("best.freshest.low")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from seatlens.functions.nulls import present
 from seatlens.operators.logins import before, successful
 from seatlens.operators.seats import active_seats
-from seatlens.operators.skew import as_of_join, distinct_keys, flagged
+from seatlens.operators.skew import as_of_join, distinct_keys, flagged, salted_join
 from seatlens.operators.totals import stack
 from seatlens.rules import DASHBOARD
 from seatlens.sources.scratch import materialize
@@ -60,7 +60,7 @@ def watch_leavers(
     columns = ["event_id", "emp_id", "sub_id", "tool_name", "login_time", "outcome"]
 
     def update(batch: DataFrame) -> None:
-        attempts = materialize(batch.join(leavers, "emp_id", "left_semi").select(columns))
+        attempts = materialize(salted_join(batch, leavers, ["emp_id"], "left_semi").select(columns))
         # The few attempted seats filter the many paid ones, which then need no shuffle.
         attempted = distinct_keys(attempts.select("sub_id"))
         still_paid = paid_seats.join(attempted, "sub_id", "left_semi")
@@ -151,8 +151,8 @@ def watch_activation(
 
 def _judge_grants(grants: DataFrame, logins: DataFrame, grace: timedelta, now: Column) -> DataFrame:
     """Bring each grant's `first_login` and `activation` up to date with some logins."""
-    granted_seats = distinct_keys(grants.select("sub_id"))
-    candidates = logins.join(granted_seats, "sub_id", "left_semi").distinct()
+    granted_seats = grants.select("sub_id").distinct()
+    candidates = salted_join(logins, granted_seats, ["sub_id"], "left_semi").distinct()
     deadline = F.col("granted_at") + F.lit(grace)
     in_time = F.when(F.col("login_time") <= deadline, F.col("login_time"))
     verdict = F.when(present("first_login"), "activated").when(deadline < now, "unused")

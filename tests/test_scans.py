@@ -1,4 +1,4 @@
-"""Filters and column lists reach the Parquet scans, and large tables are read once."""
+"""Filters and column lists reach the Parquet scans, and a plan scans a large table once."""
 
 import re
 
@@ -34,7 +34,7 @@ def test_a_rollup_reads_only_active_seats_and_no_personal_details(scans):
     seat_history.monthly_waste_trend,
     seat_history.seat_survival,
 ])
-def test_the_history_is_scanned_once(scans, query):
+def test_the_main_plan_scans_the_history_once(scans, query):
     assert len(scans(query, "historical_usage_logs")) == 1
 
 

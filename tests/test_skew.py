@@ -76,6 +76,16 @@ def test_key_totals_equal_a_window_but_spread_the_hot_key(lopsided, settings):
     assert largest_task_share(found) < 0.1
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_salted_join_equals_a_plain_join_but_spreads_the_hot_key(spark, lopsided, settings, how):
+    settings({"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "false"})
+    lookup = spark.range(20_000).selectExpr("string(id) AS key", "id AS number")
+    found = skew.salted_join(lopsided, lookup, ["key"], how)
+    expected = lopsided.join(lookup, "key", how)
+    assert found.count() == expected.count() and found.exceptAll(expected).isEmpty()
+    assert largest_task_share(found) < 0.1
+
+
 def test_spark_can_split_a_join_against_per_key(lopsided, settings):
     settings({
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
