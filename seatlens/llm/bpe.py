@@ -38,6 +38,8 @@ class Tokenizer:
 
     def __init__(self, ids: dict[str, int], merges: list[tuple[str, str]], special: dict[str, int]):
         self._special = special
+        longest_first = map(regex.escape, sorted(special, key=len, reverse=True))
+        self._special_cutter = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self._bytes = {token: spelling.encode("latin-1") for spelling, token in ids.items()}
         self._bytes |= {token: content.encode() for content, token in special.items()}
         self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
@@ -89,6 +91,10 @@ class Tokenizer:
         """The text of some ids. Unknown ids are skipped; broken UTF-8 becomes U+FFFD."""
         return b"".join(filter(None, map(self._bytes.get, ids))).decode(errors="replace")
 
+    def __getstate__(self) -> dict:
+        """The vocabulary without the automaton and the memos, which each worker builds itself."""
+        return {name: value for name, value in vars(self).items() if not hasattr(type(self), name)}
+
     def _encode_piece(self, piece: str) -> bytes:
         data, compatible = piece.encode().decode("latin-1"), self._compatible
         last = [None] * len(data)
@@ -129,33 +135,28 @@ class Tokenizer:
         automaton.make_automaton()
         return automaton
 
-    @cached_property
-    def _special_cutter(self) -> regex.Pattern:
-        longest_first = sorted(self._special, key=len, reverse=True)
-        return regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-
     @cached_property
     def _encoded(self) -> dict[str, bytes]:
-        return _memo(self._encode_piece)
+        return _Memo(self._encode_piece)
 
     @cached_property
     def _compatible(self) -> dict[tuple[int, int], bool]:
-        return _memo(self._stay_apart)
+        return _Memo(self._stay_apart)
 
 
-def _memo(compute: Callable) -> dict:
+class _Memo(dict):
     """A function's results by argument. Those of short ones are kept until there are too many."""
 
-    class Memo(dict):
-        def __missing__(self, key):
-            value = compute(key)
-            if len(self) >= REMEMBERED:
-                self.clear()
-            if len(key) <= LONGEST_REMEMBERED:
-                self[key] = value
-            return value
+    def __init__(self, compute: Callable):
+        self._compute = compute
 
-    return Memo()
+    def __missing__(self, key):
+        value = self._compute(key)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if len(key) <= LONGEST_REMEMBERED:
+            self[key] = value
+        return value
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:

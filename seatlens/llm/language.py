@@ -7,12 +7,13 @@ compressed with each of them and gets the language under which it becomes smalle
 from collections import defaultdict
 from collections.abc import Mapping
 from functools import cached_property
+from itertools import chain, zip_longest
 
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatlens.llm.columns import or_empty, with_fields
+from seatlens.llm.columns import or_empty, quotient, with_fields
 from seatlens.llm.tasks import per_value, share
 from seatlens.sources.scratch import materialize
 
@@ -20,13 +21,18 @@ UNDETERMINED = "und"
 MIN_MARGIN = 0.02
 
 # A long text would serve as its own dictionary and blur the margin, so it goes block by block.
-BLOCK_BYTES = 4096
-PASSAGE_CHARS = 256
-# More passages are drawn than are needed, so that chance leaves no dictionary short.
-OVERSAMPLING = 2
+BLOCK_BYTES = 2048
+# Zstandard looks for no match in the last bytes of its input, which may be most of a short text.
+PADDING = bytes(16)
+# Turns ASCII digits, punctuation and control characters into spaces.
+LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
+
+# More texts are drawn than are needed, so that chance leaves no dictionary short.
+OVERSAMPLING, SPARE_TEXTS = 2, 32
 
 COMPRESSION = {
-    "strategy": zstandard.STRATEGY_DFAST,
+    "strategy": zstandard.STRATEGY_GREEDY,
+    "search_log": 2,
     "min_match": 4,
     "window_log": 20,
     "hash_log": 17,
@@ -46,7 +52,7 @@ class LanguageModel:
         """The best language and the share of bytes that it saves over the runner-up."""
         if not self.dictionaries or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
-        data = _normalized(text)
+        data = b" ".join([b"", *_words(text), PADDING])
         blocks = [data[start : start + BLOCK_BYTES] for start in range(0, len(data), BLOCK_BYTES)]
         sizes = [sum(map(len, map(packer.compress, blocks))) for packer in self._compressors]
         best, language = min(zip(sizes, self.dictionaries))
@@ -59,7 +65,8 @@ class LanguageModel:
         settings = zstandard.ZstdCompressionParameters(**COMPRESSION)
         compressors = []
         for content in self.dictionaries.values():
-            dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+            padded = content + PADDING
+            dictionary = zstandard.ZstdCompressionDict(padded, zstandard.DICT_TYPE_RAWCONTENT)
             dictionary.precompute_compress(compression_params=settings)
             compressors.append(
                 zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
@@ -76,38 +83,46 @@ def learn_languages(
     docs: DataFrame,
     text: str = "text",
     label: str = "lang",
-    passages_per_language: int = 512,
-    most_passages: int = 100_000,
+    texts_per_language: int = 512,
+    dictionary_chars: int = 2**17,
+    model_chars: int = 2**25,
 ) -> LanguageModel:
     """Build the dictionaries from a bounded sample of the labelled texts.
 
-    Each language gives one passage of 256 characters from each of `passages_per_language` distinct
-    texts, chosen by their hash, so that reruns and any partitioning agree. With so many languages
-    that this would exceed `most_passages`, each gives fewer. Rows with a null label or without a
-    letter teach nothing, copies count once, and other columns are ignored.
+    Each language gives one passage from each of up to `texts_per_language` distinct texts, chosen
+    by their hash, so that reruns and any partitioning agree. Its passages have `dictionary_chars`
+    in all, or fewer if the languages together would exceed `model_chars`. Rows with a null label or
+    without a letter teach nothing, copies count once, and other columns are ignored.
     """
-    labelled = docs.select(
-        F.col(label).cast("string").alias("language"), or_empty(text).alias("text")
-    ).where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    labelled = labelled.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 1))
-    sizes = materialize(labelled.groupBy("language").agg(F.approx_count_distinct("lot").alias("n")))
-    wanted = min(passages_per_language, most_passages // max(sizes.count(), 1))
-    if wanted < 1:
-        raise ValueError(f"{label} has more than most_passages ({most_passages}) different values")
-
-    start = F.col("lot") % F.greatest(F.length("text") - PASSAGE_CHARS + 1, F.lit(1)) + 1
+    lot, distinct = F.col("lot"), F.col("distinct")
+    labelled = (
+        docs.select(F.col(label).cast("string").alias("language"), or_empty(text).alias("text"))
+        .where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        .withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    )
+    counts = materialize(
+        labelled.groupBy("language").agg(F.approx_count_distinct(lot).alias("distinct"))
+    )
+    quota = F.least(distinct, F.lit(texts_per_language))
+    length = quotient(F.lit(min(dictionary_chars, model_chars // max(counts.count(), 1))), quota)
+    start = lot % F.greatest(F.length("text") - length + 1, F.lit(1)) + 1
     drawn = (
-        labelled.join(sizes, "language")
-        .where(F.col("lot") / 2.0**63 * F.col("n") <= OVERSAMPLING * wanted + 32)
-        .select("language", "lot", F.substring("text", start.cast("int"), PASSAGE_CHARS).alias("cut"))
+        labelled.join(counts, "language")
+        .where(lot / 2.0**63 * distinct <= OVERSAMPLING * quota + SPARE_TEXTS)
+        .withColumn("passage", F.substring("text", start.cast("int"), length.cast("int")))
+        .select("language", "lot", "distinct", "passage")
         .distinct()
-        .withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy("lot")))
-        .where(F.col("place") <= wanted)
+        .withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy(lot)))
+        .where(F.col("place") <= quota)
     )
     passages = defaultdict(list)
     for row in sorted(drawn.collect()):
-        passages[row.language].append(_normalized(row.cut))
-    return LanguageModel({language: b"".join(found) for language, found in passages.items()})
+        passages[row.language].append(_words(row.passage))
+    # Interleaved, so that a quotation in one language's sample cannot claim all texts that have it.
+    return LanguageModel({
+        language: b" ".join(filter(None, chain.from_iterable(zip_longest(*words))))
+        for language, words in passages.items()
+    })
 
 
 def identify_languages(
@@ -140,5 +155,5 @@ def _verdict(docs: DataFrame, model: LanguageModel, text: str, min_margin: float
     return per_value(or_empty(text), "lang_pred string, score double, accepted boolean", classify)
 
 
-def _normalized(text: str) -> bytes:
-    return f" {text.lower()} ".replace("\n", " ").encode()
+def _words(text: str) -> list[bytes]:
+    return text.lower().encode().translate(LETTERS_ONLY).split()

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatlens.llm.columns import or_empty, with_fields
@@ -34,6 +34,8 @@ class QualityRules:
     min_words: int = 50
     max_repeat_word_percent: int = 50
     max_symbols_per_word: float = 0.1
+    # This many repeated characters never count against a text: a heading may return as its footer.
+    tolerated_chars: int = 150
     max_dup_line_share: float = 0.3
     max_dup_line_coverage: float = 0.2
     # By n: the share of characters that may lie in an n-gram seen earlier in the text.
@@ -57,22 +59,25 @@ def judge_quality(
     result is replaced.
     """
     lengths = sorted(rules.max_ngram_coverage)
-    fields = MEASURES + "".join(f", dup_{n}gram_chars long" for n in lengths)
+    grams = {n: f"dup_{n}gram_chars" for n in lengths}
+    fields = MEASURES + "".join(f", {name} long" for name in grams.values())
     measures = per_value(or_empty(text).cast("binary"), fields, lambda x: _measure(x, lengths))
 
     words, chars = F.col("n_words"), F.col("word_chars")
     base_failed = (words < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_word_percent * words
     )
-    limits = [
-        ("n_symbols", words, rules.max_symbols_per_word),
-        ("n_dup_lines", F.col("n_lines"), rules.max_dup_line_share),
-        ("dup_line_chars", chars, rules.max_dup_line_coverage),
-        *((f"dup_{n}gram_chars", chars, rules.max_ngram_coverage[n]) for n in lengths),
-    ]
-    kept = ~base_failed
-    for part, whole, limit in limits:
-        kept &= F.col(part) / F.greatest(whole, F.lit(1)) <= limit
+
+    def within(part: str, whole: Column, limit: float) -> Column:
+        return F.col(part) / F.greatest(whole, F.lit(1)) <= limit
+
+    kept = ~base_failed & within("n_symbols", words, rules.max_symbols_per_word)
+    for repeated, passes in [
+        ("dup_line_chars", within("n_dup_lines", F.col("n_lines"), rules.max_dup_line_share)),
+        ("dup_line_chars", within("dup_line_chars", chars, rules.max_dup_line_coverage)),
+        *((name, within(name, chars, rules.max_ngram_coverage[n])) for n, name in grams.items()),
+    ]:
+        kept &= passes | (F.col(repeated) <= rules.tolerated_chars)
     return with_fields(docs, measures).withColumns({"base_failed": base_failed, "kept": kept})
 
 

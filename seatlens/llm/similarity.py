@@ -57,7 +57,7 @@ def similarity_classes(
     rows = rows.where(F.col("id").isNotNull())
     rows = rows.withColumn("digest", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
 
-    sketch = per_value(F.col("text"), "size long, buckets array<long>", _Sketcher(n, banding))
+    sketch = per_value(F.col("text"), "size long, buckets array<long>", Sketcher(n, banding))
     sketches = materialize(
         with_fields(rows, sketch)
         .groupBy("id")
@@ -106,7 +106,7 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", **options) -> Dat
     return once.join(first, "id", "left_semi").select("row.*")
 
 
-class _Sketcher:
+class Sketcher:
     """Gives a text's number of distinct n-grams and its bucket in each band."""
 
     def __init__(self, n: int, banding: Banding):
