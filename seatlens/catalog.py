@@ -1,13 +1,17 @@
-"""Finding the ready-made queries by name."""
+"""Finding and running the ready-made queries by name."""
 
 import inspect
+import logging
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from importlib import import_module
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from seatlens import queries
+from seatlens.rules import SETTINGS
+
+log = logging.getLogger(__name__)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -23,6 +27,22 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, settings: Mapping[str, str], **options: object
+) -> DataFrame:
+    """Run a query on a data folder or a loaded store, under the settings that the audit takes.
+
+    A query with fixed rules, as those of the dashboard are, warns that it leaves the settings out.
+    """
+    query = all_queries()[name]
+    if rules := inspect.signature(query).parameters.get("rules"):
+        options["rules"] = rules.default.with_settings(settings)
+        log.info("running %s with %s", name, options["rules"])
+    elif given := sorted(SETTINGS.keys() & settings.keys()):
+        log.warning("%s does not use %s", name, ", ".join(given))
+    return query(spark, data_dir, **options)
+
+
 def sql_of(query: Callable[..., DataFrame]) -> str | None:
     """The DuckDB SQL that states a query's result with its default arguments, if there is any."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

@@ -1,4 +1,4 @@
-"""The command line: run the audit, or any ready-made query."""
+"""The command line: load the inputs, run the audit or any ready-made query."""
 
 import argparse
 import inspect
@@ -7,8 +7,9 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from seatlens.catalog import all_queries
+from seatlens.catalog import all_queries, run_query
 from seatlens.plans import audit
+from seatlens.plans.ingest import load_inputs
 from seatlens.rules import SETTINGS, WasteRules
 from seatlens.session import build_session
 from seatlens.sources.store import Store
@@ -25,23 +26,43 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("seatlens", description="Find wasted software seats.")
     commands = parser.add_subparsers(required=True)
+    rules_help = f"Rules are read from these environment variables: {', '.join(SETTINGS)}."
+    csv_help = "folder with the four inputs, each as NAME.csv"
+
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--store", required=True, help="folder of the stored tables")
+    loading = argparse.ArgumentParser(add_help=False, parents=[stored])
+    loading.add_argument("--buckets", type=int, help="parts of each table in a new store")
+    loading.add_argument("--database", help="database in which to save the dashboard's views")
+    loading.add_argument("--lenient-counts", action="store_true", help="read 3.7 as 3, n/a as 0")
+    loading.add_argument(
+        "--one-line-records",
+        action="store_true",
+        help="split large files among tasks; fails if a value holds a line break",
+    )
+
+    load = commands.add_parser("load", parents=[loading], help="load the CSV inputs")
+    load.add_argument("--csv", required=True, help=csv_help)
+    load.set_defaults(command=_load)
 
     job = commands.add_parser(
         "audit",
+        parents=[loading],
         help="load the CSV inputs, audit them and publish the reports",
-        epilog=f"Rules are read from these environment variables: {', '.join(SETTINGS)}.",
+        epilog=rules_help,
     )
-    job.add_argument("--store", required=True, help="folder of the stored tables")
     job.add_argument("--reports", required=True, help="folder in which to publish the reports")
     mode = job.add_mutually_exclusive_group(required=True)
-    mode.add_argument("--csv", help="folder with the four inputs, each as NAME.csv")
+    mode.add_argument("--csv", help=csv_help)
     mode.add_argument("--analysis-only", action="store_true", help="audit what is already stored")
-    job.add_argument("--lenient-counts", action="store_true", help="read 3.7 as 3 and n/a as 0")
     job.set_defaults(command=_audit)
 
-    query = commands.add_parser("query", help="run a ready-made query on Parquet tables")
+    compact = commands.add_parser("compact", parents=[stored], help="fold upserts into the tables")
+    compact.set_defaults(command=_compact)
+
+    query = commands.add_parser("query", help="run a ready-made query", epilog=rules_help)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see 'seatlens list'")
-    query.add_argument("data_dir", help="folder with one NAME.parquet per table")
+    query.add_argument("data_dir", help="a loaded store, or a folder of NAME.parquet tables")
     query.add_argument("options", nargs="*", metavar="OPTION=VALUE", help="the query's own options")
     query.add_argument("--output", help="new folder for the result as Parquet; else it is shown")
     query.set_defaults(command=_query, fail=query.error)
@@ -50,13 +71,27 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _load(arguments: argparse.Namespace) -> None:
+    store = Store(build_session(), arguments.store, arguments.buckets)
+    load_inputs(store, arguments.csv, **_load_options(arguments)).show(truncate=False)
+
+
 def _audit(arguments: argparse.Namespace) -> None:
     rules = WasteRules.from_settings(os.environ)
-    store = Store(build_session(), arguments.store)
-    summary = audit.run(store, arguments.reports, arguments.csv, rules, arguments.lenient_counts)
+    store = Store(build_session(), arguments.store, arguments.buckets)
+    summary = audit.run(store, arguments.reports, arguments.csv, rules, **_load_options(arguments))
     summary.show(truncate=False)
 
 
+def _load_options(arguments: argparse.Namespace) -> dict[str, bool | str | None]:
+    names = ("lenient_counts", "one_line_records", "database")
+    return {name: getattr(arguments, name) for name in names}
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    print("compacted:", ", ".join(Store(build_session(), arguments.store).compact()) or "nothing")
+
+
 def _query(arguments: argparse.Namespace) -> None:
     query = all_queries()[arguments.name]
     parsers = _option_parsers(query)
@@ -66,7 +101,7 @@ def _query(arguments: argparse.Namespace) -> None:
     except (KeyError, ValueError) as error:
         known = ", ".join(parsers) or "none"
         arguments.fail(f"bad option ({error}); {arguments.name} takes: {known}")
-    rows = query(build_session(), arguments.data_dir, **options)
+    rows = run_query(build_session(), arguments.name, arguments.data_dir, os.environ, **options)
     if arguments.output:
         rows.write.parquet(arguments.output)
     else:
@@ -81,7 +116,8 @@ def _list(_arguments: argparse.Namespace) -> None:
 
 def _option_parsers(query: Callable) -> dict[str, Callable[[str], object]]:
     """How to read from text each optional argument of a query that can be given as text."""
-    by_type = {int: int, float: float, str: str, str | None: str, date: date.fromisoformat}
+    by_type = {int: int, float: float, str: str, date: date.fromisoformat}
+    by_type |= {kind | None: parse for kind, parse in by_type.items()}
     return {
         name: by_type[parameter.annotation]
         for name, parameter in inspect.signature(query).parameters.items()

@@ -8,6 +8,8 @@ QUOTED = r'"(?:[^"]++|"")*+"'
 FIELD = rf"(?:{QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 BYTE_ORDER_MARK = r"\A\x{FEFF}"
 RECORD = rf"(?!{BYTE_ORDER_MARK}|\r?\n|\z){FIELD}(?:,{FIELD})*+"
+CLOSED_FIELD = rf'(?:{QUOTED}|(?!"))[^,]*+'
+WHOLE_RECORD = rf"\A{CLOSED_FIELD}(?:,{CLOSED_FIELD})*+\z"
 
 
 def records(text: Column) -> Column:
@@ -27,6 +29,11 @@ def fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(record, ","))
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line ends inside a quoted value, so that its record goes on in the next."""
+    return line.contains('"') & ~line.rlike(WHOLE_RECORD)
+
+
 def _unquoted(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inside).otherwise(field)

@@ -2,28 +2,30 @@
 
 Pairs of manager and subordinate are never listed, as a deep chain would make them quadratic.
 Instead every employee keeps one pointer up the line, whose reach doubles in each pass. A
-line of depth d takes about log2(d) passes, each over at most one row per employee.
+line of depth d takes about log2(d) passes, each over the employees who are not yet settled.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from seatlens.functions.nulls import or_zero, present
-from seatlens.operators.skew import per_key
+from seatlens.operators.skew import per_key, spread_join
+from seatlens.operators.totals import stack
 from seatlens.operators.waste import AuditInputs, tally, waste_by
-from seatlens.sources.scratch import materialize
+from seatlens.rules import AUDIT, WasteRules
+from seatlens.sources.scratch import materialize, release
 
 
-def manager_waste(inputs: AuditInputs) -> DataFrame:
+def manager_waste(inputs: AuditInputs, rules: WasteRules = AUDIT) -> DataFrame:
     """For each employee, the size, depth and waste of the organization that they head."""
     lines = (
         inputs.employees.where(present("emp_id"))
         .groupBy("emp_id")
         .agg(F.min("manager_id").alias("manager_id"))
     )
-    own = lines.join(waste_by(tally(inputs), "emp_id"), "emp_id", "left").withColumns({
+    own = lines.join(waste_by(tally(inputs, rules), "emp_id"), "emp_id", "left").withColumns({
         "org_size": F.lit(1),
         "wasted_licenses": or_zero("wasted_licenses"),
         "monthly_waste": or_zero("monthly_waste"),
@@ -62,6 +64,16 @@ def roll_up(people: DataFrame, measures: Sequence[str]) -> DataFrame:
     return settled.unionByName(_close_loops(materialize(branches), measures))
 
 
+def doubled_pointers(pointers: DataFrame) -> DataFrame:
+    """Each `emp_id` with the `target` of its target, if it has one.
+
+    Near the top most people point at a few targets, so the join is spread by the person.
+    """
+    pointers = pointers.select("emp_id", "target").where(present("target"))
+    joined = spread_join(pointers, pointers.toDF("target", "next"), ["target"], by="emp_id")
+    return joined.select("emp_id", F.col("next").alias("target"))
+
+
 def _combined(measures: Sequence[str]) -> list[Column]:
     return [F.max("org_depth").alias("org_depth"), *(F.sum(name).alias(name) for name in measures)]
 
@@ -75,29 +87,29 @@ def _push_up(people: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, boo
     state = people.select(
         "emp_id", F.col("manager_id").alias("target"), F.lit(0).alias("org_depth"), *measures
     )
-    reach, receivers = 1, None
+    reach, receivers, passes, settled = 1, None, [], []
     while True:
-        sending = state.where(present("target"))
-        handed_up = sending.withColumns(
+        handed_up = state.where(present("target")).withColumns(
             {"emp_id": F.col("target"), "org_depth": F.col("org_depth") + reach}
         )
-        onward = sending.select(F.col("emp_id").alias("target"), F.col("target").alias("next"))
-        pointers = sending.join(onward, "target").select("emp_id", "next")
-        state = materialize(
-            state.withColumn("exists", F.lit(True))
-            .unionByName(handed_up, allowMissingColumns=True)
+        counted, own = Observation(), F.col("own")
+        passes.append(materialize(
+            stack([state.withColumn("own", F.lit(True)), handed_up.withColumn("own", F.lit(False))])
             .groupBy("emp_id")
-            .agg(F.bool_or("exists").alias("exists"), *_combined(measures))
+            .agg(F.max(own).alias("exists"), F.max(~own).alias("receiving"), *_combined(measures))
             .where(F.col("exists"))
-            .join(pointers, "emp_id", "left")
-            .select("emp_id", F.col("next").alias("target"), "org_depth", *measures)
-        )
-        receiving = F.col("org_depth") >= reach
-        previous, receivers = receivers, state.where(receiving).count()
+            .join(doubled_pointers(state), "emp_id", "left")
+            .observe(counted, F.count_if("receiving").alias("receivers"))
+        ))
+        previous, receivers = receivers, counted.get["receivers"]
         # Receivers only ever become fewer, and stop doing so when none but loops are left.
         if receivers in (0, previous):
-            return state.withColumn("receiving", receiving), receivers > 0
-        reach *= 2
+            pushed = materialize(stack([*settled, passes[-1]]))
+            release(*passes)
+            return pushed, receivers > 0
+        unsettled = F.col("receiving") | present("target")
+        settled.append(passes[-1].where(~unsettled))
+        state, reach = passes[-1].where(unsettled), reach * 2
 
 
 def _close_loops(branches: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -108,19 +120,20 @@ def _close_loops(branches: DataFrame, measures: Sequence[str]) -> DataFrame:
     further than L never changes that greatest value, nor the least id, which names the loop.
     """
     ahead = branches.select(F.col("emp_id").alias("target"), F.col("org_depth").alias("its_depth"))
-    state = branches.join(ahead, "target").select(
+    state = materialize(branches.join(ahead, "target").select(
         "emp_id", "target", F.col("target").alias("loop"), (F.col("its_depth") - 1).alias("lead")
-    )
+    ))
     reach, renamed = 1, True
     while renamed:
         ahead = state.select(F.col("emp_id").alias("target"), F.struct("*").alias("ahead"))
-        state = materialize(state.join(ahead, "target").select(
+        earlier, state = state, materialize(state.join(ahead, "target").select(
             "emp_id",
             "ahead.target",
             F.least("loop", "ahead.loop").alias("loop"),
             F.greatest("lead", F.col("ahead.lead") - reach).alias("lead"),
             (F.col("ahead.loop") < F.col("loop")).alias("renamed"),
         ))
+        release(earlier)
         reach, renamed = reach * 2, not state.where("renamed").isEmpty()
 
     members = branches.join(state.select("emp_id", "loop", "lead"), "emp_id")

@@ -7,7 +7,7 @@ from seatlens.functions.nulls import or_zero, present
 from seatlens.functions.text import fold
 from seatlens.operators.seats import active_seats
 from seatlens.operators.skew import per_key
-from seatlens.sources.scratch import materialize
+from seatlens.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        earlier, edges = edges, materialize(_small_star(_large_star(edges)))
+        release(earlier)
     return edges
 
 

@@ -1,9 +1,9 @@
 """What the personnel feed says about people, and what their seats did after they left."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatlens.functions.dates import month_number
+from seatlens.functions.dates import first_of_month, month_number
 from seatlens.functions.nulls import present, total
 from seatlens.functions.text import fold
 from seatlens.operators.logins import successful
@@ -98,3 +98,55 @@ def billing_after_termination(
         # An exact median keeps one counter per distinct value, and lags are few.
         F.median("lag").alias("median_lag"),
     )
+
+
+def chargeback(changes: DataFrame, subscriptions: DataFrame, history: DataFrame) -> DataFrame:
+    """Per month and department: the seat days billed, their cost, and the part on leavers or idle.
+
+    Each day of a bill goes to the department that its holder was in at the end of that day. Bills
+    are not copied per day. They are summed per holder and month, and each stretch of the holder's
+    record takes its share by length; both sides of that join are bounded by the calendar.
+    """
+    month = F.col("billing_month")
+    holder_months = (
+        history.where(present("sub_id", "billing_month"))
+        .groupBy("sub_id", first_of_month(month).alias("billing_month"))
+        .agg(F.min("emp_id").alias("holder"), (F.max("login_count") <= 0).alias("idle"))
+        .join(seat_costs(subscriptions), "sub_id", "left")
+        .groupBy("holder", "billing_month")
+        .agg(
+            F.count("*").alias("seats"),
+            total("monthly_cost").alias("cost"),
+            total("monthly_cost", where=F.col("idle")).alias("idle_cost"),
+        )
+    )
+    # A null end of a stretch is open, so a holder without any record gets the whole month.
+    days = F.datediff(F.least("until", first_of_month(month, 1)), F.greatest("since", month))
+    overlaps = (F.col("holder") == F.col("emp_id")) & (days > 0)
+    has_left = DASHBOARD.is_terminated(F.col("status"))
+
+    def prorated(cost: str, where: Column | None = None) -> Column:
+        return total(F.col(cost) * days, where).cast("double") / F.day(F.last_day(month))
+
+    charged = holder_months.join(_daily_stretches(changes), overlaps, "left")
+    return charged.groupBy("billing_month", "department").agg(
+        F.sum(F.col("seats") * days).alias("seat_days"),
+        prorated("cost").alias("charged_cost"),
+        prorated("cost", where=has_left).alias("leaver_cost"),
+        prorated("idle_cost", where=~has_left).alias("idle_cost"),
+    )
+
+
+def _daily_stretches(changes: DataFrame) -> DataFrame:
+    """The state in which each employee ended the days from `since` to before `until`.
+
+    Their first stretch, of the time before any change, has neither a start nor a state.
+    """
+    state = F.when(present("since"), F.struct("department", "status"))
+    return (
+        changes.withColumn("since", F.explode(F.array(F.to_date("changed_at"), F.lit(None))))
+        .groupBy("emp_id", "since")
+        .agg(F.max_by(state, F.struct(*CHANGE_ORDER)).alias("state"))
+        .withColumn("until", F.lead("since").over(Window.partitionBy("emp_id").orderBy("since")))
+        .select("emp_id", "since", "until", "state.*")
+    )

@@ -18,6 +18,9 @@ SLOT = timedelta(minutes=10)
 HOT_ROWS, MOST_SALTED_KEYS = 50_000, 1000
 SAMPLE_SHARE = 0.001
 
+# Salts land in partitions at random, so it takes several for each to fill them evenly.
+SALTS_PER_PARTITION = 16
+
 
 def per_key(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
     """One row of aggregates per key, to be joined onto rows among which some key may be hot.
@@ -57,6 +60,18 @@ def salted_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """Inner-join a lookup onto rows that are dealt evenly over the tasks, whatever their keys.
+
+    Every row is salted by its column `by`. The lookup first meets only the distinct salted keys,
+    so nothing need be known of which keys are hot, nor of how many are.
+    """
+    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(salts)))
+    answers = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(answers, [*keys, "_salt"]).drop("_salt")
+
+
 def with_key_totals(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
     """Add to each row aggregates over all rows of its key. Rows with a null key drop out.
 

@@ -20,7 +20,15 @@ from seatlens.operators.waste import (
     tally,
     weigh_seats,
 )
-from seatlens.rules import ABSENT, AUDIT, DASHBOARD, HEALTHY, TIERS_WORST_FIRST
+from seatlens.rules import (
+    ABSENT,
+    AUDIT,
+    DASHBOARD,
+    HEALTHY,
+    HEALTHY_LABEL,
+    TIERS_WORST_FIRST,
+    WasteRules,
+)
 from seatlens.schemas import SEAT_KEY
 from seatlens.sources.scratch import materialize
 
@@ -109,13 +117,13 @@ def cut_lists(counted: DataFrame, length: int = 10) -> DataFrame:
     )
 
 
-def overstatement(inputs: AuditInputs) -> DataFrame:
+def overstatement(inputs: AuditInputs, rules: WasteRules = AUDIT) -> DataFrame:
     """Per tool, the reported waste beside the waste left when each seat id counts once.
 
     The row that speaks for a seat id has the latest login, then the most logins, then a
     terminated holder, then the greatest cost, then the least tool name.
     """
-    low_usage = AUDIT.usage_tier(F.col("logins_last_30_days")) != HEALTHY
+    low_usage = rules.label(rules.usage_tier(F.col("logins_last_30_days"))) != HEALTHY_LABEL
     usage = summarize_usage(
         inputs.usage_logs,
         AUDIT,
@@ -123,7 +131,9 @@ def overstatement(inputs: AuditInputs) -> DataFrame:
         F.count_if(low_usage).alias("low_rows"),
         F.max(F.struct(*USAGE_COLUMNS, low_usage.alias("low"))).alias("freshest"),
     )
-    wasted_rows = F.when(F.col("terminated"), F.col("usage_rows")).otherwise(F.col("low_rows"))
+    leavers_waste = rules.terminated_label != HEALTHY_LABEL
+    leaver_rows = F.col("usage_rows") if leavers_waste else F.lit(0)
+    wasted_rows = F.when(F.col("terminated"), leaver_rows).otherwise(F.col("low_rows"))
     seats = weigh_seats(inputs.employees, inputs.subscriptions, usage)
     candidates = seats.groupBy("sub_id", "tool_name").agg(
         F.sum(F.col("weight") * wasted_rows).alias("licenses"),
@@ -133,7 +143,7 @@ def overstatement(inputs: AuditInputs) -> DataFrame:
     # A seat id is down to one row per tool name here, so the window stays small.
     among_tools = Window.partitionBy("sub_id").orderBy(F.desc("best"), "tool_name")
     speaks = F.row_number().over(among_tools) == 1
-    wasted = F.col("best.terminated") | F.col("best.freshest.low")
+    wasted = F.when(F.col("best.terminated"), leavers_waste).otherwise(F.col("best.freshest.low"))
     return (
         candidates.withColumn("counts", speaks & wasted)
         .groupBy("tool_name")
@@ -200,14 +210,14 @@ def dashboard_disagreements(inputs: AuditInputs) -> DataFrame:
     )
 
 
-def compare_audits(before: AuditInputs, after: AuditInputs) -> DataFrame:
+def compare_audits(before: AuditInputs, after: AuditInputs, rules: WasteRules = AUDIT) -> DataFrame:
     """How many seat ids, at what cost, went from each tier to each other between two audits.
 
     A seat id has the worst tier and the greatest cost among its audited rows.
     """
     runs = ("before", "after")
-    rows = tally(before).withColumn("run", F.lit("before")).unionByName(
-        tally(after).withColumn("run", F.lit("after"))
+    rows = tally(before, rules).withColumn("run", F.lit("before")).unionByName(
+        tally(after, rules).withColumn("run", F.lit("after"))
     )
     measures = []
     for run in runs:

@@ -16,7 +16,9 @@ from seatlens.operators.waste import AuditInputs
 from seatlens.plans.ingest import load_inputs
 from seatlens.plans.tables import stored_inputs
 from seatlens.rules import AUDIT, WasteRules
+from seatlens.session import side_by_side
 from seatlens.sources import editions
+from seatlens.sources.csv_tables import read_csv
 from seatlens.sources.scratch import materialize
 from seatlens.sources.store import Store
 
@@ -34,23 +36,31 @@ MONTHLY_COLUMNS = {
 }
 
 
-def publish_reports(inputs: AuditInputs, output_dir: str, rules: WasteRules = AUDIT) -> DataFrame:
-    """Publish the three reports as one edition. Returns the condensed tally behind the rollups."""
-    counted = materialize(waste.condense(waste.tally(inputs, rules)))
-    edition = editions.publish(counted.sparkSession, output_dir, {
+def reports(inputs: AuditInputs, counted: DataFrame, rules: WasteRules) -> dict[str, DataFrame]:
+    """The three reports by name. `counted` is the tally of the inputs under these rules."""
+    return {
         SEAT_REPORT: waste.waste_report(inputs, rules),
         DEPARTMENT_REPORT: waste.rollup(counted, "department"),
         TOOL_REPORT: waste.rollup(counted, "tool_name"),
-    })
+    }
+
+
+def publish_reports(inputs: AuditInputs, output_dir: str, rules: WasteRules = AUDIT) -> DataFrame:
+    """Publish the three reports as one edition. Returns the condensed tally behind the rollups."""
+    counted = materialize(waste.condense(waste.tally(inputs, rules)))
+    edition = editions.publish(counted.sparkSession, output_dir, reports(inputs, counted, rules))
     log.info("published %s", edition)
     return counted
 
 
 def measure_reports(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Read the newest edition back and give each report's record count and totals."""
+    """Read each report back from its fixed address and give its record count and totals."""
     amount = "decimal(38,2)"
+    published = side_by_side(
+        spark, lambda report: read_csv(spark, editions.address(output_dir, report)), MONTHLY_COLUMNS
+    )
     return stack(
-        editions.read_published(spark, output_dir, report).agg(
+        published[report].agg(
             F.lit(report).alias("report"),
             F.count("*").alias("row_count"),
             total(F.col(monthly).cast(amount)).alias("monthly_total"),
@@ -102,16 +112,16 @@ def run(
     output_dir: str,
     csv_dir: str | None = None,
     rules: WasteRules = AUDIT,
-    lenient_counts: bool = False,
+    **load_options: bool | str | None,
 ) -> DataFrame:
     """Load `csv_dir` and audit it; without `csv_dir`, audit the tables that are already stored.
 
     A failing step ends the run. One that stops after loading can be finished without `csv_dir`.
-    Returns the closing summary.
+    `load_options` are those of `load_inputs`. Returns the closing summary.
     """
     if csv_dir is not None:
         with _step("load"):
-            load_inputs(store, csv_dir, lenient_counts)
+            load_inputs(store, csv_dir, **load_options)
     with _step("audit"):
         return closing_summary(audit(stored_inputs(store), output_dir, rules))
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from seatlens.functions.nulls import or_zero, present, total
 from seatlens.operators import waste
-from seatlens.operators.quality import EXAMPLES, orphan_keys
+from seatlens.operators.quality import orphan_keys
 from seatlens.operators.totals import stack
+from seatlens.rules import AUDIT, WasteRules
 from seatlens.schemas import COLUMN_TYPES, REQUIRED_COLUMNS, ddl
 from seatlens.sources import csv_drops
 from seatlens.sources.csv_drops import FILE_KEY
@@ -26,6 +27,9 @@ FAULT_COLUMNS = (
 )
 SCAN_QUARANTINE = Table("scan_quarantine", FAULT_COLUMNS)
 DROP_QUARANTINE = Table("drop_quarantine", FAULT_COLUMNS, hashed("drop_id"))
+AUDIT_REJECTIONS = Table(
+    "audit_rejections", "file_id bigint, drop_id bigint, target_table string, reason string"
+)
 DROP_TABLES = {
     name: Table(f"drop_{name}", f"drop_id bigint, {ddl(columns)}", hashed("drop_id"))
     for name, columns in REQUIRED_COLUMNS.items()
@@ -84,24 +88,33 @@ def ingest_drops(store: Store, files: DataFrame) -> DataFrame:
     return store.read(DROP_LOG)
 
 
-def audit_drops(files: DataFrame) -> DataFrame:
-    """Audit all accepted drops in one pass and give each one's totals. Rejections are logged."""
+def audit_drops(store: Store, files: DataFrame, rules: WasteRules = AUDIT) -> DataFrame:
+    """Audit all accepted drops in one pass and give each one's totals.
+
+    Every reason for which a drop is rejected is stored in `AUDIT_REJECTIONS`.
+    """
     headers = _headers(files)
     verdicts = materialize(_verdicts(headers))
-    if rejected := verdicts.where(~F.col("accepted")).count():
-        log.warning("%d drops are rejected and left out of the audit", rejected)
-        for fault in _rejections(headers, verdicts).orderBy("drop_id").take(EXAMPLES):
-            log.warning("drop %d, %s: %s", fault.drop_id, fault.target_table, fault.reason)
+    reasons = store.replace(AUDIT_REJECTIONS, _rejections(headers, verdicts))
+    if rejected := reasons.select("drop_id").distinct().count():
+        place = store.root / AUDIT_REJECTIONS.name
+        log.warning("%d drops are rejected and left out of the audit; see %s", rejected, place)
 
     records = _with_global_ids(_records(_accepted(files, verdicts), headers))
     inputs = waste.AuditInputs(
         *(csv_drops.good_records(records, name) for name in waste.AuditInputs._fields)
     )
-    counted = waste.tally(inputs).withColumn("drop_id", F.col("sub_id.drop_id"))
+    counted = waste.tally(inputs, rules).withColumn("drop_id", F.col("sub_id.drop_id"))
     # A bare row for each drop keeps those without any audited seat in the result.
     return waste.totals(stack([counted, verdicts.where("accepted").select("drop_id")]), "drop_id")
 
 
+def rejected_drops(files: DataFrame) -> DataFrame:
+    """Every reason for which a drop is rejected, with the file at fault if there is one."""
+    headers = _headers(files)
+    return _rejections(headers, _verdicts(headers))
+
+
 def _headers(files: DataFrame) -> DataFrame:
     digest = F.xxhash64("file_id", "target_table", "csv_text").alias("digest")
     size = F.octet_length("csv_text").alias("bytes")
@@ -128,8 +141,11 @@ def _accepted(files: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _records(files: DataFrame, headers: DataFrame) -> DataFrame:
-    has_huge_file = not headers.where(F.col("bytes") > HUGE_FILE_BYTES).isEmpty()
-    return materialize(csv_drops.parse_records(files, spread=has_huge_file))
+    if headers.where(F.col("bytes") > HUGE_FILE_BYTES).isEmpty():
+        return materialize(csv_drops.parse_records(files))
+    is_huge = F.octet_length("csv_text") > HUGE_FILE_BYTES
+    shared_out = csv_drops.parse_records(files.where(is_huge), spread=True)
+    return materialize(csv_drops.parse_records(files.where(~is_huge)).union(shared_out))
 
 
 def _faulty_files(headers: DataFrame) -> DataFrame:

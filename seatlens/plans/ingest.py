@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatlens.operators.quality import orphan_summary, row_counts
-from seatlens.operators.totals import stack
 from seatlens.plans.tables import (
     INPUT_TABLES,
     SEAT_VERSIONS,
@@ -16,17 +15,22 @@ from seatlens.plans.tables import (
     USAGE_VERSIONS,
 )
 from seatlens.plans.views import define_store_views
-from seatlens.sources.csv_tables import CsvInput, write_csv
-from seatlens.sources.scratch import materialize
+from seatlens.session import side_by_side
+from seatlens.sources.csv_tables import CsvInput, write_csv_tables
 from seatlens.sources.store import Store
+from seatlens.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
+CHECK_COLUMNS = (
+    "table_name string, source_rows bigint, stored_rows bigint, counts_match boolean, "
+    "orphan_keys bigint"
+)
+
 
 def export_inputs(tables: Mapping[str, DataFrame], csv_dir: str) -> None:
     """Write tables as NAME.csv in a folder, the layout that `load_inputs` reads."""
-    for name, rows in tables.items():
-        write_csv(rows, f"{csv_dir}/{name}.csv")
+    write_csv_tables({f"{csv_dir}/{name}.csv": rows for name, rows in tables.items()})
 
 
 def store_inputs(store: Store, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -37,7 +41,8 @@ def store_inputs(store: Store, tables: Mapping[str, DataFrame]) -> dict[str, Dat
     with store.atomically():
         for versions in filter(store.has, (SEAT_VERSIONS, USAGE_VERSIONS)):
             store.replace(versions, store.read(versions, parts=[]))
-        return {table.name: store.replace(table, tables[table.name]) for table in INPUT_TABLES}
+        stored = store.replace_all({table: tables[table.name] for table in INPUT_TABLES})
+    return {table.name: rows for table, rows in stored.items()}
 
 
 def reconcile(source_counts: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
@@ -50,32 +55,43 @@ def reconcile(source_counts: DataFrame, stored: Mapping[str, DataFrame]) -> Data
     )
 
 
-def load_inputs(store: Store, csv_dir: str, lenient_counts: bool = False) -> DataFrame:
-    """Load the inputs from `csv_dir`, define the views, and return one row of checks per table.
+def load_inputs(
+    store: Store,
+    csv_dir: str,
+    lenient_counts: bool = False,
+    one_line_records: bool = False,
+    database: str | None = None,
+) -> DataFrame:
+    """Load the inputs from `csv_dir`, save the views in `database`, and return checks per table.
 
-    A missing file, a missing column or a malformed value fails the load and changes no stored
-    table. Orphan usage rows and differing row counts are loaded all the same, with a warning.
+    All four headers are checked first. Records are checked while they are written to folders that
+    no reader sees, so a missing file, a missing column or a malformed value changes no table or
+    view. Orphan usage rows and differing row counts are loaded all the same, with a warning.
     """
-    inputs = {
-        name: CsvInput(store.spark, f"{csv_dir}/{name}.csv", name, lenient_counts)
-        for name in (table.name for table in INPUT_TABLES)
-    }
-    inspections = materialize(stack(source.inspect() for source in inputs.values()))
-    if faults := inspections.where(F.col("malformed_rows") > 0).collect():
-        raise ValueError("; ".join(
-            f"{fault.table_name} has {fault.malformed_rows} malformed records, as {fault.example}"
-            for fault in faults
-        ))
-
-    stored = store_inputs(store, {name: source.rows() for name, source in inputs.items()})
-    define_store_views(store)
+
+    def open_input(name: str) -> CsvInput:
+        path = f"{csv_dir}/{name}.csv"
+        return CsvInput(store.spark, path, name, lenient_counts, one_line_records)
+
+    inputs = side_by_side(store.spark, open_input, [table.name for table in INPUT_TABLES])
+    with store.atomically():
+        stored = store_inputs(store, {name: source.rows for name, source in inputs.items()})
+        # Spark reports no counts for a write without rows.
+        counted = {
+            table.name: inputs[table.name].checked_count() if store.parts(table) else 0
+            for table in INPUT_TABLES
+        }
+        define_store_views(store, database)
 
     orphans = orphan_summary(stored[USAGE_LOGS.name], stored[SUBSCRIPTIONS.name], "sub_id").first()
     if orphans.orphan_keys:
         log.warning("%d usage seat ids have no subscription, such as %s", *orphans)
-    orphan_count = F.when(F.col("table_name") == USAGE_LOGS.name, orphans.orphan_keys)
-    checks = materialize(reconcile(inspections, stored).withColumn("orphan_keys", orphan_count))
-    for check in checks.collect():
-        level = logging.INFO if check.counts_match else logging.WARNING
-        log.log(level, "%s: %d records read, %d rows stored", *check[:3])
-    return checks
+    checks = []
+    for name, kept in row_counts(stored).collect():
+        # A task that ran again after its executor was lost has counted its records twice.
+        read = kept if counted[name] == kept else inputs[name].text.count()
+        level = logging.INFO if read == kept else logging.WARNING
+        log.log(level, "%s: %d records read, %d rows stored", name, read, kept)
+        orphan_keys = orphans.orphan_keys if name == USAGE_LOGS.name else None
+        checks.append((name, read, kept, read == kept, orphan_keys))
+    return literal_table(store.spark, checks, CHECK_COLUMNS)

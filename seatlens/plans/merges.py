@@ -1,7 +1,7 @@
 """Keeping stored tables current from change feeds.
 
-Each batch is published in one step, and applying a batch a second time changes nothing. A job
-that was stopped can therefore simply be run again.
+A batch writes only the keys that it changes and is published in one step. Applying it a second
+time changes nothing, so a job that was stopped can simply be run again.
 """
 
 from collections.abc import Iterator
@@ -67,7 +67,7 @@ def apply_feed(store: Store, table: Table, versions: Table, feed: Feed, changes:
     """Merge one batch of a feed into a stored table, logging what was applied in `versions`."""
     with scratch_scope(), store.atomically():
         winners = record_winners(store, versions, feed, changes)
-        store.merge(table, feed.rows(winners), replacing=winners.select(feed.key))
+        store.upsert(table, feed.rows(winners), [feed.key], winners.where(~F.expr(feed.live)))
 
 
 def merge_seat_changes(store: Store, changes: DataFrame) -> None:
@@ -91,6 +91,5 @@ def merge_personnel_changes(store: Store, changes: DataFrame) -> None:
     """
     with store.atomically():
         unseen = store.insert_new(PERSONNEL_LOG, changes, key=["emp_id", "change_id"])
-        people = unseen.select("emp_id")
-        periods = status_periods(store.matching(PERSONNEL_LOG, people))
-        store.merge(STATUS_HISTORY, periods, replacing=people)
+        periods = status_periods(store.matching(PERSONNEL_LOG, unseen.select("emp_id")))
+        store.upsert(STATUS_HISTORY, periods, key=["emp_id"])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seatlens.operators import cohorts
 from seatlens.operators.cohorts import CELL_KEY, MEMBER_KEY
+from seatlens.operators.skew import salted_join
 from seatlens.operators.totals import adjust
 from seatlens.plans.tables import USAGE_HISTORY
 from seatlens.sources.scratch import materialize, scratch_scope
@@ -49,11 +50,12 @@ def add_load(store: Store, load_no: int, history: DataFrame) -> None:
 
         moved_years = years.limit(0)
         if not moved.isEmpty():
-            moved_years = materialize(cohorts.member_years(earlier).join(moved, MEMBER_KEY))
+            their_rows = salted_join(earlier, moved.select(MEMBER_KEY), MEMBER_KEY, "left_semi")
+            moved_years = materialize(cohorts.member_years(their_rows).join(moved, MEMBER_KEY))
         store.replace(RETENTION, adjust(
             store.read(RETENTION),
             CELL_KEY,
             plus=cohorts.count_users(years.unionByName(moved_years), *CELL_KEY),
             minus=cohorts.count_users(moved_years.withColumn("cohort_month", old_start), *CELL_KEY),
         ))
-        store.merge(COHORT_STARTS, starts.drop("old_start"), replacing=moved.select(MEMBER_KEY))
+        store.upsert(COHORT_STARTS, starts.drop("old_start"), MEMBER_KEY)

@@ -1,7 +1,7 @@
 """The three named views that dashboards read.
 
-They are defined as SQL text rather than from DataFrames. Spark then looks the tables up anew
-each time a view is read, so a view shows the current rows after any reload.
+They are defined as SQL text, since only such a view can be saved in the catalog and shows the
+current rows after a reload.
 """
 
 from collections.abc import Mapping
@@ -16,6 +16,7 @@ from seatlens.plans.tables import INPUT_TABLES
 from seatlens.rules import DASHBOARD
 from seatlens.schemas import REQUIRED_COLUMNS, require_columns
 from seatlens.session import apply_defaults
+from seatlens.sources.catalog_views import quoted
 from seatlens.sources.store import Store
 
 # The names under which dashboards look for the views.
@@ -42,31 +43,29 @@ def define_views(
     apply_defaults(spark)
     for name in REQUIRED_COLUMNS:
         require_columns(name, spark.sql(f"TABLE {tables[name]}").columns)
-    kind, prefix = ("VIEW", f"{database}.") if database else ("TEMPORARY VIEW", "")
-    definitions = {
-        DETAIL_VIEW: _detail_sql(tables),
-        SUMMARY_VIEW: _summary_sql(prefix + DETAIL_VIEW),
-        RETENTION_VIEW: _retention_sql(tables["historical_usage_logs"]),
-    }
-    for view, query in definitions.items():
-        spark.sql(f"CREATE OR REPLACE {kind} {prefix}{view} AS {query}")
+    kind = "VIEW" if database else "TEMPORARY VIEW"
+    for view, query in _definitions(tables, _prefix(database)).items():
+        spark.sql(f"CREATE OR REPLACE {kind} {view} AS {query}")
 
 
-def define_store_views(store: Store) -> None:
-    """Define the views for this session over a store's input tables.
+def define_store_views(store: Store, database: str | None = None) -> None:
+    """Save the views over a store's inputs in the catalog, by default in the current database.
 
-    They follow every write made through `store`, and those of other applications from the next
-    `store.refresh()`.
+    Every session that shares the catalog sees them, and each write to the store moves them on.
     """
-    store.refresh()
-    store.require(*INPUT_TABLES)
-    define_views(store.spark, {table.name: store.expose(table) for table in INPUT_TABLES})
+    catalog = store.spark.catalog
+    database = database or catalog.currentDatabase()
+    if not catalog.databaseExists(quoted(database)):
+        raise ValueError(f"there is no database {database} to hold the views")
+    with store.atomically():
+        store.require(*INPUT_TABLES)
+        placeholders = {table.name: f"{{{table.name}}}" for table in INPUT_TABLES}
+        store.keep_views(_definitions(placeholders, _prefix(database)))
 
 
 def measure_views(spark: SparkSession, database: str | None = None) -> DataFrame:
     """Read each view by name and give its columns, row count and control total."""
-    prefix = f"{database}." if database else ""
-    views = {name: spark.table(prefix + name) for name in CONTROL_COLUMNS}
+    views = {name: spark.table(_prefix(database) + name) for name in CONTROL_COLUMNS}
     return stack(
         view.agg(
             F.lit(name).alias("view_name"),
@@ -78,6 +77,18 @@ def measure_views(spark: SparkSession, database: str | None = None) -> DataFrame
     )
 
 
+def _prefix(database: str | None) -> str:
+    return f"{quoted(database)}." if database else ""
+
+
+def _definitions(tables: Mapping[str, str], prefix: str) -> dict[str, str]:
+    return {
+        prefix + DETAIL_VIEW: _detail_sql(tables),
+        prefix + SUMMARY_VIEW: _summary_sql(prefix + DETAIL_VIEW),
+        prefix + RETENTION_VIEW: _retention_sql(tables["historical_usage_logs"]),
+    }
+
+
 def _detail_sql(tables: Mapping[str, str]) -> str:
     return f"""
         WITH paid AS (

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatlens.plans import drops
 from seatlens.queries.common import result
+from seatlens.rules import AUDIT, WasteRules
 from seatlens.sources import csv_drops
 from seatlens.sources.store import Store
 from seatlens.sources.tables import read_table
@@ -26,6 +27,14 @@ def ingest_csv_drops(spark: SparkSession, data_dir: str, store_dir: str | None =
     return drops.ingest_drops(Store.at(spark, store_dir), files).drop("fingerprint", "source_rows")
 
 
-def audit_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit's totals for every branch whose delivery is accepted."""
-    return result(drops.audit_drops(read_table(spark, data_dir, "csv_files")))
+def audit_csv_drops(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, rules: WasteRules = AUDIT
+) -> DataFrame:
+    """The audit's totals for every branch whose delivery is accepted. Rejections are stored."""
+    files = read_table(spark, data_dir, "csv_files")
+    return result(drops.audit_drops(Store.at(spark, store_dir), files, rules))
+
+
+def rejected_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected delivery with each of its faults, to send back to the branch."""
+    return drops.rejected_drops(read_table(spark, data_dir, "csv_files"))

@@ -10,7 +10,15 @@ from seatlens.operators.waste import AuditInputs
 from seatlens.operators.waste_reviews import compare_audits
 from seatlens.plans import merges
 from seatlens.plans.tables import SUBSCRIPTIONS, USAGE_LOGS
-from seatlens.queries.common import FEED_MONTH, audit_inputs, folded_sql, iso_date_sql, result
+from seatlens.queries.common import (
+    AS_OF,
+    FEED_MONTH,
+    audit_inputs,
+    folded_sql,
+    iso_date_sql,
+    result,
+)
+from seatlens.rules import AUDIT, WasteRules
 from seatlens.sources.store import Store
 from seatlens.sources.tables import read_table, read_tables
 
@@ -73,11 +81,15 @@ FROM (
 
 
 def merge_subscription_changes(
-    spark: SparkSession, data_dir: str, batches: int = 3, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    batches: int = 3,
+    store_dir: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge the billing feed into the stored subscriptions, batch by batch, and read them back."""
     seats, changes = read_tables(spark, data_dir, "subscriptions", "subscription_changes")
-    store = Store.at(spark, store_dir)
+    store = Store.at(spark, store_dir, buckets)
     store.seed(SUBSCRIPTIONS, seats.withColumn("change_id", F.lit(None).cast("bigint")))
     for batch in merges.arrival_batches(changes, batches):
         merges.merge_seat_changes(store, batch)
@@ -90,11 +102,11 @@ WITH {MERGED_SEATS_CTE} SELECT * REPLACE (monthly_cost::DOUBLE AS monthly_cost)
 
 
 def upsert_usage_snapshot(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Upsert each seat's newest valid export into the stored usage snapshot, and read it back."""
     snapshot, exports = read_tables(spark, data_dir, "usage_logs", "usage_exports")
-    store = Store.at(spark, store_dir)
+    store = Store.at(spark, store_dir, buckets)
     store.seed(USAGE_LOGS, snapshot)
     merges.upsert_usage(store, exports)
     return store.read(USAGE_LOGS)
@@ -104,10 +116,14 @@ UPSERT_USAGE_SNAPSHOT_SQL = f"WITH {MERGED_USAGE_CTE} FROM merged_usage"
 
 
 def employee_status_history(
-    spark: SparkSession, data_dir: str, batches: int = 3, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    batches: int = 3,
+    store_dir: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Maintain each employee's periods of department and status, for audits as of any date."""
-    store = Store.at(spark, store_dir)
+    store = Store.at(spark, store_dir, buckets)
     for batch in merges.arrival_batches(read_table(spark, data_dir, "employee_changes"), batches):
         merges.merge_personnel_changes(store, batch)
     return store.read(merges.STATUS_HISTORY)
@@ -144,9 +160,18 @@ def _updated_inputs(spark: SparkSession, data_dir: str, day: date = date.max) ->
     return AuditInputs(*(feed.apply(rows, feed.through(new, day)) for feed, rows, new in updates))
 
 
-def audit_as_of(spark: SparkSession, data_dir: str, day: date = date(2025, 7, 15)) -> DataFrame:
-    """The waste per tool as it stood at the end of any day after the inputs were extracted."""
-    return result(waste.rollup(waste.tally(_updated_inputs(spark, data_dir, day)), "tool_name"))
+def audit_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = date(2025, 7, 15),
+    extracted_on: date = AS_OF,
+    rules: WasteRules = AUDIT,
+) -> DataFrame:
+    """The waste per tool as it stood at the end of any day since the inputs were extracted."""
+    if day < extracted_on:
+        raise ValueError(f"the inputs were extracted on {extracted_on} and cannot show {day}")
+    counted = waste.tally(_updated_inputs(spark, data_dir, day), rules)
+    return result(waste.rollup(counted, "tool_name"))
 
 
 AUDIT_AS_OF_SQL = f"""
@@ -164,9 +189,10 @@ GROUP BY tool_name
 """
 
 
-def audit_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_run_diff(spark: SparkSession, data_dir: str, rules: WasteRules = AUDIT) -> DataFrame:
     """Audit again with all three feeds applied, and show which waste went, stayed or is new."""
-    return result(compare_audits(audit_inputs(spark, data_dir), _updated_inputs(spark, data_dir)))
+    before, after = audit_inputs(spark, data_dir), _updated_inputs(spark, data_dir)
+    return result(compare_audits(before, after, rules))
 
 
 def _seat_tiers_sql(employees: str, subscriptions: str, usage_logs: str) -> str:

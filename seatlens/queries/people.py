@@ -12,6 +12,7 @@ from seatlens.queries.common import (
     result,
     usage_history,
 )
+from seatlens.rules import AUDIT, WasteRules
 from seatlens.sources.tables import read_tables
 
 
@@ -64,9 +65,41 @@ FROM people GROUP BY department
 """
 
 
-def manager_waste_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's seat costs charged to the holders' departments of the time, day by day."""
+    changes, seats = read_tables(spark, data_dir, "employee_changes", "subscriptions")
+    return personnel.chargeback(changes, seats, usage_history(spark, data_dir))
+
+
+DEPARTMENT_CHARGEBACK_SQL = f"""
+WITH {SEAT_COSTS_CTE},
+bills AS (
+    SELECT sub_id, date_trunc('month', billing_month)::DATE AS m, min(emp_id) AS emp_id,
+           max(login_count) <= 0 AS idle
+    FROM historical_usage_logs WHERE sub_id IS NOT NULL AND billing_month IS NOT NULL GROUP BY ALL
+),
+days AS (
+    SELECT *, m + unnest(range(day(last_day(m))))::INT AS d
+    FROM bills LEFT JOIN seat_costs USING (sub_id)
+),
+charged AS (
+    SELECT days.*, department, ({folded_sql("status")} = 'terminated') IS TRUE AS gone
+    FROM days LEFT JOIN employee_changes c ON c.emp_id = days.emp_id AND changed_at < d + 1
+    QUALIFY row_number() OVER (PARTITION BY sub_id, d ORDER BY changed_at DESC, change_id DESC) = 1
+)
+SELECT m AS billing_month, department, count(*) AS seat_days,
+       coalesce(sum(cost), 0)::DOUBLE / day(last_day(m)) AS charged_cost,
+       coalesce(sum(cost) FILTER (gone), 0)::DOUBLE / day(last_day(m)) AS leaver_cost,
+       coalesce(sum(cost) FILTER (idle AND NOT gone), 0)::DOUBLE / day(last_day(m)) AS idle_cost
+FROM charged GROUP BY m, department
+"""
+
+
+def manager_waste_rollup(
+    spark: SparkSession, data_dir: str, rules: WasteRules = AUDIT
+) -> DataFrame:
     """Waste rolled up the reporting lines, so that each manager sees their whole organization."""
-    return result(hierarchy.manager_waste(audit_inputs(spark, data_dir)))
+    return result(hierarchy.manager_waste(audit_inputs(spark, data_dir), rules))
 
 
 MANAGER_WASTE_ROLLUP_SQL = f"""

@@ -13,17 +13,18 @@ from seatlens.queries.waste import (
     WASTE_REPORT_SQL,
     WASTED_LICENSES_DETAIL_SQL,
 )
+from seatlens.rules import AUDIT, WasteRules
 from seatlens.schemas import REQUIRED_COLUMNS
 from seatlens.sources.scratch import scratch_path
-from seatlens.sources.tables import sql_names
+from seatlens.sources.tables import loaded_store, sql_names
 
 
 def audit_stored_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: WasteRules = AUDIT
 ) -> DataFrame:
     """Audit tables that are already loaded, publish the reports and give the totals."""
     output_dir = output_dir or scratch_path(spark, "reports")
-    totals = audit.audit(audit_inputs(spark, data_dir), output_dir)
+    totals = audit.audit(audit_inputs(spark, data_dir), output_dir, rules)
     return result(audit.with_texts(totals))
 
 
@@ -35,10 +36,12 @@ FROM ({AUDIT_TOTALS_SQL})
 """
 
 
-def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: WasteRules = AUDIT
+) -> DataFrame:
     """Publish the waste report and both rollups as CSV, and measure the published files."""
     output_dir = output_dir or scratch_path(spark, "reports")
-    audit.publish_reports(audit_inputs(spark, data_dir), output_dir)
+    audit.publish_reports(audit_inputs(spark, data_dir), output_dir, rules)
     return result(audit.measure_reports(spark, output_dir))
 
 
@@ -59,9 +62,13 @@ FROM ({rows})"""
 def refresh_views(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Define the dashboard's three views over the stored tables, and measure each by name.
 
-    The views hold no rows, so they show the new data whenever a table is reloaded.
+    The views hold no rows, so they show the new data whenever a table is reloaded. Over a loaded
+    store they are always saved in the catalog; over plain Parquet, only if `database` is given.
     """
-    views.define_views(spark, sql_names(spark, data_dir, *REQUIRED_COLUMNS), database)
+    if store := loaded_store(spark, data_dir, "employees"):
+        views.define_store_views(store, database)
+    else:
+        views.define_views(spark, sql_names(spark, data_dir, *REQUIRED_COLUMNS), database)
     return result(views.measure_views(spark, database))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatlens.operators import waste, waste_reviews
 from seatlens.queries.common import AS_OF, AUDITED_CTE, DASHBOARD_CTE, audit_inputs, result
+from seatlens.rules import AUDIT, WasteRules
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, highest: int = 30) -> DataFrame:
@@ -41,9 +42,12 @@ FROM cutoffs GROUP BY ALL
 """
 
 
-def department_cut_list(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:
+def department_cut_list(
+    spark: SparkSession, data_dir: str, length: int = 10, rules: WasteRules = AUDIT
+) -> DataFrame:
     """For each department, the people whose wasted seats cost most."""
-    return result(waste_reviews.cut_lists(waste.tally(audit_inputs(spark, data_dir)), length))
+    counted = waste.tally(audit_inputs(spark, data_dir), rules)
+    return result(waste_reviews.cut_lists(counted, length))
 
 
 DEPARTMENT_CUT_LIST_SQL = f"""
@@ -58,9 +62,9 @@ GROUP BY department, emp_id QUALIFY rank_no <= 10
 """
 
 
-def deduplicated_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicated_audit(spark: SparkSession, data_dir: str, rules: WasteRules = AUDIT) -> DataFrame:
     """Per tool, how far repeated input rows inflate the reported waste."""
-    return result(waste_reviews.overstatement(audit_inputs(spark, data_dir)))
+    return result(waste_reviews.overstatement(audit_inputs(spark, data_dir), rules))
 
 
 DEDUPLICATED_AUDIT_SQL = f"""

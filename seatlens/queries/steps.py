@@ -16,7 +16,7 @@ from seatlens.queries.common import (
     usage_history,
 )
 from seatlens.queries.waste import ACTION_RULES
-from seatlens.rules import DASHBOARD, HEALTHY_LABEL, WasteRules
+from seatlens.rules import AUDIT, DASHBOARD, HEALTHY_LABEL, WasteRules
 from seatlens.schemas import SEAT_KEY
 from seatlens.sources.tables import read_table
 
@@ -56,9 +56,9 @@ def seat_join_bi(spark: SparkSession, data_dir: str) -> DataFrame:
     return result(waste.audited_rows(audit_inputs(spark, data_dir), DASHBOARD))
 
 
-def classify_seats(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_seats(spark: SparkSession, data_dir: str, rules: WasteRules = AUDIT) -> DataFrame:
     """Every audited row with its category, the healthy ones included."""
-    return waste.classify(seat_join(spark, data_dir))
+    return waste.classify(seat_join(spark, data_dir), rules)
 
 
 CLASSIFY_SEATS_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatlens.operators import waste
 from seatlens.queries.common import AUDITED_CTE, DASHBOARD_CTE, audit_inputs, result
-from seatlens.rules import DASHBOARD, WasteRules
+from seatlens.rules import AUDIT, DASHBOARD, WasteRules
 
 log = logging.getLogger(__name__)
 
@@ -20,9 +20,9 @@ ACTION_RULES = WasteRules(
 )
 
 
-def waste_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def waste_report(spark: SparkSession, data_dir: str, rules: WasteRules = AUDIT) -> DataFrame:
     """Every paid seat whose holder has left or hardly logs in, with its tier and annual cost."""
-    return result(waste.waste_report(audit_inputs(spark, data_dir)))
+    return result(waste.waste_report(audit_inputs(spark, data_dir), rules))
 
 
 WASTE_REPORT_SQL = f"""
@@ -61,25 +61,27 @@ GROUP BY {key} ORDER BY monthly_waste DESC, {key}
 """
 
 
-def dept_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def dept_rollup(spark: SparkSession, data_dir: str, rules: WasteRules = AUDIT) -> DataFrame:
     """Wasted seats and their monthly and annual cost per department, the costliest first."""
-    return result(waste.rollup(waste.tally(audit_inputs(spark, data_dir)), "department"))
+    return result(waste.rollup(waste.tally(audit_inputs(spark, data_dir), rules), "department"))
 
 
 DEPT_ROLLUP_SQL = _rollup_sql("department")
 
 
-def tool_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def tool_rollup(spark: SparkSession, data_dir: str, rules: WasteRules = AUDIT) -> DataFrame:
     """Wasted seats and their monthly and annual cost per tool, the costliest first."""
-    return result(waste.rollup(waste.tally(audit_inputs(spark, data_dir)), "tool_name"))
+    return result(waste.rollup(waste.tally(audit_inputs(spark, data_dir), rules), "tool_name"))
 
 
 TOOL_ROLLUP_SQL = _rollup_sql("tool_name")
 
 
-def top_tools(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def top_tools(
+    spark: SparkSession, data_dir: str, count: int = 5, rules: WasteRules = AUDIT
+) -> DataFrame:
     """The tools that waste the most money each month."""
-    return result(waste.top_tools(waste.tally(audit_inputs(spark, data_dir)), count))
+    return result(waste.top_tools(waste.tally(audit_inputs(spark, data_dir), rules), count))
 
 
 TOP_TOOLS_SQL = f"""
@@ -88,9 +90,9 @@ ORDER BY monthly_waste DESC, tool_name LIMIT 5
 """
 
 
-def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_summary(spark: SparkSession, data_dir: str, rules: WasteRules = AUDIT) -> DataFrame:
     """The waste split into seats of terminated employees, zombie seats and seats at risk."""
-    return result(waste.category_summary(waste.tally(audit_inputs(spark, data_dir))))
+    return result(waste.category_summary(waste.tally(audit_inputs(spark, data_dir), rules)))
 
 
 CATEGORY_SUMMARY_SQL = f"""
@@ -100,9 +102,9 @@ FROM audited WHERE wasted GROUP BY ALL ORDER BY waste_category
 """
 
 
-def audit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_totals(spark: SparkSession, data_dir: str, rules: WasteRules = AUDIT) -> DataFrame:
     """Seats audited and wasted, the cost of the waste, and its share of the audited spend."""
-    return result(waste.totals(waste.tally(audit_inputs(spark, data_dir))))
+    return result(waste.totals(waste.tally(audit_inputs(spark, data_dir), rules)))
 
 
 AUDIT_TOTALS_SQL = f"""

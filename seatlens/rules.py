@@ -1,7 +1,7 @@
 """What counts as a wasted seat, and what each kind of waste is called."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,7 +57,11 @@ class WasteRules:
     @classmethod
     def from_settings(cls, settings: Mapping[str, str]) -> "WasteRules":
         """Read rules from text settings such as `os.environ`; absent ones keep their default."""
-        return cls(**{
+        return cls().with_settings(settings)
+
+    def with_settings(self, settings: Mapping[str, str]) -> "WasteRules":
+        """These rules, changed where text settings say otherwise."""
+        return replace(self, **{
             field: parse(settings[name])
             for name, (field, parse) in SETTINGS.items()
             if name in settings

@@ -1,11 +1,17 @@
 """Spark sessions and the settings that the library's plans rely on."""
 
 import logging
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
+Item, Outcome = TypeVar("Item"), TypeVar("Outcome")
+
 # By default Spark leaves a skewed join alone if splitting it costs a later step a shuffle.
 # One service account can own a large share of a table, so that shuffle is always worth it.
 SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
@@ -39,3 +45,12 @@ def build_session(
     if master:
         builder = builder.master(master)
     return apply_defaults(builder.config(map=START_UP_SETTINGS | (settings or {})).getOrCreate())
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Outcome], items: Collection[Item]
+) -> dict[Item, Outcome]:
+    """Run a few independent Spark jobs at once. A failure is raised only when all have ended."""
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return {item: run.result() for item, run in zip(items, runs)}

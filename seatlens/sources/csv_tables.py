@@ -1,16 +1,18 @@
 """Tables as headed CSV files, read by column name."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Collection, Mapping
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from seatlens.functions import csv_text
 from seatlens.functions.parsing import lenient_int, strict
-from seatlens.functions.text import empty_as_null
-from seatlens.operators.skew import numbered, numbered_as_read
-from seatlens.schemas import OPTIONAL_COLUMNS, REQUIRED_COLUMNS, require_columns
+from seatlens.functions.text import empty_as_null, matches
+from seatlens.schemas import OPTIONAL_COLUMNS, REQUIRED_COLUMNS, ddl, require_columns
+from seatlens.session import side_by_side
 from seatlens.sources.files import Location
-from seatlens.sources.scratch import materialize
 
 # RFC 4180: a quote is escaped by doubling it, and spaces around a value belong to the value.
 DIALECT = {
@@ -20,77 +22,108 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file beyond the first size is split among tasks. If its values hold line breaks, splitting
-# takes many times the work, and is done only beyond the second.
-SPLIT_BYTES, REJOIN_BYTES = 256 * 2**20, 2 * 2**30
+# Left to detect the line end, Spark would go by the first line alone and alter those inside values.
+WHOLE_FILES = {"multiLine": True, "lineSep": "\n"}
+SPLIT_FILES = {"multiLine": False, "columnPruning": False}
+
+
+def write_csv_tables(tables: Mapping[str, DataFrame]) -> None:
+    """Write each table to its path, as a new folder of headed CSV files. Nothing is overwritten."""
 
+    def write(path: str) -> None:
+        tables[path].write.options(**DIALECT).csv(path)
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of headed CSV files. Fails if something is there already."""
-    rows.write.options(**DIALECT).csv(path)
+    side_by_side(SparkSession.active(), write, tables)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, known: Collection[str] = (), one_line_records: bool = False
+) -> DataFrame:
     """A CSV file or folder as text columns named by its header. Empty fields are null.
 
-    A record with the wrong number of fields, or a file of the folder with another header,
-    fails the job. Values may hold line breaks, however large the file.
+    Records end in LF or CRLF, in any mix, and quoted values may hold both. A record with the wrong
+    number of fields, or a file of the folder with another header, fails the job. A column without
+    a name, or whose name another has in any case, gets a number; `known` names are served first.
+
+    Each file is streamed by one task, since only reading from its start shows where a record ends.
+    With `one_line_records`, large files are split among tasks instead. That gives the same rows,
+    and raises ValueError if some value does hold a line break.
     """
-    place = Location(spark, path)
-    if not place.exists():
+    if not Location(spark, path).exists():
         raise FileNotFoundError(f"no CSV input at {path}")
-    header = spark.read.options(**DIALECT).csv(path, header=False, multiLine=True).first()
-    names = [name or "" for name in header or ()]
-    if len({name.lower() for name in names}) < len(names):
-        raise ValueError(f"the header of {path} names a column twice: {names}")
-
-    largest = _largest_file(spark, path) if place.size() > SPLIT_BYTES else 0
-    multiline = True
-    if largest > SPLIT_BYTES:
-        lines = spark.read.text(path, lineSep="\n")
-        holds_return = F.rtrim("value", F.lit("\r")).contains("\r")
-        multiline = not lines.where(_toggles_quoting() | holds_return).isEmpty()
-        if multiline and largest > REJOIN_BYTES:
-            return _as_columns(_records(lines), names)
-    schema = StructType([StructField(name, StringType()) for name in names])
-    reader = spark.read.options(**DIALECT, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path, schema, multiLine=multiline)
+    header = _header(spark, path)
+    has_quoted_returns = _survey(spark, path, header, one_line_records)
+    if not header:
+        return spark.range(0).select()
+    places = [f"c{place}" for place in range(len(header))]
+    first, last, unfit = F.col(places[0]), F.col(places[-1]), F.col("unfit")
+
+    def parse(**options: bool) -> DataFrame:
+        reader = spark.read.options(**DIALECT | (SPLIT_FILES if one_line_records else WHOLE_FILES))
+        schema = ddl(dict.fromkeys([*places, "unfit"], "string"))
+        return reader.csv(path, schema, columnNameOfCorruptRecord="unfit", **options)
+
+    # The parser leaves the CR of a CRLF on an unquoted last value, and on a blank line.
+    rows, is_line_end = parse(), last.endswith("\r")
+    if has_quoted_returns:
+        number = F.monotonically_increasing_id().alias("number")
+        trimmed = parse(ignoreTrailingWhiteSpace=True).select(number, is_line_end.alias("quoted"))
+        rows = rows.select("*", number).join(trimmed.where("quoted"), "number", "left")
+        is_line_end &= F.isnull("quoted")
+    is_blank = (first == "\r") & (is_line_end if len(header) == 1 else matches(unfit, r"\r?\n?"))
+    complaint = F.concat(F.lit(f"MALFORMED record in {path}: "), F.left(unfit, F.lit(200)))
+    is_record = F.when(is_blank, False).when(unfit.isNull(), True).otherwise(F.raise_error(complaint))
+    value = F.when(is_line_end, empty_as_null(F.left(last, F.length(last) - 1))).otherwise(last)
+    return rows.where(is_record).select(*places[:-1], value).toDF(*_distinct_names(header, known))
 
 
 class CsvInput:
     """One audit input in CSV, whose header is checked when it is opened.
 
-    With `lenient_counts`, login counts such as '3.7' or 'n/a' are read by `lenient_int`
-    instead of being malformed.
+    `rows` are its typed records, with extra columns kept as text. Writing them also counts the
+    records and their faults, so the files are parsed only once. With `lenient_counts`, login counts
+    such as '3.7' or 'n/a' are read by `lenient_int` instead of being malformed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, table: str, lenient_counts: bool = False):
-        self._table = table
-        self._text = read_csv(spark, path)
-        require_columns(table, self._text.columns)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        table: str,
+        lenient_counts: bool = False,
+        one_line_records: bool = False,
+    ):
         kinds = REQUIRED_COLUMNS[table] | OPTIONAL_COLUMNS.get(table, {})
-        self._parsed = {
+        self.text = read_csv(spark, path, kinds, one_line_records)
+        require_columns(table, self.text.columns)
+        parsed = {
             name: _parse(F.col(name), kind, lenient_counts)
             for name, kind in kinds.items()
-            if name in self._text.columns
+            if name in self.text.columns
         }
-
-    def rows(self) -> DataFrame:
-        """All records, typed, with extra columns kept as text. A malformed value is null."""
-        return self._text.withColumns(self._parsed)
-
-    def inspect(self) -> DataFrame:
-        """One row: `source_rows`, the `malformed_rows` among them, and an `example` fault."""
         fault = F.coalesce(*(
             F.when(value.isNull(), F.concat(F.lit(f"{name} = "), F.col(name)))
-            for name, value in self._parsed.items()
+            for name, value in parsed.items()
         ))
-        return self._text.select(fault.alias("fault")).agg(
-            F.lit(self._table).alias("table_name"),
-            F.count("*").alias("source_rows"),
-            F.count("fault").alias("malformed_rows"),
+        self._table, self._seen = table, Observation()
+        row = F.struct("*")
+        for name, value in parsed.items():
+            row = row.withField(name, value)
+        self.rows = self.text.select(row.alias("row"), fault.alias("fault")).observe(
+            self._seen,
+            F.count("*").alias("records"),
+            F.count("fault").alias("malformed"),
             F.min("fault").alias("example"),
-        )
+        ).select("row.*")
+
+    def checked_count(self) -> int:
+        """The number of records, once `rows` are written. Raises ValueError if any is malformed."""
+        seen = self._seen.get
+        if seen["malformed"]:
+            raise ValueError(
+                f"{self._table} has {seen['malformed']} malformed records, as {seen['example']}"
+            )
+        return seen["records"]
 
 
 def _parse(text: Column, kind: str, lenient_counts: bool) -> Column:
@@ -102,50 +135,45 @@ def _parse(text: Column, kind: str, lenient_counts: bool) -> Column:
     return strict(F.regexp_replace(text, r"\.0\z", ""), kind)
 
 
-def _largest_file(spark: SparkSession, path: str) -> int:
-    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
-
-
-def _toggles_quoting() -> Column:
-    """Whether a line holds an odd number of quotes."""
-    return F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
+def _header(spark: SparkSession, path: str) -> list[str]:
+    first = spark.read.options(**DIALECT, **WHOLE_FILES).csv(path, header=False).first()
+    names = [name or "" for name in first or ()]
+    return names[:-1] + [name.removesuffix("\r") for name in names[-1:]]
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Put records that span lines together again; each has the `row_no` of its first line.
+def _survey(spark: SparkSession, path: str, header: list[str], one_line_records: bool) -> bool:
+    """Check on the unparsed lines what Spark's parser cannot: that all files can be read alike.
 
-    Spark's own reader would give such a file to one task. Here the lines of a file that toggle
-    quoting are paired off in order: the first opens a record, the second closes it, and so on.
+    Returns whether a record may end in a quoted value that itself ends in CR.
     """
-    placed = lines.select("value", "_metadata.file_path", "_metadata.file_block_start")
-    lines = numbered_as_read(placed, F.col("file_block_start"), by=["file_path"])
-    line_key = ["file_path", "row_no"]
-    toggling = lines.where(_toggles_quoting()).select("file_path", F.col("row_no").alias("line"))
-    spanned = materialize(
-        numbered(toggling, order=["line"], by=["file_path"])
-        .groupBy("file_path", F.ceil(F.col("row_no") / 2))
-        .agg(F.min("line").alias("first"), F.max("line").alias("last"))
-        .select("file_path", "first", F.explode(F.sequence("first", "last")).alias("row_no"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("row_no", "value")))
-    rejoined = lines.join(spanned, line_key).groupBy("file_path", "first").agg(
-        F.array_join(in_order["value"], "\n")
-    )
-    # After an anti join Spark would move later checks of records down onto the spanned lines.
-    whole = lines.join(spanned, line_key, "left").select(
-        *line_key, F.when(F.isnull("first"), F.col("value")).otherwise("").alias("value")
-    )
-    return whole.union(rejoined).withColumn("value", F.rtrim("value", F.lit("\r")))
-
-
-def _as_columns(records: DataFrame, names: list[str]) -> DataFrame:
-    """Split records into named columns, failing on another header or number of fields."""
-    fields, is_header = F.col("fields"), F.col("row_no") == 1
-    fits = F.when(is_header, fields == F.lit(names)).otherwise(F.size(fields) == len(names))
-    complaint = F.format_string("line %d of %s does not fit the header", "row_no", "file_path")
-    is_data = F.when(F.col("value") == "", False).when(fits, ~is_header)
-    return (
-        records.withColumn("fields", csv_text.fields(F.col("value")))
-        .where(is_data.otherwise(F.raise_error(complaint)))
-        .select(*(empty_as_null(F.get(fields, at)).alias(name) for at, name in enumerate(names)))
+    line = F.col("value")
+    first_line = ",".join(header).partition("\n")[0].replace('"', "").replace("\r", "")
+    could_be_header = line.contains(re.match(r"\w*", "".join(header[:1]))[0])
+    is_header = could_be_header & (F.translate(line, '"\r', "") == first_line)
+    breaks = csv_text.leaves_quote_open(line) | F.left(line, F.length(line) - 1).contains("\r")
+    files = spark.read.text(path, lineSep="\n").groupBy("_metadata.file_path").agg(
+        (F.bool_or(is_header) | F.bool_and(line == "")).alias("headed"),
+        F.bool_or(F.lit(one_line_records) & breaks).alias("broken"),
+        F.bool_or(line.endswith('\r"') | line.endswith('\r"\r')).alias("quoted_return"),
     )
+    stranger, broken, has_quoted_returns = files.agg(
+        F.min(F.when(~F.col("headed"), F.col("file_path"))),
+        F.min(F.when(F.col("broken"), F.col("file_path"))),
+        F.bool_or("quoted_return"),
+    ).first()
+    if stranger:
+        raise ValueError(f"CSV header does not conform to that of the other files: {stranger}")
+    if broken:
+        raise ValueError(f"{broken} cannot be split, since a value in it holds a line break")
+    return bool(has_quoted_returns)
+
+
+def _distinct_names(header: list[str], known: Collection[str]) -> list[str]:
+    names, taken = list(header), {""}
+    written = {name.lower() for name in header}
+    for place in sorted(range(len(header)), key=lambda place: header[place] not in known):
+        if header[place].lower() in taken:
+            numbered = (f"{header[place] or 'column'}_{number}" for number in count(place + 1))
+            names[place] = next(name for name in numbered if name.lower() not in written | taken)
+        taken.add(names[place].lower())
+    return names

@@ -1,53 +1,60 @@
 """Publishing sets of CSV reports so that a reader never sees part of one.
 
-Each publication is a new numbered folder, such as OUTPUT/edition-000003/tool_rollup/. It is
-written under a hidden name and renamed when complete. Earlier editions stay as a record.
+The newest edition is always at OUTPUT/current/, with a folder for each report. It is written under
+a hidden name and renamed when complete. The one that it replaces is kept as a record, under a name
+such as OUTPUT/edition-000003/.
 """
 
 import re
 from collections.abc import Mapping
+from contextlib import ExitStack
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatlens.sources.csv_tables import read_csv, write_csv
+from seatlens.sources.csv_tables import write_csv_tables
 from seatlens.sources.files import Fresh, Location, abandon
 
+CURRENT = "current"
 EDITION_NAME = re.compile(r"edition-(\d+)")
 
 # Written last, for object stores, where renaming a folder is not a single step.
 COMPLETE_MARKER = "_PUBLISHED"
 
 
+def address(output_dir: str, report: str) -> str:
+    """Where the newest edition of a report is always found."""
+    return f"{output_dir}/{CURRENT}/{report}"
+
+
 def publish(spark: SparkSession, output_dir: str, reports: Mapping[str, DataFrame]) -> str:
-    """Publish all reports as the next edition and return its path. A failure leaves no trace."""
+    """Make the reports the current edition and return its path. A failure leaves no trace."""
     output = Location(spark, output_dir)
-    draft = Fresh(output, "_draft")
-    try:
-        for name, rows in reports.items():
-            write_csv(rows, f"{draft}/{name}")
-        edition = _edition(output, max(_numbers(output), default=0) + 1)
-        draft.move_to(edition)
-    except BaseException:
-        abandon(draft)
-        raise
-    (edition / COMPLETE_MARKER).write_text("")
-    return str(edition)
+    draft, current = Fresh(output, "_draft"), output / CURRENT
+    with ExitStack() as undo:
+        undo.callback(abandon, draft)
+        write_csv_tables({f"{draft}/{name}": rows for name, rows in reports.items()})
+        if current.exists():
+            retired = _edition(output, max(_numbers(output), default=0) + 1)
+            current.move_to(retired)
+            undo.callback(retired.move_to, current)
+        draft.move_to(current)
+        undo.callback(current.move_to, draft)
+        (current / COMPLETE_MARKER).write_text("")
+        undo.pop_all()
+    return str(current)
 
 
 def latest_edition(spark: SparkSession, output_dir: str) -> str:
-    """The path of the newest complete edition."""
+    """The path of the newest complete edition: the current one, unless its publisher was killed."""
     output = Location(spark, output_dir)
-    for number in sorted(_numbers(output), reverse=True):
-        if (_edition(output, number) / COMPLETE_MARKER).exists():
-            return str(_edition(output, number))
+    earlier = (_edition(output, number) for number in sorted(_numbers(output), reverse=True))
+    for edition in chain([output / CURRENT], earlier):
+        if (edition / COMPLETE_MARKER).exists():
+            return str(edition)
     raise FileNotFoundError(f"nothing has been published in {output}")
 
 
-def read_published(spark: SparkSession, output_dir: str, report: str) -> DataFrame:
-    """A report of the newest edition, as text columns."""
-    return read_csv(spark, f"{latest_edition(spark, output_dir)}/{report}")
-
-
 def _numbers(output: Location) -> list[int]:
     return [int(found[1]) for name in output.names() if (found := EDITION_NAME.fullmatch(name))]
 

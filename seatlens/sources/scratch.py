@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from seatlens.sources.files import Fresh, Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], Fresh] = {}
+_folders_of_rows: WeakKeyDictionary[DataFrame, Fresh] = WeakKeyDictionary()
 _made_in_scope: ContextVar[list[Fresh] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -42,7 +44,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     rows.write.parquet(str(folder))
-    return spark.read.schema(rows.schema).parquet(str(folder))
+    written = spark.read.schema(rows.schema).parquet(str(folder))
+    _folders_of_rows[written] = folder
+    return written
+
+
+def release(*results: DataFrame) -> None:
+    """Clear results of `materialize` that nothing will read again."""
+    for rows in results:
+        _folders_of_rows.pop(rows).discard()
 
 
 @contextmanager

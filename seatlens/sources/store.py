@@ -3,13 +3,16 @@
 Spark's overwrite mode clears a table before it writes, so a failed job loses data and readers
 see half a table. Here Spark writes every change to a new folder, and a small numbered manifest
 says which folders make up each table. Publishing the next manifest is the only visible step.
+
+An upsert rewrites nothing. Its rows and deletions are appended to a companion table of patches,
+which reads apply, until `compact` folds them in.
 """
 
 import json
 import threading
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,15 +20,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seatlens.operators.skew import distinct_keys
-from seatlens.session import apply_defaults
+from seatlens.session import apply_defaults, side_by_side
+from seatlens.sources import catalog_views
+from seatlens.sources.catalog_views import quoted
 from seatlens.sources.files import Fresh, Location, abandon
 from seatlens.sources.scratch import scratch_path
 
+MANIFESTS = "_manifests"
 PART = "_part"
+# The part of the rows for which `split_by` is null.
+NO_PART = "none"
 
 # A part that has been appended to more often than this is rewritten as one folder.
 MOST_FOLDERS = 24
 
+# A table's rows with its patches applied: of each patched key, only those of its last batch.
+PATCHED_ROWS_SQL = """
+SELECT {columns} FROM {base} AS base
+LEFT ANTI JOIN (SELECT _key.* FROM (SELECT DISTINCT struct({key}) AS _key FROM {patches}))
+    USING ({key})
+UNION ALL
+SELECT {columns} FROM {patches} AS patches
+JOIN (SELECT {key}, max(_batch) AS _batch FROM {patches} GROUP BY ALL) USING ({key}, _batch)
+WHERE NOT _deleted
+"""
+
 
 @dataclass(frozen=True)
 class Table:
@@ -41,6 +60,12 @@ class Table:
     split_by: str = "0"
     rebalance: bool = True
 
+    @property
+    def patches(self) -> "Table":
+        """The table that holds this one's upserts until they are compacted."""
+        columns = f"{self.columns}, _deleted boolean, _batch bigint"
+        return Table(f"{self.name}_patches", columns, self.split_by)
+
 
 def hashed(*columns: str) -> str:
     """A `split_by` that spreads keys evenly over the store's buckets."""
@@ -52,6 +77,7 @@ class _Draft(threading.local):
 
     manifest: dict | None = None
     folders: list[Fresh]
+    claimed: list[str]
 
 
 class Store:
@@ -60,32 +86,29 @@ class Store:
     Jobs that share this object take turns at writing. Only one application may write at a time.
 
     `buckets` is the number of parts of hashed tables. It is fixed by the first write and
-    defaults to the number of cores in the cluster.
+    defaults to the number of cores in the cluster; aim for about a gigabyte in each.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = apply_defaults(spark)
         self.root = Location(spark, root)
         buckets = buckets or spark.sparkContext.defaultParallelism
-        self._manifest = {"version": 0, "buckets": buckets, "tables": {}}
+        self._manifest = {"version": 0, "buckets": buckets, "tables": {}, "views": {}}
         self._draft = _Draft()
         self._turn = threading.Lock()
-        self._views: dict[Table, str] = {}
         self.refresh()
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None) -> "Store":
+    def at(cls, spark: SparkSession, root: str | None, buckets: int | None = None) -> "Store":
         """The store at `root`, or without one a new store in scratch space."""
-        return cls(spark, root or scratch_path(spark, "store"))
+        return cls(spark, root or scratch_path(spark, "store"), buckets)
 
     def refresh(self) -> None:
-        """Catch up with the latest published state, in the views made by `expose` too."""
-        folder = self.root / "_manifests"
+        """Catch up with the latest published state."""
+        folder = self.root / MANIFESTS
         newest = folder.last_name("*.json")
         if newest not in (None, _file_name(self._manifest)):
-            self._manifest = json.loads((folder / newest).read_text())
-            for table in list(self._views):
-                self.expose(table)
+            self._manifest = self._manifest | json.loads((folder / newest).read_text())
 
     def has(self, table: Table) -> bool:
         """Whether the table has ever been written."""
@@ -104,36 +127,55 @@ class Store:
 
     def parts(self, table: Table) -> list[str]:
         """The parts that hold rows, as text."""
-        return sorted(self._folders(table))
+        return sorted(self._folders(table).keys() | self._folders(table.patches).keys())
 
     def parts_touched(self, table: Table, rows: DataFrame) -> list[str]:
         """The stored parts in which some of `rows` belong."""
-        stored = self._folders(table)
+        stored = set(self.parts(table))
         touched = rows.select(self._part(table)).distinct().collect() if stored else []
         return [part for (part,) in touched if part in stored]
 
-    def parts_from(self, table: Table, rows: DataFrame) -> list[str]:
-        """The stored parts of a table split by date, from the earliest of `rows` on."""
+    def days_between(self, table: Table, rows: DataFrame, first: Column, last: Column) -> list[str]:
+        """The parts of a table split by day that lie between some row's `first` and `last` time.
+
+        The part of the rows without a day is always among them.
+        """
         stored = self.parts(table)
-        first = rows.agg(F.min(self._part(table))).first()[0] if stored else None
-        return [part for part in stored if part >= first] if first else []
+        since, until = (F.to_date(time).cast("string") for time in (first, last))
+        spans = rows.groupBy(since).agg(F.max(until)).collect() if stored else []
+        return [day for day in stored if day == NO_PART or any(a <= day <= b for a, b in spans)]
 
     def read(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
         """The table, or some of its parts, as of now. Later writes do not affect the result."""
-        stored = self._folders(table)
-        wanted = stored.keys() if parts is None else stored.keys() & set(parts)
-        return self._scan(table, [folder for part in sorted(wanted) for folder in stored[part]])
+        wanted = self.parts(table) if parts is None else sorted(set(parts))
+        base, patches = (self._paths(side, wanted) for side in (table, table.patches))
+        rows = self._scan(table, base)
+        if not patches:
+            return rows
+        # Columns go by position, since the names of a file's extra columns may hold anything.
+        places = {name: f"c{place}" for place, name in enumerate(rows.columns)}
+        key = [places[name] for name in self._tables()[table.patches.name]["key"]]
+        return self.spark.sql(
+            _patched_rows(places.values(), key, "{base}", "{patches}"),
+            base=rows.toDF(*places.values()),
+            patches=self._scan(table.patches, patches)
+            .to(self.schema(table).add("_deleted", "boolean").add("_batch", "long"))
+            .toDF(*places.values(), "_deleted", "_batch"),
+        ).toDF(*places)
 
     def matching(self, table: Table, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with a row of `keys`, whose columns must fix the part."""
         nearby = self.read(table, self.parts_touched(table, keys))
         return nearby.join(distinct_keys(keys), keys.columns, "left_semi").to(nearby.schema)
 
-    def expose(self, table: Table) -> str:
-        """The name of a temporary view that follows the table through later writes."""
-        view = self._views.setdefault(table, f"{table.name}_{uuid4().hex}")
-        self.read(table).createOrReplaceTempView(view)
-        return view
+    def keep_views(self, definitions: Mapping[str, str]) -> None:
+        """Save views in the catalog, by qualified name, from SQL in which {NAME} is a stored table.
+
+        They are recorded in the store, so every later write, by any session, moves them on too.
+        """
+        with self.atomically():
+            self._draft.manifest["views"] = self._draft.manifest["views"] | dict(definitions)
+            self._draft.claimed += definitions
 
     def seed(self, table: Table, rows: DataFrame) -> None:
         """Give a table its starting rows, unless an earlier run has done so."""
@@ -146,6 +188,18 @@ class Store:
         with self.atomically():
             return self.replace_parts(table, rows, self.parts(table))
 
+    def replace_all(self, tables: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+        """`replace` several tables in one step, writing them side by side."""
+        with self.atomically():
+            folders = {table: self._new_folder(table) for table in tables}
+            written = side_by_side(
+                self.spark, lambda table: self._write(table, tables[table], folders[table]), tables
+            )
+            return {
+                table: self._adopt(table, rows.schema, written[table], self.parts(table))
+                for table, rows in tables.items()
+            }
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows. Returns the added rows as stored."""
         return self.replace_parts(table, rows, [])
@@ -174,19 +228,46 @@ class Store:
             merged = kept.to(nearby.schema).unionByName(rows, allowMissingColumns=True)
             return self.replace_parts(table, merged, parts)
 
+    def upsert(
+        self, table: Table, rows: DataFrame, key: Sequence[str], deleting: DataFrame | None = None
+    ) -> DataFrame:
+        """Make `rows` the only rows of their keys, and remove those of other keys in `deleting`.
+
+        Only these rows and keys are written. The key must have no nulls and must fix the part, and
+        a key that has been upserted must not be appended to later. Returns `rows` as stored.
+        """
+        with self.atomically():
+            schema = self.schema(table)
+            known = {name.lower() for name in schema.names}
+            added = [field for field in rows.schema.toNullable() if field.name.lower() not in known]
+            schema = StructType([*schema, *added])
+            if not self.parts(table):
+                return self.append(table, rows.to(schema))
+
+            changes = rows.to(schema).withColumn("_deleted", F.lit(False))
+            if deleting is not None:
+                gone = deleting.select(*key).to(schema)
+                changes = changes.union(gone.withColumn("_deleted", F.lit(True)))
+            batch = self._tables().get(table.patches.name, {}).get("batches", 0) + 1
+            written = self.append(table.patches, changes.withColumn("_batch", F.lit(batch).cast("long")))
+            self._note(table.patches, key=list(key), batches=batch)
+            self._note(table, schema=schema.jsonValue())
+            return written.where(~F.col("_deleted")).drop("_deleted", "_batch")
+
+    def compact(self) -> list[str]:
+        """Fold all upserts into their tables, which makes reads cheaper. Returns the tables' names."""
+        with self.atomically():
+            patched = [table for table in self._declared() if self._folders(table.patches)]
+            for table in patched:
+                parts = self.parts(table.patches)
+                self.replace_parts(table, self.read(table, parts), parts)
+        return [table.name for table in patched]
+
     def replace_parts(self, table: Table, rows: DataFrame, parts: Iterable[str]) -> DataFrame:
         """Empty the given parts and add `rows`, whose schema becomes the table's."""
         with self.atomically():
-            added, stored = self._write(table, rows), self._folders(table)
-            folders = {part: stored[part] for part in stored.keys() - set(parts)}
-            for part, path in added.items():
-                folders[part] = [*folders.get(part, []), path]
-            schema = rows.schema.toNullable().jsonValue()
-            self._tables()[table.name] = {"schema": schema, "parts": folders}
-
-            if crowded := [part for part in added if len(folders[part]) > MOST_FOLDERS]:
-                self.replace_parts(table, self.read(table, crowded), crowded)
-            return self._scan(table, list(added.values()))
+            added = self._write(table, rows, self._new_folder(table))
+            return self._adopt(table, rows.schema, added, set(parts))
 
     @contextmanager
     def atomically(self) -> Iterator[None]:
@@ -199,7 +280,7 @@ class Store:
             self.refresh()
             last = self._manifest
             manifest = {**last, "version": last["version"] + 1, "tables": dict(last["tables"])}
-            draft.manifest, draft.folders = manifest, []
+            draft.manifest, draft.folders, draft.claimed = manifest, [], []
             try:
                 yield
             except BaseException:
@@ -207,8 +288,14 @@ class Store:
                 raise
             finally:
                 draft.manifest = None
-            if draft.folders:
+            shown = self._view_queries()
+            if draft.folders or manifest["views"] != last["views"]:
                 self._publish(manifest)
+            for view, query in self._view_queries().items():
+                if view in draft.claimed:
+                    catalog_views.define(self.spark, view, query, owner=str(self.root))
+                elif query != shown[view]:
+                    catalog_views.repoint(self.spark, view, query, owner=str(self.root))
 
     def superseded(self) -> list[str]:
         """Folders that no table uses any more.
@@ -225,9 +312,26 @@ class Store:
                 unused += folders - live if folders & live else [f"{name}/{write}"]
         return [f"{self.root}/{folder}" for folder in sorted(unused)]
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        folder = Fresh(self.root / table.name, "write")
-        self._draft.folders.append(folder)
+    def _adopt(
+        self, table: Table, schema: StructType, added: dict[str, str], emptied: Collection[str]
+    ) -> DataFrame:
+        for side in filter(self.has, (table, table.patches)):
+            stored = self._folders(side)
+            self._note(side, parts={part: stored[part] for part in stored.keys() - emptied})
+        folders = dict(self._folders(table))
+        for part, path in added.items():
+            folders[part] = [*folders.get(part, []), path]
+        self._note(table, schema=schema.toNullable().jsonValue(), parts=folders)
+
+        if crowded := [part for part in added if len(folders[part]) > MOST_FOLDERS]:
+            self.replace_parts(table, self.read(table, crowded), crowded)
+        return self._scan(table, list(added.values()))
+
+    def _new_folder(self, table: Table) -> Fresh:
+        self._draft.folders.append(Fresh(self.root / table.name, "write"))
+        return self._draft.folders[-1]
+
+    def _write(self, table: Table, rows: DataFrame, folder: Fresh) -> dict[str, str]:
         rows = rows.withColumn(PART, self._part(table))
         # Rebalancing gives each part few files, yet spreads a huge part over many tasks.
         laid_out = rows.hint("rebalance", PART) if table.rebalance else rows
@@ -235,9 +339,9 @@ class Store:
         return self._parts_in(f"{table.name}/{folder.name}")
 
     def _publish(self, manifest: dict) -> None:
-        unlisted = Fresh(self.root / "_manifests", "draft")
+        unlisted = Fresh(self.root / MANIFESTS, "draft")
         unlisted.write_text(json.dumps(manifest))
-        unlisted.move_to(self.root / f"_manifests/{_file_name(manifest)}")
+        unlisted.move_to(self.root / MANIFESTS / _file_name(manifest))
         self.refresh()
 
     def _parts_in(self, folder: str) -> dict[str, str]:
@@ -247,12 +351,43 @@ class Store:
     def _tables(self) -> dict[str, dict]:
         return (self._draft.manifest or self._manifest)["tables"]
 
+    def _declared(self) -> list[Table]:
+        return [Table(**entry["table"]) for entry in self._tables().values() if "table" in entry]
+
+    def _note(self, table: Table, **facts: object) -> None:
+        tables = self._tables()
+        tables[table.name] = tables.get(table.name, {}) | facts | {"table": asdict(table)}
+
+    def _view_queries(self) -> dict[str, str]:
+        views = self._manifest["views"]
+        named = [t for t in self._declared() if any(f"{{{t.name}}}" in q for q in views.values())]
+        tables = {table.name: self._as_sql(table) for table in named}
+        return {view: query.format_map(tables) for view, query in views.items()}
+
+    def _as_sql(self, table: Table) -> str:
+        """A subquery that reads the table's declared columns as they are now."""
+        fields, paths = StructType.fromDDL(table.columns), self._paths(table, self.parts(table))
+        if paths:
+            files = quoted(f"{self.root}/{{{','.join(paths)}}}")
+            base = f"(SELECT {', '.join(fields.names)} FROM parquet.{files})"
+        else:
+            blanks = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
+            base = f"(SELECT {', '.join(blanks)} WHERE false)"
+        if not self._folders(table.patches):
+            return base
+        key = self._tables()[table.patches.name]["key"]
+        return f"({_patched_rows(fields.names, key, base, self._as_sql(table.patches))})"
+
+    def _paths(self, table: Table, parts: Iterable[str]) -> list[str]:
+        stored = self._folders(table)
+        return [folder for part in parts for folder in stored.get(part, [])]
+
     def _folders(self, table: Table) -> dict[str, list[str]]:
         return self._tables()[table.name]["parts"] if self.has(table) else {}
 
     def _part(self, table: Table) -> Column:
         part = F.expr(table.split_by.format(buckets=self._manifest["buckets"]))
-        return F.coalesce(part.cast("string"), F.lit("none"))
+        return F.coalesce(part.cast("string"), F.lit(NO_PART))
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         schema = self.schema(table)
@@ -262,5 +397,11 @@ class Store:
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}" for name in folders))
 
 
+def _patched_rows(columns: Iterable[str], key: Iterable[str], base: str, patches: str) -> str:
+    return PATCHED_ROWS_SQL.format(
+        columns=", ".join(columns), key=", ".join(key), base=base, patches=patches
+    )
+
+
 def _file_name(manifest: dict) -> str:
     return f"{manifest['version']:012d}.json"

@@ -1,10 +1,17 @@
-"""Reading a data folder that holds one Parquet file or folder, NAME.parquet, per table."""
+"""Reading a data folder: one Parquet file or folder, NAME.parquet, per table, or a loaded store."""
+
+import json
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from seatlens.schemas import require_columns
+from seatlens.schemas import REQUIRED_COLUMNS, ddl, require_columns
 from seatlens.session import apply_defaults
+from seatlens.sources.catalog_views import quoted
 from seatlens.sources.files import Location
+from seatlens.sources.store import MANIFESTS, Store, Table
 
 # A backlog is worked off in micro-batches of about this much input for each core.
 BATCH_BYTES_PER_CORE = 256 * 2**20
@@ -20,12 +27,22 @@ def locate(spark: SparkSession, data_dir: str, *names: str) -> list[Location]:
 
 def sql_names(spark: SparkSession, data_dir: str, *names: str) -> dict[str, str]:
     """For each table, the name by which Spark SQL reads its files as they are at that moment."""
-    paths = (str(place).replace("`", "``") for place in locate(spark, data_dir, *names))
-    return {name: f"parquet.`{path}`" for name, path in zip(names, paths)}
+    places = locate(spark, data_dir, *names)
+    return {name: f"parquet.{quoted(str(place))}" for name, place in zip(names, places)}
+
+
+def loaded_store(spark: SparkSession, data_dir: str, name: str) -> Store | None:
+    """The folder as a store, if the named audit input has been loaded into it."""
+    if name not in REQUIRED_COLUMNS or not Location(spark, f"{data_dir}/{MANIFESTS}").exists():
+        return None
+    store = Store(spark, data_dir)
+    return store if store.has(_stored_input(name)) else None
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table. Fails if it is missing, or is an audit input without a required column."""
+    if store := loaded_store(spark, data_dir, name):
+        return store.read(_stored_input(name))
     (place,) = locate(spark, data_dir, name)
     table = apply_defaults(spark).read.parquet(str(place))
     require_columns(name, table.columns)
@@ -53,3 +70,15 @@ def stream_table(
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     # By default it would also skip a new file whose modification time is over a week old.
     return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(path)
+
+
+def literal_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A few rows of settings or results. Unlike `createDataFrame`, this needs no Python worker."""
+    schema = StructType.fromDDL(columns)
+    text = json.dumps([dict(zip(schema.names, row)) for row in rows])
+    listed = F.from_json(F.lit(text), ArrayType(schema), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
+def _stored_input(name: str) -> Table:
+    return Table(name, ddl(REQUIRED_COLUMNS[name]))

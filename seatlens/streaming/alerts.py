@@ -26,7 +26,7 @@ LEAVER_ALERTS = Table(
 SPELLS_OF_USE = Table(
     "spells_of_use",
     "sub_id string, session_start timestamp_ntz, session_end timestamp_ntz",
-    "trunc(session_end, 'month')",
+    "to_date(session_end)",
 )
 INACTIVITY_ALERTS = Table(
     "inactivity_alerts",
@@ -85,20 +85,21 @@ def watch_inactivity(
     event_time = clock(INACTIVITY_ALERTS.name)
 
     def update(batch: DataFrame) -> None:
-        added = extend_sessions(store, SPELLS_OF_USE, batch, silence)
-        # A spell is settled if it ended long before both the new logins and the former event time.
-        cutoff = F.col("login_time") - F.lit(silence)
-        times = store.read(event_time).union(added.select("session_start"))
-        unsettled = times.withColumns({"session_end": cutoff, "last_login": cutoff})
-
-        now = advance(store, event_time, added.select("session_end"))
-        ends = store.read(SPELLS_OF_USE, store.parts_from(SPELLS_OF_USE, unsettled)).select(
-            "sub_id",
-            F.col("session_end").alias("last_login"),
-            (F.col("session_end") + F.lit(silence)).alias("alert_at"),
-        )
-        months = store.parts_from(INACTIVITY_ALERTS, unsettled)
-        store.replace_parts(INACTIVITY_ALERTS, ends.where(F.col("alert_at") < now), months)
+        replaced, spells = extend_sessions(store, SPELLS_OF_USE, batch, silence)
+        former = store.read(event_time)
+        now = advance(store, event_time, spells.select("session_end"))
+
+        def alerts_of(ended: DataFrame) -> DataFrame:
+            end = F.col("session_end")
+            times = end.alias("last_login"), (end + F.lit(silence)).alias("alert_at")
+            return ended.select("sub_id", *times).where(F.col("alert_at") < now)
+
+        # Untouched spells matter only if they have fallen due since the former event time.
+        cutoffs = (F.col(time) - F.lit(silence) for time in ("login_time", "now"))
+        days = store.days_between(SPELLS_OF_USE, former.withColumn("now", now), *cutoffs)
+        due = alerts_of(store.read(SPELLS_OF_USE, days)).where(F.col("alert_at") >= former.scalar())
+        raised = alerts_of(spells).union(due).distinct()
+        store.upsert(INACTIVITY_ALERTS, raised, ["sub_id", "last_login"], alerts_of(replaced))
 
     logins = successful(events, "sub_id").select("sub_id", "login_time")
     return start(store, INACTIVITY_ALERTS.name, logins, update, every)
@@ -126,15 +127,15 @@ def watch_activation(
         """The grant days that are still pending, or that a new login could fall within."""
         if not store.parts(event_time):
             return store.parts(ACTIVATIONS)
-        times = stack([new_logins, store.read(event_time)])
-        earliest_grant = (F.col("login_time") - F.lit(grace)).alias("granted_at")
-        return store.parts_from(ACTIVATIONS, times.select(earliest_grant))
+        times = stack([new_logins.withColumn("until", F.col("login_time")), store.read(event_time)])
+        until = F.coalesce(F.to_date("until"), F.lit(date.max))
+        return store.days_between(ACTIVATIONS, times, F.col("login_time") - F.lit(grace), until)
 
     def update(batch: DataFrame) -> None:
         arrived = materialize(batch.where(present("change_id")).select(grants.columns).distinct())
         repeats = store.matching(ACTIVATIONS, arrived.select("change_id", "granted_at"))
-        grant_times = arrived.select(F.col("granted_at").alias("login_time"))
-        old_logins = store.read(SEAT_LOGINS, store.parts_from(SEAT_LOGINS, grant_times))
+        in_grace = F.col("granted_at"), F.col("granted_at") + F.lit(grace)
+        old_logins = store.read(SEAT_LOGINS, store.days_between(SEAT_LOGINS, arrived, *in_grace))
         new_logins = store.append(
             SEAT_LOGINS, batch.where(present("login_time")).select(logins.columns)
         )

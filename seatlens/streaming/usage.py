@@ -1,6 +1,6 @@
 """Usage tables kept current from the sign-on stream."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +30,16 @@ ROLLING_USAGE = Table(
     "rolling_usage",
     "tool_name string, window_end date, logins bigint, active_seats bigint, low_usage_seats bigint",
 )
+# Sessions lie under the day on which they end. The few that last longer than a day lie apart, so
+# that a late login finds all that it can touch among these and in the days around it.
+ORDINARY_SESSION = timedelta(days=1)
 SESSIONS = Table(
     "login_sessions",
     "sub_id string, session_start timestamp_ntz, session_end timestamp_ntz, logins bigint",
-    "to_date(session_end)",
+    f"CASE WHEN session_end <= session_start + INTERVAL {ORDINARY_SESSION.days} DAY "
+    "THEN to_date(session_end) END",
 )
+SESSION_KEY = ["sub_id", "session_start", "session_end"]
 
 
 def land_logins(store: Store, events: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -80,7 +85,7 @@ def track_monthly_usage(
         )
         both = store.matching(MONTHLY_USAGE, added.select(key)).unionByName(added)
         counts = both.groupBy(key).agg(F.sum("login_count").alias("login_count"))
-        store.merge(MONTHLY_USAGE, counts, replacing=added.select(key))
+        store.upsert(MONTHLY_USAGE, counts, key)
 
     logins = successful(events, *SEAT_KEY).select(*EVENT_KEY, *SEAT_KEY)
     return start(store, MONTHLY_USAGE.name, logins, update, every)
@@ -103,9 +108,9 @@ def track_rolling_usage(
             .groupBy(*seat, F.to_date("login_time").alias("day"))
             .agg(F.count("*").alias("logins"))
         )
-        recent = store.parts_from(SEAT_DAYS, added.select(reach_back.alias("day")))
+        nearby = store.days_between(SEAT_DAYS, added, reach_back, reach_ahead)
         known = materialize(
-            store.read(SEAT_DAYS, recent)
+            store.read(SEAT_DAYS, nearby)
             .join(_reaches(added, seat, reach_back, reach_ahead), seat)
             .where(F.col("day").between(F.col("since"), F.col("until")))
             .select(added.columns)
@@ -132,27 +137,32 @@ def track_sessions(
     seen = ledger(SESSIONS.name, "sub_id")
 
     def update(batch: DataFrame) -> None:
-        extend_sessions(store, SESSIONS, store.insert_new(seen, batch, EVENT_KEY), gap)
+        unseen = store.insert_new(seen, batch, EVENT_KEY)
+        extend_sessions(store, SESSIONS, unseen, gap, longest=ORDINARY_SESSION)
 
     logins = successful(events, "sub_id").select(*EVENT_KEY, "sub_id")
     return start(store, SESSIONS.name, logins, update, every)
 
 
-def extend_sessions(store: Store, table: Table, logins: DataFrame, gap: timedelta) -> DataFrame:
-    """Work logins into stored sessions that are split by their end. Returns the logins' bursts."""
+def extend_sessions(
+    store: Store, table: Table, logins: DataFrame, gap: timedelta, longest: timedelta | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Work logins into stored sessions. Returns those replaced and those that replace them.
+
+    The table is split by the day of a session's end, for sessions that last at most `longest`.
+    """
     begin, end = F.col("session_start"), F.col("session_end")
     reach_back, reach_ahead = begin - F.lit(gap), end + F.lit(gap)
     added = materialize(bursts(logins, gap))
-    recent = store.parts_from(table, added.select(reach_back.alias("session_end")))
+    latest_end = reach_ahead + F.lit(longest) if longest else F.lit(date.max)
     touched = materialize(
-        store.read(table, recent)
+        store.read(table, store.days_between(table, added, reach_back, latest_end))
         .join(_reaches(added, ["sub_id"], reach_back, reach_ahead), "sub_id")
         .where((end >= F.col("since")) & (begin <= F.col("until")))
         .drop("since", "until")
     )
     merged = merge_sessions(stack([touched, added]), gap).select(touched.columns)
-    store.merge(table, merged, replacing=touched.select("sub_id", end))
-    return added
+    return touched, store.upsert(table, merged, SESSION_KEY, deleting=touched)
 
 
 def _reaches(rows: DataFrame, keys: list[str], back: Column, ahead: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from seatlens import Store, build_session
 from tests import worked_example
@@ -54,6 +54,12 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"), buckets=4)
 
 
+@pytest.fixture
+def run(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., DataFrame]:
+    """A function that runs a query over the given rows, with all other tables empty."""
+    return lambda query, **tables: query(spark, write_tables(tmp_path_factory.mktemp("rows"), **tables))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

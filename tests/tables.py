@@ -15,6 +15,7 @@ ARROW_TYPES = {
     "texts": pa.list_(pa.string()),
     "count": pa.int64(),
     "money": pa.decimal128(18, 2),
+    "steps": pa.list_(pa.struct({"from_seats": pa.int64(), "seat_cost": pa.decimal128(18, 2)})),
     "date": pa.date32(),
     "time": pa.timestamp("us"),
 }
@@ -40,6 +41,10 @@ LAYOUTS = {
         "exported_at:time"
     ),
     "csv_files": "file_id:count drop_id:count target_table csv_text received_at:time",
+    "vendor_contracts": (
+        "contract_id:count tool_name renewal_date:date term_months:count min_seats:count "
+        "base_cost:money price_steps:steps"
+    ),
 }
 
 FROM_TEXT = {"money": Decimal, "date": date.fromisoformat, "time": datetime.fromisoformat}

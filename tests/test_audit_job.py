@@ -12,6 +12,7 @@ from seatlens.plans.ingest import export_inputs, load_inputs
 from seatlens.queries import reporting, waste
 from seatlens.schemas import REQUIRED_COLUMNS
 from seatlens.sources import editions
+from seatlens.sources.files import Location
 from seatlens.sources.store import Store
 from seatlens.sources.tables import read_named, read_table
 from tests import worked_example
@@ -25,11 +26,10 @@ def csv_dir(spark, example_dir, tmp_path_factory):
     return folder
 
 
-def records(spark, output_dir, report):
-    """A published report as Python's own CSV reader sees it."""
-    edition = Path(editions.latest_edition(spark, str(output_dir)).removeprefix("file:"))
+def records(output_dir, report):
+    """A report as Python's own CSV reader sees it at its fixed address."""
     found = []
-    for path in sorted((edition / report).glob("*.csv")):
+    for path in sorted(Path(output_dir, "current", report).glob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
             found += csv.DictReader(file)
     return found
@@ -40,12 +40,12 @@ def test_a_full_run_and_a_restart_from_stored_tables_agree(spark, csv_dir, store
     reports = str(tmp_path / "new" / "reports")
     summary = [(7, 122, 1464, "$122", "$1,464")]
     assert audit.run(store, reports, csv_dir).collect() == summary
-    published = records(spark, reports, audit.TOOL_REPORT)
+    published = records(reports, audit.TOOL_REPORT)
     for text in ("step load finished", "7 of 10 licenses", "55.0%", "top tool crm", "threshold=4"):
         assert text in caplog.text
 
     assert audit.run(Store(spark, str(store.root)), reports).collect() == summary
-    assert records(spark, reports, audit.TOOL_REPORT) == published
+    assert records(reports, audit.TOOL_REPORT) == published
 
 
 def test_feeds_update_loaded_tables_and_apply_again_after_a_reload(spark, csv_dir, store, tmp_path):
@@ -68,10 +68,10 @@ def test_analysis_only_needs_loaded_tables(store, tmp_path, caplog):
 
 def test_reports_are_plain_csv_with_text_and_order_intact(spark, example_dir, tmp_path):
     reporting.publish_reports(spark, example_dir, str(tmp_path))
-    seats = {row["sub_id"]: row for row in records(spark, tmp_path, audit.SEAT_REPORT)}
+    seats = {row["sub_id"]: row for row in records(tmp_path, audit.SEAT_REPORT)}
     assert list(seats["S09"]) == waste.waste_report(spark, example_dir).columns
     assert seats["S09"]["name"] == worked_example.EMPLOYEES[4][1]
-    assert [list(row.values()) for row in records(spark, tmp_path, audit.DEPARTMENT_REPORT)] == [
+    assert [list(row.values()) for row in records(tmp_path, audit.DEPARTMENT_REPORT)] == [
         ["Sales", "5", "106.00", "1272.00"],
         ["HR", "1", "8.00", "96.00"],
     ]
@@ -84,14 +84,53 @@ def test_a_failed_publication_keeps_the_previous_edition(spark, tmp_path):
     with pytest.raises(Exception, match="disk full"):
         editions.publish(spark, str(tmp_path), {"first": spark.range(5), "second": failing})
     assert set(tmp_path.rglob("*")) == files
-    assert records(spark, tmp_path, "first") == [{"id": "0"}]
+    assert records(tmp_path, "first") == [{"id": "0"}]
+
+
+def test_the_address_shows_only_the_newest_edition_and_earlier_ones_are_kept(spark, tmp_path):
+    for rows in (spark.range(5), spark.range(7, 8)):
+        editions.publish(spark, str(tmp_path), {"report": rows})
+    assert records(tmp_path, "report") == [{"id": "7"}]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["current", "edition-000001"]
+
+
+def test_a_failure_in_the_last_step_puts_the_previous_edition_back(spark, tmp_path, monkeypatch):
+    editions.publish(spark, str(tmp_path), {"report": spark.range(1)})
+    files = set(tmp_path.rglob("*"))
+
+    def fail(*_arguments):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(Location, "write_text", fail)
+    with pytest.raises(OSError, match="disk full"):
+        editions.publish(spark, str(tmp_path), {"report": spark.range(5)})
+    assert set(tmp_path.rglob("*")) == files
 
 
 def test_an_edition_that_was_never_completed_is_passed_over(spark, tmp_path):
-    complete = editions.publish(spark, str(tmp_path), {"report": spark.range(1)})
-    (tmp_path / "edition-000002").mkdir()
-    assert editions.latest_edition(spark, str(tmp_path)) == complete
-    assert editions.publish(spark, str(tmp_path), {"report": spark.range(1)}).endswith("000003")
+    current = editions.publish(spark, str(tmp_path), {"report": spark.range(1)})
+    (tmp_path / "current").rename(tmp_path / "edition-000001")
+    (tmp_path / "current").mkdir()
+    assert editions.latest_edition(spark, str(tmp_path)).endswith("edition-000001")
+    editions.publish(spark, str(tmp_path), {"report": spark.range(1)})
+    assert editions.latest_edition(spark, str(tmp_path)) == current
+
+
+def test_queries_run_on_loaded_tables_under_the_users_rules(spark, csv_dir, tmp_path, monkeypatch, caplog):
+    store_dir = str(tmp_path / "store")
+    cli.main(["load", "--store", store_dir, "--csv", csv_dir, "--buckets", "2"])
+    files = set(tmp_path.rglob("*"))
+    assert reporting.audit_stored_tables(spark, store_dir).first()[:3] == (10, 7, 122)
+
+    monkeypatch.setenv("LOW_USAGE_THRESHOLD", "5")
+    monkeypatch.setenv("WASTE_LABEL_AT_RISK", "Review")
+    cli.main(["query", "cohort_retention", store_dir])
+    assert "cohort_retention does not use LOW_USAGE_THRESHOLD, WASTE_LABEL_AT_RISK" in caplog.text
+    assert set(tmp_path.rglob("*")) == files
+
+    cli.main(["query", "category_summary", store_dir, "--output", str(tmp_path / "summary")])
+    assert ("Review", 4, 39) in spark.read.parquet(str(tmp_path / "summary")).collect()
+    assert "low_usage_threshold=5" in caplog.text
 
 
 def test_audit_command_takes_its_rules_from_the_environment(csv_dir, tmp_path, monkeypatch, capsys):

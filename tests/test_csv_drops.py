@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import pytest
 
-from seatlens.plans.drops import DROP_QUARANTINE, DROP_TABLES, SCAN_QUARANTINE
+from seatlens.plans.drops import AUDIT_REJECTIONS, DROP_QUARANTINE, DROP_TABLES, SCAN_QUARANTINE
 from seatlens.queries import drops
 from seatlens.schemas import COLUMN_TYPES, MONEY, REQUIRED_COLUMNS, SEAT_KEY
 from seatlens.sources.store import Store
@@ -178,6 +178,22 @@ def test_audit(spark, delivery):
     assert_same_rows(drops.audit_csv_drops(spark, data_dir), expected)
 
 
+def test_every_rejected_drop_is_kept_with_its_reasons(spark, tmp_path):
+    headers = {name: ",".join(columns) for name, columns in REQUIRED_COLUMNS.items()}
+    del headers["usage_logs"]
+    texts = headers | {"employees": "emp_id,name,email"}
+    deliveries = [(drop_id, *file) for drop_id in range(12) for file in texts.items()]
+    data_dir = write_tables(tmp_path, csv_files=[(n, *file) for n, file in enumerate(deliveries)])
+    assert drops.audit_csv_drops(spark, data_dir, str(tmp_path / "store")).isEmpty()
+    faults = [("usage_logs", "no file"), ("employees", "lacks columns department, status")]
+    for reasons in (
+        Store(spark, str(tmp_path / "store")).read(AUDIT_REJECTIONS),
+        drops.rejected_csv_drops(spark, data_dir),
+    ):
+        expected = [(drop_id, *fault) for drop_id in range(12) for fault in faults]
+        assert_same_rows(reasons["drop_id", "target_table", "reason"], expected)
+
+
 def test_reruns_store_each_drop_once_and_pick_up_late_files(spark, tmp_path):
     headers = {name: ",".join(columns) for name, columns in REQUIRED_COLUMNS.items()}
     texts = headers | {"employees": headers["employees"] + "\nE1,,,,\nshort record"}

@@ -1,11 +1,12 @@
 """Reporting lines and identity links in shapes that are hard: deep, wide and looping."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from seatlens.operators.hierarchy import roll_up
+from seatlens.operators.hierarchy import doubled_pointers, roll_up
 from seatlens.operators.identity import connected_components
 from seatlens.queries import people
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -46,6 +47,26 @@ def test_roll_up_equals_walking_every_chain(spark, managers):
     assert_same_rows(roll_up(lines.withColumn("size", F.lit(1)), ["size"]), walk_up(managers))
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_no_task_joins_much_of_a_wide_tree(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "32"})
+    # As in a late pass, everyone points at one of three people just below the top.
+    pointers = spark.range(1, 60_000).selectExpr("id AS emp_id", "if(id > 3, id % 3 + 1, 0) AS target")
+    doubled = doubled_pointers(pointers).withColumn("task", F.spark_partition_id())
+    rows_by_task = [rows for _, rows in doubled.groupBy("task").count().collect()]
+    assert sum(rows_by_task) == 59_996 and max(rows_by_task) < sum(rows_by_task) / 10
+
+
+def test_passes_leave_no_scratch_copies_behind(spark):
+    def folders():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rows-*"))
+
+    before = folders()
+    roll_up(spark.range(40).selectExpr("id AS emp_id", "id - 1 AS manager_id"), [])
+    connected_components(spark.range(1, 40).selectExpr("id AS high", "id - 1 AS low"))
+    assert len(folders() - before) == 3
+
+
 def test_a_long_shuffled_chain_becomes_one_star(spark):
     nodes = random.Random(1).sample(range(300), 300)
     edges = [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])]

@@ -1,6 +1,7 @@
 """Loading CSV inputs into stored tables."""
 
 import csv
+import io
 import random
 from datetime import date
 from decimal import Decimal
@@ -8,11 +9,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from seatlens.plans import views
+from seatlens.plans import audit, views
 from seatlens.plans.ingest import export_inputs, load_inputs
 from seatlens.plans.tables import EMPLOYEES, INPUT_TABLES, SUBSCRIPTIONS, USAGE_LOGS
 from seatlens.schemas import REQUIRED_COLUMNS
 from seatlens.sources import csv_tables
+from seatlens.sources.store import Store
 from seatlens.sources.tables import read_named
 from tests.compare import assert_same_rows
 
@@ -67,25 +69,35 @@ def test_columns_are_read_by_name_and_orphans_only_warn(store, tmp_path, caplog)
     assert "2 usage seat ids have no subscription, such as <null>|S9" in caplog.text
 
 
+@pytest.fixture(scope="module")
+def loaded_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("loaded")
+    spark.sql("CREATE DATABASE IF NOT EXISTS loaded")
+    load_inputs(Store(spark, str(folder)), csv_inputs(folder / "good"), database="loaded")
+    return folder
+
+
 @pytest.mark.parametrize(("history", "complaint"), [
     (None, "no CSV input at .*historical_usage_logs.csv"),
     ("", "historical_usage_logs lacks required columns: sub_id, emp_id"),
     (FILES["historical_usage_logs"].replace("login_count", "LOGIN_COUNT"), "columns: login_count"),
-    ("SUB_ID," + FILES["historical_usage_logs"], "names a column twice"),
     (FILES["historical_usage_logs"] + "S1,E1,crm,2025-02-30,1\n", "billing_month = 2025-02-30"),
     (FILES["historical_usage_logs"] + "S1,E1,crm,2025-02-01,1,surplus\n", "MALFORMED"),
 ])
-def test_a_faulty_input_changes_no_table(store, tmp_path, history, complaint):
-    load_inputs(store, csv_inputs(tmp_path / "good"))
+def test_a_faulty_input_changes_no_table(spark, loaded_dir, tmp_path, history, complaint):
+    store, files = Store(spark, str(loaded_dir)), set(loaded_dir.rglob("*"))
     faulty = csv_inputs(
         tmp_path / "faulty",
         subscriptions=FILES["subscriptions"].replace("4.5", "99"),
         historical_usage_logs=history,
     )
     with pytest.raises(Exception, match=complaint):
-        load_inputs(store, faulty)
+        load_inputs(store, faulty, database="loaded")
     store.refresh()
     assert store.read(SUBSCRIPTIONS).first().monthly_cost == Decimal("4.5")
+    shown = spark.newSession().table(f"loaded.{views.DETAIL_VIEW}")
+    assert shown.first().monthly_cost == Decimal("4.5")
+    assert set(loaded_dir.rglob("*")) == files
 
 
 def test_counts_can_be_read_leniently(store, tmp_path):
@@ -94,40 +106,79 @@ def test_counts_can_be_read_leniently(store, tmp_path):
     assert store.read(USAGE_LOGS).agg(F.sum("logins_last_30_days")).first()[0] == 6
 
 
-@pytest.fixture
-def large_files(settings, monkeypatch, many_partitions):
-    """Makes a file of a few thousand bytes count as large."""
-    monkeypatch.setattr(csv_tables, "SPLIT_BYTES", 1000)
-    monkeypatch.setattr(csv_tables, "REJOIN_BYTES", 1000)
-    settings({"spark.sql.files.maxPartitionBytes": "1000"})
-
-
-@pytest.mark.usefixtures("large_files")
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("breaks", ["", "\r", "\r\n"])
-def test_large_files_are_read_exactly_by_many_tasks(spark, tmp_path, breaks, line_end):
-    letters = 'ab é,"\\' + breaks
-    rng = random.Random(1)
-    lengths = [*range(8), 2500]
-    rows = [
-        ["".join(rng.choices(letters, k=k)) for k in rng.choices(lengths, [99] * 8 + [1], k=2)]
-        for _ in range(1200)
-    ]
-    for name, part in (("a.csv", rows[:900]), ("b.csv", rows[900:])):
-        with (tmp_path / name).open("w", newline="", encoding="utf-8-sig") as file:
-            csv.writer(file, lineterminator=line_end).writerows([["id", "note"], *part, []])
-    loaded = csv_tables.read_csv(spark, str(tmp_path))
-    assert loaded.rdd.getNumPartitions() > 2
-    assert_same_rows(loaded["id", "note"], [[text or None for text in row] for row in rows])
-
-
-@pytest.mark.usefixtures("large_files")
-@pytest.mark.parametrize("faulty", ["note,id\n", "id,note\n1,2,3\n"])
-def test_large_files_with_line_breaks_must_fit_the_header_too(spark, tmp_path, faulty):
-    (tmp_path / "a.csv").write_text("id,note\n" + '1,"a\nb"\n' * 200)
-    (tmp_path / "b.csv").write_text(faulty)
-    with pytest.raises(Exception, match="does not fit the header"):
-        csv_tables.read_csv(spark, str(tmp_path)).count()
+def test_extra_columns_may_clash_or_lack_a_name(store, tmp_path):
+    employees = "Status,emp_id,name,email,department,status,status,Status_1,,\na,E1,,,,Active,b,c,d,e\n"
+    load_inputs(store, csv_inputs(tmp_path / "in", employees=employees))
+    assert store.read(EMPLOYEES).drop("name", "email", "department").first().asDict() == {
+        "Status_2": "a", "emp_id": "E1", "status": "Active", "status_7": "b", "Status_1": "c",
+        "column_9": "d", "column_10": "e",
+    }
+
+
+def test_mixed_line_ends_do_not_hide_waste(store, tmp_path):
+    csv_dir = csv_inputs(
+        tmp_path / "in",
+        employees="emp_id,name,email,department,status\nE1,,,,Terminated\r\n",
+        subscriptions="sub_id,emp_id,tool_name,monthly_cost,license_status\nS1,E1,crm,50,Active\r\n",
+    )
+    assert audit.run(store, str(tmp_path / "reports"), csv_dir).first().monthly_text == "$50"
+
+
+def assert_read_like_the_csv_module(rows, text):
+    header, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    assert rows.columns == header
+    assert_same_rows(rows, [[value or None for value in record] for record in records])
+
+
+@pytest.mark.parametrize("text", [
+    "id,v\n1,Active\r\n2,Terminated\r\n",
+    "id,v\r\n1,Active\n2,Terminated\n",
+    'id,v\r\n1,"a\r\nb"\r\n2,x\r\n',
+    'id,v\n1,27" screen\n2,b\n3,24" screen\n4,d\n',
+    'v\r\n"\r"\r\n\r\nx\r\n"x\r"\n',
+    '"i\r\nd",v\r\n1,\r\n\r\n',
+    'id,"v"\r\n\r\n#1,"a\r"\n\n2,""\r\n 3 ,"\r\n"',
+])
+def test_line_ends_and_stray_quotes(spark, tmp_path, text):
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    assert_read_like_the_csv_module(csv_tables.read_csv(spark, str(tmp_path)), text)
+
+
+@pytest.mark.parametrize("one_line_records", [False, True])
+def test_random_records_with_mixed_line_ends(spark, tmp_path, settings, one_line_records):
+    settings({"spark.sql.files.maxPartitionBytes": "100000"})
+    letters = 'ab é,"\\' + ("" if one_line_records else "\r\n")
+    rng, lengths, text = random.Random(1), [*range(8), 2500], io.StringIO(newline="")
+    text.write("id,note\n")
+    for _ in range(40_000):
+        values = ["".join(rng.choices(letters, k=k)) for k in rng.choices(lengths, [99] * 8 + [1], k=2)]
+        csv.writer(text, lineterminator=rng.choice(["\n", "\r\n"])).writerow(values)
+    (tmp_path / "a.csv").write_bytes(text.getvalue().encode("utf-8-sig"))
+    loaded = csv_tables.read_csv(spark, str(tmp_path), one_line_records=one_line_records)
+    assert (loaded.rdd.getNumPartitions() > 2) == one_line_records
+    assert_read_like_the_csv_module(loaded, text.getvalue())
+
+
+@pytest.mark.parametrize("record", ['1,"a\n2,b"', '1,"a""\r\n2,b"', '1,"a\rb"'])
+def test_files_are_not_split_if_a_value_holds_a_line_break(spark, tmp_path, record):
+    (tmp_path / "a.csv").write_bytes(b'id,note\n0,27" screen\n')
+    assert csv_tables.read_csv(spark, str(tmp_path), one_line_records=True).count() == 1
+    (tmp_path / "b.csv").write_bytes(f"id,note\n{record}\n".encode())
+    with pytest.raises(ValueError, match="holds a line break"):
+        csv_tables.read_csv(spark, str(tmp_path), one_line_records=True)
+
+
+@pytest.mark.parametrize("one_line_records", [False, True])
+@pytest.mark.parametrize(("header", "faulty", "complaint"), [
+    ("id,note", "note,id\n", "header does not conform"),
+    ("id,ID", "ID,id\n", "header does not conform"),
+    ("id,note", "id,note\n1,2,3\n", "MALFORMED"),
+])
+def test_every_file_must_fit_the_header(spark, tmp_path, header, faulty, complaint, one_line_records):
+    (tmp_path / "a.csv").write_text(f"{header}\n" + "1,a\n" * 200)
+    (tmp_path / "b c.csv").write_text(faulty)
+    with pytest.raises(Exception, match=complaint):
+        csv_tables.read_csv(spark, str(tmp_path), one_line_records=one_line_records).collect()
 
 
 def test_files_of_one_input_must_agree_on_the_column_order(store, tmp_path):

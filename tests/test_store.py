@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seatlens.sources.scratch import materialize, scratch_scope, shared_folder
 from seatlens.sources.store import MOST_FOLDERS, Store, Table, hashed
+from tests.compare import assert_same_rows
 
 NUMBERS = Table("numbers", "id bigint", "id DIV 10")
 SPREAD = Table("spread", "id bigint", hashed("id"))
@@ -91,6 +92,31 @@ def test_merge_rewrites_only_the_parts_that_lose_rows(spark, store):
     ]
 
 
+def test_upserts_rewrite_nothing_until_they_are_compacted(spark, store):
+    def noted(first, last, note):
+        return spark.range(first, last).withColumn("a `note`.", F.lit(note))
+
+    files = set(store.replace(NUMBERS, spark.range(30).union(spark.range(3))).inputFiles())
+    store.upsert(NUMBERS, noted(1, 5, "a"), ["id"], deleting=spark.range(4, 29))
+    store.upsert(NUMBERS, noted(4, 6, "b").union(noted(5, 6, "c")), ["id"], spark.range(2, 4))
+    store.upsert(NUMBERS, noted(40, 41, "d"), ["id"])
+    expected = [(0, None), (0, None), (1, "a"), (4, "b"), (5, "b"), (5, "c"), (29, None), (40, "d")]
+    assert_same_rows(reopened(store).read(NUMBERS), expected)
+    assert files < set(store.read(NUMBERS).inputFiles())
+    assert ids(store.matching(NUMBERS, spark.range(28, 50))) == [29, 40]
+
+    assert reopened(store).compact() == ["numbers"] and reopened(store).compact() == []
+    assert_same_rows(reopened(store).read(NUMBERS), expected)
+    assert len(reopened(store).read(NUMBERS).inputFiles()) == 3
+
+
+def test_replacing_a_table_forgets_its_upserts(spark, store):
+    store.replace(NUMBERS, spark.range(3))
+    store.upsert(NUMBERS, spark.range(50, 51), ["id"], deleting=spark.range(1))
+    store.replace(NUMBERS, spark.range(2))
+    assert ids(store.read(NUMBERS)) == [0, 1]
+
+
 def test_insert_new_skips_copies_and_stored_keys(spark, store):
     store.insert_new(SPREAD, spark.range(5), ["id"])
     twice = spark.range(7).union(spark.range(7))

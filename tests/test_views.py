@@ -43,22 +43,40 @@ def test_views_over_a_folder_show_a_reloaded_table_in_every_session(spark, examp
     assert wasted_seats(spark) == wasted_seats(spark.newSession(), "dashboards.") == 4
 
 
-def test_views_over_a_store_follow_its_writes(spark, example_dir, store):
-    tables = read_named(spark, example_dir, *REQUIRED_COLUMNS)
+def test_another_session_sees_every_write_to_a_store(spark, example_dir, store):
+    tables, dashboard = read_named(spark, example_dir, *REQUIRED_COLUMNS), spark.newSession()
     store_inputs(store, tables)
-    views.define_store_views(store)
-    assert wasted_seats(spark) == 10
+    reporting.refresh_views(spark, str(store.root))
+    assert wasted_seats(spark) == wasted_seats(dashboard) == 10
 
     store.replace(SUBSCRIPTIONS, tables["subscriptions"].where("tool_name = 'chat'"))
-    assert wasted_seats(spark) == 4
+    assert wasted_seats(dashboard) == 4
+
+    session = spark.newSession()
+    other, seats = Store(session, str(store.root)), read_table(session, example_dir, "subscriptions")
+    other.upsert(SUBSCRIPTIONS, seats.where("tool_name = 'crm'"), ["sub_id"], seats.where("sub_id = 'S02'"))
+    assert wasted_seats(dashboard) == 5
+    other.compact()
+    assert wasted_seats(dashboard) == 5
+    other.replace(EMPLOYEES, other.read(EMPLOYEES).limit(0))
+    assert wasted_seats(dashboard) is None
+
 
-    Store(spark, str(store.root)).replace(EMPLOYEES, tables["employees"].where("emp_id = 'E2'"))
-    store.refresh()
-    assert wasted_seats(spark) == 1
+def test_a_store_leaves_views_alone_once_another_has_taken_them_over(spark, example_dir, tmp_path):
+    tables = read_named(spark, example_dir, *REQUIRED_COLUMNS)
+    stores = [Store(spark, str(tmp_path / name), buckets=1) for name in ("old", "it's new")]
+    for store in stores:
+        store_inputs(store, tables)
+        views.define_store_views(store)
+    for store, expected in zip(stores, [10, 2]):
+        store.replace(EMPLOYEES, tables["employees"].where("emp_id = 'E2'"))
+        assert wasted_seats(spark) == expected
 
 
 def test_no_view_is_defined_while_a_table_is_missing(spark, tmp_path):
     session, missing = spark.newSession(), "subscriptions, usage_logs, historical_usage_logs"
+    session.sql("CREATE DATABASE IF NOT EXISTS untouched")
+    session.catalog.setCurrentDatabase("untouched")
     add_file(tmp_path, "employees", worked_example.EMPLOYEES)
     store = Store(session, str(tmp_path / "store"))
     store.replace(EMPLOYEES, read_table(session, str(tmp_path), "employees"))
