@@ -8,9 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatlens.functions.nulls import present
+from seatlens.functions.nulls import or_zero, present
 from seatlens.operators.seat_history import BILLED_SEAT, counted_rows, seat_months
-from seatlens.operators.seats import seat_costs
+from seatlens.operators.seats import active_seats, seat_costs
 from seatlens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -74,12 +74,15 @@ def backtest(history: DataFrame) -> DataFrame:
 
 
 def outlook(history: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """The risk of each seat used in the latest month, and the monthly cost it puts at stake."""
+    """The risk of each seat used in the latest month, and the monthly cost it puts at stake.
+
+    A seat that is not being paid for puts nothing at stake.
+    """
     months = materialize(examples(history))
     current = months.where(F.col("month") == counted_rows(history).agg(F.max("month")).scalar())
     scored = current.select("*", learn(months.where(present("went_idle"))))
-    at_stake = (F.col("risk") * F.col("monthly_cost")).alias("cost_at_risk")
-    priced = scored.join(seat_costs(subscriptions), "sub_id", "left")
+    at_stake = (F.col("risk") * or_zero("monthly_cost")).alias("cost_at_risk")
+    priced = scored.join(seat_costs(active_seats(subscriptions)), "sub_id", "left")
     return priced.select(*BILLED_SEAT, "logins", "risk", at_stake)
 
 

@@ -1,21 +1,21 @@
 """Recommending further tools from the sets of tools that colleagues really use.
 
 Each tool that a person has adopted is a training case: guess that tool from the person's other
-tools. A naive Bayes model learns this in one aggregation, and its size depends only on the
-price list. Matrix factorization would instead send all adoptions of a popular tool to one task.
+tools. A naive Bayes model learns this by counting, and is kept as two tables: one row for each
+listed tool, and one for each two tools that someone uses together. Matrix factorization would
+instead send all adoptions of a popular tool to one task.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatlens.functions.nulls import present
+from seatlens.functions.nulls import present, total
+from seatlens.operators.skew import spread_join
+from seatlens.operators.totals import stack
 from seatlens.sources.scratch import materialize
 
-# The model holds a weight for every two listed tools and is sent to every task.
-MOST_TOOLS = 4000
+# Sums of doubles differ in their last digits from run to run; only these places are used.
+PLACES = 9
 
 # A tool is held out only from people who are left with at least two to go by.
 LEAST_ADOPTIONS_TO_HOLD_OUT = 3
@@ -34,25 +34,37 @@ def adoptions(history: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def recommend(people: DataFrame, prices: DataFrame, count: int = 5) -> DataFrame:
-    """For each row with a list of `tools`, the likeliest other listed tools and their `score`."""
-    names = prices.select("tool_name").orderBy("tool_name")
-    listed = [tool for (tool,) in names.take(MOST_TOOLS + 1)]
-    if len(listed) > MOST_TOOLS:
-        raise ValueError(f"recommendations take a price list of at most {MOST_TOOLS} tools")
-    catalog = F.lit(listed).cast("array<string>")
-    # Negated, so that one ascending sort puts high chances first and settles ties by name.
-    costs = F.transform("chances", lambda chance: -chance)
-    candidates = F.filter(
-        F.arrays_zip(costs.alias("cost"), catalog.alias("tool")),
-        lambda candidate: ~F.array_contains("tools", candidate["tool"]),
-    )
-    best = F.posexplode(F.slice(F.sort_array(candidates), 1, count)).alias("place", "pick")
-    return _with_chances(people, prices, listed).select(*people.columns, best).select(
-        *people.columns,
-        (F.col("place") + 1).alias("rank_no"),
-        F.col("pick.tool").alias("tool_name"),
-        (-F.col("pick.cost")).alias("score"),
+    """For each `emp_id` with a list of `tools`, the likeliest other listed tools.
+
+    The candidates are all tools used together with one of the list, and enough of the most popular
+    ones to fill it up. `score` is a candidate's share of their chances. People with the same tools
+    are scored once.
+    """
+    listed = people.withColumn("basket", F.sort_array("tools"))
+    baskets = materialize(listed.groupBy("basket").agg(F.count("*").alias("people")))
+    cases = baskets.withColumn("tool_name", F.explode("basket"))
+    tools, held = materialize(_tool_weights(cases, prices)), F.size("basket")
+
+    companions = baskets.withColumn("given", F.explode("basket")).join(_pair_weights(cases), "given")
+    popular = baskets.withColumn("popularity", F.explode(F.sequence(F.lit(1), held + count)))
+    log_chance = F.round(F.col("prior") + held * F.col("unseen") + F.col("lift"), PLACES)
+    in_basket = Window.partitionBy("basket")
+    picks = (
+        stack([companions, popular.join(tools, "popularity")])
+        .where(~F.array_contains("basket", F.col("tool_name")))
+        .groupBy("basket", "tool_name")
+        .agg(total("lift").alias("lift"))
+        .join(tools, "tool_name")
+        .withColumn("chance", F.exp(log_chance - F.max(log_chance).over(in_basket)))
+        .withColumns({
+            "rank_no": F.row_number().over(in_basket.orderBy(log_chance.desc(), "tool_name")),
+            "score": F.round(F.col("chance") / F.sum("chance").over(in_basket), PLACES),
+        })
+        .where(F.col("rank_no") <= count)
     )
+    added = ["rank_no", "tool_name", "score"]
+    found = spread_join(listed, picks.select("basket", *added), ["basket"], by="emp_id")
+    return found.select(*people.columns, *added)
 
 
 def backtest(history: DataFrame, prices: DataFrame, count: int = 5) -> DataFrame:
@@ -67,16 +79,24 @@ def backtest(history: DataFrame, prices: DataFrame, count: int = 5) -> DataFrame
     return picks.select("emp_id", "rank_no", "tool_name", "score", "held_out_tool")
 
 
-def _with_chances(people: DataFrame, prices: DataFrame, listed: list[str]) -> DataFrame:
-    """Add `chances`: for each listed tool, how likely it is the one missing from `tools`."""
-    if not listed:
-        return people.withColumn("chances", F.array().cast("array<double>"))
-    encoder = CountVectorizerModel.from_vocabulary(listed, "tools", "features", binary=True)
-    # One bare case per listed tool keeps those that nobody uses yet among the candidates.
-    baskets = people.select("tools").union(prices.select(F.array("tool_name")))
-    cases = baskets.withColumn("tool", F.explode("tools")).select(
-        F.array_remove("tools", F.col("tool")).alias("tools"),
-        (F.array_position(F.lit(listed), F.col("tool")) - 1.0).alias("label"),
+def _tool_weights(cases: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each listed tool's log `prior`, the log chance of a companion `unseen` with it, and its rank."""
+    counts = stack([cases, prices.select("tool_name")]).groupBy("tool_name").agg(
+        total("people").alias("users"),
+        total(F.col("people") * (F.size("basket") - 1)).alias("companions"),
+    )
+    return counts.select(
+        "tool_name",
+        F.log1p("users").alias("prior"),
+        (-F.log(F.col("companions") + F.count("*").over(Window.partitionBy()))).alias("unseen"),
+        F.row_number().over(Window.orderBy(F.desc("users"), "tool_name")).alias("popularity"),
+    )
+
+
+def _pair_weights(cases: DataFrame) -> DataFrame:
+    """How much more likely than an unseen companion a `given` tool makes another, as a log."""
+    return materialize(
+        cases.withColumn("given", F.explode(F.array_remove("basket", F.col("tool_name"))))
+        .groupBy("given", "tool_name")
+        .agg(F.log1p(F.sum("people")).alias("lift"))
     )
-    scored = NaiveBayes().fit(encoder.transform(cases)).transform(encoder.transform(people))
-    return scored.select(*people.columns, vector_to_array(F.col("probability")).alias("chances"))

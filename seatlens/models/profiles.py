@@ -17,7 +17,6 @@ TRAITS = ["intensity", "idle_share", "low_share"]
 
 # The search ends when fewer than this share of people would change segment.
 SETTLED_SHARE = 0.005
-MOST_PASSES = 200
 
 # Sums of doubles differ in their last digits from run to run; only these places are used.
 PLACES = 9
@@ -49,10 +48,11 @@ def usage_segments(history: DataFrame, count: int = 4) -> DataFrame:
 def _settle(people: DataFrame, centers: list[Row], scales: dict[str, float], count: int) -> Column:
     """Move centers to their people's means until hardly anyone would change segment.
 
-    Returns each person's segment. Each pass is one aggregation with a row per segment.
+    Returns each person's segment. Each pass is one aggregation with a row per segment, and
+    lowers the summed squared distance, so no grouping comes twice and the search ends.
     """
     segment = numbering = F.lit(-1)
-    for _ in range(MOST_PASSES):
+    while True:
         nearest = _nearest(centers, scales)["segment"]
         means = _means(people, nearest, moved=nearest != segment)
         if sum(mean.moved for mean in means) < SETTLED_SHARE * sum(mean.size for mean in means):

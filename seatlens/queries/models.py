@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatlens.models import bundles, demand, idle_risk, next_tools, profiles, shared_seats
+from seatlens.models import bundles, demand, idle_risk, next_tools, profiles, renewals, shared_seats
 from seatlens.queries.common import result, usage_history
 from seatlens.sources.tables import read_table, read_tables
 
@@ -29,12 +29,18 @@ def seat_demand_outlook(spark: SparkSession, data_dir: str, horizon: int = 3) ->
 
 
 def renewal_plan(
-    spark: SparkSession, data_dir: str, horizon: int = 3, headroom: float = 0.1
+    spark: SparkSession, data_dir: str, term_months: int = 12, headroom: float = 0.1
 ) -> DataFrame:
-    """How many of each tool's paid seats to renew for its forecast demand, and what that saves."""
-    seats = read_table(spark, data_dir, "subscriptions")
-    forecasts = seat_demand_outlook(spark, data_dir, horizon)
-    return result(demand.renewal_plan(forecasts, seats, headroom))
+    """How many of each tool's paid seats cover its forecast for a whole term, and the saving."""
+    history, seats = usage_history(spark, data_dir), read_table(spark, data_dir, "subscriptions")
+    return result(renewals.renewal_plan(history, seats, term_months, headroom))
+
+
+def contract_renewals(spark: SparkSession, data_dir: str, headroom: float = 0.1) -> DataFrame:
+    """The cheapest order for each vendor contract's next term, under its minimum and price steps."""
+    seats, contracts = read_tables(spark, data_dir, "subscriptions", "vendor_contracts")
+    history = usage_history(spark, data_dir)
+    return result(renewals.contract_renewals(history, seats, contracts, headroom))
 
 
 def usage_segments(spark: SparkSession, data_dir: str, count: int = 4) -> DataFrame:

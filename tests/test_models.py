@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -134,6 +135,67 @@ def test_renewal_keeps_headroom_and_never_adds_seats(spark, tmp_path):
     )
 
 
+def test_renewal_covers_a_growing_tool_for_the_whole_term_that_it_prices(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        subscriptions=[(f"S{n}", "E1", "chat", 2, "Active") for n in range(300)],
+        historical_usage_logs=[
+            (f"S{n}", "E1", "chat", date(2024, month, 1), 5)
+            for month in range(1, 13)
+            for n in range(10 * month)
+        ],
+    )
+    # From 120 seats, ten more a month, fading by 2% each month: 148.8 after 3 and 225.5 after 12.
+    for term, seats in [(3, 149), (12, 226)]:
+        plan = models.renewal_plan(spark, data_dir, term, headroom=0).first()
+        assert (plan.seats_to_renew, plan.term_saving) == (seats, (300 - seats) * 2 * term)
+
+
+def test_contracts_set_a_minimum_and_can_make_more_seats_cheaper(run):
+    steps = [(60, Decimal(9)), (52, Decimal(8)), (None, Decimal(1)), (10, None)]
+    terms = {"floor": (70, None), "stepped": (None, steps), "plain": (None, []), "new": (None, steps)}
+    rows = run(
+        models.contract_renewals,
+        vendor_contracts=[
+            (n, tool, "2025-09-01", 6, least, 10, prices)
+            for n, (tool, (least, prices)) in enumerate(terms.items())
+        ],
+        subscriptions=[(f"S{n}", "E1", tool, 10, "Active") for tool in terms for n in range(80)],
+        historical_usage_logs=[
+            (f"S{n}", "E1", tool, "2025-06-01", 9) for tool in list(terms)[:3] for n in range(40)
+        ],
+    )
+    assert_same_rows(rows["tool_name", "seats_to_renew", "seat_cost", "term_cost", "term_saving"], [
+        ("floor", 70, 10, 4200, 600),
+        ("stepped", 52, 8, 2496, 2304),
+        ("plain", 44, 10, 2640, 2160),
+        ("new", 80, 9, 4320, 480),
+    ])
+
+
+def test_a_seat_that_is_not_paid_for_puts_no_cost_at_risk(run):
+    rows = run(
+        models.zombie_risk_outlook,
+        subscriptions=[
+            ("S1", "E1", "chat", 8, "Active"), ("S1", "E1", "chat", 90, "Cancelled"),
+            ("S2", "E1", "chat", 8, "Cancelled"),
+        ],
+        historical_usage_logs=[(f"S{n}", "E1", "chat", "2025-06-01", 3) for n in (1, 2, 3)],
+    )
+    assert_same_rows(rows["sub_id", "risk", "cost_at_risk"], [("S1", 0.5, 4), ("S2", 0.5, 0), ("S3", 0.5, 0)])
+
+
+def test_a_long_price_list_gives_recommendations(run):
+    adopted = [("E1", "t4000"), ("E1", "t17"), ("E2", "t4000"), ("E3", "t9")]
+    rows = run(
+        models.tool_recommendations,
+        tool_prices=[(f"t{n}", 1) for n in range(4001)],
+        historical_usage_logs=[(None, *adoption, "2025-01-01", 1) for adoption in adopted],
+    )
+    picks = rows.where("emp_id = 'E2'").orderBy("rank_no").collect()
+    assert [pick.tool_name for pick in picks] == ["t17", "t9", "t0", "t1", "t10"]
+
+
 def test_usage_traits(spark, data_dir):
     assert_same_rows(models.usage_segments(spark, data_dir).drop("segment"), run_sql(data_dir, """
         SELECT emp_id, avg(ln(1 + greatest(login_count, 0))), avg((login_count <= 0)::INT),
