@@ -45,7 +45,7 @@ def recommend(people: DataFrame, prices: DataFrame, count: int = 5) -> DataFrame
     cases = baskets.withColumn("tool_name", F.explode("basket"))
     tools, held = materialize(_tool_weights(cases, prices)), F.size("basket")
 
-    companions = baskets.withColumn("given", F.explode("basket")).join(_pair_weights(cases), "given")
+    companions = cases.withColumnRenamed("tool_name", "given").join(_pair_weights(cases), "given")
     popular = baskets.withColumn("popularity", F.explode(F.sequence(F.lit(1), held + count)))
     log_chance = F.round(F.col("prior") + held * F.col("unseen") + F.col("lift"), PLACES)
     in_basket = Window.partitionBy("basket")
@@ -80,7 +80,7 @@ def backtest(history: DataFrame, prices: DataFrame, count: int = 5) -> DataFrame
 
 
 def _tool_weights(cases: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each listed tool's log `prior`, the log chance of a companion `unseen` with it, and its rank."""
+    """Each listed tool's log `prior`, log chance of an `unseen` companion, and `popularity`."""
     counts = stack([cases, prices.select("tool_name")]).groupBy("tool_name").agg(
         total("people").alias("users"),
         total(F.col("people") * (F.size("basket") - 1)).alias("companions"),

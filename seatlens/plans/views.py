@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatlens.functions.dates import MONTHS_PER_YEAR
+from seatlens.functions.text import quoted
 from seatlens.operators.cohorts import HORIZON_MONTHS
 from seatlens.operators.totals import stack
 from seatlens.plans.tables import INPUT_TABLES
 from seatlens.rules import DASHBOARD
 from seatlens.schemas import REQUIRED_COLUMNS, require_columns
 from seatlens.session import apply_defaults
-from seatlens.sources.catalog_views import quoted
 from seatlens.sources.store import Store
 
 # The names under which dashboards look for the views.

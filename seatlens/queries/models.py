@@ -37,7 +37,7 @@ def renewal_plan(
 
 
 def contract_renewals(spark: SparkSession, data_dir: str, headroom: float = 0.1) -> DataFrame:
-    """The cheapest order for each vendor contract's next term, under its minimum and price steps."""
+    """The cheapest order for each contract's next term, under its minimum and price steps."""
     seats, contracts = read_tables(spark, data_dir, "subscriptions", "vendor_contracts")
     history = usage_history(spark, data_dir)
     return result(renewals.contract_renewals(history, seats, contracts, headroom))

@@ -3,11 +3,6 @@
 from pyspark.sql import SparkSession
 
 
-def quoted(name: str) -> str:
-    """A name or path as a SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def repoint(spark: SparkSession, view: str, query: str, owner: str) -> bool:
     """Give a view a new query in one step, unless it is gone or now belongs to another owner."""
     owned = spark.catalog.tableExists(view) and spark.catalog.getTable(view).description == owner

@@ -72,9 +72,10 @@ def read_csv(
         is_line_end &= F.isnull("quoted")
     is_blank = (first == "\r") & (is_line_end if len(header) == 1 else matches(unfit, r"\r?\n?"))
     complaint = F.concat(F.lit(f"MALFORMED record in {path}: "), F.left(unfit, F.lit(200)))
-    is_record = F.when(is_blank, False).when(unfit.isNull(), True).otherwise(F.raise_error(complaint))
+    is_record = F.when(is_blank, False).when(unfit.isNull(), True)
+    records = rows.where(is_record.otherwise(F.raise_error(complaint)))
     value = F.when(is_line_end, empty_as_null(F.left(last, F.length(last) - 1))).otherwise(last)
-    return rows.where(is_record).select(*places[:-1], value).toDF(*_distinct_names(header, known))
+    return records.select(*places[:-1], value).toDF(*_distinct_names(header, known))
 
 
 class CsvInput:

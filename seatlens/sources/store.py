@@ -13,16 +13,15 @@ import threading
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seatlens.functions.text import quoted
 from seatlens.operators.skew import distinct_keys
 from seatlens.session import apply_defaults, side_by_side
 from seatlens.sources import catalog_views
-from seatlens.sources.catalog_views import quoted
 from seatlens.sources.files import Fresh, Location, abandon
 from seatlens.sources.scratch import scratch_path
 
@@ -249,13 +248,14 @@ class Store:
                 gone = deleting.select(*key).to(schema)
                 changes = changes.union(gone.withColumn("_deleted", F.lit(True)))
             batch = self._tables().get(table.patches.name, {}).get("batches", 0) + 1
-            written = self.append(table.patches, changes.withColumn("_batch", F.lit(batch).cast("long")))
+            changes = changes.withColumn("_batch", F.lit(batch).cast("long"))
+            written = self.append(table.patches, changes)
             self._note(table.patches, key=list(key), batches=batch)
             self._note(table, schema=schema.jsonValue())
             return written.where(~F.col("_deleted")).drop("_deleted", "_batch")
 
     def compact(self) -> list[str]:
-        """Fold all upserts into their tables, which makes reads cheaper. Returns the tables' names."""
+        """Fold all upserts into their tables, for cheaper reads. Returns the tables' names."""
         with self.atomically():
             patched = [table for table in self._declared() if self._folders(table.patches)]
             for table in patched:

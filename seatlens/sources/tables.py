@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from seatlens.functions.text import quoted
 from seatlens.schemas import REQUIRED_COLUMNS, ddl, require_columns
 from seatlens.session import apply_defaults
-from seatlens.sources.catalog_views import quoted
 from seatlens.sources.files import Location
 from seatlens.sources.store import MANIFESTS, Store, Table
 

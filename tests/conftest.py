@@ -57,7 +57,9 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 @pytest.fixture
 def run(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., DataFrame]:
     """A function that runs a query over the given rows, with all other tables empty."""
-    return lambda query, **tables: query(spark, write_tables(tmp_path_factory.mktemp("rows"), **tables))
+    return lambda query, **tables: query(
+        spark, write_tables(tmp_path_factory.mktemp("rows"), **tables)
+    )
 
 
 @pytest.fixture(scope="session")

@@ -116,7 +116,9 @@ def test_an_edition_that_was_never_completed_is_passed_over(spark, tmp_path):
     assert editions.latest_edition(spark, str(tmp_path)) == current
 
 
-def test_queries_run_on_loaded_tables_under_the_users_rules(spark, csv_dir, tmp_path, monkeypatch, caplog):
+def test_queries_run_on_loaded_tables_under_the_users_rules(
+    spark, csv_dir, tmp_path, monkeypatch, caplog
+):
     store_dir = str(tmp_path / "store")
     cli.main(["load", "--store", store_dir, "--csv", csv_dir, "--buckets", "2"])
     files = set(tmp_path.rglob("*"))

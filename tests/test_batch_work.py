@@ -20,7 +20,10 @@ MANY = range(2000)
 
 
 def seat_changes(numbers, day):
-    return [(day * 10**4 + n, "update", f"S{n}", "E1", "chat", day, "Active", None, *july(day)) for n in numbers]
+    return [
+        (day * 10**4 + n, "update", f"S{n}", "E1", "chat", day, "Active", None, *july(day))
+        for n in numbers
+    ]
 
 
 def exports(numbers, day):
@@ -53,7 +56,9 @@ def stored_rows(folder):
     (streams.stream_inactivity_alerts, "login_events", logins, 2),
 ])
 def test_twenty_changes_write_only_their_own_rows(spark, tmp_path, job, feed, changes, rows_each):
-    data_dir, store_dir = write_tables(tmp_path, **{feed: changes(MANY, 1)}), str(tmp_path / "store")
+    data_dir, store_dir = write_tables(
+        tmp_path, **{feed: changes(MANY, 1)}
+    ), str(tmp_path / "store")
     job(spark, data_dir, store_dir=store_dir)
     before = stored_rows(store_dir)
     add_file(tmp_path, feed, changes(range(20), 2))
@@ -87,7 +92,9 @@ def test_a_very_late_login_reads_only_the_days_around_it(spark, tmp_path, monkey
 
 def test_a_late_login_finds_a_session_that_ends_many_days_later(spark, tmp_path):
     times = [datetime(2025, 7, 1) + timedelta(minutes=30 * step) for step in range(300)]
-    events = [(n, "S1", "E1", "chat", time, "success", time) for n, time in enumerate([times[1], *times])]
+    events = [
+        (n, "S1", "E1", "chat", time, "success", time) for n, time in enumerate([times[1], *times])
+    ]
     data_dir, store_dir = write_tables(tmp_path, login_events=events[1:]), str(tmp_path / "store")
     streams.stream_login_sessions(spark, data_dir, store_dir)
     add_file(tmp_path, "login_events", events[:1])
@@ -96,8 +103,12 @@ def test_a_late_login_finds_a_session_that_ends_many_days_later(spark, tmp_path)
 
 
 def test_a_backfill_aggregates_only_the_members_that_it_moves(spark, tmp_path, store, monkeypatch):
-    rows = [(None, f"E{n}", "chat", "2025-02-01", 1) for n in MANY] + [(None, "E7", "chat", "2025-01-01", 1)]
-    history = read_table(spark, write_tables(tmp_path, historical_usage_logs=rows), "historical_usage_logs")
+    rows = [
+        (None, f"E{n}", "chat", "2025-02-01", 1) for n in MANY
+    ] + [(None, "E7", "chat", "2025-01-01", 1)]
+    history = read_table(
+        spark, write_tables(tmp_path, historical_usage_logs=rows), "historical_usage_logs"
+    )
     retention.add_load(store, 1, history.where("month(billing_month) = 2"))
 
     aggregated, member_years = [], cohorts.member_years

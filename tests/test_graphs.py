@@ -51,7 +51,9 @@ def test_roll_up_equals_walking_every_chain(spark, managers):
 def test_no_task_joins_much_of_a_wide_tree(spark, settings):
     settings({"spark.sql.shuffle.partitions": "32"})
     # As in a late pass, everyone points at one of three people just below the top.
-    pointers = spark.range(1, 60_000).selectExpr("id AS emp_id", "if(id > 3, id % 3 + 1, 0) AS target")
+    pointers = spark.range(1, 60_000).selectExpr(
+        "id AS emp_id", "if(id > 3, id % 3 + 1, 0) AS target"
+    )
     doubled = doubled_pointers(pointers).withColumn("task", F.spark_partition_id())
     rows_by_task = [rows for _, rows in doubled.groupBy("task").count().collect()]
     assert sum(rows_by_task) == 59_996 and max(rows_by_task) < sum(rows_by_task) / 10

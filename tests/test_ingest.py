@@ -107,7 +107,8 @@ def test_counts_can_be_read_leniently(store, tmp_path):
 
 
 def test_extra_columns_may_clash_or_lack_a_name(store, tmp_path):
-    employees = "Status,emp_id,name,email,department,status,status,Status_1,,\na,E1,,,,Active,b,c,d,e\n"
+    header = "Status,emp_id,name,email,department,status,status,Status_1,,"
+    employees = f"{header}\na,E1,,,,Active,b,c,d,e\n"
     load_inputs(store, csv_inputs(tmp_path / "in", employees=employees))
     assert store.read(EMPLOYEES).drop("name", "email", "department").first().asDict() == {
         "Status_2": "a", "emp_id": "E1", "status": "Active", "status_7": "b", "Status_1": "c",
@@ -119,7 +120,7 @@ def test_mixed_line_ends_do_not_hide_waste(store, tmp_path):
     csv_dir = csv_inputs(
         tmp_path / "in",
         employees="emp_id,name,email,department,status\nE1,,,,Terminated\r\n",
-        subscriptions="sub_id,emp_id,tool_name,monthly_cost,license_status\nS1,E1,crm,50,Active\r\n",
+        subscriptions=",".join(REQUIRED_COLUMNS["subscriptions"]) + "\nS1,E1,crm,50,Active\r\n",
     )
     assert audit.run(store, str(tmp_path / "reports"), csv_dir).first().monthly_text == "$50"
 
@@ -151,7 +152,9 @@ def test_random_records_with_mixed_line_ends(spark, tmp_path, settings, one_line
     rng, lengths, text = random.Random(1), [*range(8), 2500], io.StringIO(newline="")
     text.write("id,note\n")
     for _ in range(40_000):
-        values = ["".join(rng.choices(letters, k=k)) for k in rng.choices(lengths, [99] * 8 + [1], k=2)]
+        values = [
+            "".join(rng.choices(letters, k=k)) for k in rng.choices(lengths, [99] * 8 + [1], k=2)
+        ]
         csv.writer(text, lineterminator=rng.choice(["\n", "\r\n"])).writerow(values)
     (tmp_path / "a.csv").write_bytes(text.getvalue().encode("utf-8-sig"))
     loaded = csv_tables.read_csv(spark, str(tmp_path), one_line_records=one_line_records)
@@ -174,7 +177,9 @@ def test_files_are_not_split_if_a_value_holds_a_line_break(spark, tmp_path, reco
     ("id,ID", "ID,id\n", "header does not conform"),
     ("id,note", "id,note\n1,2,3\n", "MALFORMED"),
 ])
-def test_every_file_must_fit_the_header(spark, tmp_path, header, faulty, complaint, one_line_records):
+def test_every_file_must_fit_the_header(
+    spark, tmp_path, header, faulty, complaint, one_line_records
+):
     (tmp_path / "a.csv").write_text(f"{header}\n" + "1,a\n" * 200)
     (tmp_path / "b c.csv").write_text(faulty)
     with pytest.raises(Exception, match=complaint):

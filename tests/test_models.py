@@ -153,7 +153,9 @@ def test_renewal_covers_a_growing_tool_for_the_whole_term_that_it_prices(spark,
 
 def test_contracts_set_a_minimum_and_can_make_more_seats_cheaper(run):
     steps = [(60, Decimal(9)), (52, Decimal(8)), (None, Decimal(1)), (10, None)]
-    terms = {"floor": (70, None), "stepped": (None, steps), "plain": (None, []), "new": (None, steps)}
+    terms = {
+        "floor": (70, None), "stepped": (None, steps), "plain": (None, []), "new": (None, steps)
+    }
     rows = run(
         models.contract_renewals,
         vendor_contracts=[
@@ -182,7 +184,9 @@ def test_a_seat_that_is_not_paid_for_puts_no_cost_at_risk(run):
         ],
         historical_usage_logs=[(f"S{n}", "E1", "chat", "2025-06-01", 3) for n in (1, 2, 3)],
     )
-    assert_same_rows(rows["sub_id", "risk", "cost_at_risk"], [("S1", 0.5, 4), ("S2", 0.5, 0), ("S3", 0.5, 0)])
+    assert_same_rows(
+        rows["sub_id", "risk", "cost_at_risk"], [("S1", 0.5, 4), ("S2", 0.5, 0), ("S3", 0.5, 0)]
+    )
 
 
 def test_a_long_price_list_gives_recommendations(run):

@@ -53,8 +53,12 @@ def test_another_session_sees_every_write_to_a_store(spark, example_dir, store):
     assert wasted_seats(dashboard) == 4
 
     session = spark.newSession()
-    other, seats = Store(session, str(store.root)), read_table(session, example_dir, "subscriptions")
-    other.upsert(SUBSCRIPTIONS, seats.where("tool_name = 'crm'"), ["sub_id"], seats.where("sub_id = 'S02'"))
+    other, seats = Store(session, str(store.root)), read_table(
+        session, example_dir, "subscriptions"
+    )
+    other.upsert(
+        SUBSCRIPTIONS, seats.where("tool_name = 'crm'"), ["sub_id"], seats.where("sub_id = 'S02'")
+    )
     assert wasted_seats(dashboard) == 5
     other.compact()
     assert wasted_seats(dashboard) == 5

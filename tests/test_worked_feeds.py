@@ -32,7 +32,9 @@ def test_a_seat_is_free_again_at_exactly_one_hour(run):
             ("S4", "2025-06-01T10:55", "denied"), ("S3", "2025-06-01T11:49"),
             ("S1", "2025-06-02T09:00"), ("S2", "2025-06-02T09:00"),
         ),
-        subscriptions=[("S1", "E1", "chat", 8, "Active")] * 2 + [("S2", "E1", "chat", 8, "Cancelled")],
+        subscriptions=[("S1", "E1", "chat", 8, "Active")] * 2 + [
+            ("S2", "E1", "chat", 8, "Cancelled")
+        ],
     )
     assert_same_rows(rows, [("chat", 2, at("2025-06-01T11:49"), 3, 1)])
 
@@ -40,10 +42,14 @@ def test_a_seat_is_free_again_at_exactly_one_hour(run):
 def test_vendor_counts_against_the_log_of_june(run):
     rows = run(
         logins.snapshot_login_reconcile,
-        login_events=events(("S1", "2025-06-01"), ("S1", "2025-07-01"), ("S1", "2025-06-09", "denied")),
+        login_events=events(
+            ("S1", "2025-06-01"), ("S1", "2025-07-01"), ("S1", "2025-06-09", "denied")
+        ),
         usage_logs=[
             (sub_id, "E1", "chat", None, count)
-            for sub_id, count in [("S1", 0), ("S1", -1), ("S1", 1), ("S1", 2), ("S1", None), (None, 0)]
+            for sub_id, count in [
+                ("S1", 0), ("S1", -1), ("S1", 1), ("S1", 2), ("S1", None), (None, 0)
+            ]
         ],
     )
     assert_same_rows(rows, [("chat", 6, 1, 2, 2, 1, 1)])
@@ -65,7 +71,9 @@ def test_a_seat_is_locked_out_until_its_next_login(run):
 
 def test_a_silent_day_is_an_anomaly_and_a_score_of_exactly_three_is_not(run):
     mondays = [15, 0, 15, 27, 15]
-    times = [at("2025-06-02") + timedelta(weeks=week) for week, n in enumerate(mondays) for _ in range(n)]
+    times = [
+        at("2025-06-02") + timedelta(weeks=week) for week, n in enumerate(mondays) for _ in range(n)
+    ]
     rows = run(logins.login_anomalies, login_events=events(*(("S1", time) for time in times)))
     assert_same_rows(rows, [("chat", date(2025, 6, 9), 0, 15, -3.75)])
 
@@ -131,9 +139,13 @@ def test_a_bill_is_shared_by_the_days_spent_in_each_department(run):
 JULY = {
     "employees": [("E1", None, None, "Sales", "Active"), ("E2", None, None, "Sales", "Active")],
     "subscriptions": [
-        ("S1", "E1", "chat", 31, "Active"), ("S2", "E1", "crm", 62, "Active"), ("S3", "E2", "wiki", 93, "Active")
+        ("S1", "E1", "chat", 31, "Active"),
+        ("S2", "E1", "crm", 62, "Active"),
+        ("S3", "E2", "wiki", 93, "Active"),
+    ],
+    "usage_logs": [
+        ("S1", "E1", "chat", None, 0), ("S2", "E1", "crm", None, 4), ("S3", "E2", "wiki", None, 9)
     ],
-    "usage_logs": [("S1", "E1", "chat", None, 0), ("S2", "E1", "crm", None, 4), ("S3", "E2", "wiki", None, 9)],
     "subscription_changes": [
         (1, "delete", "S1", None, None, None, None, None, "2025-07-16T00:00", "2025-07-01"),
         (3, "update", "S2", "E1", "crm", 124, "Active", None, "2025-07-10T23:59", "2025-07-30"),
@@ -141,7 +153,8 @@ JULY = {
     ],
     "employee_changes": moves(("E2", "Sales", "Terminated", "2025-07-15T23:59")),
     "usage_exports": [
-        (1, "S2", "E1", "crm", None, "20", "2025-07-20"), (2, "S2", "E1", "crm", None, "n/a", "2025-07-21")
+        (1, "S2", "E1", "crm", None, "20", "2025-07-20"),
+        (2, "S2", "E1", "crm", None, "n/a", "2025-07-21"),
     ],
 }
 
@@ -166,5 +179,7 @@ def test_an_audit_cannot_go_back_before_the_extract(spark, example_dir):
 
 def test_waste_that_went_and_came_between_two_audits(run):
     assert_same_rows(run(feeds.audit_run_diff, **JULY), [
-        ("zombie", "absent", 1, 31, 0), ("at_risk", "healthy", 1, 62, 124), ("healthy", "terminated", 1, 93, 93)
+        ("zombie", "absent", 1, 31, 0),
+        ("at_risk", "healthy", 1, 62, 124),
+        ("healthy", "terminated", 1, 93, 93),
     ])

@@ -43,7 +43,8 @@ def test_one_day_can_be_a_month_of_activity(run):
 
 def test_a_department_loses_a_member_whose_month_is_missing(run):
     later = [*MEMBERS["historical_usage_logs"], ("S9", "E9", "crm", "2025-03-31", 1)]
-    assert_same_rows(run(cohorts.department_retention, **MEMBERS | {"historical_usage_logs": later}), [
+    rows = run(cohorts.department_retention, **MEMBERS | {"historical_usage_logs": later})
+    assert_same_rows(rows, [
         ("HR", "chat", 0, 1, 0, 0), ("HR", "chat", 1, 1, 1, 100), ("HR", "chat", 2, 1, 0, 0),
         (None, "crm", 0, 1, 1, 100),
     ])
@@ -79,13 +80,16 @@ def test_gaps_at_both_ends_and_in_between(run):
     rows = run(
         seat_history.billing_gaps,
         subscriptions=[
-            ("S1", "E1", "chat", 1, "Active", "2024-12-20"), ("S1", "E1", "chat", 1, "Cancelled", "2024-01-01"),
+            ("S1", "E1", "chat", 1, "Active", "2024-12-20"),
+            ("S1", "E1", "chat", 1, "Cancelled", "2024-01-01"),
             ("S2", "E1", "chat", 1, "Active", "2025-07-01"),
         ],
         historical_usage_logs=[("S1", None, None, "2025-02-14"), ("S1", None, None, "2025-04-01")],
     )
     assert_same_rows(rows, [
-        ("S1", date(2024, 12, 1), month(1), 2), ("S1", month(3), month(3), 1), ("S1", month(5), month(6), 2)
+        ("S1", date(2024, 12, 1), month(1), 2),
+        ("S1", month(3), month(3), 1),
+        ("S1", month(5), month(6), 2),
     ])
 
 
@@ -112,7 +116,8 @@ MONTHS = {
 
 def test_a_missing_month_ends_an_idle_streak(run):
     assert_same_rows(run(seat_history.idle_streaks, **MONTHS), [
-        ("S1", "chat", month(4), month(6), 3, 30, True), ("S2", "chat", month(1), month(3), 3, None, False)
+        ("S1", "chat", month(4), month(6), 3, 30, True),
+        ("S2", "chat", month(1), month(3), 3, None, False),
     ])
 
 
