@@ -30,7 +30,9 @@ VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Bounds on what a worker remembers. They affect speed only.
 REMEMBERED, LONGEST_REMEMBERED = 400_000, 48
 
-UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+UNSUPPORTED_OPTIONS = (
+    "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"
+)
 
 
 class Tokenizer:

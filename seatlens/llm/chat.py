@@ -82,7 +82,8 @@ class ChatTemplate:
         """The (role, text) of the turns in formatted text, as they were before formatting."""
 
         def read(turn: Column) -> Column:
-            halves = F.split(F.substr(turn, F.lit(len(self.turn_start) + 1)), re.escape(self.role_end))
+            body = F.substr(turn, F.lit(len(self.turn_start) + 1))
+            halves = F.split(body, re.escape(self.role_end))
             role, text = self.unescape(halves[0]), self.unescape(halves[1])
             return F.struct(role.alias("role"), text.alias("text"))
 
@@ -144,7 +145,9 @@ def _run_machine(rows: DataFrame, template: ChatTemplate) -> DataFrame:
         return F.create_map(*(F.lit(item) for pair in pairs.items() for item in pair))
 
     def run(state: Column | str, fault_turn: Column | None = None) -> Column:
-        return F.struct(F.lit(state), F.lit(fault_turn)).cast("struct<state:string,fault_turn:long>")
+        return F.struct(F.lit(state), F.lit(fault_turn)).cast(
+            "struct<state:string,fault_turn:long>"
+        )
 
     moves = mapping({state: mapping(roles) for state, roles in template.transitions.items()})
 

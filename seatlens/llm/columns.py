@@ -6,15 +6,17 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatlens.functions.text import quoted
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]*"
 
 
 def or_empty(text: str | Column) -> Column:
-    """The text, with null read as empty."""
+    """The text, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
     column = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(column.cast("string"), F.lit(""))
+    return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -30,6 +32,12 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return holding.drop(*fields).select("*", f"{name}.*").drop(name)
 
 
+def tie_break(rows: DataFrame, text: str) -> Column:
+    """A hash of all of a row's columns, to choose repeatably among rows that share a key."""
+    others = (F.col(quoted(name)) for name in rows.columns if name != text)
+    return F.xxhash64(text, F.to_json(F.struct(*others)))
+
+
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division toward zero, exact for all 64-bit values."""
     return F.call_function("div", dividend, F.lit(divisor))

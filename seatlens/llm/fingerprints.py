@@ -63,7 +63,8 @@ def likeness(tree: Column, other: Column) -> Column:
 
     def weight(leaves: Column) -> Column:
         # Each paragraph counts with its line end, so that an empty one weighs something.
-        return F.aggregate(leaves, F.lit(0).cast("long"), lambda sum_, leaf: sum_ + _length(leaf) + 1)
+        line_ends = F.size(leaves).cast("long")
+        return F.aggregate(leaves, line_ends, lambda so_far, leaf: so_far + _length(leaf))
 
     own, theirs = (F.flatten(side["sections"]["leaves"]) for side in (tree, other))
     shared = weight(F.array_intersect(own, theirs)) / weight(F.array_union(own, theirs))
@@ -75,7 +76,7 @@ def locate_edits(pairs: DataFrame, before: str, after: str, key: str = "doc_id")
 
     `change` is "removed" or "added", and `paragraph` counts from 0 in the text that has it. Only
     rows with differing roots are opened, and in them only sections without an equal, so text that
-    merely moved is not listed. A null tree has no paragraphs. Rows with one key are compared as one.
+    merely moved is not listed. A null tree has no paragraphs. Rows with one key count as one.
     """
     old, new = F.col(before), F.col(after)
     sides = F.create_map(F.lit("removed"), old["sections"], F.lit("added"), new["sections"])

@@ -25,7 +25,7 @@ def rolling_hashes(words: np.ndarray, longest: int) -> Iterator[np.ndarray]:
 
 
 def shingle_set(text: bytes, n: int) -> np.ndarray:
-    """The distinct hashes of a text's word n-grams. A shorter text is one shingle; no words, none."""
+    """The distinct hashes of a text's word n-grams. Fewer than n words make one n-gram."""
     words = hash_each(text.split())
     if not len(words):
         return words

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from seatlens.llm.columns import let, or_empty, quotient
 from seatlens.llm.hashing import Banding
 from seatlens.llm.license_texts import TEMPLATES
+from seatlens.sources.tables import literal_table
 
 SHINGLE_WORDS = 3
 # Room in a window for words put into the wording, as a multiple of the template's length.
@@ -84,12 +85,12 @@ def scan_licenses(
 def _shingled_templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     if sum(len(name) + len(wording) for name, wording in templates) > MOST_TEMPLATE_CHARS:
         raise ValueError(f"templates may have {MOST_TEMPLATE_CHARS} characters in all")
-    names, wordings = (F.lit([t[at] for t in templates]).cast("array<string>") for at in (0, 1))
-    listed = spark.range(1, numPartitions=1).select(F.posexplode(wordings).alias("template", "text"))
+    numbered = [(number, *template) for number, template in enumerate(templates)]
+    listed = literal_table(spark, numbered, "template int, license string, text string")
     length = F.greatest(F.size("shingles"), F.lit(1))
     return listed.withColumn("shingles", _shingles(F.col("text"))).select(
         "template",
-        names[F.col("template")].alias("license"),
+        "license",
         F.array_distinct("shingles").alias("wording"),
         F.pow(2, F.ceil(F.log2(length * STRETCH))).cast("long").alias("stride"),
     )

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatlens.llm.columns import GAP, WORD, count_up, let, or_empty, quotient
+from seatlens.llm.columns import GAP, WORD, count_up, let, or_empty, quotient, tie_break
 from seatlens.operators.skew import salted_join
 from seatlens.sources.scratch import materialize
 
@@ -30,7 +30,7 @@ PERMUTATION_ROUNDS = 48
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix has `scale` times the tokens of the input and no token more than `max_passes` times."""
+    """A mix has `scale` times the input's tokens, and none more than `max_passes` times."""
 
     block_tokens: int = 1024
     shard_blocks: int = 4096
@@ -100,7 +100,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     )
     return Mix(
         documents.select("doc_id", "origin.source", "size", "source_size", "target"),
-        spans.select("shard", "slot", "origin.source", "epoch", "doc_id", "start", "offset", "length"),
+        spans.select(
+            "shard", "slot", "origin.source", "epoch", "doc_id", "start", "offset", "length"
+        ),
     )
 
 
@@ -114,7 +116,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("start", "length"))).alias("stretches"),
         F.sum("length").alias("taken"),
     )
-    cut = let(F.regexp_extract_all("row.text", F.lit(WORD + GAP), 0), lambda words: F.concat_ws(
+    cut = let(_tokens(WORD + GAP), lambda words: F.concat_ws(
         "", F.flatten(F.transform("stretches", lambda stretch: _slice(words, stretch)))
     ))
     text = F.when(F.col("taken") == F.col("size"), F.col("row.text")).otherwise(cut)
@@ -126,7 +128,7 @@ def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
     """The blocks themselves: shard, slot, source and `tokens`."""
     stretch = F.struct("shard", "slot", "source", "offset", "start", "length")
     wanted = mix.spans.groupBy("doc_id").agg(F.collect_list(stretch).alias("stretches"))
-    filled = let(F.regexp_extract_all("row.text", F.lit(WORD), 0), lambda words: F.transform(
+    filled = let(_tokens(WORD), lambda words: F.transform(
         "stretches", lambda one: one.withField("tokens", _slice(words, one))
     ))
     in_order = F.sort_array(F.collect_list(F.struct("offset", "tokens")))
@@ -173,7 +175,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, settings: MixSettings) -> Dat
     # unit of weight is never above the true level, and for the right choice it equals it.
     filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "origin")
     left = F.sum(size).over(everything) * F.lit(float(settings.scale)) - _sum_before(cap, filling)
-    level = F.try_divide(left, F.sum(weight).over(filling.rowsBetween(0, Window.unboundedFollowing)))
+    open_weight = F.greatest(F.sum(weight).over(everything) - _sum_before(weight, filling), weight)
+    level = F.when(weight > 0, left / open_weight)
     share = weight * F.coalesce(F.max("level").over(everything), F.lit(0.0))
 
     tokens, divisor, by_name = F.col("tokens"), F.greatest(size, F.lit(1)), Window.orderBy("origin")
@@ -181,7 +184,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, settings: MixSettings) -> Dat
     return (
         sources.withColumn("level", level)
         .withColumn("target", F.least(cap.cast("double"), share))
-        .withColumns({"tokens": F.round("target").cast("long"), "blocks": _blocks_for(size, settings)})
+        .withColumn("tokens", F.round("target").cast("long"))
+        .withColumn("blocks", _blocks_for(size, settings))
         .withColumn("quota", quota)
         .withColumns({
             "source_no": F.row_number().over(by_name),
@@ -256,7 +260,8 @@ def _slots(counts: DataFrame, sources: DataFrame, settings: MixSettings) -> Data
     full_blocks = quotient(F.col("source_size"), width)
     shuffled = permuted(index, full_blocks, F.col("pass_key"))
     given = epoch * F.col("source_size") + index * width
-    slot = permuted(F.col("first_slot") + F.col("number"), F.col("shard_size"), F.col("shard") + seed)
+    in_shard = F.col("first_slot") + F.col("number")
+    slot = permuted(in_shard, F.col("shard_size"), F.xxhash64(seed, "shard"))
     return (
         counts.join(sources, "source_no")
         .repartition(_partitions(counts), "shard", "source_no")
@@ -276,9 +281,14 @@ def _slots(counts: DataFrame, sources: DataFrame, settings: MixSettings) -> Data
 
 def _one_per_id(docs: DataFrame) -> DataFrame:
     """Each id with the `size` and the whole `row` that `plan_mix` counted for it."""
-    sized = docs.select("doc_id", F.struct(_size().alias("size"), F.struct("*").alias("row")).alias("it"))
-    order = F.struct("it.size", F.col("it.row.source").cast("string"), F.xxhash64("it.row.text"))
-    return sized.groupBy("doc_id").agg(F.max_by("it", order).alias("it")).select("doc_id", "it.*")
+    sized = docs.select(
+        "doc_id",
+        F.struct(_size().alias("size"), _origin(), tie_break(docs, "text")).alias("order"),
+        F.struct("*").alias("row"),
+    )
+    return sized.groupBy("doc_id").agg(
+        F.max("order.size").alias("size"), F.max_by("row", "order").alias("row")
+    )
 
 
 def _size() -> Column:
@@ -290,6 +300,10 @@ def _origin() -> Column:
     return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
 
 
+def _tokens(pattern: str) -> Column:
+    return F.regexp_extract_all(or_empty("row.text"), F.lit(pattern), 0)
+
+
 def _slice(words: Column, stretch: Column) -> Column:
     return F.slice(words, (stretch["start"] + 1).cast("int"), stretch["length"].cast("int"))
 

@@ -216,6 +216,6 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace the personal data in `text` with tags. Null stays null, and all else is unchanged."""
-    scanner, values = Scanner(), F.col(text).cast("string")
+    scanner, values = Scanner(), F.when(F.isnotnull(text), or_empty(text))
     clean = per_value(values, "text string", lambda x: (x and scanner.redact(x),))
     return docs.withColumn(text, clean["text"])

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatlens.llm import bpe, language, licenses, mixing, pii, quality, similarity, urls
-from seatlens.sources.tables import read_table
+from seatlens.sources.tables import literal_table, read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -30,7 +30,9 @@ def load_tokenizer(tokenizer_dir: str | None = None) -> bpe.Tokenizer:
     return bpe.Tokenizer.from_file(os.path.join(folder, TOKENIZER_FILE))
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text that they decode to."""
     coded = bpe.round_trip(read_table(spark, data_dir, "documents"), load_tokenizer(tokenizer_dir))
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
@@ -46,10 +48,7 @@ def url_verdicts(
     spark: SparkSession, data_dir: str, rules: Sequence[tuple[str, str, str]] = URL_RULES
 ) -> DataFrame:
     """Each page's host and path, the longest rule that fits, and whether the page is allowed."""
-    listed = F.lit([list(rule) for rule in rules]).cast("array<array<string>>")
-    table = spark.range(1, numPartitions=1).select(F.explode(listed).alias("rule")).select(
-        *(F.col("rule")[place].alias(name) for place, name in enumerate(["verdict", "host", "path"]))
-    )
+    table = literal_table(spark, rules, "verdict string, host string, path string")
     return urls.judge_urls(read_table(spark, data_dir, "pages"), table)
 
 
@@ -88,7 +87,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition measures, and whether the quality rules keep it."""
-    judged = quality.judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents")
+    judged = quality.judge_quality(docs.select("doc_id", "text"))
     leading = [
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept",

@@ -9,16 +9,15 @@
 5. The edges are merged into classes by distributed connected components.
 
 So a large group of near copies is spread over many tasks, and no bucket or partner list is capped.
+Counting its links still compares all its distinct texts with each other, a cell at a time.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatlens.llm.columns import or_empty, with_fields
+from seatlens.llm.columns import or_empty, tie_break, with_fields
 from seatlens.llm.hashing import Banding, hash_each, shingle_set
 from seatlens.llm.tasks import per_value
 from seatlens.operators.identity import connected_components
@@ -53,9 +52,11 @@ def similarity_classes(
     the text with the least digest stands. Other columns are ignored; an empty table stays empty.
     """
     banding = Banding.for_recall(threshold, recall, most_hashes)
-    rows = docs.select(F.col(key).cast("long").alias("id"), or_empty(text).cast("binary").alias("text"))
-    rows = rows.where(F.col("id").isNotNull())
-    rows = rows.withColumn("digest", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
+    rows = docs.select(
+        F.col(key).cast("long").alias("id"),
+        or_empty(text).cast("binary").alias("text"),
+        _digest(text).alias("digest"),
+    ).where(F.col("id").isNotNull())
 
     sketch = per_value(F.col("text"), "size long, buckets array<long>", Sketcher(n, banding))
     sketches = materialize(
@@ -94,15 +95,21 @@ def similarity_classes(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", **options: float
+) -> DataFrame:
     """Keep one whole row of each class of `similarity_classes`: the one with the least key.
 
-    Rows with a null key go, and of rows that repeat a key one stays.
+    Rows with a null key go. Of rows that repeat a key, one with the text that was compared stays.
     """
-    classes = similarity_classes(docs, key, **options).toDF("id", "class_id", "n_links")
+    classes = similarity_classes(docs, key, text, **options).toDF("id", "class_id", "n_links")
     first = classes.where(F.col("id") == F.col("class_id")).select("id")
-    whole = docs.select(F.col(key).cast("long").alias("id"), F.struct("*").alias("row"))
-    once = whole.groupBy("id").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    whole = docs.select(
+        F.col(key).cast("long").alias("id"),
+        F.struct("*").alias("row"),
+        F.struct(_digest(text), tie_break(docs, text)).alias("order"),
+    )
+    once = whole.groupBy("id").agg(F.min_by("row", "order").alias("row"))
     return once.join(first, "id", "left_semi").select("row.*")
 
 
@@ -112,12 +119,13 @@ class Sketcher:
     def __init__(self, n: int, banding: Banding):
         count = banding.bands * banding.rows
         seeds = hash_each([str(number).encode() for number in range(2 * count)]) | np.uint64(1)
-        self._shingles = partial(shingle_set, n=n)
+        self._n = n
+        # Multiplying by an odd number permutes the odd 32-bit numbers.
         self._permutations = seeds[:count].astype(np.uint32)
         self._row_weights = seeds[count:].reshape(banding)
 
     def __call__(self, text: bytes) -> tuple[int, np.ndarray]:
-        shingles = self._shingles(text)
+        shingles = shingle_set(text, self._n)
         values = (shingles >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
         least = np.full_like(self._permutations, np.iinfo(np.uint32).max)
         for start in range(0, len(values), SHINGLES_AT_ONCE):
@@ -127,6 +135,10 @@ class Sketcher:
         return len(shingles), buckets.view(np.int64)
 
 
+def _digest(text: str) -> Column:
+    return F.unhex(F.substring(F.sha2(or_empty(text), 256), 1, 32))
+
+
 def _cells(texts: DataFrame, cell_texts: int) -> DataFrame:
     """The texts that have a candidate, each with its `cell` and the `buckets` that it shares.
 

@@ -26,7 +26,9 @@ def prose(seed: int, words: int, language: str = "north") -> str:
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """A documents table from rows that start with (doc_id, text) and may leave out the rest."""
-    return spark.createDataFrame([(*row, *[None] * (5 - len(row))) for row in rows], DOCUMENT_COLUMNS)
+    return spark.createDataFrame(
+        [(*row, *[None] * (5 - len(row))) for row in rows], DOCUMENT_COLUMNS
+    )
 
 
 def numbered(spark: SparkSession, texts: list[str | None]) -> DataFrame:

@@ -78,7 +78,9 @@ def test_forgetting_changes_no_id(library, monkeypatch):
 def test_odd_rows_round_trip(spark, tokenizer, library):
     texts = [*ODD_TEXTS, None, ODD_TEXTS[2]]
     docs = cluttered(numbered(spark, texts), "token_ids", "decoded")
-    for coded in (bpe.decode(bpe.encode(docs, tokenizer), tokenizer), bpe.round_trip(docs, tokenizer)):
+    for coded in (
+        bpe.decode(bpe.encode(docs, tokenizer), tokenizer), bpe.round_trip(docs, tokenizer)
+    ):
         assert_same_rows(
             coded["doc_id", "token_ids", "decoded"],
             [(at, library.encode(text or "").ids, text or "") for at, text in enumerate(texts)],
@@ -86,7 +88,9 @@ def test_odd_rows_round_trip(spark, tokenizer, library):
 
 
 def test_null_ids_and_empty_tables(spark, tokenizer):
-    lists = spark.createDataFrame([(0, None), (1, [None, 64, -1])], "doc_id long, token_ids array<int>")
+    lists = spark.createDataFrame(
+        [(0, None), (1, [None, 64, -1])], "doc_id long, token_ids array<int>"
+    )
     assert column(bpe.decode(lists, tokenizer), "decoded") == ["", "a"]
     assert bpe.round_trip(documents(spark, []), tokenizer).collect() == []
 

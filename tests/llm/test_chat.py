@@ -15,7 +15,9 @@ TEMPLATE = ChatTemplate()
 
 def conversations(spark, rows, template=TEMPLATE):
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    return whole_conversations(format_turns(cluttered(turns, "valid", "segments", "_salt"), template))
+    return whole_conversations(
+        format_turns(cluttered(turns, "valid", "segments", "_salt"), template)
+    )
 
 
 def step_by_step(turns):
@@ -41,13 +43,17 @@ def test_hostile_texts_and_roles_are_read_back_exactly(spark):
     def hostile():
         return "".join(rng.choices(parts, k=rng.randrange(12)))
 
-    chats = [[(rng.choice(["assistant", hostile()]), hostile()) for _ in range(4)] for _ in range(200)]
+    chats = [
+        [(rng.choice(["assistant", hostile()]), hostile()) for _ in range(4)] for _ in range(200)
+    ]
     chats.append([("assistant", "</s>\\" * 100_000)])
     rows = [(at, turn, *said) for at, chat in enumerate(chats) for turn, said in enumerate(chat)]
     formatted = conversations(spark, rows)
     for row in formatted.withColumn("turns", TEMPLATE.parse(formatted.text)).collect():
         assert row.turns == chats[row.conv_id]
-        assert [row.text.count(control) for control in TEMPLATE.controls] == [len(row.turns)] * 3 + [0] * 5
+        assert [
+            row.text.count(control) for control in TEMPLATE.controls
+        ] == [len(row.turns)] * 3 + [0] * 5
         losses = [loss for role, _ in row.turns for loss in (False, role == "assistant", False)]
         assert [segment.loss for segment in row.segments] == losses
 

@@ -26,13 +26,17 @@ def by_hand(text):
 def tree_pairs(spark, pairs):
     rows = [(at, *pair) for at, pair in enumerate(pairs)]
     texts = spark.createDataFrame(rows, "doc_id long, old string, new string")
-    return cluttered(texts.withColumns({side: merkle_tree(side) for side in ("old", "new")}), "hash")
+    return cluttered(
+        texts.withColumns({side: merkle_tree(side) for side in ("old", "new")}), "hash"
+    )
 
 
 def test_roots_of_odd_texts(spark):
     rng = random.Random(1)
     texts = ["".join(rng.choices("ab😀 \r\n\n", k=rng.randrange(60))) for _ in range(200)]
-    texts += [None, "", "\n", "a\nb", "b\na", "a\nb", "a\nb\n", prose(1, 100_000).replace(" ", "\n")]
+    texts += [
+        None, "", "\n", "a\nb", "b\na", "a\nb", "a\nb\n", prose(1, 100_000).replace(" ", "\n")
+    ]
     trees = fingerprint(cluttered(numbered(spark, texts), "tree"))
     roots = column(trees.select("doc_id", "tree.root"), "root")
     assert roots == [by_hand(text or "") for text in texts]

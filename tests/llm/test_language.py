@@ -4,7 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatlens.llm import queries
-from seatlens.llm.language import LanguageModel, identify_languages, keep_identified, learn_languages
+from seatlens.llm.language import (
+    LanguageModel,
+    identify_languages,
+    keep_identified,
+    learn_languages,
+)
 from seatlens.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import SYLLABLES, cluttered, column, documents, numbered, prose
@@ -13,7 +18,9 @@ from tests.llm.corpus import SYLLABLES, cluttered, column, documents, numbered,
 @pytest.fixture(scope="module")
 def training(spark):
     rows = [(n, prose(n, 80, language), language) for language in SYLLABLES for n in range(60)]
-    return documents(spark, [*rows, *[rows[0]] * 90, (1, None, "void"), (2, "12", "void"), (3, "abc")])
+    return documents(
+        spark, [*rows, *[rows[0]] * 90, (1, None, "void"), (2, "12", "void"), (3, "abc")]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +75,8 @@ def test_held_out_accuracy_and_that_held_out_labels_are_not_used(spark, sample_d
     right = (F.col("lang_pred") == F.col("lang")).cast("int")
     assert labelled.where("held_out").agg(F.avg(right)).first()[0] > 0.97
 
-    mislabelled = labelled.withColumn("lang", F.when(F.col("held_out"), "xx").otherwise(F.col("lang")))
+    mislabelled = labelled.withColumn(
+        "lang", F.when(F.col("held_out"), "xx").otherwise(F.col("lang"))
+    )
     mislabelled.select(docs.columns).write.parquet(str(tmp_path / "documents.parquet"))
     assert_same_rows(queries.language_predictions(spark, str(tmp_path)), predicted.collect())

@@ -43,7 +43,9 @@ def test_damaged_wording_equals_sliding_containment(spark):
         best = max(len(wanted.intersection(held[at : at + 72])) for at in range(len(held)))
         expected.append([best / len(wanted)] if best / len(wanted) >= 0.8 else [])
     scanned = scan_licenses(numbered(spark, texts), [("made-up", wording)])
-    assert [[match.containment for match in found] for found in column(scanned, "matches")] == expected
+    assert [
+        [match.containment for match in found] for found in column(scanned, "matches")
+    ] == expected
     assert 30 < sum(map(bool, expected)) < 130
 
 
@@ -65,7 +67,9 @@ def test_odd_rows(spark):
 
 def test_tied_templates_both_match_and_short_ones_are_refused(spark):
     docs = documents(spark, [(None, "free for all to use")])
-    assert names(scan_licenses(docs, [("a", "free for all"), ("b", "Free, for all!")])) == [["a", "b"]]
+    assert names(
+        scan_licenses(docs, [("a", "free for all"), ("b", "Free, for all!")])
+    ) == [["a", "b"]]
     with pytest.raises(ValueError, match="3 words or more"):
         scan_licenses(docs, [("a", "public domain")])
 

@@ -35,7 +35,9 @@ def assert_on_target(taken, rows):
         sizes[source] += len((text or "").encode().split())
     targets = by_resharing(sizes)
     for row in taken:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         whole_passes = round(row.target) // max(row.source_size, 1)
         assert whole_passes * row.size <= row.taken <= min(whole_passes + 1, 3) * row.size
         given[row.source] += row.taken
@@ -57,7 +59,9 @@ def rows():
 
 @pytest.fixture(scope="module")
 def docs(spark, rows):
-    return cluttered(documents(spark, [*rows, *rows[:20], (None, "no id", None, "b")]), "size", "row")
+    return cluttered(
+        documents(spark, [*rows, *rows[:20], (None, "no id", None, "b")]), "size", "row"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +79,9 @@ def test_every_source_gives_its_target(mix, rows):
 
 def test_blocks_fill_their_shards_with_the_words_taken(docs, mix):
     blocks = mixing.mixed_blocks(docs, mix).collect()
-    assert sorted((b.shard, b.slot) for b in blocks) == [divmod(at, 50) for at in range(len(blocks))]
+    assert sorted((b.shard, b.slot) for b in blocks) == [
+        divmod(at, 50) for at in range(len(blocks))
+    ]
     assert max(Counter(b.source for b in blocks if len(b.tokens) != 16).values()) <= 3
     assert all(len({b.source for b in blocks if b.shard == shard}) >= 3 for shard in range(10))
 
@@ -98,7 +104,9 @@ def test_only_the_seed_changes_the_draw(docs):
 
 def test_sources_without_a_weight_give_nothing(spark):
     docs = documents(spark, [(1, "a b", None, "x"), (2, "c d e f", None, "y"), (3, "g", None, "z")])
-    weights = spark.createDataFrame([("x", 1), ("z", None), ("absent", 9)], "source string, weight int")
+    weights = spark.createDataFrame(
+        [("x", 1), ("z", None), ("absent", 9)], "source string, weight int"
+    )
     taken = plan_mix(docs, weights).taken()
     assert_same_rows(taken["doc_id", "target", "taken"], [(1, 6.0, 6), (2, 0.0, 0), (3, 0.0, 0)])
 

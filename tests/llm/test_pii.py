@@ -12,13 +12,17 @@ from tests.llm.corpus import cluttered, column, documents, numbered
 
 
 def passes_luhn(digits):
-    return sum(sum(divmod(int(d) * (1 + at % 2), 10)) for at, d in enumerate(digits[::-1])) % 10 == 0
+    return sum(
+        sum(divmod(int(d) * (1 + at % 2), 10)) for at, d in enumerate(digits[::-1])
+    ) % 10 == 0
 
 
 PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda text, digits: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text, digits: max(map(int, text.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda text, digits: 13 <= len(digits) <= 19 and passes_luhn(digits)),
+    "card": (
+        r"[0-9]([ -]?[0-9])+", lambda text, digits: 13 <= len(digits) <= 19 and passes_luhn(digits)
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text, digits: 9 <= len(digits) <= 15),
 }
 
@@ -34,7 +38,9 @@ def by_search(text):
 
 def test_base_kinds_equal_a_search_with_their_patterns():
     rng, scanner, seen = random.Random(1), pii.Scanner(), set()
-    parts = [*"0129..  -+@()aé😀٣\n", "255", "256", "1.2.", "4111", "1111 1111", "+1 ", "x.y", "0" * 7]
+    parts = [
+        *"0129..  -+@()aé😀٣\n", "255", "256", "1.2.", "4111", "1111 1111", "+1 ", "x.y", "0" * 7
+    ]
     for _ in range(20_000):
         text = "".join(rng.choices(parts, k=rng.randrange(25)))
         expected = by_search(text)
@@ -51,7 +57,10 @@ def test_base_kinds_equal_a_search_with_their_patterns():
     ("+1 (555) 555-0100 today", "[PHONE] today"),
     ("Tel: (555) 555-0100", "Tel: [LOCAL_PHONE]"),
     ("ftp://ann:s3cret@host/x", "ftp://[LOGIN]@host/x"),
-    ('accessToken = "0a1b2c3d" db_password=hunter22', 'accessToken = "[SECRET]" db_password=[SECRET]'),
+    (
+        'accessToken = "0a1b2c3d" db_password=hunter22',
+        'accessToken = "[SECRET]" db_password=[SECRET]',
+    ),
     ("AKIA" + "MADEUP01" * 2, "[ACCESS_KEY]"),
     ("IBAN GB82 WEST 1234 5698 7654 32, IBAN GB83WEST12345698765432",
      "IBAN [IBAN], IBAN GB83WEST12345698765432"),
@@ -63,12 +72,14 @@ def test_redaction(text, redacted):
 
 
 def test_clean_prose_is_left_alone():
-    text = "The secret: patience. Version 2.0 took 1 + 2 days @ home, see https://example.org:80/a@b"
+    text = "The secret: patience. Version 2.0 took 1 + 2 days @ home: https://example.org:80/a@b"
     assert pii.Scanner().spans(text) == []
 
 
 def test_odd_rows(spark):
-    hostile = " x ".join(part * 50_000 for part in ("a", "@", "1", "1 ", "+1", "a@", "token=", "9" * 9))
+    hostile = " x ".join(
+        part * 50_000 for part in ("a", "@", "1", "1 ", "+1", "a@", "token=", "9" * 9)
+    )
     texts = [None, "", "a@b.cd", "a@b.cd", f"{hostile} x {'0' * 5000}1.2.3.4"]
     docs = cluttered(numbered(spark, texts), "spans")
     spans = column(pii.find_personal_data(docs), "spans")

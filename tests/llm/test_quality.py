@@ -34,7 +34,9 @@ def by_counting(text):
         return sum(len(words[place]) for place in places)
 
     counts = Counter(grams(3))
-    repeats = {at + step for at, gram in enumerate(grams(3)) if counts[gram] > 1 for step in range(3)}
+    repeats = {
+        at + step for at, gram in enumerate(grams(3)) if counts[gram] > 1 for step in range(3)
+    }
     lines = [line for line in text.split("\n") if words_of(line)]
     again = [lines[at] for at in seen_before(lines)]
     return (

@@ -16,7 +16,9 @@ def by_all_pairs(rows, n=5, threshold=0.8):
     sets = {}
     for doc_id, text in rows:
         words = (text or "").encode().split()
-        sets[doc_id] = {tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, 1))} - {()}
+        sets[doc_id] = {
+            tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, 1))
+        } - {()}
     classes, links = {doc_id: {doc_id} for doc_id in sets}, dict.fromkeys(sets, 0)
     for (one, own), (other, theirs) in combinations(sets.items(), 2):
         common = len(own & theirs)
@@ -53,7 +55,9 @@ def test_odd_rows_and_the_exact_threshold(spark):
         " ".join(words[:14]), " ".join(words[:12]), " ".join(words[3:15]),
         long_text, edited(long_text, random.Random(1), 500),
     ]))
-    docs = cluttered(documents(spark, [*rows, rows[7], (None, "two words")]), "id", "digest", "size")
+    docs = cluttered(
+        documents(spark, [*rows, rows[7], (None, "two words")]), "id", "digest", "size"
+    )
     expected = by_all_pairs(rows)
     assert [class_id for _, class_id, _ in expected] == [0, 1, 2, 3, 4, 4, 6, 7, 7, 9, 10, 10]
     assert_same_rows(similarity_classes(docs), expected)

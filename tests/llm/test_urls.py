@@ -20,7 +20,9 @@ def judge(spark, pages, rules=queries.URL_RULES, **options):
 def test_worked_cases(spark):
     long_host, long_path = "a." * 20_000 + "net", "/x" * 50_000
     cases = {
-        "https://WWW.Example.NET/en/1?q=/de/#x": ("www.example.net", "/en/1", "example.net/en/", "allow"),
+        "https://WWW.Example.NET/en/1?q=/de/#x": (
+            "www.example.net", "/en/1", "example.net/en/", "allow"
+        ),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://notexample.net/en/": ("notexample.net", "/en/", "net/", "block"),
         "http://example.net?/en/": ("example.net", "", None, "allow"),
