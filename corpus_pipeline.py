@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from seatlens.llm import bpe, language, mixing, pii, similarity
 from seatlens.llm.columns import or_empty
 from seatlens.llm.queries import SOURCE_WEIGHTS, load_tokenizer
-from seatlens.sources.scratch import materialize
+from seatlens.sources.files import Fresh, Location
+from seatlens.sources.scratch import scratch_path, scratch_scope
 from seatlens.sources.tables import read_table
 
 
@@ -66,11 +67,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table of a folder."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` table of a folder.
+
+    With `work_dir`, each stage's result stays there under its name, and a later run over the same
+    folder goes on from the first stage that has none.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    work = Location(spark, work_dir or scratch_path(spark, "pipeline"))
+    for name, stage in STAGES:
+        if not (work / name).exists():
+            draft = Fresh(work, "_draft")
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(str(draft))
+            draft.move_to(work / name)
+        docs = spark.read.parquet(str(work / name))
     return docs
 
 
