@@ -1,6 +1,7 @@
 """Each stage of the corpus pipeline acts on what the one before it kept."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from seatlens.llm.queries import load_tokenizer
@@ -69,3 +70,19 @@ def test_the_tokens_spell_the_mixed_texts(outputs):
 def test_a_run_over_an_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_goes_on_from_its_last_result(spark, tmp_path, monkeypatch):
+    def fail(*_arguments):
+        raise OSError("power cut")
+
+    # Deliberately corrupted: the byte FF cannot occur in UTF-8.
+    broken = documents(spark, [(1,)]).withColumn("text", F.expr("string(X'61FF62')"))
+    broken.write.parquet(str(tmp_path / "documents.parquet"))
+    redact, tokenize = corpus_pipeline.redact_personal_data, corpus_pipeline.tokenize
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", redact), ("second", fail)])
+    with pytest.raises(OSError, match="power cut"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", fail), ("second", tokenize)])
+    tokens = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work"))
+    assert load_tokenizer().decode(tokens.first().token_ids) == "a\N{REPLACEMENT CHARACTER}b"
