@@ -20,8 +20,8 @@ SHINGLE_WORDS = 3
 # Room in a window for words put into the wording, as a multiple of the template's length.
 STRETCH = 1.25
 MOST_HASHES = 256
-# Templates are broadcast, so their total size is checked against this.
-MOST_TEMPLATE_CHARS = 8_000_000
+# Templates are broadcast, so their number and total size are checked against these.
+MOST_TEMPLATES, MOST_TEMPLATE_CHARS = 10_000, 8_000_000
 
 
 def scan_licenses(
@@ -83,8 +83,9 @@ def scan_licenses(
 
 
 def _shingled_templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    if sum(len(name) + len(wording) for name, wording in templates) > MOST_TEMPLATE_CHARS:
-        raise ValueError(f"templates may have {MOST_TEMPLATE_CHARS} characters in all")
+    chars = sum(len(name) + len(wording) for name, wording in templates)
+    if len(templates) > MOST_TEMPLATES or chars > MOST_TEMPLATE_CHARS:
+        raise ValueError("too many templates to broadcast; scan for them in several groups")
     numbered = [(number, *template) for number, template in enumerate(templates)]
     listed = literal_table(spark, numbered, "template int, license string, text string")
     length = F.greatest(F.size("shingles"), F.lit(1))

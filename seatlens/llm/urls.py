@@ -1,15 +1,20 @@
 """Allow and block lists for URLs, matched by hashed host-suffix and path-prefix expressions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from seatlens.functions.nulls import total
 from seatlens.llm.columns import let, or_empty
+from seatlens.operators.skew import salted_join
 
 ALLOW, BLOCK = "allow", "block"
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+# Rules up to this size are broadcast. Longer lists are joined by shuffle, with hot hosts salted.
+BROADCAST_BYTES, BYTES_PER_RULE = 64 * 2**20, 200
+
 
 def judge_urls(
     pages: DataFrame,
@@ -45,17 +50,22 @@ def judge_urls(
     listed = rules.select(
         _digest(F.col("host"), F.col("path")).alias("listed"), precedence.alias("precedence")
     )
-
+    shapes = _shapes(rules)
     expressions = pages.select(
         F.col(key).alias("page"),
         _lower(F.regexp_extract(or_empty(url), HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(or_empty(url), HOST_AND_PATH, 2).alias("path"),
-    ).withColumn("asked", F.explode_outer(_expression_digests(rules)))
+    ).withColumn("asked", F.explode_outer(_expression_digests(shapes)))
 
-    def prefix(digest: str) -> Column:
-        return F.conv(F.substring(digest, 1, 2 * prefix_bytes), 16, 10).cast("long")
+    def with_prefix(rows: DataFrame, digest: str) -> DataFrame:
+        prefix = F.conv(F.substring(digest, 1, 2 * prefix_bytes), 16, 10)
+        return rows.withColumn("prefix", prefix.cast("long"))
 
-    candidates = expressions.join(listed, prefix("asked") == prefix("listed"), "left")
+    expressions, listed = with_prefix(expressions, "asked"), with_prefix(listed, "listed")
+    if shapes.bytes <= BROADCAST_BYTES:
+        candidates = expressions.join(F.broadcast(listed), "prefix", "left")
+    else:
+        candidates = salted_join(expressions, listed, ["prefix"], "left")
     confirmed = F.when(F.col("asked") == F.col("listed"), F.col("precedence"))
     return candidates.groupBy("page", "host", "path").agg(F.max(confirmed).alias("best")).select(
         F.col("page").alias(key),
@@ -66,26 +76,33 @@ def judge_urls(
     )
 
 
-def _expression_digests(rules: DataFrame) -> Column:
-    """The digests of a row's host suffixes and path prefixes, in the shapes that rules have."""
+def _shapes(rules: DataFrame) -> Row:
+    """The rules' host `depths`, path lengths of `folders` and `others`, and size in `bytes`.
+
+    It takes n * n / 2 characters of rules to have n different lengths, so these sets stay small.
+    """
     length, is_folder = F.length("path"), F.col("path").endswith("/")
-    # Sets of lengths: n different ones take n * n / 2 characters of rules, so they stay small.
-    depths, folders, others = rules.agg(
-        F.collect_set(F.size(F.split("host", r"\."))),
-        F.collect_set(F.when(is_folder, length)),
-        F.collect_set(F.when(~is_folder, length)),
+    return rules.agg(
+        F.collect_set(F.size(F.split("host", r"\."))).alias("depths"),
+        F.collect_set(F.when(is_folder, length)).alias("folders"),
+        F.collect_set(F.when(~is_folder, length)).alias("others"),
+        total(F.octet_length(F.concat("host", "path", "verdict")) + BYTES_PER_RULE).alias("bytes"),
     ).first()
 
+
+def _expression_digests(shapes: Row) -> Column:
+    """The digests of a row's host suffixes and path prefixes, in the shapes that rules have."""
+
     def numbers(values: list[int]) -> Column:
         return F.lit(sorted(values)).cast("array<int>")
 
     path, labels = F.col("path"), F.split("host", r"\.")
     cuts = F.array_union(
-        F.filter(numbers(folders), lambda cut: F.substring(path, cut, 1) == "/"),
-        F.filter(numbers(others), lambda cut: cut <= length),
+        F.filter(numbers(shapes.folders), lambda cut: F.substring(path, cut, 1) == "/"),
+        F.filter(numbers(shapes.others), lambda cut: cut <= F.length(path)),
     )
     suffixes = let(labels, lambda parts: F.transform(
-        F.filter(numbers(depths), lambda depth: depth <= F.size(parts)),
+        F.filter(numbers(shapes.depths), lambda depth: depth <= F.size(parts)),
         lambda depth: F.array_join(F.slice(parts, -depth, depth), "."),
     ))
     prefixes = F.transform(cuts, lambda cut: F.left(path, cut))

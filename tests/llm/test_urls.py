@@ -4,8 +4,9 @@ import random
 
 import pytest
 
-from seatlens.llm import queries
+from seatlens.llm import queries, urls
 from seatlens.llm.urls import judge_urls
+from seatlens.operators import skew
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import assert_built_in_only, cluttered
 
@@ -39,7 +40,11 @@ def test_worked_cases(spark):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_colliding_prefixes_and_tied_rules_equal_a_plain_search(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, urls.BROADCAST_BYTES])
+def test_colliding_prefixes_and_ties_equal_a_plain_search(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(urls, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(skew, "HOT_ROWS", 50)
     rng = random.Random(1)
 
     def place(most_labels):
