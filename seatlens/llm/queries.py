@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatlens.llm import bpe, language, licenses, mixing, pii, quality, similarity, urls
-from seatlens.sources.tables import literal_table, read_table
+from seatlens.sources.tables import literal_table, locate, read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -23,6 +23,16 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 FOLDS, HELD_OUT_FOLD = 4, 2
 
+# Spark gives a table with fewer bytes than this for each core to only some of the cores.
+LEAST_SPLIT_BYTES = 4 * 2**20
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents. Work on texts is heavy, so even a small table is dealt out to every core."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    (place,) = locate(spark, data_dir, "documents")
+    return docs.repartition(cores) if place.size() < cores * LEAST_SPLIT_BYTES else docs
+
 
 def load_tokenizer(tokenizer_dir: str | None = None) -> bpe.Tokenizer:
     """The byte-level tokenizer in a folder, by default the one that TOKENIZER_DIR names."""
@@ -34,7 +44,7 @@ def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text that they decode to."""
-    coded = bpe.round_trip(read_table(spark, data_dir, "documents"), load_tokenizer(tokenizer_dir))
+    coded = bpe.round_trip(read_documents(spark, data_dir), load_tokenizer(tokenizer_dir))
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return coded.select(
         "doc_id",
@@ -77,7 +87,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         items = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(items, ",")
 
-    return pii.find_personal_data(read_table(spark, data_dir, "documents")).select(
+    return pii.find_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS),
         F.sha2(listing(of_kinds(*pii.BASE_KINDS)), 256).alias("base_sha256"),
@@ -87,7 +97,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition measures, and whether the quality rules keep it."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     judged = quality.judge_quality(docs.select("doc_id", "text"))
     leading = [
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -99,7 +109,7 @@ def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, learned without the quarter that is `held_out`."""
     fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", fold == HELD_OUT_FOLD)
+    docs = read_documents(spark, data_dir).withColumn("held_out", fold == HELD_OUT_FOLD)
     model = language.learn_languages(docs.where(~F.col("held_out")))
     predicted = language.identify_languages(docs, model)
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "accepted")
@@ -107,13 +117,13 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies and its number of links, at 5 words and 0.8."""
-    return similarity.similarity_classes(read_table(spark, data_dir, "documents"))
+    return similarity.similarity_classes(read_documents(spark, data_dir))
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licenses, joined by commas, with the best containment among them."""
     names = F.array_distinct("matches.license")
-    return licenses.scan_licenses(read_table(spark, data_dir, "documents")).select(
+    return licenses.scan_licenses(read_documents(spark, data_dir)).select(
         "doc_id",
         F.size(names).cast("long").alias("n_licenses"),
         F.array_join(names, ",").alias("licenses"),
@@ -126,6 +136,6 @@ def source_mix(
     spark: SparkSession, data_dir: str, weights: Sequence[float] = SOURCE_WEIGHTS
 ) -> DataFrame:
     """The words that a mix takes of each document, when `weights` repeat over the sources."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     mix = mixing.plan_mix(docs, mixing.cyclic_weights(docs, weights))
     return mix.taken().select("doc_id", "size", "source_size", "target", "taken", "source")
