@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from seatlens.llm import bpe, language, mixing, pii, similarity
 from seatlens.llm.columns import or_empty
-from seatlens.llm.queries import SOURCE_WEIGHTS, load_tokenizer
+from seatlens.llm.queries import SOURCE_WEIGHTS, load_tokenizer, read_documents
 from seatlens.sources.files import Fresh, Location
 from seatlens.sources.scratch import scratch_path, scratch_scope
-from seatlens.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     With `work_dir`, each stage's result stays there under its name, and a later run over the same
     folder goes on from the first stage that has none.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     work = Location(spark, work_dir or scratch_path(spark, "pipeline"))
     for name, stage in STAGES:
         if not (work / name).exists():
