@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatlens.models import bundles, demand, idle_risk, next_tools, profiles, renewals, shared_seats
+from seatlens.models import (
+    bundles,
+    demand,
+    idle_risk,
+    next_tools,
+    profiles,
+    renewals,
+    reviewed_seats,
+    shared_seats,
+)
+from seatlens.operators.totals import stack
 from seatlens.queries.common import result, usage_history
 from seatlens.sources.tables import read_table, read_tables
 
@@ -82,3 +92,10 @@ def shared_seat_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each used seat, flagged if it looks shared or scripted and so could hide an absent holder."""
     events, seats = read_tables(spark, data_dir, "login_events", "subscriptions")
     return result(shared_seats.score_seats(events, seats))
+
+
+def seat_sharing_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each used seat is personal, shared or scripted, learned from the reviewed ones."""
+    events = stack(read_tables(spark, data_dir, "login_events", "regional_logins"))
+    zones, reviews = read_tables(spark, data_dir, "employee_time_zones", "seat_reviews")
+    return result(reviewed_seats.classify_seats(events, zones, reviews))

@@ -45,7 +45,10 @@ LAYOUTS = {
         "contract_id:count tool_name renewal_date:date term_months:count min_seats:count "
         "base_cost:money price_steps:steps"
     ),
+    "employee_time_zones": "emp_id utc_offset_minutes:count",
+    "seat_reviews": "review_id:count sub_id verdict reviewed_on:date",
 }
+LAYOUTS["regional_logins"] = LAYOUTS["login_events"]
 
 FROM_TEXT = {"money": Decimal, "date": date.fromisoformat, "time": datetime.fromisoformat}
 

@@ -314,3 +314,34 @@ def test_shared_and_scripted_seats_stand_out_from_office_workers(spark, tmp_path
         "timer": "on_a_timer",
         "shared": "used_by_others",
     }
+
+
+def test_sharing_is_recognized_on_seats_whose_reviews_were_held_back(spark, large_dir):
+    rows = models.seat_sharing_model(spark, large_dir).toPandas()
+    assert [(len(rows),)] == run_sql(large_dir, """
+        SELECT count(DISTINCT sub_id) FROM (FROM login_events UNION ALL FROM regional_logins)
+        WHERE outcome = 'success'
+    """)
+    tested = rows[rows.held_out & rows.verdict.notna()]
+    flagged, suspect = tested.predicted != "personal", tested.verdict != "personal"
+    assert flagged[suspect].mean() > 0.8 and flagged[~suspect].mean() < 0.05
+    assert area_under_roc(tested.chance_not_personal, suspect) > 0.95
+
+
+@pytest.mark.parametrize(("reviews", "predicted"), [
+    ([], None),
+    (
+        [
+            (1, "S1", "personal", "2025-08-01"),
+            (2, "S1", "shared", "2025-08-02"),
+            (3, "S1", "unclear", "2025-08-03"),
+        ],
+        "shared",
+    ),
+])
+def test_sharing_follows_the_latest_definite_review_if_any(run, reviews, predicted):
+    logins = [(n, f"S{n}", None, None, "2025-06-01", "success", "2025-06-01") for n in (1, 2)]
+    rows = run(models.seat_sharing_model, regional_logins=logins * 2, seat_reviews=reviews)
+    assert_same_rows(
+        rows["sub_id", "active_minutes", "predicted"], [("S1", 1, predicted), ("S2", 1, predicted)]
+    )
