@@ -20,7 +20,14 @@ SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 # from adaptive execution. This keeps the true size of outsized blocks. It is read at start-up.
 TRACK_SKEWED_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
 
-START_UP_SETTINGS = {"spark.ui.enabled": "false", TRACK_SKEWED_BLOCKS: "5"}
+START_UP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    TRACK_SKEWED_BLOCKS: "5",
+    # Noting the Python line behind every expression takes longer than building the plan does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a feed has more generated classes than the default keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
