@@ -91,7 +91,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     facts = sources.select("origin", "source_no", "source_size", "target", "runs")
     documents = salted_join(sizes, facts, ["origin"], sizes=sources)
 
-    slots = _slots(_shard_counts(sources, settings), sources, settings)
+    # Both grow with the data, but Spark would size them by the few rows that they expand from.
+    counts = _shard_counts(sources, settings).hint("merge")
+    slots = _slots(counts, sources, settings).hint("merge")
     end = F.least(F.col("offset") + F.col("length"), "room")
     spans = (
         slots.join(_packed(documents, settings), ["source_no", "block"])
