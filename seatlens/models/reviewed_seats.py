@@ -6,7 +6,7 @@ sharing. A random forest weighs many traits of a seat's login rhythm against eac
 
 import math
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seatlens.functions.nulls import or_zero, present
 from seatlens.operators.logins import successful
 from seatlens.operators.skew import latest, salted_join
-from seatlens.sources.scratch import materialize
+from seatlens.sources.scratch import materialize, scratch_path
 
 VERDICTS = ["personal", "shared", "scripted"]
 
@@ -97,10 +97,8 @@ def classify_seats(events: DataFrame, time_zones: DataFrame, reviews: DataFrame)
     if training.isEmpty():
         scored = seats.withColumn("chances", F.lit(None).cast("array<double>"))
     else:
-        forest = RandomForestClassifier(numTrees=100, maxDepth=8, seed=0).fit(training)
-        scored = forest.transform(seats).withColumn(
-            "chances", vector_to_array(F.col("probability"))
-        )
+        chances = vector_to_array(F.col("probability"))
+        scored = _fit(training).transform(seats).withColumn("chances", chances)
     likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
     return scored.select(
         "sub_id", "active_minutes", "users", "verdict", "held_out",
@@ -109,6 +107,13 @@ def classify_seats(events: DataFrame, time_zones: DataFrame, reviews: DataFrame)
     )
 
 
+def _fit(training: DataFrame) -> RandomForestClassificationModel:
+    # Saving sheds the training summary. It holds the session, which cannot always be sent to tasks.
+    path = scratch_path(training.sparkSession, "forest")
+    RandomForestClassifier(numTrees=100, maxDepth=8, seed=0).fit(training).save(path)
+    return RandomForestClassificationModel.load(path)
+
+
 def _share(condition: Column) -> Column:
     return F.avg(condition.cast("int"))
 

@@ -52,7 +52,7 @@ def read_csv(
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"no CSV input at {path}")
     header = _header(spark, path)
-    has_quoted_returns = _survey(spark, path, header, one_line_records)
+    has_quoted_returns = _check_lines(spark, path, header, one_line_records)
     if not header:
         return spark.range(0).select()
     places = [f"c{place}" for place in range(len(header))]
@@ -66,6 +66,7 @@ def read_csv(
     # The parser leaves the CR of a CRLF on an unquoted last value, and on a blank line.
     rows, is_line_end = parse(), last.endswith("\r")
     if has_quoted_returns:
+        # Trimming spares only quoted values, so a second parse shows which returns are their own.
         number = F.monotonically_increasing_id().alias("number")
         trimmed = parse(ignoreTrailingWhiteSpace=True).select(number, is_line_end.alias("quoted"))
         rows = rows.select("*", number).join(trimmed.where("quoted"), "number", "left")
@@ -81,9 +82,8 @@ def read_csv(
 class CsvInput:
     """One audit input in CSV, whose header is checked when it is opened.
 
-    `rows` are its typed records, with extra columns kept as text. Writing them also counts the
-    records and their faults, so the files are parsed only once. With `lenient_counts`, login counts
-    such as '3.7' or 'n/a' are read by `lenient_int` instead of being malformed.
+    With `lenient_counts`, login counts such as '3.7' or 'n/a' are read by `lenient_int`
+    instead of being malformed.
     """
 
     def __init__(
@@ -97,20 +97,23 @@ class CsvInput:
         kinds = REQUIRED_COLUMNS[table] | OPTIONAL_COLUMNS.get(table, {})
         self.text = read_csv(spark, path, kinds, one_line_records)
         require_columns(table, self.text.columns)
-        parsed = {
+        self._table, self._seen = table, Observation()
+        self._parsed = {
             name: _parse(F.col(name), kind, lenient_counts)
             for name, kind in kinds.items()
             if name in self.text.columns
         }
-        fault = F.coalesce(*(
-            F.when(value.isNull(), F.concat(F.lit(f"{name} = "), F.col(name)))
-            for name, value in parsed.items()
-        ))
-        self._table, self._seen = table, Observation()
-        row = F.struct("*")
-        for name, value in parsed.items():
+
+    def rows(self) -> DataFrame:
+        """All records, typed, with extra columns kept as text. A malformed value is null.
+
+        Writing them also counts the records and their faults, so the files are parsed only once.
+        """
+        row, faults, self._seen = F.struct("*"), [], Observation()
+        for name, value in self._parsed.items():
             row = row.withField(name, value)
-        self.rows = self.text.select(row.alias("row"), fault.alias("fault")).observe(
+            faults.append(F.when(value.isNull(), F.concat(F.lit(f"{name} = "), F.col(name))))
+        return self.text.select(row.alias("row"), F.coalesce(*faults).alias("fault")).observe(
             self._seen,
             F.count("*").alias("records"),
             F.count("fault").alias("malformed"),
@@ -139,10 +142,13 @@ def _parse(text: Column, kind: str, lenient_counts: bool) -> Column:
 def _header(spark: SparkSession, path: str) -> list[str]:
     first = spark.read.options(**DIALECT, **WHOLE_FILES).csv(path, header=False).first()
     names = [name or "" for name in first or ()]
-    return names[:-1] + [name.removesuffix("\r") for name in names[-1:]]
+    names[-1:] = (name.removesuffix("\r") for name in names[-1:])
+    if any(re.search(r"\r(?!\n)", name) for name in names):
+        raise ValueError(f"the lines of {path} must end in LF or CRLF, not in CR alone")
+    return names
 
 
-def _survey(spark: SparkSession, path: str, header: list[str], one_line_records: bool) -> bool:
+def _check_lines(spark: SparkSession, path: str, header: list[str], one_line_records: bool) -> bool:
     """Check on the unparsed lines what Spark's parser cannot: that all files can be read alike.
 
     Returns whether a record may end in a quoted value that itself ends in CR.

@@ -81,6 +81,7 @@ def loaded_dir(spark, tmp_path_factory):
     (None, "no CSV input at .*historical_usage_logs.csv"),
     ("", "historical_usage_logs lacks required columns: sub_id, emp_id"),
     (FILES["historical_usage_logs"].replace("login_count", "LOGIN_COUNT"), "columns: login_count"),
+    (FILES["historical_usage_logs"].strip() + ",note\rS1,E1,crm,2025-02-01,1,x\r", "CR alone"),
     (FILES["historical_usage_logs"] + "S1,E1,crm,2025-02-30,1\n", "billing_month = 2025-02-30"),
     (FILES["historical_usage_logs"] + "S1,E1,crm,2025-02-01,1,surplus\n", "MALFORMED"),
 ])
