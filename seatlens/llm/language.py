@@ -29,6 +29,8 @@ LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte
 
 # More texts are drawn than are needed, so that chance leaves no dictionary short.
 OVERSAMPLING, SPARE_TEXTS = 2, 32
+# The model is broadcast. A column with more labels than this is refused as not naming languages.
+MOST_LANGUAGES = 2000
 
 COMPRESSION = {
     "strategy": zstandard.STRATEGY_GREEDY,
@@ -103,8 +105,11 @@ def learn_languages(
     counts = materialize(
         labelled.groupBy("language").agg(F.approx_count_distinct(lot).alias("distinct"))
     )
+    languages = counts.count()
+    if languages > MOST_LANGUAGES:
+        raise ValueError(f"{label} has {languages} values; at most {MOST_LANGUAGES} can be learned")
     quota = F.least(distinct, F.lit(texts_per_language))
-    length = quotient(F.lit(min(dictionary_chars, model_chars // max(counts.count(), 1))), quota)
+    length = quotient(F.lit(min(dictionary_chars, model_chars // max(languages, 1))), quota)
     start = lot % F.greatest(F.length("text") - length + 1, F.lit(1)) + 1
     drawn = (
         labelled.join(counts, "language")

@@ -57,6 +57,11 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(training):
     assert all(400 < len(content.decode()) <= 510 for content in models[0].dictionaries.values())
 
 
+def test_a_column_of_ids_is_refused_as_labels(spark):
+    with pytest.raises(ValueError, match="doc_id has 2001 values"):
+        learn_languages(numbered(spark, ["a"] * 2001), label="doc_id")
+
+
 def test_ties_a_lone_language_and_no_language(spark, model):
     north, text = model.dictionaries["north"], prose(999, 40)
     assert LanguageModel({"b": north, "a": north}).classify(text) == ("a", 0.0)

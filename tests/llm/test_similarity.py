@@ -1,5 +1,6 @@
 """The banded join against comparing every pair."""
 
+import hashlib
 import random
 from itertools import combinations
 
@@ -67,6 +68,12 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 3, 4, 6, 7, 9, 10]
 
 
+def test_of_two_texts_under_one_id_the_compared_one_stays(spark):
+    texts = sorted(["one text", "another"], key=lambda text: hashlib.sha256(text.encode()).digest())
+    docs = documents(spark, [(1, texts[1]), (1, texts[0]), (2, texts[0]), (3, texts[1])])
+    assert_same_rows(drop_near_duplicates(docs)["doc_id", "text"], [(1, texts[0]), (3, texts[1])])
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
