@@ -13,6 +13,7 @@ import threading
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,7 +141,9 @@ class Store:
         The part of the rows without a day is always among them.
         """
         stored = self.parts(table)
-        since, until = (F.to_date(time).cast("string") for time in (first, last))
+        # Days are compared as text, which holds only for years of four digits.
+        days = (F.least(F.to_date(time), F.lit(date.max)) for time in (first, last))
+        since, until = (day.cast("string") for day in days)
         spans = rows.groupBy(since).agg(F.max(until)).collect() if stored else []
         return [day for day in stored if day == NO_PART or any(a <= day <= b for a, b in spans)]
 
