@@ -8,6 +8,7 @@ with the last token of the prefix before it, and no merges need to be replayed.
 
 import json
 import math
+import re
 from array import array
 from collections.abc import Callable
 from functools import cached_property
@@ -22,7 +23,26 @@ from seatlens.llm.columns import or_empty, with_fields
 from seatlens.llm.tasks import per_value, share
 
 # How byte-level tokenizers cut text into the pieces inside which they merge.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+PIECE_FORM = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?[^\s{letter}{digit}]+|\s+(?!\S)|\s+"
+
+# The letters and digits added after Unicode 16, which `tokenizers` takes for punctuation.
+RECENT_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+RECENT = re.compile(
+    "[" + re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), RECENT_CODE_POINTS) + "]"
+)
+PIECE = regex.compile(
+    PIECE_FORM.format(letter=rf"[\pL--{RECENT.pattern}]", digit=rf"[\pN--{RECENT.pattern}]"),
+    regex.VERSION1,
+)
+# Cuts a text that has no recent character in the same places, but faster.
+PLAIN_PIECE = regex.compile(PIECE_FORM.format(letter=r"\pL", digit=r"\pN"))
 
 # Vocabulary files write these bytes as themselves, and the others as code points from 256 on.
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -86,7 +106,7 @@ class Tokenizer:
             if place % 2:
                 packed.append(array("i", [self._special[part]]).tobytes())
             else:
-                packed.extend(map(self._encoded.__getitem__, PIECE.findall(part, concurrent=False)))
+                packed.extend(map(self._encoded.__getitem__, pieces(part)))
         return np.frombuffer(b"".join(packed), np.int32)
 
     def decode(self, ids: list[int | None]) -> str:
@@ -146,6 +166,12 @@ class Tokenizer:
         return _Memo(self._stay_apart)
 
 
+def pieces(text: str) -> list[str]:
+    """The stretches of a text that no token reaches out of."""
+    cutter = PLAIN_PIECE if text.isascii() or not RECENT.search(text) else PIECE
+    return cutter.findall(text, concurrent=False)
+
+
 class _Memo(dict):
     """A function's results by argument. Those of short ones are kept until there are too many."""
 

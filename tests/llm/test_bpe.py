@@ -17,6 +17,7 @@ from tests.llm.corpus import cluttered, column, documents, numbered
 ODD_TEXTS = [
     "", " ", "a  b   c \n\n d\t\r\n", "it's I'LL we'd've", "<|endoftext|> x<|endoftext|><|endof",
     "😀👩‍👩‍👧 日本語 ñ é\u0301 \x00\x1c\x85\xa0\u2028", "1234567890" * 30, "a" * 20_001, "=-" * 5000,
+    "\u088f's \U000323b0'll 1\U00011de0'd",
 ]
 
 
@@ -62,6 +63,14 @@ def test_any_text_gets_the_ids_of_the_tokenizers_library(tokenizer, library, tex
     assert tokenizer.decode(ids) == text
 
 
+def test_every_code_point_is_cut_as_in_the_tokenizers_library(library):
+    characters = [chr(code) for code in [*range(0xD800), *range(0xE000, 0x40000)]]
+    for start in range(0, len(characters), 256):
+        text = "".join(f"a{character}1" for character in characters[start : start + 256])
+        cuts = library.pre_tokenizer.pre_tokenize_str(text)
+        assert bpe.pieces(text) == [text[first:last] for _, (first, last) in cuts]
+
+
 def test_broken_sequences_decode_as_in_the_tokenizers_library(tokenizer, library):
     rng = random.Random(1)
     for _ in range(300):
