@@ -1,8 +1,9 @@
 """Merkle trees over documents: equal roots mean equal texts, and differing branches locate edits.
 
-The leaves are the paragraphs, which line feeds part. A section ends at an empty paragraph or, about
-once in eight, at one whose hash says so. Sections thus depend on content and not on position, and
-an insertion changes only the section in which it lies.
+A document is made of sections, a section of paragraphs, which line feeds part, and a paragraph of
+phrases, the leaves. A section ends at an empty paragraph or, about once in eight, at one whose hash
+says so, and a phrase ends with its sentence at the latest. Branches thus depend on content and not
+on position, and an insertion changes only those in which it lies.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,38 +14,49 @@ from seatlens.llm.columns import let, or_empty
 HASH_DIGITS = 64
 # A paragraph whose hash starts with one of these digits ends its section.
 CLOSING_DIGITS = ("0", "1")
+# The marks that end a sentence in Latin, East Asian, Arabic and Indic scripts.
+STOPS = ".!?。！？؟।"
+PHRASE_CHARS = 64
+# A sentence, or a part of a long one. An empty paragraph is one empty phrase.
+PHRASE = rf"[^{STOPS}]{{1,{PHRASE_CHARS}}}[{STOPS}]*|[{STOPS}]+|\A\z"
 
 
 def merkle_tree(text: Column | str) -> Column:
-    """A text's tree: its `root` and its `sections`, each with `hash`, `start` and `leaves`.
+    """A text's tree: its `root` and its `sections`, each with `hash`, `start` and `paragraphs`.
 
-    A leaf is the SHA-256 of a paragraph followed by its length, and `start` is the number of the
-    section's first paragraph, from 0. Null is read as empty, which is one empty paragraph.
+    `start` is the number of the section's first paragraph, from 0. A paragraph has a `hash` and
+    `leaves`, each the SHA-256 of a phrase followed by its length. Null is read as empty, which is
+    one empty paragraph.
     """
 
+    # No phrase holds a line feed and every parent's input does, so the two cannot be confused.
     def parent(level: str, children: Column) -> Column:
-        return F.sha2(F.concat_ws("\n", F.lit(level), children), 256)
+        return F.sha2(F.concat_ws("\n", F.lit(level), children), 256).alias("hash")
 
-    def sections(leaves: Column) -> Column:
-        def end_at(leaf: Column, place: Column) -> Column:
-            closes = F.left(leaf, F.lit(1)).isin(*CLOSING_DIGITS) | (_length(leaf) == 0)
-            return F.when(closes | (place == F.size(leaves) - 1), place + 1)
+    def paragraph(line: Column) -> Column:
+        leaves = F.transform(
+            F.regexp_extract_all(line, F.lit(PHRASE), 0),
+            lambda phrase: F.concat(F.sha2(phrase, 256), F.length(phrase).cast("string")),
+        )
+        return let(leaves, lambda own: F.struct(parent("paragraph", own), own.alias("leaves")))
+
+    def sections(paragraphs: Column) -> Column:
+        def end_at(node: Column, place: Column) -> Column:
+            chosen = F.left(node["hash"], F.lit(1)).isin(*CLOSING_DIGITS)
+            is_empty = _length(node["leaves"][0]) == 0
+            return F.when(chosen | is_empty | (place == F.size(paragraphs) - 1), place + 1)
 
         def section(start: Column, end: Column) -> Column:
-            return let(F.slice(leaves, start + 1, end - start), lambda own: F.struct(
-                parent("section", own).alias("hash"), start.alias("start"), own.alias("leaves")
+            return let(F.slice(paragraphs, start + 1, end - start), lambda own: F.struct(
+                parent("section", own["hash"]), start.alias("start"), own.alias("paragraphs")
             ))
 
-        return let(F.array_compact(F.transform(leaves, end_at)), lambda ends: F.transform(
+        return let(F.array_compact(F.transform(paragraphs, end_at)), lambda ends: F.transform(
             ends, lambda end, place: section(F.coalesce(F.get(ends, place - 1), F.lit(0)), end)
         ))
 
-    # No paragraph holds a line feed and every parent's input does, so the two cannot be confused.
-    leaves = F.transform(
-        F.split(or_empty(text), "\n"),
-        lambda paragraph: F.concat(F.sha2(paragraph, 256), F.length(paragraph).cast("string")),
-    )
-    return let(let(leaves, sections), lambda branches: F.struct(
+    paragraphs = F.transform(F.split(or_empty(text), "\n"), paragraph)
+    return let(let(paragraphs, sections), lambda branches: F.struct(
         parent("document", branches["hash"]).alias("root"), branches.alias("sections")
     ))
 
@@ -59,14 +71,15 @@ def fingerprint(docs: DataFrame, text: str = "text", name: str = "tree") -> Data
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share, by length, of two trees' distinct paragraphs that both have: from 0 to 1."""
+    """The share, by length, of two trees' distinct phrases that both have: from 0 to 1."""
 
     def weight(leaves: Column) -> Column:
-        # Each paragraph counts with its line end, so that an empty one weighs something.
-        line_ends = F.size(leaves).cast("long")
-        return F.aggregate(leaves, line_ends, lambda so_far, leaf: so_far + _length(leaf))
+        # Each phrase counts one more than its length, so that an empty one weighs something.
+        return _total_length(leaves) + F.size(leaves)
 
-    own, theirs = (F.flatten(side["sections"]["leaves"]) for side in (tree, other))
+    own, theirs = (
+        F.flatten(F.flatten(side["sections"]["paragraphs"])["leaves"]) for side in (tree, other)
+    )
     shared = weight(F.array_intersect(own, theirs)) / weight(F.array_union(own, theirs))
     return F.when(tree["root"] == other["root"], 1.0).otherwise(shared)
 
@@ -78,6 +91,31 @@ def locate_edits(pairs: DataFrame, before: str, after: str, key: str = "doc_id")
     rows with differing roots are opened, and in them only sections without an equal, so text that
     merely moved is not listed. A null tree has no paragraphs. Rows with one key count as one.
     """
+    return _differing_paragraphs(pairs, before, after, key).select(
+        F.col("doc").alias(key),
+        "change",
+        "paragraph",
+        _total_length(F.col("leaves")).alias("n_chars"),
+    )
+
+
+def locate_edited_phrases(
+    pairs: DataFrame, before: str, after: str, key: str = "doc_id"
+) -> DataFrame:
+    """`locate_edits` one level down: each differing phrase, with its `offset` in its paragraph."""
+    earlier = Window.partitionBy("doc", "change", "paragraph").orderBy("place")
+    phrases = (
+        _differing_paragraphs(pairs, before, after, key)
+        .select("doc", "change", "paragraph", F.posexplode("leaves").alias("place", "hash"))
+        .withColumn("n_chars", _length(F.col("hash")))
+        .withColumn("offset", F.sum("n_chars").over(earlier) - F.col("n_chars"))
+    )
+    return _without_equal(phrases, "paragraph", "place").select(
+        F.col("doc").alias(key), "change", "paragraph", "offset", "n_chars"
+    )
+
+
+def _differing_paragraphs(pairs: DataFrame, before: str, after: str, key: str) -> DataFrame:
     old, new = F.col(before), F.col(after)
     sides = F.create_map(F.lit("removed"), old["sections"], F.lit("added"), new["sections"])
     sections = (
@@ -87,26 +125,25 @@ def locate_edits(pairs: DataFrame, before: str, after: str, key: str = "doc_id")
         .distinct()
     )
     paragraphs = (
-        _without_equal(sections)
-        .select("doc", "change", "start", F.posexplode("leaves").alias("offset", "hash"))
-        .withColumn("start", F.col("start") + F.col("offset"))
-    )
-    return _without_equal(paragraphs).select(
-        F.col("doc").alias(key),
-        "change",
-        F.col("start").alias("paragraph"),
-        _length(F.col("hash")).alias("n_chars"),
+        _without_equal(sections, "start")
+        .select("doc", "change", "start", F.posexplode("paragraphs").alias("place", "node"))
+        .select("doc", "change", (F.col("start") + F.col("place")).alias("paragraph"), "node.*")
     )
+    return _without_equal(paragraphs, "paragraph")
 
 
-def _without_equal(nodes: DataFrame) -> DataFrame:
+def _without_equal(nodes: DataFrame, *order: str) -> DataFrame:
     """The nodes left over when each is paired off with an equal one of the other side."""
     equals = Window.partitionBy("doc", "hash")
     same_side = Window.partitionBy("doc", "hash", "change")
     opposite = F.count("*").over(equals) - F.count("*").over(same_side)
-    spare = F.row_number().over(same_side.orderBy("start")) > opposite
+    spare = F.row_number().over(same_side.orderBy(*order)) > opposite
     return nodes.withColumn("spare", spare).where("spare").drop("spare")
 
 
+def _total_length(leaves: Column) -> Column:
+    return F.aggregate(leaves, F.lit(0).cast("long"), lambda so_far, leaf: so_far + _length(leaf))
+
+
 def _length(leaf: Column) -> Column:
     return F.substr(leaf, F.lit(HASH_DIGITS + 1)).cast("long")

@@ -5,22 +5,41 @@ import random
 
 from pyspark.sql import functions as F
 
-from seatlens.llm.fingerprints import fingerprint, likeness, locate_edits, merkle_tree
+from seatlens.llm.fingerprints import (
+    PHRASE_CHARS,
+    STOPS,
+    fingerprint,
+    likeness,
+    locate_edited_phrases,
+    locate_edits,
+    merkle_tree,
+)
 from seatlens.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import assert_built_in_only, cluttered, column, documents, numbered, prose
 
 
+def phrases(paragraph):
+    found = [""]
+    for character in paragraph:
+        is_over = len(found[-1]) >= PHRASE_CHARS or found[-1].endswith(tuple(STOPS))
+        if is_over and character not in STOPS:
+            found.append("")
+        found[-1] += character
+    return found
+
+
 def by_hand(text):
     def digest(*lines):
         return hashlib.sha256("\n".join(lines).encode()).hexdigest()
 
     sections = [[]]
     for paragraph in text.split("\n"):
-        sections[-1].append(f"{digest(paragraph)}{len(paragraph)}")
-        if not paragraph or digest(paragraph)[0] in "01":
+        node = digest("paragraph", *(f"{digest(part)}{len(part)}" for part in phrases(paragraph)))
+        sections[-1].append(node)
+        if not paragraph or node[0] in "01":
             sections.append([])
-    return digest("document", *(digest("section", *leaves) for leaves in sections if leaves))
+    return digest("document", *(digest("section", *nodes) for nodes in sections if nodes))
 
 
 def tree_pairs(spark, pairs):
@@ -33,10 +52,11 @@ def tree_pairs(spark, pairs):
 
 def test_roots_of_odd_texts(spark):
     rng = random.Random(1)
-    texts = ["".join(rng.choices("ab😀 \r\n\n", k=rng.randrange(60))) for _ in range(200)]
+    texts = ["".join(rng.choices("ab😀 .。\r\n\n", k=rng.randrange(60))) for _ in range(200)]
     texts += [
         None, "", "\n", "a\nb", "b\na", "a\nb", "a\nb\n", prose(1, 100_000).replace(" ", "\n")
     ]
+    texts += [prose(2, 100_000), "a😀" * 50_000, "?!" * 50_000]
     trees = fingerprint(cluttered(numbered(spark, texts), "tree"))
     roots = column(trees.select("doc_id", "tree.root"), "root")
     assert roots == [by_hand(text or "") for text in texts]
@@ -44,10 +64,10 @@ def test_roots_of_odd_texts(spark):
     assert fingerprint(documents(spark, [])).collect() == []
 
 
-def test_likeness_weighs_paragraphs_by_length(spark):
+def test_likeness_weighs_phrases_by_length(spark):
     cases = {
         ("abcde\nx", "abcde\ny"): 0.6, ("a\nb", "b\na\na"): 1.0, ("a", "b"): 0.0, (None, ""): 1.0,
-        ("", "a"): 0.0,
+        ("", "a"): 0.0, ("Kept. A", "Kept. B"): 0.5,
     }
     alike = tree_pairs(spark, cases).withColumn("share", likeness(F.col("old"), F.col("new")))
     assert column(alike, "share") == list(cases.values())
@@ -68,6 +88,15 @@ def test_edits_are_located_and_disturb_few_sections(spark):
     assert len(old) > 30 and len(new - old) <= 4
 
 
+def test_edits_are_located_inside_a_paragraph(spark):
+    pairs = tree_pairs(spark, [
+        ("Title\nOne. Two. Three.", "Title\nOne. Second! Three. Four"), ("same", "same")
+    ])
+    assert_same_rows(locate_edited_phrases(pairs.union(pairs), "old", "new"), [
+        (0, "removed", 1, 4, 5), (0, "added", 1, 4, 8), (0, "added", 1, 19, 5),
+    ])
+
+
 def test_a_missing_tree_has_no_paragraphs(spark):
     pairs = tree_pairs(spark, [("", "a\nbc")]).withColumn("old", F.when(F.lit(False), F.col("old")))
     assert_same_rows(locate_edits(pairs, "old", "new"), [(0, "added", 0, 1), (0, "added", 1, 2)])
