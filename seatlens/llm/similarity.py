@@ -2,14 +2,16 @@
 
 1. Copies of a text become one text with a count.
 2. Texts are shuffled on their MinHash band hashes; those that share a bucket are candidates.
-3. Candidates are gathered into cells of bounded size, neighbours together. Two cells that meet in
-   a bucket form a tile, and a text is sent only to tiles in which it has a candidate.
-4. A task compares the full n-gram sets of one tile by matrix products. Each pair lies in exactly
+3. In a crowd, a group of candidates too large for one task, each text is compared with the crowd's
+   centre. That proves the links between texts near it, which are counted and never compared.
+4. Candidates are gathered into cells of bounded size, neighbours together. Two cells that meet in
+   a bucket form a tile, and a text is sent only to tiles in which it has an unproven candidate.
+5. A task compares the full n-gram sets of one tile by matrix products. Each pair lies in at most
    one tile, which returns a link count and one spanning edge per text, never the pairs.
-5. The edges are merged into classes by distributed connected components.
+6. The edges are merged into classes by distributed connected components.
 
-So a large group of near copies is spread over many tasks, and no bucket or partner list is capped.
-Counting its links still compares all its distinct texts with each other, a cell at a time.
+So a group of close copies costs work in proportion to its size, and no bucket or partner list is
+capped. Only texts far from their crowd's centre are compared with the rest, a cell at a time.
 """
 
 import numpy as np
@@ -18,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatlens.llm.columns import or_empty, tie_break, with_fields
+from seatlens.llm.crowds import RINGS, measure_rings, with_reach, within_reach
 from seatlens.llm.hashing import Banding, hash_each, shingle_set
 from seatlens.llm.tasks import per_value
 from seatlens.operators.identity import connected_components
-from seatlens.operators.skew import salted_join, with_key_totals
+from seatlens.operators.skew import salted_join
 from seatlens.sources.scratch import materialize
 
 # A cell holds about `cell_texts` texts, or fewer where they have more shingles than this each.
@@ -39,13 +42,15 @@ def similarity_classes(
     recall: float = 0.9999,
     most_hashes: int = 192,
     cell_texts: int = 512,
+    count_links: bool = True,
 ) -> DataFrame:
     """Each document's integer `key`, its `class_id` and its number of links, `n_links`.
 
     Two documents are linked if their sets of word n-grams have a Jaccard similarity of at least
     `threshold`. A class is what links connect, named by its least key. Bands and rows are chosen
     so that a pair exactly at the threshold is found with chance `recall`, and closer pairs more
-    surely. Words are compared as written, and every text is read whole.
+    surely. Words are compared as written, and every text is read whole. Without `count_links`
+    there is no `n_links`, and texts of a crowd that are known to share a class are not compared.
 
     A text of fewer than n words is a single n-gram. A null text, or one without words, is linked to
     nothing. Rows with a null key are left out, and rows with one key are one document, for which
@@ -72,10 +77,20 @@ def similarity_classes(
         F.first("buckets").alias("buckets"),
     ))
 
-    routes = _routes(_cells(texts, cell_texts))
+    candidates = _candidates(texts)
     contents = rows.groupBy("digest").agg(F.first("text").alias("text"))
+    crowds = materialize(
+        candidates.groupBy("leader").agg(*_extent(cell_texts)).where(F.col("cells") > 1)
+    )
+    ringed = candidates.withColumn("ring", F.lit(RINGS))
+    if not crowds.isEmpty():
+        contents = materialize(contents.join(candidates.select("digest", "leader"), "digest"))
+        rings = materialize(measure_rings(contents, crowds, n, threshold))
+        ringed = candidates.join(rings, "digest", "left").fillna(RINGS, ["ring"])
+
+    cells = _cells(ringed, cell_texts)
     tiles = (
-        contents.join(routes, "digest")
+        contents.join(_routes(cells, count_links), "digest")
         .select("text_id", "copies", "text", "cell", F.explode("partners").alias("partner"))
         .withColumns({"low": F.least("cell", "partner"), "high": F.greatest("cell", "partner")})
     )
@@ -86,13 +101,14 @@ def similarity_classes(
     verified = materialize(
         tiles.groupBy("low", "high").applyInArrow(verify, "text_id long, links long, root long")
     )
-    classes = _classes(texts, verified)
+    classes = _classes(texts, verified.unionByName(_proven(cells)))
     sizes = texts.select("digest", F.col("copies").alias("_rows"))
-    return salted_join(sketches.select("id", "digest"), classes, ["digest"], "left", sizes).select(
-        F.col("id").alias(key),
+    found = salted_join(sketches.select("id", "digest"), classes, ["digest"], "left", sizes).select(
+        "id",
         F.coalesce("class_id", "id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return (found if count_links else found.drop("n_links")).withColumnRenamed("id", key)
 
 
 def drop_near_duplicates(
@@ -102,8 +118,8 @@ def drop_near_duplicates(
 
     Rows with a null key go. Of rows that repeat a key, one with the text that was compared stays.
     """
-    classes = similarity_classes(docs, key, text, **options).toDF("id", "class_id", "n_links")
-    first = classes.where(F.col("id") == F.col("class_id")).select("id")
+    classes = similarity_classes(docs, key, text, count_links=False, **options)
+    first = classes.toDF("id", "class_id").where(F.col("id") == F.col("class_id")).select("id")
     whole = docs.select(
         F.col(key).cast("long").alias("id"),
         F.struct("*").alias("row"),
@@ -139,33 +155,74 @@ def _digest(text: str) -> Column:
     return F.unhex(F.substring(F.sha2(or_empty(text), 256), 1, 32))
 
 
-def _cells(texts: DataFrame, cell_texts: int) -> DataFrame:
-    """The texts that have a candidate, each with its `cell` and the `buckets` that it shares.
-
-    Texts with the same least candidate lie together, in as many cells as their size calls for.
-    """
+def _candidates(texts: DataFrame) -> DataFrame:
+    """The texts that have a candidate, with the `buckets` they share and the least, `leader`."""
     entries = texts.select("text_id", F.explode("buckets").alias("bucket"))
     shared = materialize(
         entries.groupBy("bucket")
         .agg(F.min("text_id").alias("least"), F.count("*").alias("_rows"))
         .where(F.col("_rows") > 1)
     )
-    candidates = materialize(
+    return materialize(
         salted_join(entries, shared.drop("_rows"), ["bucket"], sizes=shared)
         .groupBy("text_id")
         .agg(F.min("least").alias("leader"), F.collect_list("bucket").alias("buckets"))
         .join(texts.drop("buckets"), "text_id")
     )
+
+
+def _extent(cell_texts: int) -> list[Column]:
+    """Aggregates for the `cells` that a group of texts fills, and their number, `_rows`."""
     load = F.sum(F.greatest("size", F.lit(TYPICAL_SHINGLES))) / (TYPICAL_SHINGLES * cell_texts)
-    sized = with_key_totals(candidates, ["leader"], F.ceil(load).alias("cells"))
-    cell = F.xxhash64("leader", F.pmod(F.xxhash64("text_id"), F.col("cells")))
-    return sized.select("text_id", "digest", "copies", "buckets", cell.alias("cell"))
+    return [F.ceil(load).alias("cells"), F.count("*").alias("_rows")]
 
 
-def _routes(cells: DataFrame) -> DataFrame:
-    """Each text with its `partners`: the cells, its own too, that are present in its buckets."""
-    entries = cells.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    present = with_key_totals(entries, ["bucket"], F.collect_set("cell").alias("present"))
+def _cells(candidates: DataFrame, cell_texts: int) -> DataFrame:
+    """Add each candidate's `cell`, and the `reach` and `root` of its ring.
+
+    Texts with the same leader and ring lie together, in as many cells as their size calls for.
+    """
+    rings = materialize(with_reach(candidates.groupBy("leader", "ring").agg(
+        *_extent(cell_texts), F.sum("copies").alias("documents"), F.min("text_id").alias("least")
+    )))
+    facts = rings.select("leader", "ring", "cells", "reach", "root")
+    cell = F.xxhash64("leader", "ring", F.pmod(F.xxhash64("text_id"), F.col("cells")))
+    return salted_join(candidates, facts, ["leader", "ring"], sizes=rings).withColumn("cell", cell)
+
+
+def _proven(cells: DataFrame) -> DataFrame:
+    """The `links` and `root` that its ring proves for each text, as `_verify` would give them."""
+    own = F.when(within_reach(F.col("ring"), F.col("ring")), F.col("copies")).otherwise(0)
+    attached = cells.where(F.col("root").isNotNull())
+    return attached.select("text_id", (F.col("reach") - own).alias("links"), "root")
+
+
+def _routes(cells: DataFrame, count_links: bool) -> DataFrame:
+    """Each text with its `partners`: the cells in its buckets, its own too, that it has to meet."""
+
+    def unsettled(other: Column) -> Column:
+        own, theirs = F.col("place"), other["place"]
+        same_class = F.coalesce(own["root"] == theirs["root"], F.lit(False))
+        if not count_links:
+            return ~same_class
+        return ~(same_class & within_reach(own["ring"], theirs["ring"]))
+
+    entries = cells.select(
+        "digest",
+        "text_id",
+        "copies",
+        "cell",
+        F.struct("root", "ring").alias("place"),
+        F.explode("buckets").alias("bucket"),
+    )
+    meetings = materialize(
+        entries.groupBy("bucket")
+        .agg(F.collect_set(F.struct("cell", "place")).alias("present"), F.count("*").alias("_rows"))
+        .withColumn("place", F.explode(F.array_distinct("present.place")))
+        .withColumn("present", F.filter("present", unsettled)["cell"])
+        .where(F.size("present") > 0)
+    )
+    present = salted_join(entries, meetings.drop("_rows"), ["bucket", "place"], sizes=meetings)
     return present.groupBy("digest").agg(
         *(F.first(name).alias(name) for name in ("text_id", "copies", "cell")),
         F.array_distinct(F.flatten(F.collect_list("present"))).alias("partners"),

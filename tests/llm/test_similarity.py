@@ -4,9 +4,12 @@ import hashlib
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from seatlens.llm import queries
+from seatlens.llm import queries, similarity
+from seatlens.llm.crowds import RINGS, ring_of
 from seatlens.llm.hashing import Banding
 from seatlens.llm.similarity import Sketcher, drop_near_duplicates, similarity_classes
 from tests.compare import assert_same_rows, run_sql
@@ -49,6 +52,50 @@ def test_hot_groups_and_chains_split_over_small_cells_lose_no_link(spark):
     assert_same_rows(similarity_classes(documents(spark, rows), cell_texts=16), by_all_pairs(rows))
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9, 1.0])
+def test_rings_prove_only_true_links(threshold):
+    rng, centre = random.Random(1), np.arange(80)
+    sets = [
+        {*rng.sample(range(80), 80 - rng.randrange(20)), *rng.sample(range(80, 999), added)}
+        for added in rng.choices(range(12), k=300)
+    ]
+    ringed = [(own, ring_of(np.array(sorted(own)), centre, threshold)) for own in sets]
+    proven = [
+        len(own & theirs) / len(own | theirs)
+        for (own, ring), (theirs, other) in combinations(ringed, 2)
+        if ring + other <= RINGS
+    ]
+    assert min(proven) >= threshold if threshold < 1 else not proven
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_crowd_of_close_copies_is_counted_without_meeting_in_tiles(spark, monkeypatch):
+    rng, sent, routes = random.Random(1), [], similarity._routes
+
+    def counted_routes(*arguments):
+        found = routes(*arguments)
+        sent.append(found.select(F.explode("partners")).count())
+        return found
+
+    monkeypatch.setattr(similarity, "_routes", counted_routes)
+    original = prose(1, 200)
+    rows = [(at, edited(original, rng, at % 3)) for at in range(3000)]
+    found = similarity_classes(documents(spark, rows), cell_texts=16)
+    assert_same_rows(found, [(at, 0, 2999) for at in range(3000)])
+    assert sent == [0]
+
+
+def test_a_loose_crowd_has_the_same_classes_with_and_without_link_counts(spark):
+    rng = random.Random(2)
+    texts = [edited(prose(at % 2, 200), rng, rng.randrange(1, 8)) for at in range(400)]
+    rows = list(enumerate(texts + texts[:40]))
+    docs, expected = documents(spark, rows), by_all_pairs(rows)
+    assert_same_rows(similarity_classes(docs, cell_texts=32), expected)
+    assert_same_rows(
+        similarity_classes(docs, cell_texts=32, count_links=False), [row[:2] for row in expected]
+    )
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     words, long_text = [f"w{n}" for n in range(15)], prose(4, 60_000)
     rows = list(enumerate([
