@@ -1,9 +1,9 @@
 """Merkle trees over documents: equal roots mean equal texts, and differing branches locate edits.
 
-A document is made of sections, a section of paragraphs, which line feeds part, and a paragraph of
-phrases, the leaves. A section ends at an empty paragraph or, about once in eight, at one whose hash
-says so, and a phrase ends with its sentence at the latest. Branches thus depend on content and not
-on position, and an insertion changes only those in which it lies.
+The leaves are the paragraphs, which line feeds part. A section ends at an empty paragraph or, about
+once in eight, at one whose hash says so. Sections thus depend on content and not on position, and
+an insertion changes only the section in which it lies. Each leaf also carries an 8-byte mark for
+each of its phrases, which shows where in a paragraph an edit lies and how much of it is left.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,39 +11,39 @@ from pyspark.sql import functions as F
 
 from seatlens.llm.columns import let, or_empty
 
-HASH_DIGITS = 64
 # A paragraph whose hash starts with one of these digits ends its section.
 CLOSING_DIGITS = ("0", "1")
 # The marks that end a sentence in Latin, East Asian, Arabic and Indic scripts.
 STOPS = ".!?。！？؟।"
 PHRASE_CHARS = 64
 # A sentence, or a part of a long one. An empty paragraph is one empty phrase.
-PHRASE = rf"[^{STOPS}]{{1,{PHRASE_CHARS}}}[{STOPS}]*|[{STOPS}]+|\A\z"
+PHRASE = rf"(?s)(?:\A|(?=.))[^{STOPS}]{{0,{PHRASE_CHARS}}}+[{STOPS}]{{0,{PHRASE_CHARS}}}+"
+# A phrase's mark is its hash, with its length in these lowest bits.
+LENGTH_MASK = 0xFF
 
 
 def merkle_tree(text: Column | str) -> Column:
     """A text's tree: its `root` and its `sections`, each with `hash`, `start` and `paragraphs`.
 
-    `start` is the number of the section's first paragraph, from 0. A paragraph has a `hash` and
-    `leaves`, each the SHA-256 of a phrase followed by its length. Null is read as empty, which is
-    one empty paragraph.
+    `start` is the number of the section's first paragraph, from 0. A paragraph has its SHA-256 as
+    `hash` and the marks of its `phrases`. Null is read as empty, which is one empty paragraph.
     """
 
-    # No phrase holds a line feed and every parent's input does, so the two cannot be confused.
+    # No paragraph holds a line feed and every parent's input does, so the two cannot be confused.
     def parent(level: str, children: Column) -> Column:
         return F.sha2(F.concat_ws("\n", F.lit(level), children), 256).alias("hash")
 
     def paragraph(line: Column) -> Column:
-        leaves = F.transform(
+        marks = F.transform(
             F.regexp_extract_all(line, F.lit(PHRASE), 0),
-            lambda phrase: F.concat(F.sha2(phrase, 256), F.length(phrase).cast("string")),
+            lambda phrase: F.xxhash64(phrase).bitwiseAND(~LENGTH_MASK).bitwiseOR(F.length(phrase)),
         )
-        return let(leaves, lambda own: F.struct(parent("paragraph", own), own.alias("leaves")))
+        return F.struct(F.sha2(line, 256).alias("hash"), marks.alias("phrases"))
 
     def sections(paragraphs: Column) -> Column:
         def end_at(node: Column, place: Column) -> Column:
             chosen = F.left(node["hash"], F.lit(1)).isin(*CLOSING_DIGITS)
-            is_empty = _length(node["leaves"][0]) == 0
+            is_empty = _length(node["phrases"][0]) == 0
             return F.when(chosen | is_empty | (place == F.size(paragraphs) - 1), place + 1)
 
         def section(start: Column, end: Column) -> Column:
@@ -73,12 +73,12 @@ def fingerprint(docs: DataFrame, text: str = "text", name: str = "tree") -> Data
 def likeness(tree: Column, other: Column) -> Column:
     """The share, by length, of two trees' distinct phrases that both have: from 0 to 1."""
 
-    def weight(leaves: Column) -> Column:
+    def weight(marks: Column) -> Column:
         # Each phrase counts one more than its length, so that an empty one weighs something.
-        return _total_length(leaves) + F.size(leaves)
+        return _total_length(marks) + F.size(marks)
 
     own, theirs = (
-        F.flatten(F.flatten(side["sections"]["paragraphs"])["leaves"]) for side in (tree, other)
+        F.flatten(F.flatten(side["sections"]["paragraphs"])["phrases"]) for side in (tree, other)
     )
     shared = weight(F.array_intersect(own, theirs)) / weight(F.array_union(own, theirs))
     return F.when(tree["root"] == other["root"], 1.0).otherwise(shared)
@@ -95,7 +95,7 @@ def locate_edits(pairs: DataFrame, before: str, after: str, key: str = "doc_id")
         F.col("doc").alias(key),
         "change",
         "paragraph",
-        _total_length(F.col("leaves")).alias("n_chars"),
+        _total_length(F.col("phrases")).alias("n_chars"),
     )
 
 
@@ -106,7 +106,7 @@ def locate_edited_phrases(
     earlier = Window.partitionBy("doc", "change", "paragraph").orderBy("place")
     phrases = (
         _differing_paragraphs(pairs, before, after, key)
-        .select("doc", "change", "paragraph", F.posexplode("leaves").alias("place", "hash"))
+        .select("doc", "change", "paragraph", F.posexplode("phrases").alias("place", "hash"))
         .withColumn("n_chars", _length(F.col("hash")))
         .withColumn("offset", F.sum("n_chars").over(earlier) - F.col("n_chars"))
     )
@@ -141,9 +141,9 @@ def _without_equal(nodes: DataFrame, *order: str) -> DataFrame:
     return nodes.withColumn("spare", spare).where("spare").drop("spare")
 
 
-def _total_length(leaves: Column) -> Column:
-    return F.aggregate(leaves, F.lit(0).cast("long"), lambda so_far, leaf: so_far + _length(leaf))
+def _total_length(marks: Column) -> Column:
+    return F.aggregate(marks, F.lit(0).cast("long"), lambda so_far, mark: so_far + _length(mark))
 
 
-def _length(leaf: Column) -> Column:
-    return F.substr(leaf, F.lit(HASH_DIGITS + 1)).cast("long")
+def _length(mark: Column) -> Column:
+    return mark.bitwiseAND(LENGTH_MASK)

@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from seatlens.llm.fingerprints import (
+    LENGTH_MASK,
     PHRASE_CHARS,
     STOPS,
     fingerprint,
@@ -22,8 +23,9 @@ from tests.llm.corpus import assert_built_in_only, cluttered, column, documents,
 def phrases(paragraph):
     found = [""]
     for character in paragraph:
-        is_over = len(found[-1]) >= PHRASE_CHARS or found[-1].endswith(tuple(STOPS))
-        if is_over and character not in STOPS:
+        stops = len(found[-1]) - len(found[-1].rstrip(STOPS))
+        is_over = stops > 0 or len(found[-1]) == PHRASE_CHARS
+        if stops == PHRASE_CHARS or (is_over and character not in STOPS):
             found.append("")
         found[-1] += character
     return found
@@ -35,7 +37,7 @@ def by_hand(text):
 
     sections = [[]]
     for paragraph in text.split("\n"):
-        node = digest("paragraph", *(f"{digest(part)}{len(part)}" for part in phrases(paragraph)))
+        node = digest(paragraph)
         sections[-1].append(node)
         if not paragraph or node[0] in "01":
             sections.append([])
@@ -63,6 +65,11 @@ def test_roots_of_odd_texts(spark):
     assert len(set(roots)) == len({text or "" for text in texts})
     assert fingerprint(documents(spark, [])).collect() == []
 
+    marks = F.flatten(F.flatten("tree.sections.paragraphs")["phrases"]).alias("marks")
+    for text, found in zip(texts, column(trees.select("doc_id", marks), "marks"), strict=True):
+        expected = [len(part) for line in (text or "").split("\n") for part in phrases(line)]
+        assert [mark & LENGTH_MASK for mark in found] == expected
+
 
 def test_likeness_weighs_phrases_by_length(spark):
     cases = {
