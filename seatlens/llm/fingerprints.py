@@ -16,8 +16,6 @@ CLOSING_DIGITS = ("0", "1")
 # The marks that end a sentence in Latin, East Asian, Arabic and Indic scripts.
 STOPS = ".!?。！？؟।"
 PHRASE_CHARS = 64
-# A sentence, or a part of a long one. An empty paragraph is one empty phrase.
-PHRASE = rf"(?s)(?:\A|(?=.))[^{STOPS}]{{0,{PHRASE_CHARS}}}+[{STOPS}]{{0,{PHRASE_CHARS}}}+"
 # A phrase's mark is its hash, with its length in these lowest bits.
 LENGTH_MASK = 0xFF
 
@@ -35,7 +33,7 @@ def merkle_tree(text: Column | str) -> Column:
 
     def paragraph(line: Column) -> Column:
         marks = F.transform(
-            F.regexp_extract_all(line, F.lit(PHRASE), 0),
+            _phrases(line),
             lambda phrase: F.xxhash64(phrase).bitwiseAND(~LENGTH_MASK).bitwiseOR(F.length(phrase)),
         )
         return F.struct(F.sha2(line, 256).alias("hash"), marks.alias("phrases"))
@@ -115,6 +113,14 @@ def locate_edited_phrases(
     )
 
 
+def _phrases(paragraph: Column) -> Column:
+    """A paragraph's sentences, long ones in parts. An empty paragraph is one empty phrase."""
+    # Ten times faster than one pattern, since Java is slow at classes that go beyond Latin-1.
+    for stop in STOPS:
+        paragraph = F.replace(paragraph, F.lit(stop), F.lit(f"{stop}\n"))
+    return F.regexp_extract_all(paragraph, F.lit(rf"(?d).{{1,{PHRASE_CHARS}}}|\A\z"), 0)
+
+
 def _differing_paragraphs(pairs: DataFrame, before: str, after: str, key: str) -> DataFrame:
     old, new = F.col(before), F.col(after)
     sides = F.create_map(F.lit("removed"), old["sections"], F.lit("added"), new["sections"])

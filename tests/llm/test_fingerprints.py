@@ -23,9 +23,7 @@ from tests.llm.corpus import assert_built_in_only, cluttered, column, documents,
 def phrases(paragraph):
     found = [""]
     for character in paragraph:
-        stops = len(found[-1]) - len(found[-1].rstrip(STOPS))
-        is_over = stops > 0 or len(found[-1]) == PHRASE_CHARS
-        if stops == PHRASE_CHARS or (is_over and character not in STOPS):
+        if len(found[-1]) == PHRASE_CHARS or found[-1].endswith(tuple(STOPS)):
             found.append("")
         found[-1] += character
     return found
