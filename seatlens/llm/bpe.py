@@ -23,7 +23,9 @@ from seatlens.llm.columns import or_empty, with_fields
 from seatlens.llm.tasks import per_value, share
 
 # How byte-level tokenizers cut text into the pieces inside which they merge.
-PIECE_FORM = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?[^\s{letter}{digit}]+|\s+(?!\S)|\s+"
+PIECE_FORM = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?[^\s{letter}{digit}]+|\s+(?!\S)|\s+"
+)
 
 # The letters and digits added after Unicode 16, which `tokenizers` takes for punctuation.
 RECENT_CODE_POINTS = """
