@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seatlens.functions.nulls import or_zero, present
 from seatlens.functions.text import fold
 from seatlens.operators.seats import active_seats
-from seatlens.operators.skew import per_key
+from seatlens.operators.skew import per_key, spread_join
 from seatlens.sources.scratch import materialize, release
 
 
@@ -16,10 +16,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The least node of a component is never a `high`. This is the alternating large-star and
     small-star method of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     The passes needed grow with the logarithm of a component's size, and the edges never grow.
+    The edges at a star's centre are spread over all tasks, so a component may be of any size.
     """
     edges = materialize(edges.distinct())
     while not _are_stars(edges):
-        earlier, edges = edges, materialize(_small_star(_large_star(edges)))
+        earlier, edges = edges, materialize(_small_star(_large_star(edges).distinct()))
         release(earlier)
     return edges
 
@@ -32,7 +33,8 @@ def identity_clusters(employees: DataFrame, subscriptions: DataFrame) -> DataFra
     shared = per_key(
         addresses, ["email"], F.min("emp_id").alias("low"), F.max("emp_id").alias("greatest")
     ).where(F.col("low") < F.col("greatest"))
-    links = addresses.join(shared, "email").select(F.col("emp_id").alias("high"), "low")
+    holders = addresses.select("email", F.col("emp_id").alias("high")).distinct()
+    links = spread_join(holders, shared, ["email"], by="high").select("high", "low")
     stars = connected_components(links.where(F.col("high") > F.col("low")))
 
     aliases = per_key(
@@ -43,6 +45,8 @@ def identity_clusters(employees: DataFrame, subscriptions: DataFrame) -> DataFra
     double_paid = (
         active_seats(subscriptions)
         .where(present("tool_name"))
+        .select("emp_id", "tool_name")
+        .distinct()
         .join(aliases, "emp_id")
         .groupBy("person_id", "tool_name")
         .agg((F.min("emp_id") < F.max("emp_id")).alias("is_double"))
@@ -53,7 +57,7 @@ def identity_clusters(employees: DataFrame, subscriptions: DataFrame) -> DataFra
         F.count("emp_id").alias("id_count"),
         F.count_if("is_double").alias("double_paid_tools"),
     )
-    linked = aliases.join(people, "person_id")
+    linked = spread_join(aliases, people, ["person_id"], by="emp_id")
     return ids.select("emp_id").distinct().join(linked, "emp_id", "left").select(
         "emp_id",
         F.coalesce("person_id", "emp_id").alias("person_id"),
@@ -69,8 +73,8 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at its least neighbour."""
     below = _least_neighbours(edges).withColumnRenamed("high", "low")
-    moved = edges.join(below, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
-    return moved.distinct()
+    joined = spread_join(edges, below, ["low"], by="high", how="left")
+    return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -60,8 +60,10 @@ def salted_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
-    """Inner-join a lookup onto rows that are dealt evenly over the tasks, whatever their keys.
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: str, how: str = "inner"
+) -> DataFrame:
+    """Join a lookup onto rows that are dealt evenly over the tasks, whatever their keys.
 
     Every row is salted by its column `by`. The lookup first meets only the distinct salted keys,
     so nothing need be known of which keys are hot, nor of how many are.
@@ -69,7 +71,7 @@ def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: str
     salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(salts)))
     answers = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(answers, [*keys, "_salt"]).drop("_salt")
+    return salted.join(answers, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_key_totals(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:

@@ -1,13 +1,14 @@
 """Reporting lines and identity links in shapes that are hard: deep, wide and looping."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from seatlens.operators.hierarchy import doubled_pointers, roll_up
-from seatlens.operators.identity import connected_components
+from seatlens.operators.identity import _large_star, connected_components
 from seatlens.queries import people
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import write_tables
@@ -59,6 +60,16 @@ def test_no_task_joins_much_of_a_wide_tree(spark, settings):
     assert sum(rows_by_task) == 59_996 and max(rows_by_task) < sum(rows_by_task) / 10
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_no_task_joins_much_of_a_large_star(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "32"})
+    # Three stars, around 0, 1 and 2. The last centre has a lesser neighbour of its own.
+    edges = spark.range(2, 60_002).selectExpr("id AS high", "if(id > 2, id % 3, 0) AS low")
+    moved = _large_star(edges).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.low for row in moved) == {0: 40_000, 1: 20_000}
+    assert max(Counter(row.task for row in moved).values()) < len(moved) / 10
+
+
 def test_passes_leave_no_scratch_copies_behind(spark):
     def folders():
         return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rows-*"))
