@@ -29,7 +29,7 @@ LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte
 
 # More texts are drawn than are needed, so that chance leaves no dictionary short.
 OVERSAMPLING, SPARE_TEXTS = 2, 32
-# The model is broadcast. A column with more labels than this is refused as not naming languages.
+# The model and the labels are broadcast. A column with more labels than this is refused.
 MOST_LANGUAGES = 2000
 
 COMPRESSION = {
@@ -112,7 +112,7 @@ def learn_languages(
     length = quotient(F.lit(min(dictionary_chars, model_chars // max(languages, 1))), quota)
     start = lot % F.greatest(F.length("text") - length + 1, F.lit(1)) + 1
     drawn = (
-        labelled.join(counts, "language")
+        labelled.join(F.broadcast(counts), "language")
         .where(lot / 2.0**63 * distinct <= OVERSAMPLING * quota + SPARE_TEXTS)
         .withColumn("passage", F.substring("text", start.cast("int"), length.cast("int")))
         .select("language", "lot", "distinct", "passage")
