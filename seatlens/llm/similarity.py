@@ -14,6 +14,8 @@ So a group of close copies costs work in proportion to its size, and no bucket o
 capped. Only texts far from their crowd's centre are compared with the rest, a cell at a time.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,6 +33,8 @@ from seatlens.sources.scratch import materialize
 TYPICAL_SHINGLES = 1024
 # Shingles hashed, or compared, in one array operation.
 SHINGLES_AT_ONCE = 2048
+# About this many cells are listed in one row; a bucket with more takes several rows.
+PARTNERS_AT_ONCE = 4096
 
 
 def similarity_classes(
@@ -198,15 +202,10 @@ def _proven(cells: DataFrame) -> DataFrame:
 
 
 def _routes(cells: DataFrame, count_links: bool) -> DataFrame:
-    """Each text with its `partners`: the cells in its buckets, its own too, that it has to meet."""
-
-    def unsettled(other: Column) -> Column:
-        own, theirs = F.col("place"), other["place"]
-        same_class = F.coalesce(own["root"] == theirs["root"], F.lit(False))
-        if not count_links:
-            return ~same_class
-        return ~(same_class & within_reach(own["ring"], theirs["ring"]))
+    """Each text with its `partners`: the cells in its buckets, its own too, that it has to meet.
 
+    A text with many partners has several rows, and each partner is in exactly one of them.
+    """
     entries = cells.select(
         "digest",
         "text_id",
@@ -215,17 +214,35 @@ def _routes(cells: DataFrame, count_links: bool) -> DataFrame:
         F.struct("root", "ring").alias("place"),
         F.explode("buckets").alias("bucket"),
     )
-    meetings = materialize(
-        entries.groupBy("bucket")
-        .agg(F.collect_set(F.struct("cell", "place")).alias("present"), F.count("*").alias("_rows"))
-        .withColumn("place", F.explode(F.array_distinct("present.place")))
-        .withColumn("present", F.filter("present", unsettled)["cell"])
-        .where(F.size("present") > 0)
+    present = materialize(
+        entries.groupBy("bucket", "place", "cell").agg(F.count("*").alias("_rows"))
     )
-    present = salted_join(entries, meetings.drop("_rows"), ["bucket", "place"], sizes=meetings)
-    return present.groupBy("digest").agg(
+    places = present.groupBy("bucket", "place").agg(F.sum("_rows").alias("_rows"))
+    meetings = _meetings(places, present, count_links)
+    routed = salted_join(entries, meetings, ["bucket", "place"], sizes=places)
+    return routed.groupBy("digest", "lot").agg(
         *(F.first(name).alias(name) for name in ("text_id", "copies", "cell")),
-        F.array_distinct(F.flatten(F.collect_list("present"))).alias("partners"),
+        F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners"),
+    )
+
+
+def _meetings(places: DataFrame, present: DataFrame, count_links: bool) -> DataFrame:
+    """For each (bucket, place), the cells `present` in the bucket that its rings do not settle.
+
+    Cells are dealt into lots, enough of them to keep every list near `PARTNERS_AT_ONCE` or below.
+    """
+    own, theirs = F.col("place"), F.col("other")
+    settled = F.coalesce(own["root"] == theirs["root"], F.lit(False))
+    if count_links:
+        settled &= within_reach(own["ring"], theirs["ring"])
+    (most_cells,) = present.groupBy("bucket").count().agg(F.max("count")).first()
+    lot = F.pmod("cell", F.lit(math.ceil((most_cells or 1) / PARTNERS_AT_ONCE)))
+    return (
+        present.select("bucket", "cell", own.alias("other"))
+        .join(places, "bucket")
+        .where(~settled)
+        .groupBy("bucket", "place", lot.alias("lot"))
+        .agg(F.collect_list("cell").alias("partners"))
     )
 
 

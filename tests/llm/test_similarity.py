@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -96,6 +97,24 @@ def test_a_loose_crowd_has_the_same_classes_with_and_without_link_counts(spark):
     )
 
 
+def test_long_partner_lists_are_split_over_rows_and_lose_no_link(spark, monkeypatch):
+    rng, lists, routes = random.Random(3), [], similarity._routes
+
+    def recorded_routes(*arguments):
+        found = routes(*arguments)
+        lists.extend(found.select("text_id", "partners").collect())
+        return found
+
+    monkeypatch.setattr(similarity, "_routes", recorded_routes)
+    monkeypatch.setattr(similarity, "PARTNERS_AT_ONCE", 3)
+    rows = [(at, edited(prose(1, 120), rng, rng.randrange(1, 5))) for at in range(150)]
+    assert_same_rows(similarity_classes(documents(spark, rows), cell_texts=4), by_all_pairs(rows))
+    meetings = [(text_id, cell) for text_id, partners in lists for cell in partners]
+    assert len(meetings) == len(set(meetings))
+    assert max(Counter(text_id for text_id, _ in meetings).values()) > 30
+    assert max(len(partners) for _, partners in lists) < 10
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     words, long_text = [f"w{n}" for n in range(15)], prose(4, 60_000)
     rows = list(enumerate([
