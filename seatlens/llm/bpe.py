@@ -39,6 +39,8 @@ RECENT_CODE_POINTS = """
 RECENT = re.compile(
     "[" + re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), RECENT_CODE_POINTS) + "]"
 )
+# Runs of characters from the first recent one up. Only they need the slow search for `RECENT`.
+HIGH_RUN = re.compile(f"[{RECENT.pattern[1]}-\U0010FFFF]+")
 PIECE = regex.compile(
     PIECE_FORM.format(letter=rf"[\pL--{RECENT.pattern}]", digit=rf"[\pN--{RECENT.pattern}]"),
     regex.VERSION1,
@@ -170,7 +172,8 @@ class Tokenizer:
 
 def pieces(text: str) -> list[str]:
     """The stretches of a text that no token reaches out of."""
-    cutter = PLAIN_PIECE if text.isascii() or not RECENT.search(text) else PIECE
+    high = "" if text.isascii() else "".join(HIGH_RUN.findall(text))
+    cutter = PIECE if RECENT.search(high) else PLAIN_PIECE
     return cutter.findall(text, concurrent=False)
 
 
