@@ -181,19 +181,25 @@ def bursts(logins: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def merge_sessions(partial: DataFrame, gap: timedelta) -> DataFrame:
-    """Join a seat's `bursts` and earlier sessions wherever they are at most `gap` apart."""
+    """Join a seat's `bursts` and earlier sessions wherever they are at most `gap` apart.
+
+    Each session is read off the running totals at its last row, in one sorted pass. Most sessions
+    are a single row, so grouping by session would hold nearly all rows in hash tables as well.
+    """
     in_order = Window.partitionBy("sub_id").orderBy("session_start")
-    reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        partial.withColumn("after_pause", F.col("session_start") > reach + F.lit(gap))
-        .withColumn("session_no", F.count_if("after_pause").over(in_order))
-        .groupBy("sub_id", "session_no")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("logins").alias("logins"),
-        )
-        .drop("session_no")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    running = partial.withColumns({
+        "first_start": F.min("session_start").over(so_far),
+        "next_start": F.lead("session_start").over(in_order),
+        "reach": F.max("session_end").over(so_far),
+        "total": F.sum("logins").over(so_far),
+    })
+    closes = F.isnull("next_start") | (F.col("next_start") > F.col("reach") + F.lit(gap))
+    return running.where(closes).select(
+        "sub_id",
+        F.coalesce(F.lag("next_start").over(in_order), "first_start").alias("session_start"),
+        F.col("reach").alias("session_end"),
+        (F.col("total") - or_zero(F.lag("total").over(in_order))).alias("logins"),
     )
 
 
